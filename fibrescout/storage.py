@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _locate(spark: SparkSession, path: str):
@@ -84,3 +85,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(spark, purpose)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_marked(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace a Parquet folder. Its success marker appears only once all its files are in place."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+
+
+def is_marked(spark: SparkSession, path: str) -> bool:
+    """Whether a folder written by ``write_marked`` is complete."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

@@ -5,6 +5,9 @@ from datetime import date
 # The process date of a named query when the caller gives none. Scheduled jobs default to today.
 REPORT_DATE = date(2024, 6, 15)
 
+# The runs that named queries compare when the caller gives no dates.
+MONTHLY_REPORT_DATES = (date(2024, 4, 15), date(2024, 5, 15), REPORT_DATE)
+
 # A site is a unit within a street address.
 SITE = ["address_id", "unit_id"]
 
