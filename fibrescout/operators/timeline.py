@@ -4,11 +4,17 @@ The operators take one row per key and period, so a key's window is bounded by t
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def periods_of(rows: DataFrame, period: Column | str) -> list[date]:
+    """The distinct ``period`` dates in order; one per calendar day at most, however large the table."""
+    return sorted(day for (day,) in rows.select(period).distinct().collect())
+
+
 def calendar_of(rows: DataFrame, period: Column | str) -> DataFrame:
     """The distinct ``period`` dates, each with its ``position`` and its ``next_period``.
 
