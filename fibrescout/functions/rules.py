@@ -49,6 +49,6 @@ def commercial_flag(registered: Column, holder_segment: Column) -> Column:
     return F.when(registered | holder_segment.isin(*BUSINESS_HOLDER_SEGMENTS), 1).otherwise(0)
 
 
-def load_month() -> Column:
+def load_month(name: str = "load_month") -> Column:
     """The first day of the month in which a row was delivered."""
-    return F.trunc("load_date", "month").alias("load_month")
+    return F.trunc("load_date", "month").alias(name)

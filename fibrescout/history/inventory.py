@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fibrescout.functions.rules import port_state
 from fibrescout.functions.site_keys import pack_site, unpack_site
-from fibrescout.operators.timeline import calendar_of, validity_periods
+from fibrescout.operators.timeline import periods_of, validity_periods
 from fibrescout.plans.sites import placed_ports
 from fibrescout.vocabulary import SITE
 
@@ -45,10 +45,10 @@ def line_periods(inventory: DataFrame) -> DataFrame:
     """Where each line was and for how long. A move, or a snapshot without the line, ends a period."""
     whereabouts = (
         placed_ports(inventory.where("osp_areatel <> ''"))
-        .groupBy("line", "load_date")
+        .groupBy("line", F.col("load_date").alias("period"))
         .agg(F.min(pack_site(F.col("address_id"), F.col("unit_id"))).alias("site"))
     )
-    periods = validity_periods(whereabouts, calendar_of(inventory, "load_date"), "line", "load_date", "site")
+    periods = validity_periods(whereabouts, periods_of(inventory, "load_date"), "line", "site")
     return periods.select(
         "line", "valid_from", "valid_to", *unpack_site(F.col("site")), F.col("periods").alias("snapshots")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fibrescout.functions.rules import load_month
-from fibrescout.operators.timeline import calendar_of, column_changes, transitions
+from fibrescout.operators.timeline import column_changes, periods_of, transitions
 from fibrescout.plans.companies import greatest_holdings
 from fibrescout.plans.rivals import rival_presence
 from fibrescout.plans.subscriptions import in_force
@@ -13,11 +13,11 @@ from fibrescout.vocabulary import PRODUCT_COLUMNS, RIVAL_COLUMNS, TARGET_SEGMENT
 
 def rival_moves(rivals: DataFrame) -> DataFrame:
     """Each rival that ``entered`` or ``left`` an address since the address was last reported."""
-    monthly = rival_presence(rivals, "id_direccion", load_month())
-    return column_changes(monthly, "id_direccion", "load_month", list(RIVAL_COLUMNS)).selectExpr(
+    monthly = rival_presence(rivals, "id_direccion", load_month("period"))
+    return column_changes(monthly, "id_direccion", list(RIVAL_COLUMNS)).selectExpr(
         "id_direccion",
         "column AS rival",
-        "load_month",
+        "period AS load_month",
         "previous_period AS previous_month",
         "if(after > before, 'entered', 'left') AS move",
     )
@@ -28,13 +28,13 @@ def holding_changes(holdings: DataFrame) -> DataFrame:
 
     Of several deliveries within a month the last one counts, since it corrects the earlier ones.
     """
-    deliveries = greatest_holdings(holdings, "load_date").select("*", load_month())
-    following = F.lead("load_month").over(Window.partitionBy("rut").orderBy("load_date"))
-    monthly = deliveries.withColumn("following", following).where("NOT following <=> load_month")
-    return column_changes(monthly, "rut", "load_month", list(PRODUCT_COLUMNS)).selectExpr(
+    deliveries = greatest_holdings(holdings, "load_date").select("*", load_month("period"))
+    following = F.lead("period").over(Window.partitionBy("rut").orderBy("load_date"))
+    monthly = deliveries.withColumn("following", following).where("NOT following <=> period")
+    return column_changes(monthly, "rut", list(PRODUCT_COLUMNS)).selectExpr(
         "rut",
         "column AS product",
-        "load_month",
+        "period AS load_month",
         "previous_period AS previous_month",
         "before AS held_before",
         "after AS held_after",
@@ -45,15 +45,16 @@ def segment_moves(segments: DataFrame) -> DataFrame:
     """Companies by size class before and after each load; ``target_change`` is 1 into the target market."""
     monthly = (
         segments.dropna(subset=["rut10", "segmento_propuesto"])
-        .groupBy("rut10", load_month())
+        .groupBy("rut10", load_month("period"))
         .agg(F.min("segmento_propuesto").alias("segment"))
     )
     was_target, is_target = (
         F.when(F.col(side).isin(*TARGET_SEGMENTS), 1).otherwise(0) for side in ("segment_before", "segment_after")
     )
     return (
-        transitions(monthly, calendar_of(segments, load_month()), "rut10", "load_month", "segment")
-        .groupBy("load_month", F.col("before").alias("segment_before"), F.col("after").alias("segment_after"))
+        transitions(monthly, periods_of(segments, load_month()), "rut10", "segment")
+        .withColumnsRenamed({"period": "load_month", "before": "segment_before", "after": "segment_after"})
+        .groupBy("load_month", "segment_before", "segment_after")
         .agg(F.count("*").alias("companies"))
         .withColumn("target_change", is_target - was_target)
     )
@@ -64,11 +65,12 @@ def line_churn(subscriptions: DataFrame) -> DataFrame:
     monthly = (
         in_force(subscriptions)
         .where("service_id <> ''")
-        .groupBy("service_id", load_month())
+        .groupBy("service_id", load_month("period"))
         .agg(F.min("segmento_contratado").alias("segment"))
     )
     return (
-        transitions(monthly, calendar_of(subscriptions, load_month()), "service_id", "load_month", "segment")
+        transitions(monthly, periods_of(subscriptions, load_month()), "service_id", "segment")
+        .withColumnRenamed("period", "load_month")
         .groupBy("load_month", F.expr("if(was_present, before, after) AS segmento_contratado"))
         .agg(
             F.count_if("was_present").alias("opening_lines"),

@@ -1,11 +1,12 @@
 """Compare a keyed table with itself from one period to the next.
 
-The operators take one row per key and period, so a key's window is bounded by the number of periods.
+The ``states`` hold one row per key and ``period``, so a key's window is bounded by the number of periods.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,30 +16,50 @@ def periods_of(rows: DataFrame, period: Column | str) -> list[date]:
     return sorted(day for (day,) in rows.select(period).distinct().collect())
 
 
-def calendar_of(rows: DataFrame, period: Column | str) -> DataFrame:
-    """The distinct ``period`` dates, each with its ``position`` and its ``next_period``.
+def _join_dates(rows: DataFrame, columns: Mapping[str, Sequence[date | None]]) -> DataFrame:
+    """Join on the first of some columns of dates. The calendar bounds their length, so they are broadcast."""
+    table = pa.table({name: pa.array(dates, pa.date32()) for name, dates in columns.items()})
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), next(iter(columns)))
+
+
+def _with_neighbours(states: DataFrame, periods: Sequence[date]) -> DataFrame:
+    """Add the periods just before and after each row's own, null at the two ends."""
+    padded = [None, *periods, None]
+    return _join_dates(states, {"period": periods, "period_before": padded[:-2], "period_after": padded[2:]})
+
+
+def newest_month_at(rows: DataFrame, day: str, cutoffs: Mapping[date, date]) -> DataFrame:
+    """For each ``period`` in ``cutoffs``, the rows of the newest month as it stood on that period's cutoff."""
+    days = periods_of(rows, day)
+    chosen = {day: [], "period": []}
+    for period, cutoff in cutoffs.items():
+        known = [each for each in days if each <= cutoff]
+        newest_month = [each for each in known if each >= known[-1].replace(day=1)]
+        chosen[day] += newest_month
+        chosen["period"] += [period] * len(newest_month)
+    return _join_dates(rows, chosen)
 
-    There is one row per calendar day at most, however large the table, so the result is broadcast.
-    """
-    listed = rows.select(period).toDF("period").distinct().agg(F.sort_array(F.collect_list("period")).alias("all"))
-    numbered = listed.select("all", F.posexplode("all").alias("position", "period"))
-    return F.broadcast(numbered.select("period", "position", F.expr("get(all, position + 1) AS next_period")))
 
+def with_next_value(states: DataFrame, periods: Sequence[date], key: Sequence[str], value: str) -> DataFrame:
+    """The rows of all periods but the last, with the key's ``next_value``; null if it is then absent."""
+    history = Window.partitionBy(*key).orderBy("period")
+    next_value = F.when(F.lead("period").over(history) == F.col("period_after"), F.lead(value).over(history))
+    return _with_neighbours(states, periods).withColumn("next_value", next_value).dropna(subset="period_after")
 
-def transitions(states: DataFrame, calendar: DataFrame, key: str, period: str, value: str) -> DataFrame:
-    """Each key's value ``before`` and ``after`` every step of the calendar in which it is present.
+
+def transitions(states: DataFrame, periods: Sequence[date], key: str, value: str) -> DataFrame:
+    """Each key's value ``before`` and ``after`` every step between periods in which it takes part.
 
     A step is named by its later ``period``. ``was_present`` and ``is_present`` tell an absent key from one
     whose value is null.
     """
-    placed = states.select(key, F.col(period).alias("period"), value).join(calendar, "period")
-    ends_step = F.struct(F.when(F.col("position") > 0, F.col("period")).alias("step"), F.lit(True).alias("ends"))
-    opens_step = F.struct(F.col("next_period").alias("step"), F.lit(False).alias("ends"))
-    ends = F.col("ends")
+    steps = F.expr("stack(2, period_after, false, nvl2(period_before, period, NULL), true) AS (step, ends_step)")
+    ends = F.col("ends_step")
     return (
-        placed.select(key, value, F.inline(F.array(ends_step, opens_step)))
-        .where("step IS NOT NULL")
-        .groupBy(key, F.col("step").alias(period))
+        _with_neighbours(states, periods)
+        .select(key, value, steps)
+        .dropna(subset="step")
+        .groupBy(key, F.col("step").alias("period"))
         .agg(
             F.bool_or(~ends).alias("was_present"),
             F.bool_or(ends).alias("is_present"),
@@ -48,38 +69,38 @@ def transitions(states: DataFrame, calendar: DataFrame, key: str, period: str, v
     )
 
 
-def column_changes(states: DataFrame, key: str, period: str, columns: Sequence[str]) -> DataFrame:
+def column_changes(states: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row for each of ``columns`` that differs from the key's own previous row.
 
     The result names the ``column`` and gives ``previous_period``, ``before`` and ``after``. Periods in which
     a key is absent say nothing about it.
     """
-    history = Window.partitionBy(key).orderBy(period)
-    paired = states.withColumn("previous", F.lag(F.struct(period, *columns)).over(history))
-    pairs = (
-        F.struct(F.lit(name).alias("column"), F.col("previous")[name].alias("before"), F.col(name).alias("after"))
-        for name in columns
+    history = Window.partitionBy(key).orderBy("period")
+    pairs = ", ".join(f"'{name}', previous.{name}, {name}" for name in columns)
+    return (
+        states.withColumn("previous", F.lag(F.struct("period", *columns)).over(history))
+        .selectExpr(
+            key,
+            "period",
+            "previous.period AS previous_period",
+            f"stack({len(columns)}, {pairs}) AS (column, before, after)",
+        )
+        .where("before <> after")
     )
-    previous_period = F.col("previous")[period].alias("previous_period")
-    return paired.select(key, period, previous_period, F.inline(F.array(*pairs))).where("before <> after")
 
 
-def validity_periods(states: DataFrame, calendar: DataFrame, key: str, period: str, value: str) -> DataFrame:
-    """One row per unbroken run of calendar periods in which a key keeps its value.
+def validity_periods(states: DataFrame, periods: Sequence[date], key: str, value: str) -> DataFrame:
+    """One row per unbroken run of periods in which a key keeps its value.
 
     A run lasts from ``valid_from`` up to but not including ``valid_to``, which is null while it is open,
     and spans ``periods`` periods.
     """
-    placed = states.select(key, F.col(period).alias("period"), value).join(calendar, "period")
-    # Within a run the calendar position and the row number rise together, so their difference names the run.
-    run = F.col("position") - F.row_number().over(Window.partitionBy(key, value).orderBy("position"))
+    history = Window.partitionBy(key, value).orderBy("period")
+    continues = F.lag("period").over(history) == F.col("period_before")
     return (
-        placed.withColumn("run", run)
-        .groupBy(key, value, "run")
-        .agg(
-            F.min("period").alias("valid_from"),
-            F.max_by("next_period", "position").alias("valid_to"),
-            F.count("*").cast("int").alias("periods"),
-        )
-        .drop("run")
+        _with_neighbours(states, periods)
+        .withColumn("start", F.when(continues, None).otherwise(F.col("period")))
+        .withColumn("valid_from", F.max("start").over(history))
+        .groupBy(key, value, "valid_from")
+        .agg(F.max_by("period_after", "period").alias("valid_to"), F.count("*").cast("int").alias("periods"))
     )
