@@ -92,7 +92,7 @@ def composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_rollup(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Products and speeds per line and holder, from all day folders of the newest month."""
-    folders = land_in_scratch(TableSources(spark, data_dir), SUBSCRIPTIONS)
+    folders = land_in_scratch(TableSources(spark, data_dir), SUBSCRIPTIONS, by_day=True)
     return line_products(folders.current_rows(SUBSCRIPTIONS, process_date))
 
 

@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and concurrent job submission."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,24 +11,47 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results never depend on these settings; they only help on large inputs.
-SESSION_DEFAULTS = {
+# Settings that are fixed when the session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Streaming state is kept on disk, as it has an entry per line. The cluster's own choice goes first.
+_STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "fibrescout", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults, overridden by ``settings``."""
-    chosen = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    """Start a session suited to the library, or return the one that is running. Any session gives the same rows."""
+    if running := SparkSession.getActiveSession():
+        return running
+    spark = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_where_unset(spark, _STATE_STORE_DEFAULTS)
+    return spark
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of ``settings`` that the session leaves unset."""
+    applied = _set_where_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
 
 
 def run_concurrently(

@@ -5,30 +5,33 @@ from pyspark.sql import functions as F
 
 from fibrescout import storage
 from fibrescout.session import run_concurrently
-from fibrescout.sources.definitions import ALL_SOURCES, SUBSCRIPTIONS, Selection, Source
+from fibrescout.sources.definitions import ALL_SOURCES, Selection, Source
 from fibrescout.sources.folders import FolderSources
 from fibrescout.sources.tables import TableSources
 
 
-def land_tables(tables: TableSources, root: str, *sources: Source) -> FolderSources:
+def land_tables(tables: TableSources, root: str, *sources: Source, by_day: bool = False) -> FolderSources:
     """Write the given sources, or all nine, under ``root``. A source that is already there is an error."""
     folders = FolderSources(tables.spark, root)
     run_concurrently(
         tables.spark,
-        lambda source: land(tables.table(source), source, folders.location(source)),
+        lambda source: land(tables.table(source), source, folders.location(source), by_day=by_day),
         sources or ALL_SOURCES,
     )
     return folders
 
 
-def land_in_scratch(tables: TableSources, *sources: Source) -> FolderSources:
+def land_in_scratch(tables: TableSources, *sources: Source, by_day: bool = False) -> FolderSources:
     """Land the sources in a folder that lasts as long as the application."""
-    return land_tables(tables, storage.scratch_folder(tables.spark, "sources"), *sources)
+    return land_tables(tables, storage.scratch_folder(tables.spark, "sources"), *sources, by_day=by_day)
 
 
-def land(rows: DataFrame, source: Source, location: str) -> None:
-    """Write every load of one source to its own folder, values unchanged, in one pass and with no shuffle."""
-    levels = {level: F.date_format("load_date", pattern) for level, pattern in _levels(source).items()}
+def land(rows: DataFrame, source: Source, location: str, *, by_day: bool = False) -> None:
+    """Write every load of one source to its own folder, values unchanged, in one pass and with no shuffle.
+
+    ``by_day`` divides a month into day folders, for a source that is delivered over several days.
+    """
+    levels = {level: F.date_format("load_date", pattern) for level, pattern in _levels(source, by_day).items()}
     rows.withColumns(levels).write.save(location, source.file_format, partitionBy=list(levels))
     if source.selection is Selection.NEWEST_SNAPSHOT:
         for name in storage.subfolders(rows.sparkSession, location):
@@ -36,10 +39,10 @@ def land(rows: DataFrame, source: Source, location: str) -> None:
             storage.rename(rows.sparkSession, f"{location}/{name}", f"{location}/{bare_name}")
 
 
-def _levels(source: Source) -> dict[str, str]:
-    """Folder levels and their date patterns. Subscriptions arrive day by day within their month."""
+def _levels(source: Source, by_day: bool) -> dict[str, str]:
+    """Folder levels and their date patterns."""
     if source.selection is Selection.NEWEST_SNAPSHOT:
         return {"snapshot": "yyyyMMdd"}
-    if source is SUBSCRIPTIONS:
-        return {"year": "yyyy", "month": "MM", "day": "dd"}
-    return {"year": "yyyy", "month": "MM"} if source.is_dated else {}
+    if not source.is_dated:
+        return {}
+    return {"year": "yyyy", "month": "MM"} | ({"day": "dd"} if by_day else {})

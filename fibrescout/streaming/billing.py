@@ -38,7 +38,7 @@ class BillingMatcher(FeedJob):
     """Match the days on which a line is seen on a port with the days on which it is billed.
 
     No row is too late to match, so a stream-to-stream join could never drop any state. What has been seen
-    is kept in a table with a folder per day instead, and a batch reads only the days within its reach.
+    is kept in a table with a folder per month instead, and a batch reads only the months within its reach.
     """
 
     sources = (INVENTORY, SUBSCRIPTIONS)
@@ -47,7 +47,7 @@ class BillingMatcher(FeedJob):
         super().__init__(spark, root)
         self.max_lag_days = max_lag_days
         self._sightings = BatchTable(
-            spark, f"{root}/sightings", "line string, billed boolean, load_date date", ["load_date"]
+            spark, f"{root}/sightings", "line string, billed boolean, load_date date, load_month date", ["load_month"]
         )
         self._matches = BatchTable(
             spark, f"{root}/matches", "line string, snapshot_date date, billing_date date, lag_days int"
@@ -56,7 +56,8 @@ class BillingMatcher(FeedJob):
     def writers(self, inventory: DataFrame, subscriptions: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:
         on_ports = inventory.selectExpr("osp_areatel AS line", "false AS billed", "load_date")
         billed = in_force(subscriptions).selectExpr("service_id AS line", "true AS billed", "load_date")
-        yield "matches", on_ports.unionByName(billed).where("line <> ''").writeStream.foreachBatch(self._match)
+        sightings = on_ports.unionByName(billed).where("line <> ''").select("*", load_month())
+        yield "matches", sightings.writeStream.foreachBatch(self._match)
 
     def result(self) -> DataFrame:
         return self._matches.read()
@@ -64,8 +65,8 @@ class BillingMatcher(FeedJob):
     def _match(self, arrived: DataFrame, batch: int) -> None:
         """Store the batch's new sightings, then the matches that have a new sighting on at least one side."""
         lags = [timedelta(days) for days in range(-self.max_lag_days, self.max_lag_days + 1)]
-        reach = sorted({day + lag for day in periods_of(arrived, "load_date") for lag in lags})
-        known = self._sightings.read_before(batch).where(F.col("load_date").isin(reach))
+        reach = sorted({(day + lag).replace(day=1) for day in periods_of(arrived, "load_date") for lag in lags})
+        known = self._sightings.read_before(batch).where(F.col("load_month").isin(reach))
         self._sightings.append(arrived.distinct().join(known, arrived.columns, "left_anti"), batch)
         fresh = self._sightings.read([batch])
         self._matches.append(self._pairs(fresh, known.union(fresh)).union(self._pairs(known, fresh)), batch)

@@ -7,11 +7,22 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fibrescout import storage
+from fibrescout.session import default_settings
 from fibrescout.sources.definitions import Source
 
 # Bounds a batch, so that a backlog is worked off in steps that each leave a checkpoint.
 BYTES_PER_BATCH = 256 * 2**30
 
+# On a mounted file system a plain rename is atomic and Hadoop keeps checksums already. Spark's default way
+# of committing checkpoint files would start several processes for each of them there.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def read_feed(spark: SparkSession, folder: str, source: Source, file_format: str = "parquet") -> DataFrame:
     """The files that arrive anywhere below ``folder``, as a stream with the source's declared schema."""
@@ -38,8 +49,10 @@ class FeedJob(ABC):
 
     def catch_up(self, *feeds: DataFrame) -> None:
         """Resume from the checkpoint, work off the files that have arrived since, and stop."""
-        for name, writer in self.writers(*feeds):
-            self._start(name, writer.trigger(availableNow=True)).awaitTermination()
+        mounted = storage.qualified(self.spark, self.root).startswith("file:")
+        with default_settings(self.spark, _MOUNTED_CHECKPOINTS if mounted else {}):
+            for name, writer in self.writers(*feeds):
+                self._start(name, writer.trigger(availableNow=True)).awaitTermination()
 
     def follow(self, *feeds: DataFrame, every: str = "1 minute") -> list[StreamingQuery]:
         """Resume from the checkpoint and keep running, until the returned queries are stopped."""
