@@ -13,7 +13,7 @@ def run_together(address: Column, unit: Column) -> Column:
 
 def pack_site(address: Column, unit: Column) -> Column:
     """Both ids in one 64-bit number that is unique to the site and sorts by address, then unit."""
-    return F.shiftleft(address.cast("bigint"), 32) + (unit.cast("bigint") + _UNIT_OFFSET)
+    return F.shiftleft(address.cast("bigint"), 32).bitwiseOR(unit.cast("bigint") + _UNIT_OFFSET)
 
 
 def unpack_site(packed: Column) -> tuple[Column, Column]:

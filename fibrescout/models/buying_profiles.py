@@ -41,13 +41,16 @@ def cluster_holdings(
 
 def _assign(companies: DataFrame, clusters: int, seeds: Sequence[int]) -> DataFrame:
     """The clusters of the best of several starts. Equal points are fitted as one, with their number as weight."""
-    if companies.isEmpty():
-        return companies.withColumn("cluster_id", F.lit(0))
     points = storage.materialize(companies.groupBy(*_AXES).count().sortWithinPartitions(*_AXES), "points")
+    if points.count() <= clusters:
+        # Too few for k-means; splitting off outliers gives each point its own cluster.
+        return companies.withColumn("cluster_id", F.lit(0))
     training = points.select(feature_vector(_AXES).alias("features"), "count")
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=1e-3).fit(training)
+        # One seeding step per cluster finds enough centres even when a few outliers dominate the distances.
+        means = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, tol=1e-3, weightCol="count")
+        return means.setPredictionCol("cluster_id").fit(training)
 
     best = min(run_concurrently(companies.sparkSession, fit, seeds), key=lambda model: model.summary.trainingCost)
     return best.transform(companies.withColumn("features", feature_vector(_AXES))).drop("features")

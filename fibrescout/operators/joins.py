@@ -38,11 +38,11 @@ def skew_join(
     the join, and then leave the hot key to one task; the salt rules that out. A side that proves small is
     still broadcast.
     """
-    salt = F.pmod(F.hash(*(spread_by or keys)), F.lit(SALT_BUCKETS))
     if hot is None:
-        left_salt = right_salt = F.when(F.isnull(keys[0]), salt).otherwise(0)
+        # The same for all rows that can match, yet no constant that the optimizer would fold away.
+        left_salt = right_salt = F.isnull(keys[0]).cast("int")
     else:
-        left_salt = F.when(hot, salt).otherwise(0)
+        left_salt = F.when(hot, F.pmod(F.hash(*spread_by), F.lit(SALT_BUCKETS))).otherwise(0)
         right_salt = F.explode(F.sequence(F.lit(0), F.when(hot, SALT_BUCKETS - 1).otherwise(0)))
     salted_left, salted_right = left.withColumn("_salt", left_salt), right.withColumn("_salt", right_salt)
     return salted_left.join(salted_right, [*keys, "_salt"], how).drop("_salt")

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from fibrescout.session import build_session
+from fibrescout.session import build_session, default_settings
+from tests.example_tables import EXAMPLE_TABLES
 from tests.messy_tables import messy_tables
 from tests.support import write_tables
 
@@ -31,3 +32,22 @@ def messy_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def example_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("example"), EXAMPLE_TABLES)
+
+
+@pytest.fixture
+def shuffling_spark(spark):
+    """The session as it behaves on large tables: nothing is broadcast, and a few kilobytes count as skew."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with default_settings(spark, settings):
+        yield spark
