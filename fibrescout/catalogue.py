@@ -10,11 +10,13 @@ from fibrescout.jobs import queries as jobs
 from fibrescout.models import queries as models
 from fibrescout.network import queries as network
 from fibrescout.plans import queries as plans
+from fibrescout.plans import step_queries as steps
 from fibrescout.quality import queries as quality
 from fibrescout.sales import queries as sales
+from fibrescout.sources import queries as sources
 from fibrescout.streaming import queries as streaming
 
-_MODULES = (plans, jobs, quality, sales, network, history, streaming, models)
+_MODULES = (plans, jobs, quality, sales, network, history, streaming, models, sources, steps)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

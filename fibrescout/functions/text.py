@@ -13,8 +13,8 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def fold_address(text: Column | str) -> Column:
-    """Address text in plain capitals with single spaces; null if nothing is left."""
+def fold_spelling(text: Column | str) -> Column:
+    """The text in plain capitals with single spaces; null if nothing is left."""
     return non_empty(F.regexp_replace(F.trim(F.translate(text, _LETTERS, _FOLDED)), " {2,}", " "))
 
 

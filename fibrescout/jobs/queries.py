@@ -12,6 +12,7 @@ from fibrescout.jobs.daily import run_daily
 from fibrescout.jobs.register import ProspectRegister
 from fibrescout.jobs.trial import trial_serving_table, trial_targets
 from fibrescout.plans.footprint import FootprintOptions, build_footprint
+from fibrescout.plans.inventory import ADDRESS
 from fibrescout.plans.schema import FOOTPRINT_SCHEMA
 from fibrescout.sinks.day_folders import DayFolders
 from fibrescout.sinks.delimited import read_delimited, write_delimited
@@ -63,7 +64,7 @@ def footprint_serving_refresh(
     current = storage.materialize(build_footprint(tables.inputs(process_date), process_date), "serving")
     serving.refresh_from_stored(current)
     serving.refresh_from_stored(current)
-    return serving.read()
+    return serving.read(split_on=ADDRESS)
 
 
 def footprint_csv_export(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:

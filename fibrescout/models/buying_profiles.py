@@ -16,18 +16,18 @@ _AXES = list(PRODUCT_COLUMNS)
 
 
 def cluster_holdings(
-    holdings: DataFrame, profile_folder: str, clusters: int = 5, seeds: Sequence[int] = (1, 2, 3, 4)
+    holdings: DataFrame, profile_folder: str, clusters: int = 5, seeds: Sequence[int] = (1, 2, 3)
 ) -> DataFrame:
     """Each customer's ``cluster_id`` and ``distance`` to that cluster's mean.
 
     A customer is a point with the coordinate ln(1 + count) for each product. The mean and the size of
-    every cluster are written to ``profile_folder``.
+    every cluster are written to ``profile_folder``, which must be new.
     """
     logarithms = {product: F.log1p(product) for product in _AXES}
     companies = storage.materialize(greatest_holdings(holdings).withColumns(logarithms), "points")
     assigned = _assign(companies, clusters, seeds)
     while True:
-        profiles = _store_profiles(assigned, profile_folder)
+        profiles = storage.materialize(_profiles(assigned), "profiles")
         # There is one profile per cluster.
         measured = assigned.join(F.broadcast(profiles), "cluster_id").withColumn(
             "distance", F.sqrt(F.expr(" + ".join(f"pow({axis} - mean_{axis}, 2)" for axis in _AXES)))
@@ -35,6 +35,7 @@ def cluster_holdings(
         found = profiles.select("cluster_id", "mixed").collect()
         unused = set(range(clusters)) - {profile.cluster_id for profile in found}
         if not unused or not any(profile.mixed for profile in found):
+            profiles.drop("mixed").write.parquet(profile_folder)
             return measured.select("rut", "cluster_id", "distance")
         assigned = _split_off_outlier(assigned, measured, min(unused))
 
@@ -56,15 +57,13 @@ def _assign(companies: DataFrame, clusters: int, seeds: Sequence[int]) -> DataFr
     return best.transform(companies.withColumn("features", feature_vector(_AXES))).drop("features")
 
 
-def _store_profiles(assigned: DataFrame, folder: str) -> DataFrame:
+def _profiles(assigned: DataFrame) -> DataFrame:
     """Each cluster's size and mean, and whether it is ``mixed``, holding more than one distinct point."""
-    profiles = assigned.groupBy("cluster_id").agg(
+    return assigned.groupBy("cluster_id").agg(
         F.count("*").alias("companies"),
         *(F.avg(axis).alias(f"mean_{axis}") for axis in _AXES),
         F.expr(" OR ".join(f"min({axis}) < max({axis})" for axis in _AXES)).alias("mixed"),
     )
-    storage.write_marked(profiles, folder)
-    return assigned.sparkSession.read.schema(profiles.schema).parquet(folder)
 
 
 def _split_off_outlier(assigned: DataFrame, measured: DataFrame, cluster_id: int) -> DataFrame:

@@ -61,9 +61,9 @@ class Classifier:
         return self._transform(rows).select(*rows.columns, chance.alias("score"))
 
     def save(self, spark: SparkSession, folder: str, metrics: Mapping[str, float | None]) -> None:
-        """Store the model, and report how it did in the log and in ``report.json`` beside it."""
+        """Store the model in a new folder, and report how it did in the log and in ``report.json`` beside it."""
         if self.model:
-            self.model.write().overwrite().save(f"{folder}/model")
+            self.model.save(f"{folder}/model")
         report = {"features": list(self.features), "classes": list(self.classes), **metrics}
         storage.write_text(spark, f"{folder}/report.json", json.dumps(report))
         log.info("Saved the model to %s with %s", folder, metrics)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fibrescout.functions.rules import weeks_since
 from fibrescout.operators.joins import skew_join
 from fibrescout.plans.projects import latest_releases
-from fibrescout.plans.sites import target_sites
+from fibrescout.plans.sites import site_states, target_sites
 from fibrescout.vocabulary import AVAILABLE, OCCUPIED, SITE
 
 
@@ -50,12 +50,18 @@ def demand_by_equipment(sites: DataFrame, registry: DataFrame, segments: DataFra
     Every site repeats the capacity of its box, so the box has the greatest of these values, not their sum.
     """
     served = sites.where("equipment_id IS NOT NULL")
-    boxes = served.groupBy("equipment_id").agg(
-        F.count("*").alias("sites"), F.greatest(F.max("vacancia"), F.lit(0)).alias("free_ports")
+    unconnected = ~F.col("estado_fibra").eqNullSafe(OCCUPIED)
+    boxes = (
+        served.groupBy("equipment_id")
+        .agg(
+            F.count("*").alias("sites"),
+            F.greatest(F.max("vacancia"), F.lit(0)).alias("free_ports"),
+            F.bool_or(unconnected).alias("has_unconnected"),
+        )
+        .where("has_unconnected")
     )
-    unconnected = served.where(~F.col("estado_fibra").eqNullSafe(OCCUPIED))
     waiting = (
-        skew_join(target_sites(registry, segments), unconnected, SITE)
+        skew_join(target_sites(registry, segments), served.where(unconnected), SITE)
         .groupBy("equipment_id")
         .agg(F.count_distinct(*SITE).alias("waiting_sites"), F.count_distinct("rut").alias("waiting_companies"))
     )
@@ -63,3 +69,19 @@ def demand_by_equipment(sites: DataFrame, registry: DataFrame, segments: DataFra
     return boxes.join(waiting, "equipment_id").select(
         "equipment_id", "sites", "waiting_sites", "waiting_companies", "free_ports", shortfall
     )
+
+
+def take_up_by_cohort(inventory: DataFrame, projects: DataFrame) -> DataFrame:
+    """The sold share of the sites released in each quarter, at every snapshot since their release."""
+    per_project = (
+        site_states(inventory, "load_date")
+        .groupBy("idavba", "load_date")
+        .agg(F.count("*").alias("sites"), F.count_if(F.col("estado_fibra") == OCCUPIED).alias("occupied_sites"))
+    )
+    return (
+        per_project.join(latest_releases(projects), "idavba")
+        .where("fecha_liberacion <= load_date")
+        .groupBy(F.trunc("fecha_liberacion", "quarter").alias("release_quarter"), "load_date")
+        .agg(F.count("*").alias("projects"), *(F.sum(name).alias(name) for name in ("sites", "occupied_sites")))
+        .withColumn("take_up", F.col("occupied_sites") / F.col("sites"))
+    )

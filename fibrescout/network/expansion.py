@@ -41,9 +41,8 @@ def _address_points(located: DataFrame) -> DataFrame:
 
 def nearest_fibre(inventory: DataFrame, registry: DataFrame, radius_m: float = 200.0) -> DataFrame:
     """For each company address outside the network, the closest address with an available site."""
-    network = (
-        site_states(inventory).groupBy("address_id").agg(F.bool_or(F.col("estado_fibra") == AVAILABLE).alias("open"))
-    )
+    is_open = F.bool_or(F.col("estado_fibra") == AVAILABLE).alias("open")
+    network = materialize(site_states(inventory).groupBy("address_id").agg(is_open), "addresses")
     ports = typed_ports(inventory).withColumnRenamed(ADDRESS, "address_id")
     port_points = _address_points(_located(ports, F.col("latitud"), F.col("longitud")))
     offers = port_points.join(network.where("open"), "address_id", "left_semi")

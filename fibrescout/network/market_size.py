@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fibrescout import storage
 from fibrescout.functions import tax_ids
 
 # A HyperLogLog sketch with 2**14 registers has a standard error of 0.8%.
@@ -11,13 +10,13 @@ _REGISTER_BITS = 14
 
 
 def store_district_sketches(registry: DataFrame, folder: str) -> DataFrame:
-    """Replace ``folder`` with one sketch of the companies in each district, and return the stored sketches."""
+    """Write one sketch of the companies in each district to a new folder, and return the stored sketches."""
     sketches = (
         registry.where("rut_cliente IS NOT NULL")
         .groupBy(F.col("nombre_region").alias("region"), F.col("nombre_comuna").alias("comuna"))
         .agg(F.hll_sketch_agg(tax_ids.join_form("rut_cliente"), _REGISTER_BITS).alias("sketch"))
     )
-    storage.write_marked(sketches, folder)
+    sketches.write.parquet(folder)
     return registry.sparkSession.read.schema(sketches.schema).parquet(folder)
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fibrescout import storage
-from fibrescout.network.demand import demand_by_equipment, take_up_by_project
+from fibrescout.network.demand import demand_by_equipment, take_up_by_cohort, take_up_by_project
 from fibrescout.network.expansion import nearest_fibre, unserved_zones
 from fibrescout.network.market_size import estimate_companies, store_district_sketches
 from fibrescout.network.reach import coverage_by_company, coverage_by_territory, rival_overlaps
@@ -61,3 +61,8 @@ def approx_district_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated companies per district, per region and overall, merged from stored district sketches."""
     registry = TableSources(spark, data_dir).table(REGISTRY)
     return estimate_companies(store_district_sketches(registry, storage.work_folder(spark, "sketches")))
+
+
+def release_cohort_take_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast the projects released in each quarter fill up from snapshot to snapshot."""
+    return take_up_by_cohort(*TableSources(spark, data_dir).tables(INVENTORY, PROJECTS).values())

@@ -19,7 +19,8 @@ _TERRITORY = {"region": "nombre_region", "provincia": "nombre_provincia", "comun
 def coverage_by_company(sites: DataFrame, registry: DataFrame) -> DataFrame:
     """How many of each company's sites have fibre, and how many have it only elsewhere in the building."""
     states = sites.selectExpr(*SITE, "estado_fibra", "true AS covered")
-    buildings = sites.selectExpr("address_id", "true AS passed").distinct()
+    # Any value would mark a building. One made from the state lets both uses of the sites share one scan.
+    buildings = sites.groupBy("address_id").agg(F.count("estado_fibra").alias("passed"))
     placed = skew_join(skew_join(company_sites(registry), states, SITE, "left"), buildings, ["address_id"], "left")
     covered_sites = F.col("covered_sites")
     coverage = F.when(covered_sites == F.col("sites"), "full").when(covered_sites == 0, "none").otherwise("partial")

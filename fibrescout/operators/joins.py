@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The number of tasks over which the rows of a known hot key are spread.
-SALT_BUCKETS = 2048
+# A known hot key gets a few salts per shuffle partition, up to this many.
+MAX_SALTS = 2048
 
 # A lookup that is estimated to be smaller than this cannot swamp a task, whatever its keys.
 SMALL_LOOKUP_BYTES = 128 * 2**20
@@ -25,12 +25,12 @@ def skew_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    hot: Column | None = None,
+    hot: str | None = None,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` and a salt, with the same rows as the plain join.
 
-    Keys known to be hot are named by the predicate ``hot``. Their left rows are salted by a hash of the
+    Keys known to be hot are named by the SQL condition ``hot``. Their left rows are salted by a hash of the
     ``spread_by`` columns, which a retried task reproduces, and their right rows are copied to every salt.
 
     Other hot keys are split by adaptive execution, from measured sizes. It can only do so if the join has
@@ -40,16 +40,17 @@ def skew_join(
     """
     if hot is None:
         # The same for all rows that can match, yet no constant that the optimizer would fold away.
-        left_salt = right_salt = F.isnull(keys[0]).cast("int")
+        left_salt = right_salt = F.expr(f"int(`{keys[0]}` IS NULL)")
     else:
-        left_salt = F.when(hot, F.pmod(F.hash(*spread_by), F.lit(SALT_BUCKETS))).otherwise(0)
-        right_salt = F.explode(F.sequence(F.lit(0), F.when(hot, SALT_BUCKETS - 1).otherwise(0)))
+        salts = min(4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+        left_salt = F.expr(f"if({hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0)")
+        right_salt = F.expr(f"explode(if({hot}, sequence(0, {salts - 1}), array(0)))")
     salted_left, salted_right = left.withColumn("_salt", left_salt), right.withColumn("_salt", right_salt)
     return salted_left.join(salted_right, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, *, hot: Column | None = None, spread_by: Sequence[str] = ()
+    rows: DataFrame, lookup: DataFrame, key: str, *, hot: str | None = None, spread_by: Sequence[str] = ()
 ) -> DataFrame:
     """Left-join a lookup that may list a key many times; every listing gives a row.
 

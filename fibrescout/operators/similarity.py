@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fibrescout.operators.joins import skew_join
@@ -22,22 +22,22 @@ def edit_distance_join(
     endings equal. So each text is filed under every such deletion, and only texts that share one are
     compared, in full. No match is missed, and a crowded key is spread over many signatures.
     """
-    filed_left = left.withColumn("_signature", F.explode(_signatures(left_text, max_edits)))
-    filed_right = right.withColumn("_signature", F.explode(_signatures(right_text, max_edits)))
+    filed_left, filed_right = _filed(left, left_text, max_edits), _filed(right, right_text, max_edits)
     pairs = skew_join(filed_left, filed_right, [*keys, "_signature"]).drop("_signature").distinct()
     distance = F.levenshtein(left_text, right_text, max_edits)
     return pairs.withColumn("edit_distance", distance).where("edit_distance >= 0")
 
 
-def _signatures(text: str, max_edits: int) -> Column:
-    """Hashes of the text's ending with every choice of up to ``max_edits`` characters deleted."""
-    ending = F.right(text, F.lit(SIGNATURE_WIDTH))
-    # Positions are listed from the right, so that one deletion does not shift the next.
-    positions = range(SIGNATURE_WIDTH, 0, -1)
-    choices = (choice for edits in range(max_edits + 1) for choice in combinations(positions, edits))
+def _filed(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
+    """Each row once per choice of up to ``max_edits`` characters to delete, with the hash of what is left."""
+    # Positions are listed from the right, so that one deletion does not shift the next. A position beyond
+    # the ending deletes nothing.
+    positions = [SIGNATURE_WIDTH + 1] * max_edits + list(range(SIGNATURE_WIDTH, 0, -1))
+    choices = sorted(set(combinations(positions, max_edits)))
     literals = ", ".join(f"array({', '.join(map(str, choice))})" for choice in choices)
 
-    def delete(choice: Column) -> Column:
-        return F.xxhash64(F.aggregate(choice, ending, lambda rest, place: F.overlay(rest, F.lit(""), place, 1)))
-
-    return F.when(F.isnotnull(text), F.array_distinct(F.transform(F.expr(f"array({literals})"), delete)))
+    left_over = F.right(text, F.lit(SIGNATURE_WIDTH))
+    for deletion in range(max_edits):
+        left_over = F.overlay(left_over, F.lit(""), F.col("_choice")[deletion], 1)
+    chosen = rows.dropna(subset=text).withColumn("_choice", F.expr(f"explode(array({literals}))"))
+    return chosen.withColumn("_signature", F.xxhash64(left_over)).drop("_choice")

@@ -25,13 +25,18 @@ def name_rows(legal_names: DataFrame) -> DataFrame:
 
 def staff_rows(portfolio: DataFrame) -> DataFrame:
     """Each row's ``rut`` and five levels of sales staff."""
-    levels = (F.col(column).alias(level) for level, column in SALES_LEVELS.items())
+    levels = (F.expr(f"{column} AS {level}") for level, column in SALES_LEVELS.items())
     return portfolio.select(tax_ids.join_form("rut_hija").alias("rut"), *levels)
 
 
+def executives(portfolio: DataFrame) -> DataFrame:
+    """Each company with each of its named account executives."""
+    return staff_rows(portfolio).where("ejecutivo <> ''").select("rut", "ejecutivo").distinct()
+
+
 def holding_rows(holdings: DataFrame, *also: str) -> DataFrame:
     """Each row's ``rut`` and seven product counts as reported, and any columns named in ``also``."""
-    counts = (F.col(column).alias(product) for product, column in PRODUCT_COLUMNS.items())
+    counts = (F.expr(f"{column} AS {product}") for product, column in PRODUCT_COLUMNS.items())
     return holdings.select(tax_ids.join_form("rut_cliente").alias("rut"), *counts, *also)
 
 
@@ -59,6 +64,16 @@ def target_companies(segments: DataFrame, targets: Sequence[str] = TARGET_SEGMEN
     return target_rows(segments, targets).groupBy("rut").agg(F.min("segmento").alias("segmento"))
 
 
+def with_details(companies: DataFrame, *lookups: DataFrame) -> DataFrame:
+    """Each row with every combination of what the lookups say of its company; nulls where they say nothing.
+
+    Repeats are removed from each lookup before the join, so they never multiply and distinct rows stay so.
+    """
+    for lookup in lookups:
+        companies = lookup_join(companies, lookup.distinct(), "rut")
+    return companies
+
+
 def company_profiles(
     segments: DataFrame,
     legal_names: DataFrame,
@@ -66,13 +81,9 @@ def company_profiles(
     holdings: DataFrame,
     targets: Sequence[str] = TARGET_SEGMENTS,
 ) -> DataFrame:
-    """Each target company with every combination of its names, holdings and sales staff.
-
-    Repeats are removed from each lookup before the join, so they never multiply and the result is distinct.
-    """
-    profiles = target_rows(segments, targets).distinct()
-    for lookup in (name_rows(legal_names), holding_rows(holdings), staff_rows(portfolio)):
-        profiles = lookup_join(profiles, lookup.distinct(), "rut")
+    """Each target company with every distinct combination of its names, holdings and sales staff."""
+    companies = target_rows(segments, targets).distinct()
+    profiles = with_details(companies, name_rows(legal_names), holding_rows(holdings), staff_rows(portfolio))
     return profiles.select(
         "rut",
         tax_ids.display_form("rut").alias("rutdv"),

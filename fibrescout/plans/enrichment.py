@@ -15,11 +15,19 @@ from fibrescout.plans.rivals import rival_reports
 from fibrescout.plans.subscriptions import line_products
 from fibrescout.vocabulary import FREE_MONTH_RIVALS
 
+# The keys by which ports are looked up, each with the value that is hot by its nature: half of all ports
+# share the empty line, and all unreadable ids are null.
+_HOT_VALUES = {LINE: f"{LINE} = ''", ADDRESS: f"{ADDRESS} IS NULL", "idavba": "idavba IS NULL"}
+
+
+def look_up(ports: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join a lookup to ports by their line, address or project, with the hot value salted."""
+    return lookup_join(ports, lookup, key, hot=_HOT_VALUES[key], spread_by=[LINE, ADDRESS, UNIT])
+
 
 def with_subscriptions(ports: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Each port once per holder of its line. Half of all ports share the empty line, so that key is salted."""
-    products = line_products(subscriptions).withColumnRenamed("service_id", LINE)
-    return lookup_join(ports, products, LINE, hot=F.col(LINE) == "", spread_by=[ADDRESS, UNIT])
+    """Each port once per holder of its line."""
+    return look_up(ports, line_products(subscriptions).withColumnRenamed("service_id", LINE), LINE)
 
 
 def with_rivals(
@@ -27,14 +35,13 @@ def with_rivals(
 ) -> DataFrame:
     """Each port once per rival report of its address. Without a report the flags are null, not 0."""
     reports = _keyed_like_ports(rival_reports(rivals), "id_direccion", ADDRESS)
-    joined = lookup_join(ports, reports, ADDRESS, hot=F.isnull(ADDRESS), spread_by=[LINE, UNIT])
-    return joined.withColumn("mes_gratis", free_month_flag(free_month_rivals))
+    return look_up(ports, reports, ADDRESS).withColumn("mes_gratis", free_month_flag(free_month_rivals))
 
 
 def with_projects(ports: DataFrame, projects: DataFrame, process_date: date) -> DataFrame:
     """Each port once per state of its rollout project."""
     states = _keyed_like_ports(project_states(projects, process_date).distinct(), "identificador", "idavba")
-    return lookup_join(ports, states, "idavba", hot=F.isnull("idavba"), spread_by=[LINE, ADDRESS, UNIT])
+    return look_up(ports, states, "idavba")
 
 
 def _keyed_like_ports(lookup: DataFrame, key: str, port_key: str) -> DataFrame:

@@ -44,6 +44,9 @@ class FootprintOptions:
         return with_reserved_products(FOOTPRINT_SCHEMA) if self.reserved_products else FOOTPRINT_SCHEMA
 
 
+CORRECTED = FootprintOptions(exact_site_key=True, blank_line_is_vacant=True)
+
+
 def ports_with_companies(ports: DataFrame, registry: DataFrame) -> DataFrame:
     """Each port once per company registered at its site, as ``rut``. Other ports are dropped."""
     return skew_join(ports, as_port_site(company_sites(registry)), [ADDRESS, UNIT])

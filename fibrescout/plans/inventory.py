@@ -33,15 +33,15 @@ PORT_COLUMNS = (
 
 def typed_ports(inventory: DataFrame, *also: str) -> DataFrame:
     """The working columns of each raw inventory row, and any named in ``also``. Bad text becomes null."""
-    copied = {
-        "calle": "osp_calle",
-        "altura": "osp_altura",
-        "complemento": "osp_cpn",
-        "depto": "osp_depto",
-        LINE: "osp_areatel",
-        "comuna": "comuna_xygo",
-        "oc": "osp_planta_gl",
-        "vacancia": "osp_eqpt_disponibles",
+    renamed = {
+        "osp_calle": "calle",
+        "osp_altura": "altura",
+        "osp_cpn": "complemento",
+        "osp_depto": "depto",
+        "osp_areatel": LINE,
+        "comuna_xygo": "comuna",
+        "osp_planta_gl": "oc",
+        "osp_eqpt_disponibles": "vacancia",
     }
     parsed = {
         "idavba": read_integer(F.col("osp_idavba")),
@@ -50,8 +50,7 @@ def typed_ports(inventory: DataFrame, *also: str) -> DataFrame:
         ADDRESS: read_integer(F.col(ADDRESS)),
         UNIT: read_integer(F.col(UNIT)),
     }
-    columns = {name: F.col(raw) for name, raw in copied.items()} | parsed
-    return inventory.withColumns(columns).select(*PORT_COLUMNS, *also)
+    return inventory.withColumnsRenamed(renamed).withColumns(parsed).select(*PORT_COLUMNS, *also)
 
 
 def survivor_order() -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fibrescout.functions.rules import free_month_flag
 from fibrescout.plans.companies import company_profiles
 from fibrescout.plans.enrichment import classify_ports, enrich_ports
-from fibrescout.plans.footprint import FootprintOptions, build_footprint
+from fibrescout.plans.footprint import CORRECTED, build_footprint
 from fibrescout.plans.inventory import deduplicate_ports, label_ports, typed_ports
 from fibrescout.plans.projects import project_states
 from fibrescout.plans.registry import company_bridge, exchange_keys, site_spellings
@@ -26,7 +26,7 @@ from fibrescout.sources.definitions import (
     SEGMENTS,
     SUBSCRIPTIONS,
 )
-from fibrescout.sources.landing import land_in_scratch
+from fibrescout.sources.landing import read_landed
 from fibrescout.sources.tables import TableSources
 from fibrescout.vocabulary import REPORT_DATE
 
@@ -38,14 +38,12 @@ def footprint(spark: SparkSession, data_dir: str, process_date: date = REPORT_DA
 
 def footprint_corrected(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The prospect table with vacant sites kept apart and labelled by their real state."""
-    options = FootprintOptions(exact_site_key=True, blank_line_is_vacant=True)
-    return build_footprint(TableSources(spark, data_dir).inputs(process_date), process_date, options)
+    return build_footprint(TableSources(spark, data_dir).inputs(process_date), process_date, CORRECTED)
 
 
 def inventory_typed(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The newest ORC snapshot of the inventory, with its working columns typed."""
-    folders = land_in_scratch(TableSources(spark, data_dir), INVENTORY)
-    return typed_ports(folders.current_rows(INVENTORY, process_date))
+    return typed_ports(read_landed(spark, data_dir, INVENTORY, process_date))
 
 
 def inventory_dedup(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
@@ -92,14 +90,12 @@ def composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_rollup(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Products and speeds per line and holder, from all day folders of the newest month."""
-    folders = land_in_scratch(TableSources(spark, data_dir), SUBSCRIPTIONS, by_day=True)
-    return line_products(folders.current_rows(SUBSCRIPTIONS, process_date))
+    return line_products(read_landed(spark, data_dir, SUBSCRIPTIONS, process_date, by_day=True))
 
 
 def competitor_flags(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The rival reports in the process month's folder, and whether each earns the free-month offer."""
-    folders = land_in_scratch(TableSources(spark, data_dir), RIVALS)
-    reports = rival_reports(folders.current_rows(RIVALS, process_date))
+    reports = rival_reports(read_landed(spark, data_dir, RIVALS, process_date))
     return reports.withColumn("mes_gratis", free_month_flag())
 
 

@@ -8,16 +8,13 @@ from fibrescout.vocabulary import RIVAL_COLUMNS
 
 def rival_reports(rivals: DataFrame) -> DataFrame:
     """The distinct reports, with missing flags read as 0. An address keeps each of its conflicting reports."""
-    flags = (F.coalesce(column, F.lit(0)).alias(rival) for rival, column in RIVAL_COLUMNS.items())
-    return rivals.select("id_direccion", *flags, F.col("ind_competencia").alias("competencia")).distinct()
+    flags = (f"coalesce({column}, 0) AS {rival}" for rival, column in RIVAL_COLUMNS.items())
+    return rivals.selectExpr("id_direccion", *flags, "ind_competencia AS competencia").distinct()
 
 
 def rival_presence(rivals: DataFrame, *keys: Column | str) -> DataFrame:
     """One row per value of ``keys``, with 1 for each rival that any of its reports flags and 0 for the rest."""
-    present = (
-        F.max(F.when(F.col(column) != 0, 1).otherwise(0)).alias(rival)
-        for rival, column in RIVAL_COLUMNS.items()
-    )
+    present = (F.expr(f"max(if({column} <> 0, 1, 0)) AS {rival}") for rival, column in RIVAL_COLUMNS.items())
     return rivals.where("id_direccion IS NOT NULL").groupBy(*keys).agg(*present)
 
 

@@ -1,5 +1,2 @@
--- uses: current_segments
-SELECT rut, min(segmento) AS segmento
-FROM current_segments
-WHERE rut IS NOT NULL AND segmento IN ('MEDIANA', 'PEQUEÑA', 'MICRO')
-GROUP BY rut
+-- uses: target_segment_filter
+SELECT rut, min(segmento) AS segmento FROM target_segment_filter GROUP BY rut

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fibrescout.functions.text import fold_address
+from fibrescout.functions.text import fold_spelling
 from fibrescout.operators.joins import skew_join
 from fibrescout.operators.similarity import edit_distance_join
 from fibrescout.plans.inventory import ADDRESS
@@ -15,7 +15,7 @@ _MUST_AGREE = ["district", "number"]
 
 
 def _with_folded(addresses: DataFrame, written: list[str]) -> DataFrame:
-    return addresses.withColumns({folded: fold_address(text) for folded, text in zip(_FOLDED, written)})
+    return addresses.withColumns({folded: fold_spelling(text) for folded, text in zip(_FOLDED, written)})
 
 
 def match_written_addresses(ports: DataFrame, registry: DataFrame, max_edits: int = 2) -> DataFrame:

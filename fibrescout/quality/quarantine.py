@@ -1,5 +1,7 @@
 """Set aside the inventory rows that the daily job drops or reads with loss."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from fibrescout.session import run_concurrently
 def fault_reasons() -> Column:
     """The faults of a raw inventory row, joined by commas; empty for a sound row."""
 
-    def unreadable(name: str, read) -> Column:
+    def unreadable(name: str, read: Callable[[Column], Column]) -> Column:
         return F.isnotnull(name) & read(F.col(name)).isNull()
 
     faults = {
@@ -24,18 +26,13 @@ def fault_reasons() -> Column:
     return F.concat_ws(",", *(F.when(found, reason) for reason, found in faults.items()))
 
 
-def quarantine_inventory(inventory: DataFrame, quarantine_folder: str, clean_folder: str) -> DataFrame:
-    """Share a snapshot's rows between two folders, replacing both, and return the quarantined ones.
+def quarantine_inventory(inventory: DataFrame, root: str) -> DataFrame:
+    """Share a snapshot between ``<root>/clean`` and ``<root>/quarantine``, replacing both; returns the latter.
 
     Faulty rows are stored whole, with their ``reasons``, so that they can be mended and delivered again.
     """
     spark = inventory.sparkSession
-    if storage.overlap(spark, quarantine_folder, clean_folder):
-        raise ValueError("The quarantine folder and the clean folder must lie apart")
     judged = inventory.withColumn("reasons", fault_reasons())
-    shares = [
-        (judged.where("reasons <> ''"), quarantine_folder),
-        (judged.where("reasons = ''").drop("reasons"), clean_folder),
-    ]
-    run_concurrently(spark, lambda share: storage.write_marked(*share), shares)
-    return spark.read.schema(judged.schema).parquet(quarantine_folder)
+    shares = {"quarantine": judged.where("reasons <> ''"), "clean": judged.where("reasons = ''").drop("reasons")}
+    run_concurrently(spark, lambda name: storage.write_marked(shares[name], f"{root}/{name}"), shares)
+    return spark.read.schema(judged.schema).parquet(f"{root}/quarantine")

@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fibrescout import storage
+from fibrescout.plans.footprint import CORRECTED, build_footprint
 from fibrescout.plans.inventory import typed_ports
 from fibrescout.quality.address_match import match_written_addresses
 from fibrescout.quality.billing import foreign_holders, reconcile_lines
 from fibrescout.quality.deliveries import load_completeness, slice_manifest
 from fibrescout.quality.duplicates import line_conflicts, vacant_collisions
+from fibrescout.quality.missed_prospects import compare_corrections, lost_to_formatting
 from fibrescout.quality.profile import KEY_COLUMNS, column_profile, dominant_keys
 from fibrescout.quality.quarantine import quarantine_inventory
 from fibrescout.quality.row_flow import district_funnel, lookup_fanout
@@ -60,8 +62,7 @@ def tax_id_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_quarantine(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Split the newest snapshot into a clean and a quarantine folder; gives the faulty values and why."""
     inventory = TableSources(spark, data_dir).current_rows(INVENTORY, process_date)
-    root = storage.work_folder(spark, "inventory")
-    return quarantine_inventory(inventory, f"{root}/quarantine", f"{root}/clean").select(
+    return quarantine_inventory(inventory, storage.work_folder(spark, "inventory")).select(
         "id_direccion_xygo", "id_dependencia_xygo", "osp_areatel", "osp_idavba", "osp_lat", "osp_lon", "reasons"
     )
 
@@ -107,3 +108,14 @@ def address_text_match(spark: SparkSession, data_dir: str, process_date: date =
     """Address ids for registry entries that lack one, found from the written address despite misspellings."""
     inventory, registry = TableSources(spark, data_dir).current(process_date, INVENTORY, REGISTRY)
     return match_written_addresses(typed_ports(inventory), registry)
+
+
+def correction_impact(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
+    """Per district, how many prospect rows the two corrections would relabel and regain."""
+    inputs = TableSources(spark, data_dir).inputs(process_date)
+    return compare_corrections(build_footprint(inputs, process_date), build_footprint(inputs, process_date, CORRECTED))
+
+
+def recoverable_prospects(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
+    """Prospects that are missed only because a valid tax id or a size class is written another way."""
+    return lost_to_formatting(*TableSources(spark, data_dir).current(process_date, INVENTORY, REGISTRY, SEGMENTS))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fibrescout.operators.grouping import stack
 from fibrescout.operators.joins import skew_join
 from fibrescout.plans.companies import company_profiles, holding_rows, name_rows, segment_rows, staff_rows
+from fibrescout.plans.enrichment import look_up
 from fibrescout.plans.inventory import ADDRESS, LINE, UNIT, as_port_site, deduplicate_ports, typed_ports
 from fibrescout.plans.projects import project_states
 from fibrescout.plans.registry import keyed_entries
@@ -67,7 +68,7 @@ def district_funnel(inputs: Inputs, process_date: date) -> DataFrame:
     kept = kept.withColumn("footprint_rows", F.col("profiles"))
     variants = _port_lookup_variants(inputs.subscriptions, inputs.rivals, inputs.projects, process_date)
     for name, key in {"subscriptions": LINE, "competitors": ADDRESS, "projects": "idavba"}.items():
-        matched = skew_join(kept, variants[name].withColumnRenamed("join_key", key), [key], "left")
+        matched = look_up(kept, variants[name].withColumnRenamed("join_key", key), key)
         kept = matched.withColumn("footprint_rows", F.expr("footprint_rows * coalesce(variants, 1)")).drop("variants")
 
     delivered = ports.select("comuna", F.isnull(LINE).alias("null_line"))

@@ -10,7 +10,7 @@ from fibrescout.functions.rules import free_month_flag
 from fibrescout.operators.grouping import top_per_group
 from fibrescout.operators.joins import skew_join
 from fibrescout.operators.sampling import mark_stratified_sample
-from fibrescout.plans.companies import greatest_holdings, held, holding_rows, name_rows, staff_rows
+from fibrescout.plans.companies import executives, greatest_holdings, held, holding_rows, name_rows, staff_rows
 from fibrescout.plans.rivals import rivals_at_addresses
 from fibrescout.storage import materialize
 from fibrescout.vocabulary import AVAILABLE, FREE_MONTH_RIVALS, PRODUCT_COLUMNS, SITE
@@ -74,9 +74,9 @@ def top_leads(prospects: DataFrame, portfolio: DataFrame, holdings: DataFrame, c
         .join(holding_rows(holdings).groupBy("rut").agg(F.max(products).alias("products")), "rut", "left")
         .fillna({"products": 0})
     )
-    accounts = staff_rows(portfolio).where("ejecutivo <> ''").select("rut", "ejecutivo").distinct()
+    accounts = skew_join(executives(portfolio), leads, ["rut"])
     order = [F.desc("available_sites"), F.desc("products"), "rut"]
-    ranked = top_per_group(skew_join(accounts, leads, ["rut"]), ["ejecutivo"], order, count, "lead_rank")
+    ranked = top_per_group(accounts, ["ejecutivo"], order, count, "lead_rank")
     return ranked.select("ejecutivo", "lead_rank", "rut", "available_sites", "products")
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fibrescout.functions.site_keys import pack_site
-from fibrescout.operators.grouping import rollup_members
-from fibrescout.operators.joins import lookup_join
-from fibrescout.plans.companies import staff_rows
+from fibrescout.operators.grouping import first_per_group, rollup_members
+from fibrescout.operators.joins import lookup_join, skew_join
+from fibrescout.plans.companies import executives, staff_rows
 from fibrescout.vocabulary import AVAILABLE, SALES_LEVELS
 
 
@@ -32,3 +32,19 @@ def hierarchy_totals(prospects: DataFrame, portfolio: DataFrame) -> DataFrame:
         "available_sites": is_site & (F.col("estado_fibra") == AVAILABLE),
     }
     return rollup_members(identified, list(SALES_LEVELS), ["company", "site"], counts)
+
+
+def suggest_executives(prospects: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """For each prospect company without an executive, the one who has most accounts in one of its districts.
+
+    The suggestion is null if nobody has an account in any of them.
+    """
+    accounts = executives(portfolio)
+    presence = prospects.select("rut", "comuna").distinct()
+    served = skew_join(presence, accounts, ["rut"]).groupBy("comuna", "ejecutivo")
+    strongest = [F.desc("district_accounts"), "ejecutivo", F.asc_nulls_last("comuna")]
+    leaders = first_per_group(served.agg(F.count("*").alias("district_accounts")), ["comuna"], strongest)
+
+    unassigned = skew_join(presence, accounts.select("rut").distinct(), ["rut"], "left_anti")
+    choices = skew_join(unassigned, leaders, ["comuna"], "left")
+    return first_per_group(choices, ["rut"], strongest).select("rut", "comuna", "ejecutivo", "district_accounts")

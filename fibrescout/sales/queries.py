@@ -4,16 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fibrescout.plans.sites import find_prospects
+from fibrescout.plans.sites import find_prospects, site_states, target_sites
 from fibrescout.sales.accounts import referral_routes, site_clusters
 from fibrescout.sales.campaigns import control_group, copper_leads, free_month_calls, top_leads
-from fibrescout.sales.hierarchy import hierarchy_totals
+from fibrescout.sales.hierarchy import hierarchy_totals, suggest_executives
 from fibrescout.sales.products import association_rules, holding_benchmarks
+from fibrescout.sales.timing import after_disconnection, before_release
 from fibrescout.sources.definitions import (
     HOLDINGS,
     INVENTORY,
     LEGAL_NAMES,
     PORTFOLIO,
+    PROJECTS,
     REGISTRY,
     RIVALS,
     SEGMENTS,
@@ -76,3 +78,23 @@ def approx_holdings_quantiles(spark: SparkSession, data_dir: str, process_date:
 def cross_sell_rules(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Which combinations of held products go with holding another."""
     return association_rules(TableSources(spark, data_dir).current_rows(HOLDINGS, process_date))
+
+
+def unassigned_prospect_routing(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
+    """An executive for each prospect that has none, chosen by who is strongest in its districts."""
+    return suggest_executives(*_prospects_and(spark, data_dir, process_date, PORTFOLIO))
+
+
+def presale_leads(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
+    """Target companies whose rollout project is released within the next 90 days."""
+    inventory, registry, segments, projects = TableSources(spark, data_dir).current(
+        process_date, INVENTORY, REGISTRY, SEGMENTS, PROJECTS
+    )
+    return before_release(site_states(inventory), target_sites(registry, segments), projects, process_date)
+
+
+def win_back_leads(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
+    """Target companies at sites that once had a line and can be reconnected."""
+    tables = TableSources(spark, data_dir)
+    tenants = target_sites(*tables.current(process_date, REGISTRY, SEGMENTS))
+    return after_disconnection(tables.table(INVENTORY), tenants)

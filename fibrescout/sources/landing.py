@@ -1,6 +1,8 @@
 """Lay flat source tables out as the dated folders that the daily job reads."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibrescout import storage
@@ -26,13 +28,21 @@ def land_in_scratch(tables: TableSources, *sources: Source, by_day: bool = False
     return land_tables(tables, storage.scratch_folder(tables.spark, "sources"), *sources, by_day=by_day)
 
 
+def read_landed(
+    spark: SparkSession, data_dir: str, source: Source, process_date: date, *, by_day: bool = False
+) -> DataFrame:
+    """The current rows of one table by way of its source folders."""
+    return land_in_scratch(TableSources(spark, data_dir), source, by_day=by_day).current_rows(source, process_date)
+
+
 def land(rows: DataFrame, source: Source, location: str, *, by_day: bool = False) -> None:
     """Write every load of one source to its own folder, values unchanged, in one pass and with no shuffle.
 
     ``by_day`` divides a month into day folders, for a source that is delivered over several days.
     """
     levels = {level: F.date_format("load_date", pattern) for level, pattern in _levels(source, by_day).items()}
-    rows.withColumns(levels).write.save(location, source.file_format, partitionBy=list(levels))
+    writer = rows.withColumns(levels).write.option("orc.dictionary.implementation", "hash")
+    writer.save(location, source.file_format, partitionBy=list(levels))
     if source.selection is Selection.NEWEST_SNAPSHOT:
         for name in storage.subfolders(rows.sparkSession, location):
             bare_name = name.removeprefix("snapshot=")

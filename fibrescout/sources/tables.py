@@ -12,15 +12,21 @@ from fibrescout.sources.definitions import Selection, Source
 
 
 class TableSources(Sources):
-    """The tables ``<folder>/<source name>.parquet``. A load that is absent reads as no rows."""
+    """The tables ``<folder>/<source name>.parquet``. A load that is absent reads as no rows.
+
+    A table's files are listed on first use, so all runs that share an instance see the same deliveries.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
+        self._opened: dict[Source, DataFrame] = {}
 
     def table(self, source: Source) -> DataFrame:
         """Every load of a source."""
-        return source.conform(self.spark.read.parquet(f"{self.folder}/{source.name}.parquet"))
+        if source not in self._opened:
+            self._opened[source] = source.conform(self.spark.read.parquet(f"{self.folder}/{source.name}.parquet"))
+        return self._opened[source]
 
     def tables(self, *sources: Source) -> dict[Source, DataFrame]:
         """Every load of several sources, opened side by side."""

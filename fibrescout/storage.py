@@ -31,13 +31,17 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
     return inner.startswith(outer)
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names of the folders in ``path``, leaving out the hidden ones that start with ``_`` or ``.``."""
+def entries(spark: SparkSession, path: str) -> dict[str, bool]:
+    """The names in ``path``, each with whether it is a folder. Names that start with ``_`` or ``.`` are hidden."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    listed = file_system.listStatus(location) if file_system.exists(location) else []
+    found = {entry.getPath().getName(): entry.isDirectory() for entry in listed}
+    return {name: is_folder for name, is_folder in found.items() if not name.startswith(("_", "."))}
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders in ``path`` that are not hidden."""
+    return sorted(name for name, is_folder in entries(spark, path).items() if is_folder)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -57,9 +61,9 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write or replace a small text file."""
+    """Write a small text file that does not exist yet."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location)) as stream:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
 
 

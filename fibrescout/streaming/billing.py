@@ -1,14 +1,12 @@
 """Jobs over the subscription feed."""
 
 from collections.abc import Iterator
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fibrescout.functions.rules import load_month
-from fibrescout.operators.timeline import periods_of
 from fibrescout.plans.subscriptions import HOLDER_KEY, in_force, line_products
 from fibrescout.sinks.batches import BatchTable, KeyedTable
 from fibrescout.sources.definitions import INVENTORY, SUBSCRIPTIONS
@@ -47,7 +45,7 @@ class BillingMatcher(FeedJob):
         super().__init__(spark, root)
         self.max_lag_days = max_lag_days
         self._sightings = BatchTable(
-            spark, f"{root}/sightings", "line string, billed boolean, load_date date, load_month date", ["load_month"]
+            spark, f"{root}/sightings", "line string, billed boolean, load_date date, month string", ["month"]
         )
         self._matches = BatchTable(
             spark, f"{root}/matches", "line string, snapshot_date date, billing_date date, lag_days int"
@@ -56,7 +54,7 @@ class BillingMatcher(FeedJob):
     def writers(self, inventory: DataFrame, subscriptions: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:
         on_ports = inventory.selectExpr("osp_areatel AS line", "false AS billed", "load_date")
         billed = in_force(subscriptions).selectExpr("service_id AS line", "true AS billed", "load_date")
-        sightings = on_ports.unionByName(billed).where("line <> ''").select("*", load_month())
+        sightings = on_ports.unionByName(billed).where("line <> ''").withColumn("month", _month("load_date"))
         yield "matches", sightings.writeStream.foreachBatch(self._match)
 
     def result(self) -> DataFrame:
@@ -64,16 +62,23 @@ class BillingMatcher(FeedJob):
 
     def _match(self, arrived: DataFrame, batch: int) -> None:
         """Store the batch's new sightings, then the matches that have a new sighting on at least one side."""
-        lags = [timedelta(days) for days in range(-self.max_lag_days, self.max_lag_days + 1)]
-        reach = sorted({(day + lag).replace(day=1) for day in periods_of(arrived, "load_date") for lag in lags})
-        known = self._sightings.read_before(batch).where(F.col("load_month").isin(reach))
+        known = self._sightings.read_before(batch).where(F.col("month").isin(self._months_in_reach(arrived)))
         self._sightings.append(arrived.distinct().join(known, arrived.columns, "left_anti"), batch)
         fresh = self._sightings.read([batch])
         self._matches.append(self._pairs(fresh, known.union(fresh)).union(self._pairs(known, fresh)), batch)
 
+    def _months_in_reach(self, arrived: DataFrame) -> list[str]:
+        lags = F.explode(F.sequence(F.lit(-self.max_lag_days), F.lit(self.max_lag_days)))
+        days = arrived.select("load_date").distinct().withColumn("lag", lags)
+        return days.agg(F.collect_set(_month(F.date_add("load_date", "lag")))).first()[0]
+
     def _pairs(self, port_side: DataFrame, billing_side: DataFrame) -> DataFrame:
         """Sightings are distinct, so a line brings one row per day at most into this join."""
         on_ports = port_side.where("NOT billed").selectExpr("line", "load_date AS snapshot_date")
         billed = billing_side.where("billed").selectExpr("line", "load_date AS billing_date")
         pairs = on_ports.join(billed, "line").withColumn("lag_days", F.datediff("billing_date", "snapshot_date"))
         return pairs.where(F.abs("lag_days") <= self.max_lag_days)
+
+
+def _month(day: Column | str) -> Column:
+    return F.date_format(day, "yyyy-MM")

@@ -78,7 +78,8 @@ class LineTracker(FeedJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        columns = "line string, first_seen date, last_seen date, snapshots int, address_id int, unit_id int, vacancia int"
+        columns = """line string, first_seen date, last_seen date, snapshots int, address_id int, unit_id int,
+            vacancia int"""
         self._lines = KeyedTable(spark, f"{root}/lines", columns, ["line"])
 
     def writers(self, inventory: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:

@@ -18,17 +18,17 @@ from tests.support import bag, data_dir, frame
 
 
 def test_company_counts_merge_from_stored_district_sketches(spark, tmp_path):
-    draw = random.Random(1)
+    draw, folder = random.Random(1), f"{tmp_path}/sketches"
     districts = [("north", "a"), ("north", None), ("south", "a"), (None, None)]
     rows = [(draw.choice(["", "0"]) + str(draw.randrange(30_000)), *draw.choice(districts)) for _ in range(60_000)]
     rows += [("7", "south", "hamlet"), (None, "south", "nobody")]
-    store_district_sketches(frame(spark, REGISTRY, "rut_cliente nombre_region nombre_comuna", *rows), str(tmp_path))
+    store_district_sketches(frame(spark, REGISTRY, "rut_cliente nombre_region nombre_comuna", *rows), folder)
 
     exact = defaultdict(set)
     for tax_id, region, district in rows[:-1]:
         for group in ((0, None, None), (1, region, None), (2, region, district)):
             exact[group].add(int(tax_id))
-    estimates = {tuple(row[:3]): row.companies for row in estimate_companies(spark.read.parquet(str(tmp_path))).collect()}
+    estimates = {tuple(row[:3]): row.companies for row in estimate_companies(spark.read.parquet(folder)).collect()}
     assert estimates == {group: pytest.approx(len(companies), rel=0.03) for group, companies in exact.items()}
 
 
@@ -91,7 +91,8 @@ def test_dominant_keys_of_the_shared_tables(spark):
 
 def test_control_group_is_a_tenth_of_each_segment(spark, messy_dir):
     companies = campaign_control_sample(spark, messy_dir).collect()
-    assert {(row.rut, row.segmento): row.sites for row in companies} == bag(prospect_sites(spark, messy_dir), "rut segmento")
+    sites = bag(prospect_sites(spark, messy_dir), "rut segmento")
+    assert {(row.rut, row.segmento): row.sites for row in companies} == sites
     sizes = Counter(row.segmento for row in companies)
     controls = Counter(row.segmento for row in companies if row.is_control)
     assert controls == {segment: math.ceil(size / 10) for segment, size in sizes.items()}

@@ -34,7 +34,8 @@ def test_the_example(inputs):
         ("I", "0012345674", "1234567-4", "PEQUEÑA", None, 3, None),
         ("J", "0012345674", "1234567-4", "PEQUEÑA", None, 3, None),
     ]
-    assert values("semanas_liberacion productos_contratados velocidad_contratada competencia claro entel mes_gratis") == [
+    of_the_port = "semanas_liberacion productos_contratados velocidad_contratada competencia claro entel mes_gratis"
+    assert values(of_the_port) == [
         (2, "[BAF, TV]", "[600]", 1, 0, 1, 1),
         (0, None, None, None, 1, 0, 0),
         (None, None, None, None, None, None, 0),

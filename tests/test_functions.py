@@ -14,7 +14,7 @@ from fibrescout.functions import tax_ids
 from fibrescout.functions.parsing import read_coordinate, read_date, read_integer
 from fibrescout.functions.rules import commercial_flag, free_month_flag, line_state, weeks_since
 from fibrescout.functions.site_keys import pack_site, unpack_site
-from fibrescout.functions.text import bracket_list, fold_address
+from fibrescout.functions.text import bracket_list, fold_spelling
 
 
 def evaluate(spark, expression, inputs, data_type=pa.string()) -> dict:
@@ -138,7 +138,7 @@ def test_unregistered_site_is_commercial_only_with_a_business_holder(spark):
 
 def test_address_folding(spark):
     expected = {"  Ñuñoa   sur ": "NUNOA SUR", "güé\tç": "GUE\tç", "   ": None, None: None}
-    assert evaluate(spark, fold_address, expected) == expected
+    assert evaluate(spark, fold_spelling, expected) == expected
 
 
 def test_lists_are_sorted_as_text(spark):

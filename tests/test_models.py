@@ -63,7 +63,8 @@ def test_churn_labels_are_right_and_scores_ignore_later_loads(spark, messy_dir,
 
 
 def test_size_classes_beat_the_commonest_class_on_held_out_companies(spark, tmp_path):
-    held_out = segment_imputation(spark, data_dir("sf0.1"), model_folder=str(tmp_path)).where("split = 'test'").collect()
+    predicted = segment_imputation(spark, data_dir("sf0.1"), model_folder=str(tmp_path))
+    held_out = predicted.where("split = 'test'").collect()
     accuracy = np.mean([row.predicted == row.label for row in held_out])
     assert accuracy >= max(Counter(row.label for row in held_out).values()) / len(held_out) + 0.12
     assert report_in(tmp_path)["test_accuracy"] == pytest.approx(accuracy)
@@ -72,8 +73,8 @@ def test_size_classes_beat_the_commonest_class_on_held_out_companies(spark, tmp_
 def test_size_classes_are_learnt_from_training_rows_only(spark, tmp_path):
     holdings = frame(spark, HOLDINGS, "rut_cliente pq_voz", ("11", 1), ("21", 90), ("51", 90), ("31", 1), (None, 1))
     labels = [("0000000011", "MICRO"), ("0000000021", "GRANDE"), ("0000000051", "MEDIANA"), ("0000000031", "Micro")]
-    predicted = impute_size_classes(frame(spark, SEGMENTS, "rut10 segmento_propuesto", *labels), holdings, str(tmp_path))
-    assert set(bag(predicted)) == {
+    segments = frame(spark, SEGMENTS, "rut10 segmento_propuesto", *labels)
+    assert set(bag(impute_size_classes(segments, holdings, str(tmp_path)))) == {
         ("0000000011", "MICRO", "train", "MICRO"),
         ("0000000021", "GRANDE", "train", "GRANDE"),
         ("0000000051", "MEDIANA", "test", "GRANDE"),
@@ -93,7 +94,8 @@ def test_a_stored_classifier_scores_as_it_did(spark, tmp_path, label):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_buying_profiles_are_tight(spark, tmp_path, scale):
-    clustered = holdings_clusters(spark, data_dir(scale), model_folder=str(tmp_path)).orderBy("rut").toPandas()
+    folder = f"{tmp_path}/profiles"
+    clustered = holdings_clusters(spark, data_dir(scale), model_folder=folder).orderBy("rut").toPandas()
     holdings = TableSources(spark, data_dir(scale)).current_rows(HOLDINGS, REPORT_DATE)
     points = np.log1p(greatest_holdings(holdings).orderBy("rut").drop("rut").toPandas().to_numpy(float))
     means = np.array([points[clustered.cluster_id == cluster].mean(axis=0) for cluster in range(5)])
@@ -102,14 +104,14 @@ def test_buying_profiles_are_tight(spark, tmp_path, scale):
     assert clustered.distance.to_numpy() == pytest.approx(distances[np.arange(len(points)), clustered.cluster_id])
     assert (distances.argmin(axis=1) == clustered.cluster_id).mean() >= 0.99
     assert (clustered.distance**2).sum() <= 0.46 * ((points - points.mean(axis=0)) ** 2).sum()
-    profiles = spark.read.parquet(str(tmp_path)).orderBy("cluster_id").toPandas()
+    profiles = spark.read.parquet(folder).orderBy("cluster_id").toPandas()
     assert profiles.filter(like="mean_").to_numpy() == pytest.approx(means)
     assert list(profiles.companies) == list(np.bincount(clustered.cluster_id))
 
 
 def test_fewer_points_than_clusters_get_one_each(spark, tmp_path):
     holdings = frame(spark, HOLDINGS, "rut_cliente pq_tv", ("1", None), ("2", -1), ("3", 4), ("3", 4), ("03", 2))
-    rows = cluster_holdings(holdings, str(tmp_path)).orderBy("rut").collect()
+    rows = cluster_holdings(holdings, f"{tmp_path}/profiles").orderBy("rut").collect()
     assert [row.distance for row in rows] == [0, 0, 0]
     assert [row.cluster_id for row in rows] in ([0, 0, 1], [1, 1, 0])
 
@@ -117,5 +119,5 @@ def test_fewer_points_than_clusters_get_one_each(spark, tmp_path):
 def test_clusters_left_empty_are_filled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(buying_profiles, "_assign", lambda rows, *_: rows.withColumn("cluster_id", F.lit(0)))
     holdings = frame(spark, HOLDINGS, "rut_cliente pq_tv", ("1", 1), ("2", 1), ("3", 2), ("4", 50), ("5", 9000))
-    rows = cluster_holdings(holdings, str(tmp_path), clusters=3).orderBy("rut").collect()
+    rows = cluster_holdings(holdings, f"{tmp_path}/profiles", clusters=3).orderBy("rut").collect()
     assert [row.cluster_id for row in rows] == [0, 0, 0, 2, 1]

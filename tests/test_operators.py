@@ -35,7 +35,7 @@ def largest_task_share(rows: DataFrame) -> float:
 def test_skew_join_gives_the_rows_of_a_plain_join(spark, how, hot):
     left = spark.sql("FROM VALUES (1, 'a'), (1, 'a'), (1, 'b'), (2, 'c'), (3, 'd'), (NULL, 'e') t(key, name)")
     right = spark.sql("FROM VALUES (1, 'x'), (1, 'y'), (2, NULL), (4, 'z'), (NULL, 'n') t(key, found)")
-    joined = skew_join(left, right, ["key"], how, hot=F.expr(hot) if hot else None, spread_by=["name"])
+    joined = skew_join(left, right, ["key"], how, hot=hot, spread_by=["name"])
     assert bag(joined) == bag(left.join(right, "key", how))
 
 
@@ -48,7 +48,7 @@ def test_an_unknown_hot_key_is_split_where_a_plain_join_leaves_it_whole(shufflin
 def test_a_known_hot_key_is_spread_without_adaptive_execution(shuffling_spark):
     rows, lookup = lopsided(shuffling_spark), lopsided(shuffling_spark).groupBy("key").count()
     with default_settings(shuffling_spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = skew_join(rows, lookup, ["key"], "left", hot=F.col("key") == 0, spread_by=["id"])
+        joined = skew_join(rows, lookup, ["key"], "left", hot="key = 0", spread_by=["id"])
         assert largest_task_share(joined) < 0.2
 
 
@@ -76,7 +76,7 @@ def test_a_member_of_two_branches_counts_once_above_them(spark):
 
 
 def test_sample_is_exact_unbiased_and_repeatable(spark):
-    rows = spark.range(30_031).selectExpr("id", "CASE WHEN id < 1 THEN 'one' WHEN id < 31 THEN 'few' ELSE 'many' END AS kind")
+    rows = spark.range(30_031).selectExpr("id", "if(id < 1, 'one', if(id < 31, 'few', 'many')) AS kind")
 
     def drawn(source: DataFrame, seed: int) -> set:
         marked = mark_stratified_sample(source, "kind", "id", Fraction(1, 10), seed, "drawn")

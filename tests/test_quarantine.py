@@ -1,7 +1,5 @@
 """The split of a snapshot into clean and quarantined rows."""
 
-import pytest
-
 from fibrescout.quality.quarantine import quarantine_inventory
 from fibrescout.sources.definitions import INVENTORY
 from fibrescout.sources.tables import TableSources
@@ -10,14 +8,11 @@ from tests.support import bag
 
 def test_a_rerun_leaves_exactly_the_snapshot_in_the_two_folders(spark, messy_dir, tmp_path):
     every_load = TableSources(spark, messy_dir).table(INVENTORY)
-    snapshot, folders = every_load.where("load_date = '2024-06-10'"), (f"{tmp_path}/faulty", f"{tmp_path}/clean")
-    quarantine_inventory(every_load, *folders)
-    faulty = bag(quarantine_inventory(snapshot, *folders).drop("reasons"))
-    clean = bag(spark.read.parquet(folders[1]))
+    snapshot = every_load.where("load_date = '2024-06-10'")
+    (tmp_path / "notes.txt").write_text("not the job's own")
+    quarantine_inventory(every_load, str(tmp_path))
+    faulty = bag(quarantine_inventory(snapshot, str(tmp_path)).drop("reasons"))
+    clean = bag(spark.read.parquet(f"{tmp_path}/clean"))
     assert faulty and clean
     assert faulty + clean == bag(snapshot)
-
-
-def test_one_folder_may_not_hold_the_other(spark, tmp_path):
-    with pytest.raises(ValueError, match="apart"):
-        quarantine_inventory(spark.range(1), f"{tmp_path}/clean/faulty", f"{tmp_path}/clean")
+    assert (tmp_path / "notes.txt").exists()

@@ -29,7 +29,8 @@ def test_only_local_mode_falls_back_to_a_temporary_folder():
 
 
 def test_materialized_rows_are_computed_once(spark):
-    stored = storage.materialize(spark.range(3).selectExpr("java_method('java.lang.System', 'nanoTime') AS now"), "test")
+    clock_readings = spark.range(3).selectExpr("java_method('java.lang.System', 'nanoTime') AS now")
+    stored = storage.materialize(clock_readings, "test")
     assert sorted(stored.collect()) == sorted(stored.select("now").collect())
 
 
