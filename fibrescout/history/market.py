@@ -43,16 +43,12 @@ def holding_changes(holdings: DataFrame) -> DataFrame:
 
 def segment_moves(segments: DataFrame) -> DataFrame:
     """Companies by size class before and after each load; ``target_change`` is 1 into the target market."""
-    monthly = (
-        segments.dropna(subset=["rut10", "segmento_propuesto"])
-        .groupBy("rut10", load_month("period"))
-        .agg(F.min("segmento_propuesto").alias("segment"))
-    )
+    classes = segments.select("rut10", "segmento_propuesto", load_month("period")).dropna()
     was_target, is_target = (
         F.when(F.col(side).isin(*TARGET_SEGMENTS), 1).otherwise(0) for side in ("segment_before", "segment_after")
     )
     return (
-        transitions(monthly, periods_of(segments, load_month()), "rut10", "segment")
+        transitions(classes, periods_of(segments, load_month()), "rut10", "segmento_propuesto")
         .withColumnsRenamed({"period": "load_month", "before": "segment_before", "after": "segment_after"})
         .groupBy("load_month", "segment_before", "segment_after")
         .agg(F.count("*").alias("companies"))
@@ -62,14 +58,9 @@ def segment_moves(segments: DataFrame) -> DataFrame:
 
 def line_churn(subscriptions: DataFrame) -> DataFrame:
     """Lines at the start of, lost in and gained in each load. A line counts under the segment it came with."""
-    monthly = (
-        in_force(subscriptions)
-        .where("service_id <> ''")
-        .groupBy("service_id", load_month("period"))
-        .agg(F.min("segmento_contratado").alias("segment"))
-    )
+    active = in_force(subscriptions).where("service_id <> ''").select("*", load_month("period"))
     return (
-        transitions(monthly, periods_of(subscriptions, load_month()), "service_id", "segment")
+        transitions(active, periods_of(subscriptions, load_month()), "service_id", "segmento_contratado")
         .withColumnRenamed("period", "load_month")
         .groupBy("load_month", F.expr("if(was_present, before, after) AS segmento_contratado"))
         .agg(

@@ -23,7 +23,7 @@ def mark_stratified_sample(
     )
     ranges = Window.partitionBy(stratum)
     size = F.col("count")
-    # Rounds the stratum's share up in whole numbers, so that no floating-point error can add a row.
+    # The ceiling of the stratum's share in whole numbers, so that no floating-point error can add a row.
     quota = F.expr(f"(_total * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}")
     places_left = (
         lots.groupBy(stratum, "_range")

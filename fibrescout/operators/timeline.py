@@ -47,8 +47,8 @@ def with_next_value(states: DataFrame, periods: Sequence[date], key: Sequence[st
     return _with_neighbours(states, periods).withColumn("next_value", next_value).dropna(subset="period_after")
 
 
-def transitions(states: DataFrame, periods: Sequence[date], key: str, value: str) -> DataFrame:
-    """Each key's value ``before`` and ``after`` every step between periods in which it takes part.
+def transitions(rows: DataFrame, periods: Sequence[date], key: str, value: str) -> DataFrame:
+    """Each key's least value ``before`` and ``after`` every step between periods in which it takes part.
 
     A step is named by its later ``period``. ``was_present`` and ``is_present`` tell an absent key from one
     whose value is null.
@@ -56,15 +56,15 @@ def transitions(states: DataFrame, periods: Sequence[date], key: str, value: str
     steps = F.expr("stack(2, period_after, false, nvl2(period_before, period, NULL), true) AS (step, ends_step)")
     ends = F.col("ends_step")
     return (
-        _with_neighbours(states, periods)
+        _with_neighbours(rows, periods)
         .select(key, value, steps)
         .dropna(subset="step")
         .groupBy(key, F.col("step").alias("period"))
         .agg(
             F.bool_or(~ends).alias("was_present"),
             F.bool_or(ends).alias("is_present"),
-            F.max(F.when(~ends, F.col(value))).alias("before"),
-            F.max(F.when(ends, F.col(value))).alias("after"),
+            F.min(F.when(~ends, F.col(value))).alias("before"),
+            F.min(F.when(ends, F.col(value))).alias("after"),
         )
     )
 

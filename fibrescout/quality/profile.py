@@ -1,9 +1,10 @@
 """The values that fill each source column."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fibrescout.operators.grouping import stack
@@ -20,10 +21,22 @@ KEY_COLUMNS = {
 _MERGE_GROUPS = 256
 
 
-def _cells(source: Source, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per cell of the given columns, with its value as text."""
-    cells = ", ".join(f"'{name}', CAST(`{name}` AS STRING)" for name in columns)
-    return rows.selectExpr(f"'{source.name}' AS source", f"stack({len(columns)}, {cells}) AS (column_name, value)")
+def _cells(tables: Mapping[Source, DataFrame]) -> DataFrame:
+    """One row per cell, with its ``value`` as text and its ``column`` numbered across all the tables."""
+    numbers = count()
+
+    def unpivot(rows: DataFrame) -> DataFrame:
+        cells = ", ".join(f"{next(numbers)}, CAST(`{name}` AS STRING)" for name in rows.columns)
+        return rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS (column, value)")
+
+    return stack(map(unpivot, tables.values()))
+
+
+def _column_names(tables: Mapping[Source, DataFrame]) -> tuple[Column, Column]:
+    """The ``source`` and ``column_name`` that a ``column`` number stands for."""
+    sources = [source.name for source, rows in tables.items() for _ in rows.columns]
+    names = [name for rows in tables.values() for name in rows.columns]
+    return F.get(F.lit(sources), "column").alias("source"), F.get(F.lit(names), "column").alias("column_name")
 
 
 def column_profile(tables: Mapping[Source, DataFrame]) -> DataFrame:
@@ -32,35 +45,28 @@ def column_profile(tables: Mapping[Source, DataFrame]) -> DataFrame:
     Each table is scanned once. Equal cells are counted on the map side, and the measures are then taken
     over distinct values only.
     """
-    counted = stack(_cells(source, rows, rows.columns) for source, rows in tables.items()).groupBy(
-        "source", "column_name", "value"
-    )
-    values = counted.agg(F.count("*").alias("cells"))
-    declared = [
-        F.named_struct(
-            *map(F.lit, ("source", source.name, "column_name", name, "is_text", data_type == "string"))
-        )
-        for source, rows in tables.items()
-        for name, data_type in rows.dtypes
-    ]
-    columns = values.sparkSession.tvf.inline(F.array(*declared))
-
-    value, is_text = F.col("value"), F.bool_or("is_text")
-
-    def cells_where(condition):
-        return F.coalesce(F.sum(F.when(condition, F.col("cells"))), F.lit(0))
-
+    values = _cells(tables).groupBy("column", "value").agg(F.count("*").alias("cells"))
+    types = [data_type for rows in tables.values() for _, data_type in rows.dtypes]
+    is_text = F.get(F.lit(types), "column") == "string"
+    # Gives the columns of an empty table their rows too.
+    every_column = values.sparkSession.range(len(types)).selectExpr("int(id) AS column", "0L AS cells")
+
+    def cells_where(condition: str) -> Column:
+        return F.expr(f"sum(if({condition}, cells, 0))")
+
+    measures = {
+        "row_count": F.sum("cells"),
+        "null_rows": cells_where("value IS NULL"),
+        "distinct_values": F.count("value"),
+        "empty_rows": F.when(is_text, cells_where("value = ''")),
+        "padded_rows": F.when(is_text, cells_where("value <> trim(value)")),
+        "max_length": F.when(is_text, F.max(F.length("value"))),
+    }
     return (
-        stack([values, columns])
-        .groupBy("source", "column_name")
-        .agg(
-            cells_where(F.lit(True)).alias("row_count"),
-            cells_where(value.isNull()).alias("null_rows"),
-            F.count(value).alias("distinct_values"),
-            F.when(is_text, cells_where(value == "")).alias("empty_rows"),
-            F.when(is_text, cells_where(value != F.trim(value))).alias("padded_rows"),
-            F.when(is_text, F.max(F.length(value))).alias("max_length"),
-        )
+        stack([values, every_column])
+        .groupBy("column")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .select(*_column_names(tables), *measures)
     )
 
 
@@ -72,18 +78,19 @@ def dominant_keys(tables: Mapping[Source, DataFrame], share: float = 0.01) -> Da
     and none under half the share.
     """
     tracked, reported = math.ceil(32 / share), math.ceil(2 / share)
-    cells = stack(_cells(source, rows, KEY_COLUMNS[source]) for source, rows in tables.items())
+    keys = {source: rows.select(*KEY_COLUMNS[source]) for source, rows in tables.items()}
     partial = (
-        cells.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("source", "column_name", "merge_group")
+        _cells(keys)
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("column", "merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("cells"))
     )
-    merged = partial.groupBy("source", "column_name").agg(
+    merged = partial.groupBy("column").agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("cells").alias("cells")
     )
     frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")).alias("key_value", "row_count")
     return (
-        merged.select("source", "column_name", "cells", frequent)
+        merged.select(*_column_names(keys), "cells", frequent)
         .where(F.col("row_count") >= F.col("cells") * (0.75 * share))
         .drop("cells")
     )

@@ -1,7 +1,8 @@
 """What each source holds, how it is stored and which of its loads a run reads."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -43,6 +44,16 @@ class Source:
         """All known columns, as DDL."""
         return ", ".join(filter(None, (self.required, self.optional)))
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of all known columns."""
+        return list(_types(self.schema))
+
+    def needing(self, *columns: str) -> Self:
+        """The source as a job sees it that requires these columns and reads no others."""
+        types = _types(self.schema)
+        return replace(self, required=", ".join(f"{name} {types[name]}" for name in columns), optional="")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Check that the required columns are there, in any case, and give known columns their types."""
         found = {name.lower(): data_type for name, data_type in rows.dtypes}

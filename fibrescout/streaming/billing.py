@@ -39,7 +39,10 @@ class BillingMatcher(FeedJob):
     is kept in a table with a folder per month instead, and a batch reads only the months within its reach.
     """
 
-    sources = (INVENTORY, SUBSCRIPTIONS)
+    sources = (
+        INVENTORY.needing("osp_areatel", "load_date"),
+        SUBSCRIPTIONS.needing("service_id", "valid_ind", "load_date"),
+    )
 
     def __init__(self, spark: SparkSession, root: str, max_lag_days: int = 14):
         super().__init__(spark, root)

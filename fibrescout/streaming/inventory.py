@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fibrescout.functions.parsing import read_integer
 from fibrescout.plans.inventory import ADDRESS, LINE, UNIT, typed_ports
 from fibrescout.sinks.batches import KeyedTable
 from fibrescout.sources.definitions import INVENTORY
@@ -27,21 +28,25 @@ def occupancy(ports: DataFrame) -> DataFrame:
     return ports.groupBy("load_date", "comuna").agg(*counts)
 
 
-def line_records(ports: DataFrame) -> DataFrame:
+def line_records(inventory: DataFrame) -> DataFrame:
     """When each line was first and last seen, and its least site and capacity on the last of those days."""
-    values = {"address_id": ADDRESS, "unit_id": UNIT, "vacancia": "vacancia"}
+    values = {
+        "address_id": read_integer(F.col(ADDRESS)),
+        "unit_id": read_integer(F.col(UNIT)),
+        "vacancia": F.col("osp_eqpt_disponibles"),
+    }
     # Flipping the bits reverses the order of numbers and leaves null lowest, so the greatest of these
     # is the newest row with the least values, nulls last.
-    recency = F.struct("load_date", *map(F.bitwise_not, values.values()))
-    current = F.max_by(F.struct(*values.values()), recency)
+    current = F.max(F.struct("load_date", *(F.bitwise_not(name).alias(name) for name in values)))
     return (
-        ports.where(F.col(LINE) != "")
-        .groupBy(F.col(LINE).alias("line"))
+        inventory.where("osp_areatel <> ''")
+        .withColumns(values)
+        .groupBy(F.col("osp_areatel").alias("line"))
         .agg(
             F.min("load_date").alias("first_seen"),
-            F.max("load_date").alias("last_seen"),
+            current["load_date"].alias("last_seen"),
             F.size(F.collect_set("load_date")).alias("snapshots"),
-            *(current[column].alias(name) for name, column in values.items()),
+            *(F.bitwise_not(current[name]).alias(name) for name in values),
         )
     )
 
@@ -74,7 +79,7 @@ class InventoryIngest(FeedJob):
 class LineTracker(FeedJob):
     """Keep a current record of every line. A batch costs only the lines that it mentions."""
 
-    sources = (INVENTORY,)
+    sources = (INVENTORY.needing("osp_areatel", ADDRESS, UNIT, "osp_eqpt_disponibles", "load_date"),)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -83,8 +88,7 @@ class LineTracker(FeedJob):
         self._lines = KeyedTable(spark, f"{root}/lines", columns, ["line"])
 
     def writers(self, inventory: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:
-        records = line_records(typed_ports(inventory, "load_date"))
-        yield "lines", records.writeStream.outputMode("update").foreachBatch(self._lines.upsert)
+        yield "lines", line_records(inventory).writeStream.outputMode("update").foreachBatch(self._lines.upsert)
 
     def result(self) -> DataFrame:
         return self._lines.read()

@@ -25,7 +25,7 @@ class ProspectAnnouncer(FeedJob):
     sites and the target companies are worked out once, when the job is set up, and not for every batch.
     """
 
-    sources = (REGISTRY,)
+    sources = (REGISTRY.needing("rut_cliente", "id_direccion", "id_dependencia"),)
 
     def __init__(self, spark: SparkSession, root: str, inventory: DataFrame, segments: DataFrame, rivals: DataFrame):
         super().__init__(spark, root)
@@ -37,8 +37,7 @@ class ProspectAnnouncer(FeedJob):
         self._announced = BatchTable(spark, f"{root}/prospects", columns)
 
     def writers(self, registry: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:
-        entries = registry.select("rut_cliente", "id_direccion", "id_dependencia")
-        yield "prospects", entries.writeStream.foreachBatch(self._announce)
+        yield "prospects", registry.writeStream.foreachBatch(self._announce)
 
     def result(self) -> DataFrame:
         return self._announced.read()

@@ -1,7 +1,6 @@
 """Feed stored tables to a streaming job, to load its history or to rehearse it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fibrescout import storage
 from fibrescout.session import run_concurrently
@@ -20,7 +19,7 @@ def replay(job: FeedJob, tables: TableSources, deliveries: int = 3) -> DataFrame
     root = storage.scratch_folder(spark, "feeds")
 
     def deal(source: Source) -> None:
-        rows = tables.table(source).withColumn("delivery", F.col("_metadata.row_index") % deliveries)
+        rows = tables.table(source).selectExpr(*source.columns, f"_metadata.row_index % {deliveries} AS delivery")
         rows.write.parquet(f"{root}/waiting/{source.name}", partitionBy="delivery")
         storage.make_folder(spark, f"{root}/arrived/{source.name}")
 

@@ -80,6 +80,11 @@ def test_columns_match_in_any_case_and_take_their_declared_types(spark, tmp_path
     assert row.asDict() == {"id_avba": 7, "estado_hp": "1", "fecha_liberacion_hp": "2024-06-01", "extra": 0.5}
 
 
+def test_a_misspelt_source_name_is_refused(spark):
+    with pytest.raises(ValueError, match="legal_name"):
+        FolderSources(spark, "unused", {"legal_name": "elsewhere"})
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(MissingColumnError, match="rollout_projects lacks the required columns estado_hp"):
         PROJECTS.conform(frame(spark, PROJECTS, "").drop("estado_hp"))
