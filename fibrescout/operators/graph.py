@@ -35,16 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for draw in count():
         stars = materialize(edges.mapInArrow(fold, edges.schema), "components")
-        both_ways = stars.selectExpr(
-            "inline(array(named_struct('node', node, 'peer', peer, 'leaf', true),"
-            " named_struct('node', peer, 'peer', node, 'leaf', false)))"
-        )
-        shared_leaves = both_ways.groupBy("node").agg(F.expr("bool_or(leaf) AND count(*) > 1 AS shared"))
-        if shared_leaves.where("shared").isEmpty():
+        neighbours = stars.selectExpr("stack(2, node, peer, true, peer, node, false) AS (node, peer, is_leaf)")
+        if _stars_are_apart(neighbours):
             break
-        lots = (F.struct(F.xxhash64(F.lit(draw), end).alias("lot"), F.col(end).alias("id")) for end in edges.columns)
-        merge = both_ways.groupBy("node").agg(F.min(F.least(*lots))["id"].alias("component"))
-        merges.append(materialize(merge, "components"))
+        merges.append(materialize(_lowest_lots(neighbours, draw), "components"))
         edges = relabel(relabel(stars, "node", merges[-1]), "peer", merges[-1]).where("node <> peer").distinct()
 
     labels = stars.toDF("node", "component")
@@ -53,6 +47,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _stars_are_apart(neighbours: DataFrame) -> bool:
+    """Whether no leaf has a second edge, which makes each star a whole component."""
+    shared = neighbours.groupBy("node").agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS shared"))
+    return shared.where("shared").isEmpty()
+
+
+def _lowest_lots(neighbours: DataFrame, draw: int) -> DataFrame:
+    """For each node, as its ``component``, the one among itself and its neighbours with the lowest lot."""
+    lots = (F.struct(F.xxhash64(F.lit(draw), end).alias("lot"), F.col(end).alias("id")) for end in ("node", "peer"))
+    return neighbours.groupBy("node").agg(F.min(F.least(*lots))["id"].alias("component"))
+
+
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by its label in a (``node``, ``component``) table, if it has one."""
     joined = skew_join(rows, labels.toDF(column, "_label"), [column], "left")

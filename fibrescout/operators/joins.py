@@ -39,8 +39,8 @@ def skew_join(
     still broadcast.
     """
     if hot is None:
-        # The same for all rows that can match, yet no constant that the optimizer would fold away.
-        left_salt = right_salt = F.expr(f"int(`{keys[0]}` IS NULL)")
+        # Always 0, but not a constant that the optimizer would fold away.
+        left_salt = right_salt = F.expr(f"pmod(hash(`{keys[0]}`), 1)")
     else:
         salts = min(4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
         left_salt = F.expr(f"if({hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0)")
@@ -72,10 +72,9 @@ def lookup_join(
     listings = lookup.join(split_keys, key, "left").select(
         *lookup.columns, F.pmod(F.hash(*lookup.columns), parts).alias("_part"), F.lit(True).alias("_found")
     )
-    visits = rows.join(split_keys, key, "left").withColumn(
-        "_part", F.explode(F.sequence(F.lit(0), parts - 1))
-    )
+    visits = rows.join(split_keys, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     joined = skew_join(visits, listings, [key, "_part"], "left", hot=hot, spread_by=spread_by)
+    # A split key has listings, so a visit to a part that happens to be empty must not add a row of nulls.
     return joined.where("_found OR _parts IS NULL").drop("_part", "_parts", "_found")
 
 

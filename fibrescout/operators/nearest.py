@@ -1,5 +1,7 @@
 """The nearest point within a radius, anywhere on the globe, without pairing up crowded neighbourhoods."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,5 +87,5 @@ def _descend(probes: DataFrame, points: DataFrame) -> DataFrame:
     return parts.withColumn("bound", bound).where(nearest_corner <= F.col("bound")).select(*probes.columns)
 
 
-def _length(components) -> Column:
+def _length(components: Iterable[Column]) -> Column:
     return F.sqrt(sum(component * component for component in components))

@@ -27,6 +27,7 @@ def to_stars(batches: Iterator[pa.RecordBatch], edges_at_once: int) -> Iterator[
 
 
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Hook the greater root of each edge onto the lesser and flatten the trees, until all edges agree."""
     nodes = pc.unique(pa.concat_arrays(edges.columns)).sort()
     ends = np.array([pc.index_in(column, nodes).to_numpy() for column in edges.columns])
     root = np.arange(len(nodes))

@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 # Settings that are fixed when the session starts.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Beyond 2000 shuffle partitions Spark averages block sizes, which would hide hot keys from its skew join.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

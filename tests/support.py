@@ -55,6 +55,12 @@ def bag(rows: DataFrame, columns: str = "*") -> Counter:
     return Counter(tuple(row) for row in rows.select(*columns.split()).collect())
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The greatest share of the rows that one task of the last stage produces."""
+    tasks = Counter(row.task for row in rows.selectExpr("*", "spark_partition_id() AS task").collect())
+    return max(tasks.values()) / tasks.total()
+
+
 def _sort_key(row: tuple) -> list:
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
     return [repr(exact), [value for value in row if isinstance(value, float)]]

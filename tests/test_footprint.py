@@ -6,11 +6,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from fibrescout.operators.grouping import stack
 from fibrescout.plans.footprint import FootprintOptions, build_footprint
 from fibrescout.plans.schema import FOOTPRINT_SCHEMA, SchemaMismatchError, check_schema
 from fibrescout.sources.base import Inputs
 from fibrescout.sources.tables import TableSources
-from tests.support import bag, data_dir
+from tests.support import bag, data_dir, largest_task_share
 
 PROCESS_DATE = date(2024, 6, 15)
 
@@ -84,6 +85,22 @@ def test_each_source_is_scanned_once_for_its_own_load(spark):
     assert "osp_eq_id" not in plan and "nombre_calle" not in plan
 
 
+def test_a_chain_that_fills_a_business_park_is_shared_among_tasks(shuffling_spark, inputs):
+    units = shuffling_spark.range(1000, 21_000, numPartitions=16).selectExpr("'10' AS address", "string(id) AS unit")
+    ports = units.selectExpr(
+        "address AS id_direccion_xygo", "unit AS id_dependencia_xygo", "'' AS osp_areatel", "'1' AS osp_idavba"
+    )
+    tenancies = units.selectExpr("address AS id_direccion", "unit AS id_dependencia", "'76123456K' AS rut_cliente")
+    crowded = inputs._replace(inventory=stack([inputs.inventory, ports]), registry=stack([inputs.registry, tenancies]))
+
+    rows = build_footprint(crowded, PROCESS_DATE)
+    assert len(rows.collect()) == 20_006
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    for key in ("idavba", "id_direccion_xygo", "rut"):
+        assert f"(skew=true) [{key}#" in plan
+    assert largest_task_share(rows) < 0.3
+
+
 def test_schema_check_names_the_difference(inputs):
     rows = build_footprint(inputs, PROCESS_DATE)
     assert len(FOOTPRINT_SCHEMA) == 48

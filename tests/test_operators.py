@@ -17,7 +17,7 @@ from fibrescout.operators.sampling import mark_stratified_sample
 from fibrescout.operators.similarity import edit_distance_join
 from fibrescout.operators.timeline import newest_month_at, validity_periods, with_next_value
 from fibrescout.session import default_settings
-from tests.support import bag
+from tests.support import bag, largest_task_share
 
 
 def lopsided(spark, rows: int = 60_000) -> DataFrame:
@@ -25,11 +25,6 @@ def lopsided(spark, rows: int = 60_000) -> DataFrame:
     return spark.range(rows, numPartitions=16).selectExpr("xxhash64(id) AS id", "nullif(id % 2 * id, 1) AS key")
 
 
-def largest_task_share(rows: DataFrame) -> float:
-    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
-    return max(tasks.values()) / tasks.total()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("hot", [None, "key = 1 OR key = 3 OR key IS NULL"])
 def test_skew_join_gives_the_rows_of_a_plain_join(spark, how, hot):

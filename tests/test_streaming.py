@@ -15,6 +15,7 @@ from fibrescout.streaming.billing import BillingMatcher, ProductLists
 from fibrescout.streaming.feeds import read_feed
 from fibrescout.streaming.inventory import InventoryIngest, LineTracker, occupancy
 from fibrescout.streaming.prospects import ProspectAnnouncer
+from fibrescout.streaming.replay import replay
 from fibrescout.vocabulary import REPORT_DATE
 from tests.messy_tables import messy_tables
 from tests.support import arrow_table, assert_matches_sql, bag, records
@@ -43,14 +44,15 @@ def test_a_batch_replayed_after_a_crash_changes_nothing(spark, messy_dir, tmp_pa
     static = []
     if job_type is ProspectAnnouncer:
         static = TableSources(spark, messy_dir).current(REPORT_DATE, INVENTORY, SEGMENTS, RIVALS)
-    job, tables = job_type(spark, str(tmp_path / "job"), *static), messy_tables(seed=1)
-    job.catch_up(*(deliver(spark, tmp_path, source, tables[source][::2]) for source in job.sources))
+    job = job_type(spark, str(tmp_path / "job"), *static)
+    tables = {source.name: rows for source, rows in messy_tables(seed=1).items()}
+    job.catch_up(*(deliver(spark, tmp_path, source, tables[source.name][::2]) for source in job.sources))
 
     def write_and_crash(*args, append=BatchTable.append):
         append(*args)
         raise RuntimeError("crashed between the write and the checkpoint")
 
-    feeds = [deliver(spark, tmp_path, source, tables[source][1::2]) for source in job.sources]
+    feeds = [deliver(spark, tmp_path, source, tables[source.name][1::2]) for source in job.sources]
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
         patch.setattr(BatchTable, "append", write_and_crash)
         job.catch_up(*feeds)
@@ -78,6 +80,13 @@ def test_a_bill_matches_however_late_it_arrives_up_to_the_limit(spark, tmp_path)
     assert bag(job.result(), "snapshot_date lag_days") == {(seen, -14): 1, (seen, 14): 1}
 
 
+def test_a_table_with_columns_in_capitals_can_be_replayed(spark, tmp_path):
+    table = arrow_table(INVENTORY, records("osp_areatel", ("021",), ("022",)))
+    pq.write_table(table.rename_columns(list(map(str.upper, table.column_names))), tmp_path / "fibre_inventory.parquet")
+    lines = replay(LineTracker(spark, str(tmp_path / "job")), TableSources(spark, tmp_path), deliveries=1)
+    assert bag(lines, "line") == {("021",): 1, ("022",): 1}
+
+
 def test_a_running_ingest_keeps_its_counts_in_step_with_its_table(spark, messy_dir, tmp_path):
     job, rows = InventoryIngest(spark, str(tmp_path / "job")), messy_tables(seed=1)[INVENTORY]
     running = job.follow(deliver(spark, tmp_path, INVENTORY, []), every="100 milliseconds")
