@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fibrescout.operators.grouping import stack
 from fibrescout.operators.joins import skew_join
-from fibrescout.plans.companies import company_profiles, holding_rows, name_rows, segment_rows, staff_rows
+from fibrescout.plans.companies import holding_rows, name_rows, segment_rows, staff_rows, target_rows
 from fibrescout.plans.enrichment import look_up
 from fibrescout.plans.inventory import ADDRESS, LINE, UNIT, as_port_site, deduplicate_ports, typed_ports
 from fibrescout.plans.projects import project_states
@@ -18,22 +18,6 @@ from fibrescout.sources.base import Inputs
 from fibrescout.vocabulary import SITE
 
 
-def _variants(lookup: DataFrame, key: str) -> DataFrame:
-    """The number of distinct rows that each ``join_key`` of a lookup brings into a join."""
-    keyed = lookup.where(F.isnotnull(key)).distinct()
-    return keyed.groupBy(F.col(key).alias("join_key")).agg(F.count("*").alias("variants"))
-
-
-def _port_lookup_variants(
-    subscriptions: DataFrame, rivals: DataFrame, projects: DataFrame, process_date: date
-) -> dict[str, DataFrame]:
-    return {
-        "subscriptions": _variants(in_force(subscriptions).select(*HOLDER_KEY), "service_id"),
-        "competitors": _variants(rival_reports(rivals), "id_direccion"),
-        "projects": _variants(project_states(projects, process_date), "identificador"),
-    }
-
-
 def lookup_fanout(
     subscriptions: DataFrame,
     rivals: DataFrame,
@@ -45,11 +29,10 @@ def lookup_fanout(
     process_date: date,
 ) -> DataFrame:
     """The keys of each lookup that have conflicting rows, and so multiply whatever is joined to them."""
-    lookups = _port_lookup_variants(subscriptions, rivals, projects, process_date) | {
+    lookups = {
+        **_port_lookup_variants(subscriptions, rivals, projects, process_date),
         "segments": _variants(segment_rows(segments), "rut"),
-        "legal_names": _variants(name_rows(legal_names), "rut"),
-        "portfolio": _variants(staff_rows(portfolio), "rut"),
-        "holdings": _variants(holding_rows(holdings), "rut"),
+        **_company_lookup_variants(legal_names, portfolio, holdings),
     }
     return stack(
         variants.selectExpr(f"'{name}' AS lookup", "CAST(join_key AS STRING)", "variants")
@@ -64,32 +47,60 @@ def district_funnel(inputs: Inputs, process_date: date) -> DataFrame:
     lookup, so the funnel stays cheap even on a day when conflicting lookups would swell the table.
     """
     ports = typed_ports(inputs.inventory)
-    kept = skew_join(deduplicate_ports(ports), as_port_site(_profiles_per_site(inputs)), [ADDRESS, UNIT], "left")
-    kept = kept.withColumn("footprint_rows", F.col("profiles"))
+    kept = skew_join(deduplicate_ports(ports), as_port_site(_copies_per_site(inputs)), [ADDRESS, UNIT], "left")
     variants = _port_lookup_variants(inputs.subscriptions, inputs.rivals, inputs.projects, process_date)
     for name, key in {"subscriptions": LINE, "competitors": ADDRESS, "projects": "idavba"}.items():
-        matched = look_up(kept, variants[name].withColumnRenamed("join_key", key), key)
-        kept = matched.withColumn("footprint_rows", F.expr("footprint_rows * coalesce(variants, 1)")).drop("variants")
+        kept = _multiplied(look_up(kept, variants[name].withColumnRenamed("join_key", key), key))
 
     delivered = ports.select("comuna", F.isnull(LINE).alias("null_line"))
-    is_kept = F.isnull("null_line")
     return (
-        stack([delivered, kept.select("comuna", "profiles", "footprint_rows")])
+        stack([delivered, kept.selectExpr("comuna", "copies", "true AS kept")])
         .groupBy("comuna")
         .agg(
-            F.count_if(~is_kept).alias("snapshot_rows"),
+            F.count("null_line").alias("snapshot_rows"),
             F.count_if("null_line").alias("null_line_rows"),
-            F.count_if(is_kept).alias("kept_rows"),
-            F.count("profiles").alias("registered_rows"),
-            F.count_if(F.col("profiles") > 0).alias("targeted_rows"),
-            F.coalesce(F.sum("footprint_rows"), F.lit(0)).alias("footprint_rows"),
+            F.count("kept").alias("kept_rows"),
+            F.count("copies").alias("registered_rows"),
+            F.count_if(F.col("copies") > 0).alias("targeted_rows"),
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("footprint_rows"),
         )
     )
 
 
-def _profiles_per_site(inputs: Inputs) -> DataFrame:
+def _copies_per_site(inputs: Inputs) -> DataFrame:
     """Each registered site with the number of profile rows of its target companies, possibly 0."""
-    profiles = company_profiles(inputs.segments, inputs.legal_names, inputs.portfolio, inputs.holdings)
+    companies = _variants(target_rows(inputs.segments), "rut").withColumnRenamed("variants", "copies")
+    for variants in _company_lookup_variants(inputs.legal_names, inputs.portfolio, inputs.holdings).values():
+        companies = _multiplied(companies.join(variants, "join_key", "left"))
     entries = keyed_entries(inputs.registry).select("rut", *SITE).dropna(subset=SITE).distinct()
-    matched = skew_join(entries, profiles.groupBy("rut").count(), ["rut"], "left")
-    return matched.groupBy(*SITE).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("profiles"))
+    matched = skew_join(entries, companies.withColumnRenamed("join_key", "rut"), ["rut"], "left")
+    return matched.groupBy(*SITE).agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("copies"))
+
+
+def _multiplied(matched: DataFrame) -> DataFrame:
+    """Take a lookup's ``variants`` into ``copies``. A row without a match stays, once."""
+    return matched.withColumn("copies", F.expr("copies * coalesce(variants, 1)")).drop("variants")
+
+
+def _port_lookup_variants(
+    subscriptions: DataFrame, rivals: DataFrame, projects: DataFrame, process_date: date
+) -> dict[str, DataFrame]:
+    return {
+        "subscriptions": _variants(in_force(subscriptions).select(*HOLDER_KEY), "service_id"),
+        "competitors": _variants(rival_reports(rivals), "id_direccion"),
+        "projects": _variants(project_states(projects, process_date), "identificador"),
+    }
+
+
+def _company_lookup_variants(legal_names: DataFrame, portfolio: DataFrame, holdings: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "legal_names": _variants(name_rows(legal_names), "rut"),
+        "portfolio": _variants(staff_rows(portfolio), "rut"),
+        "holdings": _variants(holding_rows(holdings), "rut"),
+    }
+
+
+def _variants(lookup: DataFrame, key: str) -> DataFrame:
+    """The number of distinct rows that each ``join_key`` of a lookup brings into a join."""
+    keyed = lookup.where(F.isnotnull(key)).distinct()
+    return keyed.groupBy(F.col(key).alias("join_key")).agg(F.count("*").alias("variants"))
