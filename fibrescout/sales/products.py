@@ -10,7 +10,7 @@ from fibrescout.vocabulary import PRODUCT_COLUMNS
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # The rank of an estimated quantile is off by at most one in this many values.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2000
 
 
 def holding_benchmarks(segments: DataFrame, holdings: DataFrame) -> DataFrame:

@@ -48,6 +48,13 @@ def test_newest_month_is_found_year_first_and_read_with_all_its_days(spark, tmp_
     assert folders_read(spark, tmp_path, HOLDINGS, "rut_cliente") == set(may)
 
 
+def test_an_earlier_year_does_not_stand_in_for_an_empty_one(spark, tmp_path):
+    deliver(tmp_path, HOLDINGS, "rut_cliente", "year=2023/month=12")
+    (tmp_path / HOLDINGS.name / "year=2024").mkdir()
+    with pytest.raises(MissingLoadError):
+        folders_read(spark, tmp_path, HOLDINGS, "rut_cliente")
+
+
 def test_newest_means_greatest_name(spark, tmp_path):
     deliver(tmp_path, HOLDINGS, "rut_cliente", "year=2024/month=9", "year=2024/month=10")
     assert folders_read(spark, tmp_path, HOLDINGS, "rut_cliente") == {"year=2024/month=9"}
