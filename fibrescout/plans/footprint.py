@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fibrescout.operators.joins import skew_join
-from fibrescout.plans.companies import company_profiles
+from fibrescout.plans.companies import company_profiles, target_rows
 from fibrescout.plans.enrichment import enrich_ports
 from fibrescout.plans.inventory import ADDRESS, UNIT, as_port_site, deduplicate_ports, typed_ports
 from fibrescout.plans.registry import company_sites
@@ -47,9 +47,9 @@ class FootprintOptions:
 CORRECTED = FootprintOptions(exact_site_key=True, blank_line_is_vacant=True)
 
 
-def ports_with_companies(ports: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each port once per company registered at its site, as ``rut``. Other ports are dropped."""
-    return skew_join(ports, as_port_site(company_sites(registry)), [ADDRESS, UNIT])
+def ports_with_companies(ports: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Each port once per company that ``tenants`` places at its site, as ``rut``. Other ports are dropped."""
+    return skew_join(ports, as_port_site(tenants), [ADDRESS, UNIT])
 
 
 def build_footprint(
@@ -58,13 +58,15 @@ def build_footprint(
     """The prospect table for one process date.
 
     Each source is scanned once. Duplicate ports are settled first, since filtering before that would
-    change which one survives. Residential ports are dropped next, so the lookups see company sites only.
+    change which one survives. Ports without a target company are dropped next, before any lookup.
     Every side of every join is distinct and shown in full, which makes the wide result distinct without
     shuffling it again.
     """
     ports = deduplicate_ports(typed_ports(inputs.inventory), exact_site_key=options.exact_site_key)
+    targets = target_rows(inputs.segments, options.target_segments).distinct()
+    tenants = skew_join(company_sites(inputs.registry), targets, ["rut"], "left_semi")
     enriched = enrich_ports(
-        ports_with_companies(ports, inputs.registry),
+        ports_with_companies(ports, tenants),
         inputs.subscriptions,
         inputs.rivals,
         inputs.projects,

@@ -57,8 +57,8 @@ def join_registered_address(spark: SparkSession, data_dir: str, process_date: da
 
 def join_address_companies(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The surviving ports, once per company registered at their site."""
-    registry = TableSources(spark, data_dir).table(REGISTRY)
-    return ports_with_companies(inventory_dedup(spark, data_dir, process_date), registry)
+    tenants = company_sites(TableSources(spark, data_dir).table(REGISTRY))
+    return ports_with_companies(inventory_dedup(spark, data_dir, process_date), tenants)
 
 
 def join_subscriptions(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:

@@ -80,10 +80,13 @@ def test_order_and_repeats_of_the_input_do_not_matter(spark, messy_dir):
 def test_each_source_is_scanned_once_for_its_own_load(spark):
     rows = build_footprint(TableSources(spark, data_dir("sf0.001")).inputs(PROCESS_DATE), PROCESS_DATE)
     plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-    assert plan.count("ReadSchema") == 9
     assert "EqualTo(load_date,2024-06-10)" in plan
     assert "osp_eq_id" not in plan and "nombre_calle" not in plan
 
+    rows.collect()
+    as_run, _ = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")
+    assert as_run.count("FileScan") == 9
+
 
 def test_a_chain_that_fills_a_business_park_is_shared_among_tasks(shuffling_spark, inputs):
     units = shuffling_spark.range(1000, 21_000, numPartitions=16).selectExpr("'10' AS address", "string(id) AS unit")
