@@ -1,9 +1,9 @@
 """Group customers by what they hold, with k-means."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fibrescout import storage
@@ -27,17 +27,17 @@ def cluster_holdings(
     companies = storage.materialize(greatest_holdings(holdings).withColumns(logarithms), "points")
     assigned = _assign(companies, clusters, seeds)
     while True:
-        profiles = storage.materialize(_profiles(assigned), "profiles")
-        # There is one profile per cluster.
-        measured = assigned.join(F.broadcast(profiles), "cluster_id").withColumn(
-            "distance", F.sqrt(F.expr(" + ".join(f"pow({axis} - mean_{axis}, 2)" for axis in _AXES)))
-        )
-        found = profiles.select("cluster_id", "mixed").collect()
-        unused = set(range(clusters)) - {profile.cluster_id for profile in found}
-        if not unused or not any(profile.mixed for profile in found):
-            profiles.drop("mixed").write.parquet(profile_folder)
-            return measured.select("rut", "cluster_id", "distance")
-        assigned = _split_off_outlier(assigned, measured, min(unused))
+        # One row per cluster.
+        profiles = _profiles(assigned).toArrow()
+        by_cluster = {profile["cluster_id"]: profile for profile in profiles.to_pylist()}
+        assigned = assigned.withColumn("distance", _distance_to_own_mean(by_cluster))
+        unused = set(range(clusters)) - by_cluster.keys()
+        mixed = [cluster_id for cluster_id, profile in by_cluster.items() if profile["mixed"]]
+        if not unused or not mixed:
+            break
+        assigned = _split_off_outlier(assigned, mixed, min(unused))
+    holdings.sparkSession.createDataFrame(profiles).drop("mixed").write.parquet(profile_folder)
+    return assigned.select("rut", "cluster_id", "distance")
 
 
 def _assign(companies: DataFrame, clusters: int, seeds: Sequence[int]) -> DataFrame:
@@ -66,8 +66,17 @@ def _profiles(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _split_off_outlier(assigned: DataFrame, measured: DataFrame, cluster_id: int) -> DataFrame:
-    """K-means can leave a cluster empty; give it the point that lies farthest from its own mean."""
-    outlier = measured.where("mixed").orderBy(F.desc("distance"), *_AXES).select(*_AXES).first()
+def _distance_to_own_mean(profiles: Mapping[int, Mapping]) -> Column:
+    distance = F.lit(None).cast("double")
+    for cluster_id, profile in profiles.items():
+        squares = sum((F.col(axis) - profile[f"mean_{axis}"]) ** 2 for axis in _AXES)
+        distance = F.when(F.col("cluster_id") == cluster_id, F.sqrt(squares)).otherwise(distance)
+    return distance
+
+
+def _split_off_outlier(assigned: DataFrame, mixed: Sequence[int], cluster_id: int) -> DataFrame:
+    """K-means can leave a cluster empty; give it the point of a mixed one that lies farthest from its mean."""
+    candidates = assigned.where(F.col("cluster_id").isin(*mixed))
+    outlier = candidates.orderBy(F.desc("distance"), *_AXES).select(*_AXES).first()
     is_outlier = F.array(*_AXES) == F.lit(list(outlier))
     return assigned.withColumn("cluster_id", F.when(is_outlier, cluster_id).otherwise(F.col("cluster_id")))

@@ -1,11 +1,7 @@
-"""Predict what happens by the next load: which vacant sites take a line, and which lines are lost.
-
-Both jobs backtest. They learn from the earlier steps between loads, score the newest step using only what
-was known at its start, and return the scores next to what then happened.
-"""
+"""What is known of a site or a line at each load, for predicting what becomes of it by the next."""
 
 import calendar
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fibrescout.functions.parsing import read_integer
 from fibrescout.functions.rules import load_month, weeks_since
-from fibrescout.models.classifier import Classifier, area_under_roc
+from fibrescout.models.examples import Examples
 from fibrescout.operators.joins import skew_join
 from fibrescout.operators.timeline import newest_month_at, periods_of, with_next_value
 from fibrescout.plans.projects import latest_releases
@@ -21,7 +17,6 @@ from fibrescout.plans.registry import registered_sites
 from fibrescout.plans.rivals import rivals_at_addresses
 from fibrescout.plans.sites import placed_ports, site_states
 from fibrescout.plans.subscriptions import in_force
-from fibrescout.storage import materialize
 from fibrescout.vocabulary import (
     AVAILABLE,
     BUSINESS_HOLDER_SEGMENTS,
@@ -39,10 +34,8 @@ _NEW_PROJECT_WEEKS = 26
 _FAST_MBPS = 500
 
 
-def score_site_uptake(
-    inventory: DataFrame, registry: DataFrame, rivals: DataFrame, projects: DataFrame, model_folder: str
-) -> DataFrame:
-    """Each site vacant in the second-newest snapshot, with its chance of having a line in the newest."""
+def uptake_examples(inventory: DataFrame, registry: DataFrame, rivals: DataFrame, projects: DataFrame) -> Examples:
+    """The vacant sites of each snapshot; the outcome is having a line in the next."""
     snapshots = periods_of(inventory, "load_date")
     state = F.col("estado_fibra")
     states = site_states(inventory, "load_date").withColumns(
@@ -50,7 +43,7 @@ def score_site_uptake(
     )
     vacant = with_next_value(states, snapshots, SITE, "occupied").where("NOT occupied")
 
-    examples = _with_rivals(vacant, rivals, {snapshot: snapshot for snapshot in snapshots[:-1]})
+    examples = _with_rivals(vacant, rivals, {snapshot: snapshot for snapshot in snapshots})
     examples = skew_join(examples, registered_sites(registry).withColumn("listed", F.lit(True)), SITE, "left")
     examples = skew_join(examples, latest_releases(projects), ["idavba"], "left")
     project_age = weeks_since("fecha_liberacion", "period")
@@ -62,15 +55,13 @@ def score_site_uptake(
         "project_planned": project_age < 0,
         "project_new": project_age.between(0, _NEW_PROJECT_WEEKS),
     }
-    return _backtest(examples, SITE, F.col("next_value"), features, snapshots, model_folder)
+    return Examples(examples, SITE, snapshots, features, outcome=F.col("next_value"))
 
 
-def score_line_churn(
-    inventory: DataFrame, subscriptions: DataFrame, rivals: DataFrame, model_folder: str
-) -> DataFrame:
-    """Each line active in the second-newest month, with its chance of being gone in the newest."""
+def churn_examples(inventory: DataFrame, subscriptions: DataFrame, rivals: DataFrame) -> Examples:
+    """The active lines of each month; the outcome is being gone in the next."""
     months = periods_of(subscriptions, load_month())
-    month_ends = {month: month.replace(day=calendar.monthrange(month.year, month.month)[1]) for month in months[:-1]}
+    month_ends = {month: month.replace(day=calendar.monthrange(month.year, month.month)[1]) for month in months}
     megabits = read_integer(F.substring_index("pba_dw_speed", " ", 1))
     active = (
         in_force(subscriptions)
@@ -98,7 +89,7 @@ def score_line_churn(
         "other_rivals": _count(rival for rival in RIVAL_COLUMNS if rival not in FREE_MONTH_RIVALS),
     }
     examples = _with_rivals(lines, rivals, month_ends)
-    return _backtest(examples, ["line"], F.isnull("next_value"), features, months, model_folder)
+    return Examples(examples, ["line"], months, features, outcome=F.isnull("next_value"))
 
 
 def _with_rivals(examples: DataFrame, rivals: DataFrame, cutoffs: Mapping[date, date]) -> DataFrame:
@@ -109,22 +100,3 @@ def _with_rivals(examples: DataFrame, rivals: DataFrame, cutoffs: Mapping[date,
 
 def _count(rivals: Iterable[str]) -> Column:
     return F.expr(" + ".join(rivals))
-
-
-def _backtest(
-    examples: DataFrame,
-    key: Sequence[str],
-    outcome: Column,
-    features: Mapping[str, Column],
-    periods: Sequence[date],
-    model_folder: str,
-) -> DataFrame:
-    """Fit on the periods before the second-newest, and score that one. An unknown feature counts as 0."""
-    numbers = {"label": outcome, **features}
-    columns = (F.coalesce(value.cast("int"), F.lit(0)).alias(name) for name, value in numbers.items())
-    stored = materialize(examples.select(*key, "period", *columns), "examples")
-    scored_period = F.lit(periods[-2] if len(periods) > 1 else None)
-    classifier = Classifier.fit(stored.where(F.col("period") < scored_period), list(features))
-    scored = classifier.score(stored.where(F.col("period") == scored_period), outcome=1)
-    classifier.save(stored.sparkSession, model_folder, {"area_under_roc": area_under_roc(scored)})
-    return scored.select(*key, "label", "score")

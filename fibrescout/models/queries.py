@@ -1,11 +1,11 @@
-"""Named model queries over a folder of source tables. Each stores its model, by default in a new work folder."""
+"""Named model queries over a folder of source tables. Models are stored in a new work folder by default."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fibrescout.models.buying_profiles import cluster_holdings
-from fibrescout.models.next_load import score_line_churn, score_site_uptake
+from fibrescout.models.next_load import churn_examples, uptake_examples
 from fibrescout.models.size_class import impute_size_classes
 from fibrescout.sources.definitions import HOLDINGS, INVENTORY, PROJECTS, REGISTRY, RIVALS, SEGMENTS, SUBSCRIPTIONS
 from fibrescout.sources.tables import TableSources
@@ -22,15 +22,27 @@ def segment_imputation(
 
 
 def site_uptake_score(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
-    """The chance that each vacant site takes a line by the next snapshot."""
+    """The chance that each site vacant a snapshot ago would take a line, next to whether it did."""
     tables = TableSources(spark, data_dir).tables(INVENTORY, REGISTRY, RIVALS, PROJECTS)
-    return score_site_uptake(*tables.values(), model_folder or work_folder(spark, "uptake-model"))
+    return uptake_examples(*tables.values()).backtest(model_folder or work_folder(spark, "uptake-model"))
+
+
+def site_uptake_forecast(spark: SparkSession, data_dir: str, stored_model: str | None = None) -> DataFrame:
+    """The chance that each site vacant today takes a line by the next snapshot."""
+    tables = TableSources(spark, data_dir).tables(INVENTORY, REGISTRY, RIVALS, PROJECTS)
+    return uptake_examples(*tables.values()).forecast(stored_model)
 
 
 def line_churn_score(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
-    """The chance that each line is lost by the next monthly load."""
+    """The chance that each line active a load ago would be lost, next to whether it was."""
+    tables = TableSources(spark, data_dir).tables(INVENTORY, SUBSCRIPTIONS, RIVALS)
+    return churn_examples(*tables.values()).backtest(model_folder or work_folder(spark, "churn-model"))
+
+
+def line_churn_forecast(spark: SparkSession, data_dir: str, stored_model: str | None = None) -> DataFrame:
+    """The chance that each line active today is lost by the next monthly load."""
     tables = TableSources(spark, data_dir).tables(INVENTORY, SUBSCRIPTIONS, RIVALS)
-    return score_line_churn(*tables.values(), model_folder or work_folder(spark, "churn-model"))
+    return churn_examples(*tables.values()).forecast(stored_model)
 
 
 def holdings_clusters(

@@ -41,10 +41,10 @@ def newest_month_at(rows: DataFrame, day: str, cutoffs: Mapping[date, date]) ->
 
 
 def with_next_value(states: DataFrame, periods: Sequence[date], key: Sequence[str], value: str) -> DataFrame:
-    """The rows of all periods but the last, with the key's ``next_value``; null if it is then absent."""
+    """Add the key's value in the following period as ``next_value``; null if it is then absent."""
     history = Window.partitionBy(*key).orderBy("period")
     next_value = F.when(F.lead("period").over(history) == F.col("period_after"), F.lead(value).over(history))
-    return _with_neighbours(states, periods).withColumn("next_value", next_value).dropna(subset="period_after")
+    return _with_neighbours(states, periods).withColumn("next_value", next_value)
 
 
 def transitions(rows: DataFrame, periods: Sequence[date], key: str, value: str) -> DataFrame:

@@ -11,15 +11,23 @@ from pyspark.sql import functions as F
 from fibrescout.models import buying_profiles
 from fibrescout.models.buying_profiles import cluster_holdings
 from fibrescout.models.classifier import Classifier
-from fibrescout.models.next_load import score_line_churn, score_site_uptake
-from fibrescout.models.queries import holdings_clusters, line_churn_score, segment_imputation, site_uptake_score
+from fibrescout.models.next_load import churn_examples, uptake_examples
+from fibrescout.models.queries import (
+    holdings_clusters,
+    line_churn_forecast,
+    line_churn_score,
+    segment_imputation,
+    site_uptake_forecast,
+    site_uptake_score,
+)
 from fibrescout.models.size_class import impute_size_classes
 from fibrescout.plans.companies import greatest_holdings
 from fibrescout.sources.definitions import HOLDINGS, INVENTORY, PROJECTS, REGISTRY, RIVALS, SEGMENTS, SUBSCRIPTIONS
 from fibrescout.sources.tables import TableSources
 from fibrescout.sql_definitions import sql_for
 from fibrescout.vocabulary import REPORT_DATE
-from tests.support import assert_matches_sql, bag, data_dir, frame
+from tests.messy_tables import messy_tables
+from tests.support import assert_matches_sql, bag, data_dir, frame, write_tables
 
 
 def report_in(folder) -> dict:
@@ -48,7 +56,7 @@ def test_uptake_labels_are_right_and_scores_ignore_later_loads(spark, messy_dir,
 
     tables, cutoff = TableSources(spark, messy_dir), date(2024, 6, 10)
     inventory, rivals = (scrambled_after(tables.table(source), cutoff) for source in (INVENTORY, RIVALS))
-    blind = score_site_uptake(inventory, tables.table(REGISTRY), rivals, tables.table(PROJECTS), str(tmp_path))
+    blind = uptake_examples(inventory, tables.table(REGISTRY), rivals, tables.table(PROJECTS)).backtest(str(tmp_path))
     assert bag(blind.drop("label")) == bag(scored.drop("label"))
     assert report_in(tmp_path)["area_under_roc"] is None
 
@@ -58,10 +66,30 @@ def test_churn_labels_are_right_and_scores_ignore_later_loads(spark, messy_dir,
     assert_matches_sql(scored.drop("score"), sql_for("line_churn_labels"), messy_dir)
 
     tables = TableSources(spark, messy_dir).tables(INVENTORY, SUBSCRIPTIONS, RIVALS).values()
-    blind = score_line_churn(*(scrambled_after(rows, date(2024, 5, 31)) for rows in tables), str(tmp_path))
+    blind = churn_examples(*(scrambled_after(rows, date(2024, 5, 31)) for rows in tables)).backtest(str(tmp_path))
     assert bag(blind.drop("label")) == bag(scored.drop("label"))
 
 
+@pytest.mark.parametrize(
+    ("backtest", "forecast", "cutoff", "from_stored_model"),
+    [
+        (site_uptake_score, site_uptake_forecast, date(2024, 6, 10), True),
+        (line_churn_score, line_churn_forecast, date(2024, 5, 31), False),
+    ],
+)
+def test_a_forecast_made_a_load_ago_equals_the_backtest(
+    spark, messy_dir, tmp_path, backtest, forecast, cutoff, from_stored_model
+):
+    back_then = {
+        source: [row for row in rows if row.get("load_date", cutoff) <= cutoff]
+        for source, rows in messy_tables(seed=1).items()
+    }
+    model = f"{tmp_path}/model"
+    expected = backtest(spark, messy_dir, model).drop("label")
+    forecasts = forecast(spark, write_tables(tmp_path, back_then), model if from_stored_model else None)
+    assert bag(forecasts) == bag(expected)
+
+
 def test_size_classes_beat_the_commonest_class_on_held_out_companies(spark, tmp_path):
     predicted = segment_imputation(spark, data_dir("sf0.1"), model_folder=str(tmp_path))
     held_out = predicted.where("split = 'test'").collect()

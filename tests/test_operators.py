@@ -137,7 +137,7 @@ def test_an_absence_or_a_change_ends_a_validity_period(moves):
 
 def test_the_next_value_is_null_across_an_absence(moves):
     following = with_next_value(moves, MONTHS, ["key"], "place")
-    assert set(bag(following, "period next_value")) == {(MONTHS[0], "here"), (MONTHS[1], None), (MONTHS[3], "there")}
+    assert [row.next_value for row in following.orderBy("period").collect()] == ["here", None, "there", None]
 
 
 def test_a_period_sees_the_newest_month_up_to_its_cutoff(spark):

@@ -45,14 +45,15 @@ def test_a_batch_replayed_after_a_crash_changes_nothing(spark, messy_dir, tmp_pa
     if job_type is ProspectAnnouncer:
         static = TableSources(spark, messy_dir).current(REPORT_DATE, INVENTORY, SEGMENTS, RIVALS)
     job = job_type(spark, str(tmp_path / "job"), *static)
-    tables = {source.name: rows for source, rows in messy_tables(seed=1).items()}
-    job.catch_up(*(deliver(spark, tmp_path, source, tables[source.name][::2]) for source in job.sources))
+    tables = messy_tables(seed=1)
+    sources = [source for read in job.sources for source in tables if source.name == read.name]
+    job.catch_up(*(deliver(spark, tmp_path, source, tables[source][::2]) for source in sources))
 
     def write_and_crash(*args, append=BatchTable.append):
         append(*args)
         raise RuntimeError("crashed between the write and the checkpoint")
 
-    feeds = [deliver(spark, tmp_path, source, tables[source.name][1::2]) for source in job.sources]
+    feeds = [deliver(spark, tmp_path, source, tables[source][1::2]) for source in sources]
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
         patch.setattr(BatchTable, "append", write_and_crash)
         job.catch_up(*feeds)
