@@ -1,4 +1,8 @@
-"""What has been sold of the built network, and what is still waiting. ``sites`` holds the site states."""
+"""What has been sold of the built network, and what is still waiting.
+
+``sites`` holds the site states. Each report uses them twice, so it stores the few columns that it needs
+and spares the inventory a second scan.
+"""
 
 from datetime import date
 
@@ -9,6 +13,7 @@ from fibrescout.functions.rules import weeks_since
 from fibrescout.operators.joins import skew_join
 from fibrescout.plans.projects import latest_releases
 from fibrescout.plans.sites import site_states, target_sites
+from fibrescout.storage import materialize
 from fibrescout.vocabulary import AVAILABLE, OCCUPIED, SITE
 
 
@@ -16,7 +21,7 @@ def take_up_by_project(
     sites: DataFrame, registry: DataFrame, segments: DataFrame, projects: DataFrame, process_date: date
 ) -> DataFrame:
     """Per rollout project, the share of its sites sold since release and the companies left to win."""
-    built = sites.where("idavba IS NOT NULL")
+    built = materialize(sites.where("idavba IS NOT NULL").select(*SITE, "idavba", "estado_fibra"), "sites")
     state = F.col("estado_fibra")
     totals = built.groupBy("idavba").agg(
         F.count("*").alias("sites"),
@@ -49,19 +54,14 @@ def demand_by_equipment(sites: DataFrame, registry: DataFrame, segments: DataFra
 
     Every site repeats the capacity of its box, so the box has the greatest of these values, not their sum.
     """
-    served = sites.where("equipment_id IS NOT NULL")
-    unconnected = ~F.col("estado_fibra").eqNullSafe(OCCUPIED)
-    boxes = (
-        served.groupBy("equipment_id")
-        .agg(
-            F.count("*").alias("sites"),
-            F.greatest(F.max("vacancia"), F.lit(0)).alias("free_ports"),
-            F.bool_or(unconnected).alias("has_unconnected"),
-        )
-        .where("has_unconnected")
+    needed = sites.select(*SITE, "equipment_id", "vacancia", "estado_fibra")
+    served = materialize(needed.where("equipment_id IS NOT NULL"), "sites")
+    boxes = served.groupBy("equipment_id").agg(
+        F.count("*").alias("sites"), F.greatest(F.max("vacancia"), F.lit(0)).alias("free_ports")
     )
+    unconnected = served.where(~F.col("estado_fibra").eqNullSafe(OCCUPIED))
     waiting = (
-        skew_join(target_sites(registry, segments), served.where(unconnected), SITE)
+        skew_join(target_sites(registry, segments), unconnected, SITE)
         .groupBy("equipment_id")
         .agg(F.count_distinct(*SITE).alias("waiting_sites"), F.count_distinct("rut").alias("waiting_companies"))
     )

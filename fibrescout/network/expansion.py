@@ -23,29 +23,28 @@ _ROW_LENGTH = 1_000_000
 _TILE_SIDE = 256
 
 
-def _located(rows: DataFrame, latitude: Column, longitude: Column) -> DataFrame:
-    """The rows that have an address id and a usable point, as ``latitude`` and ``longitude``."""
-    points = rows.withColumns({"latitude": latitude, "longitude": longitude})
-    return points.where(F.isnotnull("address_id") & is_usable_point(F.col("latitude"), F.col("longitude")))
+def _located_entries(registry: DataFrame) -> DataFrame:
+    degrees = {"latitude": read_coordinate(F.col("latitud")), "longitude": read_coordinate(F.col("longitud"))}
+    return keyed_entries(registry).withColumns(degrees).dropna(subset="address_id")
 
 
-def _located_entries(registry: DataFrame) -> DataFrame:
-    return _located(keyed_entries(registry), read_coordinate(F.col("latitud")), read_coordinate(F.col("longitud")))
+def _has_usable_point() -> Column:
+    return is_usable_point(F.col("latitude"), F.col("longitude"))
 
 
 def _address_points(located: DataFrame) -> DataFrame:
-    """One point per address: its least, by latitude and then longitude."""
-    least = located.groupBy("address_id").agg(F.min(F.struct("latitude", "longitude")).alias("point"))
-    return least.select("address_id", "point.*")
+    """The least usable point of each address that has one, by latitude and then longitude."""
+    # As a filter, the condition would be pushed into the scan and parse each coordinate three times more.
+    least = F.min(F.when(_has_usable_point(), F.struct("latitude", "longitude")))
+    return located.groupBy("address_id").agg(least.alias("point")).dropna().select("address_id", "point.*")
 
 
 def nearest_fibre(inventory: DataFrame, registry: DataFrame, radius_m: float = 200.0) -> DataFrame:
     """For each company address outside the network, the closest address with an available site."""
     is_open = F.bool_or(F.col("estado_fibra") == AVAILABLE).alias("open")
     network = materialize(site_states(inventory).groupBy("address_id").agg(is_open), "addresses")
-    ports = typed_ports(inventory).withColumnRenamed(ADDRESS, "address_id")
-    port_points = _address_points(_located(ports, F.col("latitud"), F.col("longitud")))
-    offers = port_points.join(network.where("open"), "address_id", "left_semi")
+    ports = typed_ports(inventory).select(ADDRESS, "latitud", "longitud").toDF("address_id", "latitude", "longitude")
+    offers = _address_points(ports).join(network.where("open"), "address_id", "left_semi")
     seekers = _address_points(_located_entries(registry)).join(network, "address_id", "left_anti")
     nearest = nearest_within(*(side.withColumnRenamed("address_id", "id") for side in (seekers, offers)), radius_m)
     return nearest.toDF("address_id", "nearest_address_id", "distance_m")
@@ -57,7 +56,8 @@ def unserved_zones(inventory: DataFrame, registry: DataFrame) -> DataFrame:
     A zone is named by its least cell. Its numbers of cells and companies rank it as a rollout candidate.
     """
     network = site_states(inventory).select("address_id").distinct()
-    unserved = skew_join(_located_entries(registry).dropna(subset="rut"), network, ["address_id"], "left_anti")
+    companies = _located_entries(registry).where(F.isnotnull("rut") & _has_usable_point())
+    unserved = skew_join(companies, network, ["address_id"], "left_anti")
     row, column = (F.floor(F.col(degrees) * _CELLS_PER_DEGREE).cast("bigint") for degrees in ("latitude", "longitude"))
     tenants = materialize(unserved.select("rut", (row * _ROW_LENGTH + column).alias("cell")).distinct(), "cells")
 

@@ -8,6 +8,7 @@ from fibrescout.operators.joins import skew_join
 from fibrescout.operators.similarity import edit_distance_join
 from fibrescout.plans.inventory import ADDRESS
 from fibrescout.plans.registry import keyed_entries
+from fibrescout.storage import materialize
 
 _WRITTEN = ["nombre_comuna", "nombre_calle", "numero_municipal"]
 _FOLDED = ["district", "street", "number"]
@@ -25,14 +26,13 @@ def match_written_addresses(ports: DataFrame, registry: DataFrame, max_edits: in
     by up to ``max_edits`` characters. More than one of ``candidates`` means the match needs a second look.
     """
     unplaced = keyed_entries(registry).where("address_id IS NULL").select(*_WRITTEN).distinct()
-    sought = _with_folded(unplaced, _WRITTEN)
+    sought = materialize(_with_folded(unplaced, _WRITTEN), "addresses")
     sought_streets = sought.select(*_FOLDED).dropna().distinct()
 
     port_address = ["comuna", "calle", "altura"]
     known = _with_folded(ports.where(F.isnotnull(ADDRESS)).select(ADDRESS, *port_address).distinct(), port_address)
-    nearby = skew_join(known, sought_streets.select(*_MUST_AGREE).distinct(), _MUST_AGREE, "left_semi").select(
-        *_MUST_AGREE, F.col("street").alias("known_street"), ADDRESS
-    )
+    agreeing = skew_join(known, sought_streets.select(*_MUST_AGREE).distinct(), _MUST_AGREE, "left_semi")
+    nearby = materialize(agreeing.selectExpr(*_MUST_AGREE, "street AS known_street", ADDRESS), "addresses")
 
     similar_streets = edit_distance_join(
         sought_streets, nearby.drop(ADDRESS).distinct(), _MUST_AGREE, "street", "known_street", max_edits

@@ -17,6 +17,8 @@ from fibrescout.plans.subscriptions import HOLDER_KEY, in_force
 from fibrescout.sources.base import Inputs
 from fibrescout.vocabulary import SITE
 
+_FUNNEL_STEPS = ("snapshot_rows", "null_line_rows", "kept_rows", "registered_rows", "targeted_rows", "footprint_rows")
+
 
 def lookup_fanout(
     subscriptions: DataFrame,
@@ -49,21 +51,22 @@ def district_funnel(inputs: Inputs, process_date: date) -> DataFrame:
     ports = typed_ports(inputs.inventory)
     kept = skew_join(deduplicate_ports(ports), as_port_site(_copies_per_site(inputs)), [ADDRESS, UNIT], "left")
     variants = _port_lookup_variants(inputs.subscriptions, inputs.rivals, inputs.projects, process_date)
-    for name, key in {"subscriptions": LINE, "competitors": ADDRESS, "projects": "idavba"}.items():
+    for name, key in (("subscriptions", LINE), ("competitors", ADDRESS)):
         kept = _multiplied(look_up(kept, variants[name].withColumnRenamed("join_key", key), key))
 
-    delivered = ports.select("comuna", F.isnull(LINE).alias("null_line"))
+    # A project's ports all multiply alike, so they are summed before that lookup.
+    per_project = kept.groupBy("comuna", F.col("idavba").alias("join_key")).agg(
+        F.count("*").alias("kept_rows"),
+        F.count("copies").alias("registered_rows"),
+        F.count_if(F.col("copies") > 0).alias("targeted_rows"),
+        F.sum("copies").alias("copies"),
+    )
+    published = _multiplied(per_project.join(variants["projects"], "join_key", "left"))
+    delivered = ports.selectExpr("comuna", "1 AS snapshot_rows", f"int({LINE} IS NULL) AS null_line_rows")
     return (
-        stack([delivered, kept.selectExpr("comuna", "copies", "true AS kept")])
+        stack([delivered, published.withColumnRenamed("copies", "footprint_rows")])
         .groupBy("comuna")
-        .agg(
-            F.count("null_line").alias("snapshot_rows"),
-            F.count_if("null_line").alias("null_line_rows"),
-            F.count("kept").alias("kept_rows"),
-            F.count("copies").alias("registered_rows"),
-            F.count_if(F.col("copies") > 0).alias("targeted_rows"),
-            F.coalesce(F.sum("copies"), F.lit(0)).alias("footprint_rows"),
-        )
+        .agg(*(F.coalesce(F.sum(step), F.lit(0)).alias(step) for step in _FUNNEL_STEPS))
     )
 
 
