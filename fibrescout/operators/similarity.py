@@ -1,4 +1,4 @@
-"""Join texts that are a few edits apart, without comparing all pairs in a group."""
+"""Join texts that are a few edits apart, without comparing all pairs of a crowded group."""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from fibrescout.operators.joins import skew_join
 
+# A key with more texts than this on the left is crowded. Comparing fewer costs less than filing them.
+FEW_TEXTS = 64
+
 # How many characters, counted from the end, go into a signature. This bounds the signatures per text.
 # Any value gives the same result; a greater one gives more signatures and fewer pairs to verify.
 SIGNATURE_WIDTH = 10
@@ -19,25 +22,29 @@ def edit_distance_join(
     """The distinct pairs of rows with equal ``keys`` whose texts are within ``max_edits``, as ``edit_distance``.
 
     If two texts are that close, deleting at most ``max_edits`` characters from the ending of each makes the
-    endings equal. So each text is filed under every such deletion, and only texts that share one are
-    compared, in full. No match is missed, and a crowded key is spread over many signatures.
+    endings equal. So the texts of a crowded key are filed under every such deletion, and only texts that
+    share one are compared. Texts are always compared in full, and no match is missed.
     """
-    filed_left, filed_right = _filed(left, left_text, max_edits), _filed(right, right_text, max_edits)
-    pairs = skew_join(filed_left, filed_right, [*keys, "_signature"]).drop("_signature").distinct()
+    crowding = left.groupBy(*keys).agg((F.count("*") > FEW_TEXTS).alias("_crowded"))
+    filed_left = _filed(skew_join(left, crowding, keys), left_text, max_edits)
+    filed_right = _filed(skew_join(right, crowding, keys), right_text, max_edits)
+    # Size estimates do not see that filing multiplies rows, so neither side may be broadcast on their word.
+    pairs = skew_join(filed_left, filed_right.hint("merge"), [*keys, "_signature"]).drop("_signature").distinct()
     distance = F.levenshtein(left_text, right_text, max_edits)
     return pairs.withColumn("edit_distance", distance).where("edit_distance >= 0")
 
 
 def _filed(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
-    """Each row once per choice of up to ``max_edits`` characters to delete, with the hash of what is left."""
+    """Each crowded row once per choice of characters to delete, signed by a hash of what is left."""
     # Positions are listed from the right, so that one deletion does not shift the next. A position beyond
     # the ending deletes nothing.
     positions = [SIGNATURE_WIDTH + 1] * max_edits + list(range(SIGNATURE_WIDTH, 0, -1))
-    choices = sorted(set(combinations(positions, max_edits)))
-    literals = ", ".join(f"array({', '.join(map(str, choice))})" for choice in choices)
+    choices = [f"array({', '.join(map(str, choice))})" for choice in sorted(set(combinations(positions, max_edits)))]
+    choice = F.expr(f"explode(if(_crowded, array({', '.join(choices)}), array({choices[0]})))")
 
     left_over = F.right(text, F.lit(SIGNATURE_WIDTH))
     for deletion in range(max_edits):
         left_over = F.overlay(left_over, F.lit(""), F.col("_choice")[deletion], 1)
-    chosen = rows.dropna(subset=text).withColumn("_choice", F.expr(f"explode(array({literals}))"))
-    return chosen.withColumn("_signature", F.xxhash64(left_over)).drop("_choice")
+    signature = F.when(F.col("_crowded"), F.xxhash64(left_over)).otherwise(0)
+    chosen = rows.dropna(subset=text).withColumn("_choice", choice)
+    return chosen.withColumn("_signature", signature).drop("_choice", "_crowded")

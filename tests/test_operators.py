@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fibrescout.operators import joins
+from fibrescout.operators import joins, similarity
 from fibrescout.operators.grouping import rollup_members, top_per_group
 from fibrescout.operators.joins import lookup_join, skew_join
 from fibrescout.operators.sampling import mark_stratified_sample
@@ -94,7 +94,9 @@ def edits(first: str, second: str) -> int:
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2])
-def test_edit_distance_join_finds_what_brute_force_finds(spark, max_edits):
+@pytest.mark.parametrize("few_texts", [0, 1000], ids=["crowded", "sparse"])
+def test_edit_distance_join_finds_what_brute_force_finds(spark, monkeypatch, max_edits, few_texts):
+    monkeypatch.setattr(similarity, "FEW_TEXTS", few_texts)
     draw, letters = random.Random(3), "ABÇ😀"
 
     def misspelt(text: str) -> str:
@@ -115,6 +117,8 @@ def test_edit_distance_join_finds_what_brute_force_finds(spark, max_edits):
     )
     pairs = ((block, a, b, edits(a, b)) for block, a in left for other, b in right if block == other)
     assert bag(joined) == Counter(pair for pair in pairs if pair[-1] <= max_edits)
+    plan = joined._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not any("BroadcastHashJoin" in step and "_signature" in step for step in plan)
 
 
 MONTHS = [date(2024, month, 1) for month in (1, 3, 4, 5, 9)]
