@@ -7,14 +7,16 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fibrescout.catalogue import named_queries
+from fibrescout.history.prospects import compare_runs
 from fibrescout.jobs.backfill import run_backfill
 from fibrescout.jobs.daily import Targets, run_daily
 from fibrescout.jobs.register import ProspectRegister
 from fibrescout.plans.footprint import FootprintOptions
 from fibrescout.plans.schema import FOOTPRINT_SCHEMA
+from fibrescout.quality.deliveries import slice_manifest
 from fibrescout.session import build_session
 from fibrescout.sinks.day_folders import CatalogTable, DayFolders
 from fibrescout.sinks.serving import ServingTable
@@ -77,10 +79,19 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Merge a published day into the lasting register of prospects."""
-    history, day = DayFolders(spark, args.history), args.date or date.today()
-    if not history.is_complete(day):
-        raise MissingLoadError(f"{history.path(day)} is not published in full")
-    ProspectRegister(spark, args.register).merge(history.read_day(day, FOOTPRINT_SCHEMA))
+    ProspectRegister(spark, args.register).merge(_published(spark, args.history, args.date or date.today()))
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """List the prospects that changed between two published days."""
+    earlier, later = (_published(spark, args.history, day) for day in args.dates)
+    compare_runs(earlier, later).write.parquet(args.output)
+
+
+def _manifest(spark: SparkSession, args: Namespace) -> None:
+    """Show which folder of each source a run would read, with its size and age."""
+    folders = FolderSources(spark, args.sources, dict(args.source))
+    slice_manifest(folders, args.date or date.today()).show(truncate=False)
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -118,6 +129,13 @@ def _run_feed_job(job: FeedJob, args: Namespace) -> None:
         job.catch_up(*feeds)
 
 
+def _published(spark: SparkSession, root: str, day: date) -> DataFrame:
+    history = DayFolders(spark, root)
+    if not history.is_complete(day):
+        raise MissingLoadError(f"{history.path(day)} is not published in full")
+    return history.read_day(day, FOOTPRINT_SCHEMA)
+
+
 def _takes_date(query: Callable) -> bool:
     return "process_date" in inspect.signature(query).parameters
 
@@ -190,6 +208,14 @@ def _parser() -> ArgumentParser:
     register.add_argument("--history", required=True, metavar="FOLDER", help="root of the published days")
     register.add_argument("--register", required=True, metavar="FOLDER", help="root of the register")
 
+    changes = command("changes", _changes)
+    changes.add_argument("dates", nargs=2, type=date.fromisoformat, metavar="YYYY-MM-DD", help="earlier, later")
+    changes.add_argument("--history", required=True, metavar="FOLDER", help="root of the published days")
+    changes.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the result")
+
+    manifest = command("manifest", _manifest, _add_date, _add_other_locations)
+    manifest.add_argument("--sources", required=True, metavar="FOLDER", help="root of the dated source folders")
+
     land = command("land", _land)
     land.add_argument("--tables", required=True, metavar="FOLDER", help="one Parquet table per source")
     land.add_argument("--sources", required=True, metavar="FOLDER", help="where to write the source folders")
@@ -215,6 +241,10 @@ def _add_sources(parser: ArgumentParser) -> None:
     store = parser.add_mutually_exclusive_group(required=True)
     store.add_argument("--sources", metavar="FOLDER", help="root of the dated source folders")
     store.add_argument("--tables", metavar="FOLDER", help="one Parquet table per source")
+    _add_other_locations(parser)
+
+
+def _add_other_locations(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--source",
         action="append",

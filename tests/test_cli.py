@@ -26,6 +26,7 @@ def sources(spark, example_dir, tmp_path_factory):
 
 def test_daily_run_to_every_target_and_on_into_the_register(spark, sources, tmp_path):
     serving, table = replace(trial_serving_table(spark), user="loader"), f"prospects_{uuid.uuid4().hex}"
+    # The account and its password are made up for the test.
     (tmp_path / "password").write_text("made-up-for-this-test\n")
     status = run(
         f"""daily --date 2024-06-15 --sources {sources} --history {tmp_path}/history --files-per-day 1
@@ -54,6 +55,21 @@ def test_backfill_from_tables(spark, example_dir, tmp_path, caplog):
     assert bag(spark.read.parquet(str(tmp_path)), "day") == {(12,): 6}
 
 
+def test_changes_between_two_published_days(spark, sources, tmp_path):
+    history = f"--history {tmp_path}/history"
+    run(f"daily --date 2024-06-14 --sources {sources} {history} --segment PEQUEÑA")
+    run(f"daily --date 2024-06-15 --sources {sources} {history} --reserved-products")
+    assert run(f"changes 2024-06-14 2024-06-15 {history} --output {tmp_path}/changes") == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/changes"), "rut change_type") == {("076123456K", "added"): 2}
+
+
+def test_manifest_shows_present_and_missing_loads(sources, capsys):
+    assert run(f"manifest --date 2024-07-01 --sources {sources}") == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|fibre_inventory|20240610|10|21|" in shown
+    assert "|rival_coverage|NULL|0|NULL|" in shown
+
+
 def test_streams_catch_up_with_orc_feeds(spark, sources, tmp_path):
     assert run(f"stream lines --feeds {sources} --format orc --root {tmp_path}/lines") == 0
     assert LineTracker(spark, f"{tmp_path}/lines").result().count() == 4
