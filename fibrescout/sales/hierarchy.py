@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fibrescout.functions.site_keys import pack_site
-from fibrescout.operators.grouping import first_per_group, rollup_members
+from fibrescout.operators.grouping import first_per_group, stack
 from fibrescout.operators.joins import lookup_join, skew_join
 from fibrescout.plans.companies import executives, staff_rows
+from fibrescout.storage import materialize
 from fibrescout.vocabulary import AVAILABLE, SALES_LEVELS
 
 
@@ -15,23 +16,42 @@ def hierarchy_totals(prospects: DataFrame, portfolio: DataFrame) -> DataFrame:
 
     What lies under two branches counts in both, and once above them. Unassigned companies come under
     null names.
+
+    A chain may have very many sites and be filed under very many branches, so the two are never paired.
+    Each site is credited to its most widely filed company, which carries the count to all its branches.
+    The site's other companies add it only to the branches where that one is missing.
     """
-    assigned = lookup_join(prospects, staff_rows(portfolio).distinct(), "rut")
-    # Each prospect yields its company and its site as separate members, so that one rollup counts both.
-    members = assigned.withColumn("is_site", F.explode(F.array(F.lit(False), F.lit(True))))
-    is_site = F.col("is_site")
-    identified = members.withColumns(
-        {
-            "company": F.when(~is_site, F.col("rut")),
-            "site": F.when(is_site, pack_site(F.col("address_id"), F.col("unit_id"))),
-        }
+    site = pack_site(F.col("address_id"), F.col("unit_id")).alias("site")
+    available = F.col("estado_fibra").eqNullSafe(AVAILABLE).cast("int").alias("available_sites")
+    tenancies = materialize(prospects.select("rut", site, available), "tenancies")
+    branches = materialize(_branches(tenancies.select("rut").distinct(), portfolio), "branches")
+
+    carriers = (
+        skew_join(tenancies, branches.groupBy("rut").count(), ["rut"])
+        .groupBy("site", "available_sites")
+        .agg(F.max_by("rut", F.struct("count", "rut")).alias("carrier"))
     )
-    counts = {
-        "companies": ~is_site,
-        "sites": is_site,
-        "available_sites": is_site & (F.col("estado_fibra") == AVAILABLE),
-    }
-    return rollup_members(identified, list(SALES_LEVELS), ["company", "site"], counts)
+    carried = carriers.groupBy(F.col("carrier").alias("rut")).agg(
+        F.count("*").alias("sites"), F.sum("available_sites").alias("available_sites")
+    )
+    by_company = skew_join(branches, carried, ["rut"], "left").withColumn("companies", F.lit(1))
+
+    cotenants = skew_join(tenancies.select("rut", "site"), carriers, ["site"]).where("rut <> carrier")
+    reached = skew_join(cotenants, branches, ["rut"])
+    uncounted = skew_join(reached, branches.toDF("carrier", "branch"), ["carrier", "branch"], "left_anti")
+    by_site = uncounted.selectExpr("branch", "site", "1 AS sites", "available_sites").distinct()
+
+    counts = ("companies", "sites", "available_sites")
+    names = (F.get("branch", position).alias(level) for position, level in enumerate(SALES_LEVELS))
+    totals = stack([by_company, by_site]).groupBy("branch").agg(*(F.sum(name).alias(name) for name in counts))
+    return totals.select(F.size("branch").alias("depth"), *names, *counts)
+
+
+def _branches(companies: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """Each company with each ``branch`` it comes under: the names from the top down to some depth."""
+    staffed = lookup_join(companies, staff_rows(portfolio).distinct(), "rut")
+    at_every_depth = staffed.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(SALES_LEVELS)))))
+    return at_every_depth.select("rut", F.slice(F.array(*SALES_LEVELS), 1, "depth").alias("branch")).distinct()
 
 
 def suggest_executives(prospects: DataFrame, portfolio: DataFrame) -> DataFrame:
