@@ -3,10 +3,14 @@
 import tempfile
 import uuid
 from contextlib import closing
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The folder of each scratch table that this process has made.
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -60,11 +64,16 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file that does not exist yet."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that does not exist yet."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -108,7 +117,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _SCRATCH_TABLES[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. A frame that ``materialize`` did not return is ignored."""
+    for table in tables:
+        if path := _SCRATCH_TABLES.pop(table, None):
+            file_system, location = _locate(table.sparkSession, path)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
 
 
 def write_marked(rows: DataFrame, path: str, *partition_by: str) -> None:

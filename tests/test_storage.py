@@ -49,3 +49,12 @@ def test_concurrent_jobs_keep_their_order_and_inherit_the_callers_properties(spa
     finally:
         context.setLocalProperty("team", None)
     assert results == [(0, "sales"), (1, "sales"), (2, "sales")]
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    stored = storage.materialize(given, "test")
+    storage.release(given, stored, stored)
+    assert given.count() == 3
+    assert not any(storage.exists(spark, path) for path in stored.inputFiles())
