@@ -86,6 +86,12 @@ def as_lists(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets(sizes), pa.int32()), values)
 
 
+def interleave(from_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Undo a split into two arrays: take the next element of ``first`` where flagged, and else of ``second``."""
+    rows = np.where(from_first, np.cumsum(from_first), len(first) + np.cumsum(~from_first)) - 1
+    return pa.concat_arrays([first, second]).take(rows)
+
+
 def run_together(strings: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all strings, and the offsets at which they meet."""
     whole = pc.binary_join(as_lists(strings.cast(pa.binary()), np.array([len(strings)])), b"")

@@ -1,11 +1,30 @@
 """The corpus operators applied to a folder of tables, with digests in place of bulky results."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fibrescout.llm import arrays, frames
+from fibrescout.llm.bpe import BpeCodec, compile_codec
+from fibrescout.llm.cross_entropy import cross_entropy_difference
 from fibrescout.llm.exact_dedup import mark_exact_duplicates, normalised_text
+from fibrescout.llm.hamming_search import nearest_codes, with_sign_codes
+from fibrescout.llm.mixing import mix_sources
 from fibrescout.llm.simhash import mark_near_duplicates
+from fibrescout.llm.site_templates import extract_main_text
 from fibrescout.llm.substring_dedup import remove_repeated_passages
+from fibrescout.llm.token_files import read_token_files, write_token_files
+from fibrescout.llm.toxicity import ToxicityModel, fit_toxicity
+from fibrescout.storage import scratch_folder
+
+# A file in the folder that the environment variable TOKENIZER_DIR names.
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+# A document counts as toxic from this probability on.
+TOXIC_FROM = 0.5
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -13,23 +32,101 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept from all models, for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
+    """The model that the folder's documents and labels give, without those held out."""
+    return fit_toxicity(_texts(spark, tables), read_table(spark, tables, "labels").where(~is_held_out()))
+
+
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document lie in a 20-word window seen before, and a digest of the others."""
-    cleaned = remove_repeated_passages(read_table(spark, tables, "documents"), window=20)
+    cleaned = remove_repeated_passages(_texts(spark, tables), window=20)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
 
 
+def packed_token_files(spark: SparkSession, tables: str, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
+    """Write the corpus as token files, and read back each document's place in the stream and checksum."""
+    folder = scratch_folder(spark, "tokens")
+    write_token_files(_texts(spark, tables), folder, tokenizer_file, end_id=2)
+    return read_token_files(spark, folder, with_ids=False)
+
+
 def exact_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's group of texts that are equal but for white space, and the one that stays."""
-    docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    marked = mark_exact_duplicates(docs.withColumn("text_sha256", F.sha2(normalised_text(), 256)))
+    marked = mark_exact_duplicates(_texts(spark, tables).withColumn("text_sha256", F.sha2(normalised_text(), 256)))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def cross_entropy_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each document reads like those labelled as of good quality, against the corpus as a whole."""
+    good = read_table(spark, tables, "labels").where((F.col("quality") == 1) & ~is_held_out())
+    return cross_entropy_difference(_texts(spark, tables), good).drop("text")
+
+
+def hamming_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the ten among all whose signs differ from its own least."""
+    items = with_sign_codes(read_table(spark, tables, "embeddings"))
+    return nearest_codes(items.where("vec_id % 20 = 0"), items, k=10)
+
+
+def temperature_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """A mixture as large as the corpus in which the sources weigh more evenly, with a row per use of a document."""
+    mixed = mix_sources(read_table(spark, tables, "documents"))
+    return mixed.select("doc_id", "source", "n_tokens", "weight", "epoch", "position")
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's probability of being toxic, with the terms and the labelled examples behind it."""
+    return (
+        toxicity_model(spark, tables)
+        .score(_texts(spark, tables))
+        .select(
+            "doc_id",
+            is_held_out().alias("held_out"),
+            F.col("toxicity").alias("score"),
+            (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+            "toxic_terms",
+            "evidence",
+        )
+    )
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    extracted = extract_main_text(read_table(spark, tables, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars", "n_template_blocks")
+
+
 def simhash_near_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's fingerprint over 3-word shingles, and its group of fingerprints linked within 2 bits."""
-    docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    marked = mark_near_duplicates(docs, shingle_words=3, max_distance=2)
+    marked = mark_near_duplicates(_texts(spark, tables), shingle_words=3, max_distance=2)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return marked.select("doc_id", digits, "component_id", "kept")
+
+
+def bpe_round_trip(spark: SparkSession, tables: str, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
+    """Encode each document and decode it again, and give digests of the ids and of the decoded text."""
+    docs = _texts(spark, tables)
+    digests = partial(_round_trip_digests, compile_codec(docs, tokenizer_file))
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return frames.add_columns(docs, digests, schema, frames.whole_text()).drop("text")
+
+
+def _texts(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "documents").select("doc_id", "text")
+
+
+def _round_trip_digests(codec: BpeCodec, texts: pa.Array) -> list:
+    ids = codec.encode_texts(texts)
+    sizes = arrays.lengths(ids)
+    as_bytes = ids.flatten().to_numpy().astype("<u4").tobytes()
+    return [sizes, _digests(as_bytes, 4 * arrays.offsets(sizes)), _digests(*arrays.run_together(codec.decode_ids(ids)))]
+
+
+def _digests(data: bytes, bounds) -> list[str]:
+    return [hashlib.sha256(piece).hexdigest() for piece in arrays.cut(data, bounds[:-1], bounds[1:])]
