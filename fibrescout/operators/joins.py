@@ -2,21 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A known hot key gets a few salts per shuffle partition, up to this many.
 MAX_SALTS = 2048
 
-# A lookup that is estimated to be smaller than this cannot swamp a task, whatever its keys.
-SMALL_LOOKUP_BYTES = 128 * 2**20
-
-# A lookup key with more rows than this is split into parts of about this size.
+# A part of a heavy lookup key has at least about this many rows.
 ROWS_PER_PART = 250_000
 
-# Bounds the broadcast list of split keys. Any other key holds under a thousandth of the lookup's rows,
-# and is joined whole.
-MAX_SPLIT_KEYS = 1000
+# Keys are weighed on one row in so many. Their weights only decide how the work is divided.
+_WEIGHED_ONE_IN = 64
 
 
 def skew_join(
@@ -38,15 +34,28 @@ def skew_join(
     the join, and then leave the hot key to one task; the salt rules that out. A side that proves small is
     still broadcast.
     """
+    salt = "_salt"
+    while salt in map(str.lower, left.columns):
+        salt += "_"
     if hot is None:
         # Always 0, but not a constant that the optimizer would fold away.
-        left_salt = right_salt = F.expr(f"pmod(hash(`{keys[0]}`), 1)")
+        left, right = (side.withColumn(salt, F.expr(f"pmod(hash(`{keys[0]}`), 1)")) for side in (left, right))
     else:
-        salts = min(4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-        left_salt = F.expr(f"if({hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0)")
-        right_salt = F.expr(f"explode(if({hot}, sequence(0, {salts - 1}), array(0)))")
-    salted_left, salted_right = left.withColumn("_salt", left_salt), right.withColumn("_salt", right_salt)
-    return salted_left.join(salted_right, [*keys, "_salt"], how).drop("_salt")
+        salts = min(_pieces(left), MAX_SALTS)
+        left = left.withColumn(salt, F.expr(f"if({hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0)"))
+        right = _copied_to_salts(right, hot, salts, salt)
+    return left.join(right, [*keys, salt], how).drop(salt)
+
+
+def _copied_to_salts(rows: DataFrame, hot: str, salts: int, salt: str) -> DataFrame:
+    """Hot rows once per salt, and the others with the salt 0.
+
+    The copies come from a join, whose size the optimizer estimates as the product of its sides; it would not see
+    those of an explode. So they are broadcast only if even that product is small, or once they are measured.
+    """
+    numbers = rows.sparkSession.range(salts, numPartitions=1).selectExpr("id >= 0 AS _is_hot", f"int(id) AS {salt}")
+    copies = rows.withColumn("_is_hot", F.expr(hot)).join(F.broadcast(numbers), "_is_hot", "left")
+    return copies.drop("_is_hot").fillna({salt: 0})
 
 
 def lookup_join(
@@ -54,30 +63,38 @@ def lookup_join(
 ) -> DataFrame:
     """Left-join a lookup that may list a key many times; every listing gives a row.
 
-    Adaptive execution never splits the right side of a left join. So in a large lookup the heaviest keys
-    are counted and cut into parts here, and the rows that ask for them visit every part.
+    Adaptive execution never splits the right side of a left join. So a key with much of one task's share of
+    the lookup is cut into parts here, and the rows that ask for it visit every part. Rows with a null key visit
+    one part each, chosen by ``spread_by``. The plan is the same at every size, and a grouped or distinct lookup
+    is computed once: its keys are weighed on the shuffle that it has made already.
     """
-    if estimated_bytes(lookup) <= SMALL_LOOKUP_BYTES:
-        return skew_join(rows, lookup, [key], "left", hot=hot, spread_by=spread_by)
-
-    split_keys = F.broadcast(
-        lookup.groupBy(key)
-        .count()
-        .where(F.col(key).isNotNull() & (F.col("count") > ROWS_PER_PART))
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_SPLIT_KEYS)
-        .select(key, F.ceil(F.col("count") / ROWS_PER_PART).alias("_parts"))
-    )
-    parts = F.coalesce("_parts", F.lit(1))
-    listings = lookup.join(split_keys, key, "left").select(
-        *lookup.columns, F.pmod(F.hash(*lookup.columns), parts).alias("_part"), F.lit(True).alias("_found")
+    lookup = lookup.where(F.isnotnull(key))
+    parts = F.coalesce(F.try_element_at(_parts_of_heavy_keys(lookup, key), key), F.lit(1))
+    # Were the part nullable, Spark would push a filter on it below the lookup's shuffle, and then not reuse that.
+    own_part = F.coalesce(F.pmod(F.hash(*lookup.columns), parts), F.lit(0))
+    listings = lookup.withColumns({"_part": own_part, "_found": F.lit(True)})
+    visited = F.when(F.isnull(key), F.array(F.hash(key, *spread_by))).otherwise(F.expr("sequence(0, _parts - 1)"))
+    visits = rows.withColumn("_parts", parts).withColumn("_part", F.explode_outer(visited))
+    if hot:
+        joined = skew_join(visits, listings, [key, "_part"], "left", hot=hot, spread_by=spread_by)
+    else:
+        joined = visits.join(listings, [key, "_part"], "left")
+    # A heavy key has listings, so a visit to a part that happens to be empty must not add a row of nulls.
+    return joined.where("_found OR _parts = 1").drop("_part", "_parts", "_found")
+
+
+def _parts_of_heavy_keys(lookup: DataFrame, key: str) -> Column:
+    """A map from every heavy key to its number of parts. Each is over a piece, so there are fewer than ``_pieces``."""
+    weighed = F.when(F.xxhash64(*lookup.columns) % _WEIGHED_ONE_IN == 0, F.col(key))
+    weights = lookup.groupBy(weighed.alias("heavy")).agg((F.count(weighed) * _WEIGHED_ONE_IN).alias("weight"))
+    summary = weights.selectExpr(
+        f"greatest(sum(weight) / {_pieces(lookup)}, {ROWS_PER_PART}) AS share",
+        f"collect_list(struct(heavy, weight)) FILTER (WHERE weight > {ROWS_PER_PART}) AS large",
     )
-    visits = rows.join(split_keys, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    joined = skew_join(visits, listings, [key, "_part"], "left", hot=hot, spread_by=spread_by)
-    # A split key has listings, so a visit to a part that happens to be empty must not add a row of nulls.
-    return joined.where("_found OR _parts IS NULL").drop("_part", "_parts", "_found")
+    heavy = "map_filter(map_from_entries(large), (key, weight) -> weight > share)"
+    return summary.selectExpr(f"transform_values({heavy}, (key, weight) -> int(ceil(weight / share)))").scalar()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which comes from file sizes and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _pieces(rows: DataFrame) -> int:
+    """Into how many pieces rows must be cut to be spread evenly by a hash: a few per shuffle partition."""
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,50 +1,58 @@
-"""Join texts that are a few edits apart, without comparing all pairs of a crowded group."""
+"""Join texts that are a few edits apart, without comparing all pairs of a group.
+
+An edit removes at most three of a text's trigrams. So if the trigrams of a group are put in one order, two texts
+within k edits share one of the first 3 k + 1 that each has. With the rarest first, a start or an ending that
+many texts have in common brings no pairs.
+"""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fibrescout.operators.grouping import top_per_group
 from fibrescout.operators.joins import skew_join
+from fibrescout.storage import materialize
 
-# A key with more texts than this on the left is crowded. Comparing fewer costs less than filing them.
-FEW_TEXTS = 64
-
-# How many characters, counted from the end, go into a signature. This bounds the signatures per text.
-# Any value gives the same result; a greater one gives more signatures and fewer pairs to verify.
-SIGNATURE_WIDTH = 10
+_GRAM = 3
 
 
 def edit_distance_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_text: str, right_text: str, max_edits: int
 ) -> DataFrame:
-    """The distinct pairs of rows with equal ``keys`` whose texts are within ``max_edits``, as ``edit_distance``.
+    """The distinct ``keys`` and pairs of texts within ``max_edits``, with their ``edit_distance``. None is missed."""
+    pairs = candidate_pairs(left, right, keys, left_text, right_text, max_edits)
+    distance = F.levenshtein(left_text, right_text, max_edits)
+    return pairs.withColumn("edit_distance", distance).where("edit_distance >= 0").distinct()
+
 
-    If two texts are that close, deleting at most ``max_edits`` characters from the ending of each makes the
-    endings equal. So the texts of a crowded key are filed under every such deletion, and only texts that
-    share one are compared. Texts are always compared in full, and no match is missed.
+def candidate_pairs(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_text: str, right_text: str, max_edits: int
+) -> DataFrame:
+    """The pairs of texts of similar length with equal ``keys``, once for each rare trigram that they share."""
+    first, second = (
+        rows.select(*keys, F.col(text).alias("_text"), F.lit(is_left).alias("_is_left"))
+        for rows, text, is_left in ((left, left_text, True), (right, right_text, False))
+    )
+    filed = materialize(_rarest_grams(first.union(second).dropna().distinct(), keys, max_edits), "trigrams")
+    filed_left = filed.where("_is_left").select(*keys, "_gram", F.col("_text").alias(left_text))
+    filed_right = filed.where("NOT _is_left").select(*keys, "_gram", F.col("_text").alias(right_text))
+    pairs = skew_join(filed_left, filed_right, [*keys, "_gram"]).drop("_gram")
+    return pairs.where(F.abs(F.length(left_text) - F.length(right_text)) <= max_edits)
+
+
+def _rarest_grams(texts: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
+    """Each text with the rarest ``_gram`` values of its group.
+
+    The empty gram belongs to every text and comes last. It is reached only by texts so short that the edits
+    could remove all their trigrams, and lets those meet.
     """
-    crowding = left.groupBy(*keys).agg((F.count("*") > FEW_TEXTS).alias("_crowded"))
-    filed_left = _filed(skew_join(left, crowding, keys), left_text, max_edits)
-    filed_right = _filed(skew_join(right, crowding, keys), right_text, max_edits)
-    # Size estimates do not see that filing multiplies rows, so neither side may be broadcast on their word.
-    pairs = skew_join(filed_left, filed_right.hint("merge"), [*keys, "_signature"]).drop("_signature").distinct()
-    distance = F.levenshtein(left_text, right_text, max_edits)
-    return pairs.withColumn("edit_distance", distance).where("edit_distance >= 0")
-
-
-def _filed(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
-    """Each crowded row once per choice of characters to delete, signed by a hash of what is left."""
-    # Positions are listed from the right, so that one deletion does not shift the next. A position beyond
-    # the ending deletes nothing.
-    positions = [SIGNATURE_WIDTH + 1] * max_edits + list(range(SIGNATURE_WIDTH, 0, -1))
-    choices = [f"array({', '.join(map(str, choice))})" for choice in sorted(set(combinations(positions, max_edits)))]
-    choice = F.expr(f"explode(if(_crowded, array({', '.join(choices)}), array({choices[0]})))")
-
-    left_over = F.right(text, F.lit(SIGNATURE_WIDTH))
-    for deletion in range(max_edits):
-        left_over = F.overlay(left_over, F.lit(""), F.col("_choice")[deletion], 1)
-    signature = F.when(F.col("_crowded"), F.xxhash64(left_over)).otherwise(0)
-    chosen = rows.dropna(subset=text).withColumn("_choice", choice)
-    return chosen.withColumn("_signature", signature).drop("_choice", "_crowded")
+    padded = f"concat(space({_GRAM - 1}), _text, space({_GRAM - 1}))"
+    overlapping = f"regexp_extract_all({padded}, '(?s)(?=(.{{{_GRAM}}})).', 1)"
+    grams = texts.withColumn("_gram", F.expr(f"explode(array_union({overlapping}, array('')))"))
+    counts = grams.groupBy(*keys, "_gram").agg(F.count("*").alias("_texts"), F.count_if("_is_left").alias("_on_left"))
+    # Size estimates do not see that a text has many trigrams, so nothing may be broadcast on their word.
+    counted = skew_join(grams, counts.hint("merge"), [*keys, "_gram"])
+    order = [F.col("_gram") == "", "_texts", "_gram"]
+    rarest = top_per_group(counted, texts.columns, order, _GRAM * max_edits + 1, "_rank")
+    return rarest.where("_on_left BETWEEN 1 AND _texts - 1").select(*texts.columns, "_gram")

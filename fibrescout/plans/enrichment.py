@@ -15,14 +15,14 @@ from fibrescout.plans.rivals import rival_reports
 from fibrescout.plans.subscriptions import line_products
 from fibrescout.vocabulary import FREE_MONTH_RIVALS
 
-# The keys by which ports are looked up, each with the value that is hot by its nature: half of all ports
-# share the empty line, and all unreadable ids are null.
-_HOT_VALUES = {LINE: f"{LINE} = ''", ADDRESS: f"{ADDRESS} IS NULL", "idavba": "idavba IS NULL"}
-
 
 def look_up(ports: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Left-join a lookup to ports by their line, address or project, with the hot value salted."""
-    return lookup_join(ports, lookup, key, hot=_HOT_VALUES[key], spread_by=[LINE, ADDRESS, UNIT])
+    """Left-join a lookup to ports by their line, address or project.
+
+    Two values are hot by their nature and are spread: the empty line of all vacant ports, and the null of all
+    unreadable ids.
+    """
+    return lookup_join(ports, lookup, key, hot=f"{LINE} = ''" if key == LINE else None, spread_by=[LINE, ADDRESS, UNIT])
 
 
 def with_subscriptions(ports: DataFrame, subscriptions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fibrescout.operators.grouping import stack
 from fibrescout.plans.footprint import FootprintOptions, build_footprint
 from fibrescout.plans.schema import FOOTPRINT_SCHEMA, SchemaMismatchError, check_schema
+from fibrescout.session import default_settings
 from fibrescout.sources.base import Inputs
 from fibrescout.sources.tables import TableSources
 from tests.support import bag, data_dir, largest_task_share
@@ -77,6 +78,18 @@ def test_order_and_repeats_of_the_input_do_not_matter(spark, messy_dir):
     assert bag(build_footprint(doubled, PROCESS_DATE)) == expected
 
 
+def scans_as_run(plan: str) -> int:
+    """The file scans of an adaptive plan and its subqueries, without those of the plans that they started from."""
+    scans, initial_from = 0, None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if initial_from is not None and depth >= initial_from:
+            continue
+        initial_from = depth if "== Initial Plan ==" in line else None
+        scans += "FileScan" in line
+    return scans
+
+
 def test_each_source_is_scanned_once_for_its_own_load(spark):
     rows = build_footprint(TableSources(spark, data_dir("sf0.001")).inputs(PROCESS_DATE), PROCESS_DATE)
     plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
@@ -84,8 +97,13 @@ def test_each_source_is_scanned_once_for_its_own_load(spark):
     assert "osp_eq_id" not in plan and "nombre_calle" not in plan
 
     rows.collect()
-    as_run, _ = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")
-    assert as_run.count("FileScan") == 9
+    assert scans_as_run(rows._jdf.queryExecution().executedPlan().toString()) == 9
+
+
+def test_each_source_is_scanned_once_without_broadcasts_or_adaptive_execution(shuffling_spark, inputs):
+    with default_settings(shuffling_spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = build_footprint(inputs, PROCESS_DATE)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 9
 
 
 def test_a_chain_that_fills_a_business_park_is_shared_among_tasks(shuffling_spark, inputs):

@@ -1,6 +1,7 @@
 """Joins, grouping, sampling and text matching, against plain joins and brute force."""
 
 import random
+import string
 from collections import Counter
 from datetime import date
 from fractions import Fraction
@@ -10,11 +11,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fibrescout.operators import joins, similarity
+from fibrescout.operators import joins
 from fibrescout.operators.grouping import rollup_members, top_per_group
 from fibrescout.operators.joins import lookup_join, skew_join
 from fibrescout.operators.sampling import mark_stratified_sample
-from fibrescout.operators.similarity import edit_distance_join
+from fibrescout.operators.similarity import candidate_pairs, edit_distance_join
 from fibrescout.operators.timeline import newest_month_at, validity_periods, with_next_value
 from fibrescout.session import default_settings
 from tests.support import bag, largest_task_share
@@ -49,7 +50,6 @@ def test_a_known_hot_key_is_spread_without_adaptive_execution(shuffling_spark):
 
 @pytest.mark.parametrize("rows_per_part", [1, 100])
 def test_a_hot_key_of_a_large_lookup_is_cut_into_parts(shuffling_spark, monkeypatch, rows_per_part):
-    monkeypatch.setattr(joins, "SMALL_LOOKUP_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_PART", rows_per_part)
     rows = shuffling_spark.sql("FROM VALUES (0L, 'hot'), (3L, 'plain'), (4L, 'absent'), (NULL, 'null') t(key, name)")
     lookup = lopsided(shuffling_spark, 10_000)
@@ -58,6 +58,23 @@ def test_a_hot_key_of_a_large_lookup_is_cut_into_parts(shuffling_spark, monkeypa
     assert largest_task_share(joined) < 0.3
 
 
+def test_rows_with_a_null_key_are_spread_without_adaptive_execution(shuffling_spark):
+    rows = lopsided(shuffling_spark).replace(0, None, "key")
+    with default_settings(shuffling_spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_join(rows, rows.groupBy("key").count(), "key", spread_by=["id"])
+        assert largest_task_share(joined) < 0.2
+
+
+def test_copies_of_a_hot_key_are_not_broadcast_on_the_estimate_for_the_originals(spark):
+    rows, lookup = spark.range(10**9).selectExpr("id", "id % 2 AS key"), spark.range(100_000).selectExpr("id % 2 AS key")
+
+    def plan(joined: DataFrame) -> str:
+        return joined._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin [key" in plan(rows.join(lookup, "key", "left"))
+    assert "BroadcastHashJoin [key" not in plan(skew_join(rows, lookup, ["key"], "left", hot="key = 0", spread_by=["id"]))
+
+
 def test_top_rows_are_trimmed_before_the_shuffle(spark):
     top = top_per_group(lopsided(spark, 20), ["key"], [F.desc("id")], 2, "place")
     assert bag(top.where("key = 0"), "place") == {(1,): 1, (2,): 1}
@@ -94,9 +111,7 @@ def edits(first: str, second: str) -> int:
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2])
-@pytest.mark.parametrize("few_texts", [0, 1000], ids=["crowded", "sparse"])
-def test_edit_distance_join_finds_what_brute_force_finds(spark, monkeypatch, max_edits, few_texts):
-    monkeypatch.setattr(similarity, "FEW_TEXTS", few_texts)
+def test_edit_distance_join_finds_what_brute_force_finds(spark, max_edits):
     draw, letters = random.Random(3), "ABÇ😀"
 
     def misspelt(text: str) -> str:
@@ -117,8 +132,17 @@ def test_edit_distance_join_finds_what_brute_force_finds(spark, monkeypatch, max
     )
     pairs = ((block, a, b, edits(a, b)) for block, a in left for other, b in right if block == other)
     assert bag(joined) == Counter(pair for pair in pairs if pair[-1] <= max_edits)
-    plan = joined._jdf.queryExecution().executedPlan().toString().splitlines()
-    assert not any("BroadcastHashJoin" in step and "_signature" in step for step in plan)
+
+
+@pytest.mark.parametrize("form", ["{} DEL VALLE", "AVENIDA PRESIDENTE {}"])
+def test_unrelated_streets_with_a_common_part_are_not_paired(spark, form):
+    draw = random.Random(4)
+    streets = [(0, form.format("".join(draw.choices(string.ascii_uppercase, k=9)))) for _ in range(6000)]
+    left = spark.createDataFrame(streets[:3001], "block int, a string")
+    right = spark.createDataFrame(streets[3000:], "block int, b string")
+    pairs = bag(candidate_pairs(left, right, ["block"], "a", "b", 2))
+    assert (0, streets[3000][1], streets[3000][1]) in pairs
+    assert pairs.total() < 5 * len(streets)
 
 
 MONTHS = [date(2024, month, 1) for month in (1, 3, 4, 5, 9)]
