@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 from fibrescout.operators import task_graphs
 from fibrescout.operators.grouping import stack
 from fibrescout.operators.joins import skew_join
-from fibrescout.storage import materialize
+from fibrescout.storage import materialize, release
 
 # The most edges that a task holds in memory at a time.
 EDGES_PER_TASK = 500_000
 
-# A search is in its long tail once the newest hop touches less than this share of the remaining links.
-_THIN_FRONTIER = 0.1
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for the nodes of a two-column edge table; a node not listed is its own label.
@@ -32,9 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     fold = partial(task_graphs.to_stars, edges_at_once=EDGES_PER_TASK)
     edges = edges.toDF("node", "peer")
-    merges = []
+    merges, superseded = [], []
     for draw in count():
         stars = materialize(edges.mapInArrow(fold, edges.schema), "components")
+        release(*superseded)
+        superseded = [stars]
         neighbours = stars.selectExpr("stack(2, node, peer, true, peer, node, false) AS (node, peer, is_leaf)")
         if _stars_are_apart(neighbours):
             break
@@ -44,6 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = stars.toDF("node", "component")
     for merge in reversed(merges):
         labels = materialize(relabel(merge, "component", labels), "components")
+        release(merge, *superseded)
+        superseded = [labels]
     return labels
 
 
@@ -77,45 +78,52 @@ def nearest_origins(links: DataFrame) -> DataFrame:
     """For each reachable ``member``, the ``hops`` to the closest origins and the least such ``origin``.
 
     ``links`` holds distinct (``member``, ``group``) pairs and ``origin``, which is the member itself on the
-    rows of the members that the search starts from, and null on the others.
+    rows of the members that the search starts from, and null on the others. Members are texts.
 
-    The search advances one hop per pass and drops the links behind it. When only thin chains are still
-    advancing, a pass per hop would be wasteful, so the remainder is split into components and those that
-    fit a task are finished there, all at once.
+    The links are stored once, in order of component and member, and cut into chunks that fit a task. A task
+    follows the paths within its chunk to their ends, however many hops that takes. Passes then only exchange
+    the best routes to the nodes that chunks share, and only chunks that learn a better one search again.
     """
-    found = []
-    pending, next_split = links, 0
-    for hops in count():
-        pending = materialize(pending, "paths")
-        frontier, remaining = pending.agg(F.count("origin"), F.count("*")).first()
-        if 0 < frontier < _THIN_FRONTIER * remaining and hops >= next_split:
-            finished, pending = _finish_small_components(pending)
-            found.append(finished.withColumn("hops", F.col("hops") + hops))
-            frontier, next_split = pending.where("origin IS NOT NULL").count(), 2 * hops + 4
-        reached = pending.where("origin IS NOT NULL").select("member", "origin")
-        found.append(reached.withColumn("hops", F.lit(hops)))
-        if not frontier:
-            return stack(found).select("member", "hops", "origin").distinct()
-        pending = _advance(pending)
-
-
-def _advance(pending: DataFrame) -> DataFrame:
-    """The links of the members not reached yet, with an origin on those that are one hop further."""
-    least_origin = F.min("origin").alias("origin")
-    groups = pending.where("origin IS NOT NULL").groupBy("group").agg(least_origin)
-    ahead = pending.where("origin IS NULL").drop("origin")
-    members = skew_join(ahead, groups, ["group"]).groupBy("member").agg(least_origin)
-    return skew_join(ahead, members, ["member"], "left")
-
-
-def _finish_small_components(pending: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The results of the components that fit a task, and the links of the larger ones that have an origin."""
-    labelled = materialize(with_components(pending), "paths")
-    sizes = labelled.groupBy("component").agg(F.count("*").alias("links"), F.count("origin").alias("origins"))
-    live = skew_join(labelled, sizes.where("origins > 0"), ["component"])
-    fits = F.col("links") <= EDGES_PER_TASK
-    member_type = pending.schema["member"].dataType.simpleString()
-    finished = live.where(fits).groupBy("component").applyInArrow(
-        task_graphs.walk_outward, f"hops int, origin {member_type}, member {member_type}"
+    edges = materialize(_in_chunks(links), "paths")
+    ends = edges.selectExpr("chunk", "explode(array(node, peer)) AS node").distinct()
+    shared = ends.groupBy("node").count().where("count > 1")
+    border = materialize(skew_join(ends, shared.hint("merge"), ["node"], "left_semi"), "paths")
+
+    known = edges.selectExpr("node", "0 AS steps", "origin").limit(0)
+    active = edges.where("origin IS NOT NULL").select("chunk").intersect(border.select("chunk").distinct())
+    while not active.isEmpty():
+        # There is one entry per chunk, which is one per half a million links.
+        own_edges, own_border = (rows.join(F.broadcast(active), "chunk", "left_semi") for rows in (edges, border))
+        reached = _search_chunks(own_edges, own_border, known).where("on_border")
+        routes = stack([known.withColumn("is_new", F.lit(False)), reached.withColumn("is_new", F.lit(True))])
+        best = routes.groupBy("node").agg(F.min(F.struct("steps", "origin", "is_new")).alias("best"))
+        superseded, known = known, materialize(best.select("node", "best.*"), "paths")
+        release(superseded)
+        active = skew_join(border, known.where("is_new"), ["node"]).select("chunk").distinct()
+
+    members = _search_chunks(edges, border, known).where("node LIKE 'm%'")
+    return members.selectExpr("substr(node, 2) AS member", "int(steps DIV 2) AS hops", "origin").distinct()
+
+
+def _in_chunks(links: DataFrame) -> DataFrame:
+    """Each link as an edge from the member's ``node`` to the group's, its ``peer``. A hop is two such steps."""
+    order = ["component", "member", "group"]
+    return (
+        with_components(links)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr(
+            f"monotonically_increasing_id() DIV {EDGES_PER_TASK} AS chunk",
+            "concat('m', member) AS node",
+            "concat('g', group) AS peer",
+            "origin",
+        )
     )
-    return finished, live.where(~fits).select(*pending.columns)
+
+
+def _search_chunks(edges: DataFrame, border: DataFrame, known: DataFrame) -> DataFrame:
+    """The best route to each node of each chunk, from the chunk's own origins and the ``known`` routes into it."""
+    gates = skew_join(border, known.select("node", "steps", "origin"), ["node"], "left")
+    gates = gates.select(*(F.col(name).alias(name) for name in gates.columns))
+    chunks = edges.groupBy("chunk").cogroup(gates.groupBy("chunk"))
+    return chunks.applyInArrow(task_graphs.best_routes, "node string, steps int, origin string, on_border boolean")

@@ -1,7 +1,6 @@
 """The part of a graph search that one task can do alone, on a bounded number of edges."""
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,24 +38,38 @@ def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], schema=edges.schema)
 
 
-def walk_outward(links: pa.Table) -> pa.Table:
-    """The ``hops`` and least ``origin`` of each member reached from those that have an origin already."""
-    groups_of, members_of, frontier = defaultdict(list), defaultdict(list), {}
-    for member, group, origin in zip(*(links[name].to_pylist() for name in ("member", "group", "origin"))):
-        groups_of[member].append(group)
-        members_of[group].append(member)
-        if origin is not None:
-            frontier[member] = origin
-
-    # The queue is in order of hops and then of origin, so the first way to a member is the one to keep.
-    queue = sorted((0, origin, member) for member, origin in frontier.items())
-    seen = set(frontier)
-    for hops, origin, member in queue:
-        for group in groups_of[member]:
-            fresh = set(members_of.pop(group, ())) - seen
-            seen |= fresh
-            queue.extend((hops + 1, origin, neighbour) for neighbour in fresh)
-
-    member_type = links.schema.field("member").type
-    schema = pa.schema([("hops", pa.int32()), ("origin", member_type), ("member", member_type)])
-    return pa.Table.from_pylist([dict(zip(schema.names, entry)) for entry in queue], schema)
+def best_routes(edges: pa.Table, gates: pa.Table) -> pa.Table:
+    """The fewest ``steps``, and then the least ``origin``, by which each ``node`` of the edges is reached.
+
+    Routes start at the nodes whose edges name an origin, and at the ``gates`` that have a route already.
+    """
+    nodes = pc.unique(pa.chunked_array([*edges["node"].chunks, *edges["peer"].chunks]))
+    own, entering = edges.filter(edges["origin"].is_valid()), gates.filter(gates["origin"].is_valid())
+    origins = pc.unique(pa.chunked_array([*own["origin"].chunks, *entering["origin"].chunks], nodes.type)).sort()
+
+    def numbers(values: pa.ChunkedArray, among: pa.Array = nodes) -> np.ndarray:
+        return pc.index_in(values, among).to_numpy().astype(np.int64)
+
+    # A route is one number, with its steps above the rank of its origin.
+    step, unreached = np.int64(2**32), 2**62
+    routes = np.full(len(nodes), unreached)
+    routes[numbers(entering["node"])] = entering["steps"].to_numpy() * step + numbers(entering["origin"], origins)
+    routes[numbers(own["node"])] = numbers(own["origin"], origins)
+
+    tails = np.concatenate([numbers(edges["node"]), numbers(edges["peer"])])
+    heads = np.roll(tails, edges.num_rows)[np.argsort(tails)]
+    degrees = np.bincount(tails)
+    firsts = degrees.cumsum() - degrees
+    frontier = np.flatnonzero(routes < unreached)
+    while len(frontier):
+        fanout = degrees[frontier]
+        targets = heads[np.arange(fanout.sum()) + np.repeat(firsts[frontier] - (fanout.cumsum() - fanout), fanout)]
+        offers = np.repeat(routes[frontier] + step, fanout)
+        frontier = np.unique(targets[offers < routes[targets]])
+        np.minimum.at(routes, targets, offers)
+
+    reached = np.flatnonzero(routes < unreached)
+    steps, ranks = np.divmod(routes[reached], step)
+    on_border = np.isin(reached, numbers(gates["node"]))
+    columns = [nodes.take(reached), steps.astype(np.int32), origins.take(ranks), on_border]
+    return pa.table(columns, ["node", "steps", "origin", "on_border"])

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fibrescout import storage
 from fibrescout.operators import graph
 from fibrescout.operators.graph import connected_components, nearest_origins
 from fibrescout.operators.task_graphs import to_stars
@@ -78,3 +79,21 @@ def test_paths_when_some_components_are_too_large_for_a_task(spark, monkeypatch)
     links |= {(f"tail{member}", 100 + member + side) for member in range(4) for side in (0, 1)}
     origins = {"tail0", *draw.sample(sorted({member for member, _ in links}), 4)}
     assert sorted(search(spark, links, origins)) == sorted(routes_of(links, origins))
+
+
+def test_a_chain_over_several_chunks_takes_a_pass_per_chunk_and_leaves_few_tables(spark, monkeypatch):
+    written = []
+
+    def recording(rows, purpose):
+        written.append((purpose, storage.materialize(rows, purpose)))
+        return written[-1][1]
+
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", 301)
+    monkeypatch.setattr(graph, "materialize", recording)
+    links = [(f"m{member:03}", member + side) for member in range(600) for side in (0, 1)]
+    assert sorted(search(spark, links, {"m000"})) == [(f"m{at:03}", at, "m000") for at in range(600)]
+
+    tables = [table for purpose, table in written if purpose == "paths"]
+    assert len(tables) < 10
+    assert sum("peer" in table.columns for table in tables) == 1
+    assert sum(storage.exists(spark, table.inputFiles()[0]) for table in tables) == 3
