@@ -1,11 +1,15 @@
 """Folders on the cluster's shared storage, reached through Hadoop's file system API."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # The folder of each scratch table that this process has made.
@@ -48,6 +52,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name, is_folder in entries(spark, path).items() if is_folder)
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern."""
+    file_system, location = _locate(spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they are there."""
     file_system, location = _locate(spark, path)
@@ -55,11 +65,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a folder a name that is not taken yet."""
+    """Give a file or folder a path that is not taken yet. Its new parent folders are made as needed."""
     file_system, location = _locate(spark, path)
     _, new_location = _locate(spark, new_path)
     if file_system.exists(new_location):
         raise FileExistsError(new_path)
+    file_system.mkdirs(new_location.getParent())
     if not file_system.rename(location, new_location):
         raise OSError(f"Could not rename {path} to {new_path}")
 
@@ -145,3 +156,10 @@ def is_marked(spark: SparkSession, path: str) -> bool:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small table in one partition that needs no Python on the executors."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(table).coalesce(1)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fibrescout.functions.rules import load_month
 from fibrescout.plans.subscriptions import HOLDER_KEY, in_force, line_products
-from fibrescout.sinks.batches import BatchTable, KeyedTable
+from fibrescout.sinks.batches import BatchTable, KeyedTable, MonthlyLog
 from fibrescout.sources.definitions import INVENTORY, SUBSCRIPTIONS
 from fibrescout.streaming.feeds import FeedJob
 
@@ -36,7 +36,7 @@ class BillingMatcher(FeedJob):
     """Match the days on which a line is seen on a port with the days on which it is billed.
 
     No row is too late to match, so a stream-to-stream join could never drop any state. What has been seen
-    is kept in a table with a folder per month instead, and a batch reads only the months within its reach.
+    is kept in a table of compacted months instead, and a batch reads only the months within its reach.
     """
 
     sources = (
@@ -47,9 +47,7 @@ class BillingMatcher(FeedJob):
     def __init__(self, spark: SparkSession, root: str, max_lag_days: int = 14):
         super().__init__(spark, root)
         self.max_lag_days = max_lag_days
-        self._sightings = BatchTable(
-            spark, f"{root}/sightings", "line string, billed boolean, load_date date, month string", ["month"]
-        )
+        self._sightings = MonthlyLog(spark, f"{root}/sightings", "line string, billed boolean, load_date date")
         self._matches = BatchTable(
             spark, f"{root}/matches", "line string, snapshot_date date, billing_date date, lag_days int"
         )
@@ -65,9 +63,9 @@ class BillingMatcher(FeedJob):
 
     def _match(self, arrived: DataFrame, batch: int) -> None:
         """Store the batch's new sightings, then the matches that have a new sighting on at least one side."""
-        known = self._sightings.read_before(batch).where(F.col("month").isin(self._months_in_reach(arrived)))
-        self._sightings.append(arrived.distinct().join(known, arrived.columns, "left_anti"), batch)
-        fresh = self._sightings.read([batch])
+        known = self._sightings.read_before(batch, self._months_in_reach(arrived))
+        self._sightings.append(arrived.distinct().join(known, known.columns, "left_anti"), batch)
+        fresh = self._sightings.read_batch(batch)
         self._matches.append(self._pairs(fresh, known.union(fresh)).union(self._pairs(known, fresh)), batch)
 
     def _months_in_reach(self, arrived: DataFrame) -> list[str]:

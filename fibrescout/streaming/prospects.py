@@ -13,7 +13,7 @@ from fibrescout.plans.rivals import rivals_at_addresses
 from fibrescout.plans.sites import site_states
 from fibrescout.sinks.batches import BatchTable
 from fibrescout.sources.definitions import REGISTRY
-from fibrescout.storage import materialize
+from fibrescout.storage import materialize, release
 from fibrescout.streaming.feeds import FeedJob
 from fibrescout.vocabulary import SITE
 
@@ -21,8 +21,8 @@ from fibrescout.vocabulary import SITE
 class ProspectAnnouncer(FeedJob):
     """Append each prospect to ``<root>/prospects`` the first time the registry places it at a fibre site.
 
-    The output doubles as the memory of what has been announced, so the stream itself holds no state. The
-    sites and the target companies are worked out once, when the job is set up, and not for every batch.
+    The stream keeps one state entry per company and site that it has seen, so a batch costs what it weighs and
+    reads no earlier output. The sites and the target companies are worked out once, when the job is set up.
     """
 
     sources = (REGISTRY.needing("rut_cliente", "id_direccion", "id_dependencia"),)
@@ -37,12 +37,13 @@ class ProspectAnnouncer(FeedJob):
         self._announced = BatchTable(spark, f"{root}/prospects", columns)
 
     def writers(self, registry: DataFrame) -> Iterator[tuple[str, DataStreamWriter]]:
-        yield "prospects", registry.writeStream.foreachBatch(self._announce)
+        yield "prospects", company_sites(registry).writeStream.foreachBatch(self._announce)
 
     def result(self) -> DataFrame:
         return self._announced.read()
 
-    def _announce(self, arrived: DataFrame, batch: int) -> None:
-        unannounced = company_sites(arrived).join(self._announced.read_before(batch), ["rut", *SITE], "left_anti")
-        prospects = skew_join(skew_join(unannounced, self._companies, ["rut"]), self._sites, SITE)
-        self._announced.append(prospects, batch)
+    def _announce(self, first_seen: DataFrame, batch: int) -> None:
+        """The rows are stored first: that runs the batch exactly once, which commits its state even in a replay."""
+        stored = materialize(first_seen, "tenancies")
+        self._announced.append(skew_join(skew_join(stored, self._companies, ["rut"]), self._sites, SITE), batch)
+        release(stored)
