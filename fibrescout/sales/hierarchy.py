@@ -1,14 +1,17 @@
 """Prospects along the sales hierarchy."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fibrescout.functions.site_keys import pack_site
+from fibrescout.functions.text import fold_spelling
 from fibrescout.operators.grouping import first_per_group, stack
 from fibrescout.operators.joins import lookup_join, skew_join
 from fibrescout.plans.companies import executives, staff_rows
 from fibrescout.storage import materialize
-from fibrescout.vocabulary import AVAILABLE, SALES_LEVELS
+from fibrescout.vocabulary import AVAILABLE, SALES_LEVELS, SHARED_DESKS
 
 
 def hierarchy_totals(prospects: DataFrame, portfolio: DataFrame) -> DataFrame:
@@ -54,13 +57,16 @@ def _branches(companies: DataFrame, portfolio: DataFrame) -> DataFrame:
     return at_every_depth.select("rut", F.slice(F.array(*SALES_LEVELS), 1, "depth").alias("branch")).distinct()
 
 
-def suggest_executives(prospects: DataFrame, portfolio: DataFrame) -> DataFrame:
+def suggest_executives(prospects: DataFrame, portfolio: DataFrame, desks: Sequence[str] = SHARED_DESKS) -> DataFrame:
     """For each prospect company without an executive, the one who has most accounts in one of its districts.
 
-    The suggestion is null if nobody has an account in any of them.
+    Shared ``desks`` are not people: they are never suggested, and a company that has only a desk counts as
+    unassigned. A district's spellings count as one, and it is given in plain capitals. The suggestion is null
+    if nobody has an account in any of the company's districts.
     """
-    accounts = executives(portfolio)
-    presence = prospects.select("rut", "comuna").distinct()
+    is_desk = fold_spelling("ejecutivo").isin(*(fold_spelling(F.lit(desk)) for desk in desks))
+    accounts = executives(portfolio).where(F.isnotnull(fold_spelling("ejecutivo")) & ~is_desk)
+    presence = prospects.select("rut", fold_spelling("comuna").alias("comuna")).distinct()
     served = skew_join(presence, accounts, ["rut"]).groupBy("comuna", "ejecutivo")
     strongest = [F.desc("district_accounts"), "ejecutivo", F.asc_nulls_last("comuna")]
     leaders = first_per_group(served.agg(F.count("*").alias("district_accounts")), ["comuna"], strongest)

@@ -50,6 +50,13 @@ PRODUCT_COLUMNS = {
 # Product columns that the published table reserves before any source fills them.
 RESERVED_PRODUCTS = ("sspp", "fijo_sspp", "dig_sspp", "dig_fijo")
 
+# Names that stand in the portfolio as an account executive without being a person.
+SHARED_DESKS = ("MESA COMPARTIDA",)
+
+# Outcomes of a sales call: those that may lead to a sale, and the request not to be called again.
+PROMISING_OUTCOMES = ("INTERESADO", "VOLVER A LLAMAR")
+OPT_OUT = "NO LLAMAR"
+
 # Levels of the sales hierarchy, from the top down, and their portfolio columns.
 SALES_LEVELS = {
     "gerente": "nombre_gerente_comercial",
