@@ -1,4 +1,4 @@
-"""Every named query of the library. Each takes a session and a folder of source tables."""
+"""Every named query of the library. Each takes a session and a folder of source tables, or any ``Sources``."""
 
 import inspect
 from collections.abc import Callable

@@ -5,19 +5,24 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fibrescout.catalogue import named_queries
 from fibrescout.history.prospects import compare_runs
+from fibrescout.jobs.archive import HistoryArchive
 from fibrescout.jobs.backfill import run_backfill
+from fibrescout.jobs.call_list import run_call_list
 from fibrescout.jobs.daily import Targets, run_daily
+from fibrescout.jobs.gate import PublishGate
 from fibrescout.jobs.register import ProspectRegister
+from fibrescout.jobs.serving_sync import apply_changes, audit_serving
 from fibrescout.plans.footprint import FootprintOptions
 from fibrescout.plans.schema import FOOTPRINT_SCHEMA
 from fibrescout.quality.deliveries import slice_manifest
-from fibrescout.session import build_session
+from fibrescout.session import build_session, session_with_catalog
 from fibrescout.sinks.day_folders import CatalogTable, DayFolders
 from fibrescout.sinks.serving import ServingTable
 from fibrescout.sources.base import Sources
@@ -33,6 +38,8 @@ from fibrescout.vocabulary import FREE_MONTH_RIVALS, RIVAL_COLUMNS, TARGET_SEGME
 
 log = logging.getLogger("fibrescout")
 
+FINDINGS = 3
+
 _FEED_JOBS = {
     "ingest": InventoryIngest,
     "lines": LineTracker,
@@ -42,7 +49,11 @@ _FEED_JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a source is not ready, which a scheduler may retry later."""
+    """Run one command.
+
+    The exit status is 1 if a source is not ready, which a scheduler may retry later, and ``FINDINGS`` if a day
+    was held back or an audit found differences.
+    """
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -57,16 +68,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(build_session(f"fibrescout {args.command}"), args)
+        return args.run(build_session(f"fibrescout {args.command}"), args) or 0
     except (MissingLoadError, MissingColumnError) as problem:
         log.error("%s", problem)
         return 1
-    return 0
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Build one day's prospect table and publish it."""
-    targets = Targets(_history(spark, args), _catalog(spark, args), _serving(spark, args), args.export)
+    tables = _history(spark, args), _catalog(spark, args), _serving(spark, args)
+    targets = Targets(*tables, args.export, args.export_in_parts)
     run_daily(_sources(spark, args), targets, args.date, _options(args))
 
 
@@ -77,6 +88,39 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     log.info("Days written: %d, kept: %d, skipped: %d", *map(len, (report.written, report.kept, report.skipped)))
 
 
+def _gate(spark: SparkSession, args: Namespace) -> int:
+    """Serve a day unless it, or a source load, is of unusual size."""
+    gate = PublishGate(DayFolders(spark, args.record), _serving(spark, args), args.tolerance)
+    return FINDINGS if gate.run(_sources(spark, args), args.date or date.today()) else 0
+
+
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Bring the serving table up to a published day by writing only the prospects that changed."""
+    apply_changes(_published(spark, args.history, args.date or date.today()), _serving(spark, args))
+
+
+def _audit(spark: SparkSession, args: Namespace) -> int:
+    """List the prospects whose rows in the serving table differ from a published day."""
+    published = _published(spark, args.history, args.date or date.today())
+    audit_serving(published, _serving(spark, args)).write.parquet(args.output)
+    return 0 if spark.read.parquet(args.output).isEmpty() else FINDINGS
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Fold the published days before a date into the archive."""
+    HistoryArchive(spark, args.archive).absorb(DayFolders(spark, args.history), args.before, _catalog(spark, args))
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Write out an archived day as it was published."""
+    HistoryArchive(spark, args.archive).restore(args.day).write.parquet(args.output)
+
+
+def _calls(spark: SparkSession, args: Namespace) -> None:
+    """Publish the lead reports and the call list of one day."""
+    run_call_list(_sources(spark, args), args.output, args.date or date.today(), rest_days=args.rest_days)
+
+
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Merge a published day into the lasting register of prospects."""
     ProspectRegister(spark, args.register).merge(_published(spark, args.history, args.date or date.today()))
@@ -113,7 +157,7 @@ def _announce(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, and write its result or show the first rows."""
     dated = {"process_date": args.date} if args.date else {}
-    result = named_queries()[args.name](spark, args.tables, **dated)
+    result = named_queries()[args.name](spark, _sources(spark, args), **dated)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -151,7 +195,12 @@ def _history(spark: SparkSession, args: Namespace) -> DayFolders:
 
 
 def _catalog(spark: SparkSession, args: Namespace) -> CatalogTable | None:
-    return CatalogTable(spark, args.catalog_table) if args.catalog_table else None
+    if not args.catalog_table:
+        return None
+    session = session_with_catalog(spark, args.catalog_folder) if args.catalog_folder else spark
+    table = CatalogTable(session, args.catalog_table)
+    table.warn_unless_lasting()
+    return table
 
 
 def _serving(spark: SparkSession, args: Namespace) -> ServingTable | None:
@@ -165,6 +214,7 @@ def _serving(spark: SparkSession, args: Namespace) -> ServingTable | None:
         password=args.jdbc_password_file and args.jdbc_password_file.read_text().rstrip("\n"),
         connections=args.jdbc_connections,
         clear_statement=args.jdbc_clear_statement,
+        session_statement=args.jdbc_session_statement,
         options=dict(args.jdbc_option),
     )
 
@@ -199,19 +249,33 @@ def _parser() -> ArgumentParser:
 
     daily = command("daily", _daily, _add_date, _add_sources, _add_publishing, _add_serving)
     daily.add_argument("--export", metavar="FOLDER", help="replace this folder with a pipe-delimited export")
+    daily.add_argument("--export-in-parts", action="store_true", help="one file per task, each with a header")
+
+    needs_serving = partial(_add_serving, required=True)
+    gate = command("gate", _gate, _add_date, _add_sources, needs_serving)
+    gate.add_argument("--record", required=True, metavar="FOLDER", help="root of the runs' measures and decisions")
+    gate.add_argument("--tolerance", type=float, default=0.5, help="allowed change in size (default: 0.5)")
+    command("sync", _sync, _add_date, _add_history, needs_serving)
+    command("audit", _audit, _add_date, _add_history, _add_output, needs_serving)
+
+    archive = command("archive", _archive, _add_history, _add_catalog, _add_archive)
+    archive.add_argument("--before", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    restore = command("restore", _restore, _add_archive, _add_output)
+    restore.add_argument("day", type=date.fromisoformat, metavar="YYYY-MM-DD")
+
+    calls = command("calls", _calls, _add_date, _add_sources)
+    calls.add_argument("--output", required=True, metavar="FOLDER", help="root of the reports and the call list")
+    calls.add_argument("--rest-days", type=int, default=14, metavar="N", help="pause after a call (default: 14)")
 
     backfill = command("backfill", _backfill, _add_sources, _add_publishing)
     backfill.add_argument("dates", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
     backfill.add_argument("--resume", action="store_true", help="keep the days that are complete already")
 
-    register = command("register", _register, _add_date)
-    register.add_argument("--history", required=True, metavar="FOLDER", help="root of the published days")
+    register = command("register", _register, _add_date, _add_history)
     register.add_argument("--register", required=True, metavar="FOLDER", help="root of the register")
 
-    changes = command("changes", _changes)
+    changes = command("changes", _changes, _add_history, _add_output)
     changes.add_argument("dates", nargs=2, type=date.fromisoformat, metavar="YYYY-MM-DD", help="earlier, later")
-    changes.add_argument("--history", required=True, metavar="FOLDER", help="root of the published days")
-    changes.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the result")
 
     manifest = command("manifest", _manifest, _add_date, _add_other_locations)
     manifest.add_argument("--sources", required=True, metavar="FOLDER", help="root of the dated source folders")
@@ -223,9 +287,8 @@ def _parser() -> ArgumentParser:
     command("stream", _stream, _add_feeds).add_argument("job", choices=_FEED_JOBS)
     command("announce", _announce, _add_date, _add_sources, _add_feeds)
 
-    query = command("query", _query)
+    query = command("query", _query, _add_sources)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
-    query.add_argument("--tables", required=True, metavar="FOLDER", help="one Parquet table per source")
     query.add_argument("--date", type=date.fromisoformat, help="process date, if not the default report date")
     query.add_argument("--output", metavar="FOLDER", help="a new folder for the result, as Parquet")
 
@@ -255,10 +318,27 @@ def _add_other_locations(parser: ArgumentParser) -> None:
     )
 
 
-def _add_publishing(parser: ArgumentParser) -> None:
+def _add_history(parser: ArgumentParser) -> None:
     parser.add_argument("--history", required=True, metavar="FOLDER", help="root of the published days")
+
+
+def _add_archive(parser: ArgumentParser) -> None:
+    parser.add_argument("--archive", required=True, metavar="FOLDER", help="root of the archive")
+
+
+def _add_output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the result")
+
+
+def _add_catalog(parser: ArgumentParser) -> None:
+    parser.add_argument("--catalog-table", metavar="NAME", help="external table over the history")
+    parser.add_argument("--catalog-folder", metavar="FOLDER", help="keep the catalog here, if Spark has no metastore")
+
+
+def _add_publishing(parser: ArgumentParser) -> None:
+    _add_history(parser)
+    _add_catalog(parser)
     parser.add_argument("--files-per-day", type=int, metavar="N", help="default: one file per task")
-    parser.add_argument("--catalog-table", metavar="NAME", help="external table to declare over the history")
     parser.add_argument("--segment", action="append", help=f"default: {', '.join(TARGET_SEGMENTS)}")
     parser.add_argument(
         "--free-month-rival", action="append", choices=RIVAL_COLUMNS, help=f"default: {', '.join(FREE_MONTH_RIVALS)}"
@@ -268,14 +348,15 @@ def _add_publishing(parser: ArgumentParser) -> None:
     parser.add_argument("--reserved-products", action="store_true", help="add the reserved product columns")
 
 
-def _add_serving(parser: ArgumentParser) -> None:
+def _add_serving(parser: ArgumentParser, required: bool = False) -> None:
     group = parser.add_argument_group("serving database")
-    group.add_argument("--jdbc-url", metavar="URL")
-    group.add_argument("--jdbc-table", metavar="NAME")
+    group.add_argument("--jdbc-url", required=required, metavar="URL")
+    group.add_argument("--jdbc-table", required=required, metavar="NAME")
     group.add_argument("--jdbc-user", metavar="USER")
     group.add_argument("--jdbc-password-file", type=Path, metavar="FILE", help="keeps it off the command line")
     group.add_argument("--jdbc-connections", type=int, default=2, metavar="N", help="default: 2")
     group.add_argument("--jdbc-clear-statement", metavar="SQL", help="empties the table in place of TRUNCATE")
+    group.add_argument("--jdbc-session-statement", metavar="SQL", help="runs on a connection before it reads")
     group.add_argument("--jdbc-option", action="append", default=[], type=_assignment, metavar="NAME=VALUE")
 
 

@@ -1,5 +1,7 @@
 """Text helpers."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def ascii_capitals(text: Column | str) -> Column:
+    """The text with a-z in capitals and all else unchanged."""
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
 def fold_spelling(text: Column | str) -> Column:
     """The text in plain capitals with single spaces; null if nothing is left."""
     return non_empty(F.regexp_replace(F.trim(F.translate(text, _LETTERS, _FOLDED)), " {2,}", " "))

@@ -14,7 +14,7 @@ from fibrescout.plans.footprint import build_footprint
 from fibrescout.plans.schema import FOOTPRINT_SCHEMA
 from fibrescout.session import run_concurrently
 from fibrescout.sources.definitions import HOLDINGS, INVENTORY, RIVALS, SEGMENTS, SUBSCRIPTIONS, MissingLoadError
-from fibrescout.sources.tables import TableSources
+from fibrescout.sources.tables import open_sources
 from fibrescout.vocabulary import MONTHLY_REPORT_DATES
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ def prospect_changes(
     process_date: date = MONTHLY_REPORT_DATES[-1],
 ) -> DataFrame:
     """The prospects that appeared, disappeared or changed between two runs, each built from its own loads."""
-    tables = TableSources(spark, data_dir)
+    tables = open_sources(spark, data_dir)
 
     def run_of(day: date) -> DataFrame:
         try:
@@ -41,31 +41,31 @@ def prospect_changes(
 
 def inventory_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites built, retired, connected, disconnected or changed between the two newest snapshots."""
-    inventory = TableSources(spark, data_dir).table(INVENTORY)
+    inventory = open_sources(spark, data_dir).table(INVENTORY)
     *_, before, after = None, None, *periods_of(inventory, "load_date")
     return compare_snapshots(inventory, before, after)
 
 
 def line_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that each line spent at each site."""
-    return line_periods(TableSources(spark, data_dir).table(INVENTORY))
+    return line_periods(open_sources(spark, data_dir).table(INVENTORY))
 
 
 def rival_monthly_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses where a rival arrived or left between monthly reports."""
-    return rival_moves(TableSources(spark, data_dir).table(RIVALS))
+    return rival_moves(open_sources(spark, data_dir).table(RIVALS))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How companies move between size classes from load to load."""
-    return segment_moves(TableSources(spark, data_dir).table(SEGMENTS))
+    return segment_moves(open_sources(spark, data_dir).table(SEGMENTS))
 
 
 def holdings_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which companies added or dropped which products from month to month."""
-    return holding_changes(TableSources(spark, data_dir).table(HOLDINGS))
+    return holding_changes(open_sources(spark, data_dir).table(HOLDINGS))
 
 
 def subscription_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines kept, lost and gained between subscription loads, per holder segment."""
-    return line_churn(TableSources(spark, data_dir).table(SUBSCRIPTIONS))
+    return line_churn(open_sources(spark, data_dir).table(SUBSCRIPTIONS))

@@ -7,18 +7,24 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from fibrescout import storage
+from fibrescout.history.trend import market_by_day
+from fibrescout.jobs.archive import HistoryArchive
 from fibrescout.jobs.backfill import run_backfill
+from fibrescout.jobs.call_list import CALL_LIST_SOURCES, run_call_list
 from fibrescout.jobs.daily import run_daily
+from fibrescout.jobs.gate import PublishGate
 from fibrescout.jobs.register import ProspectRegister
+from fibrescout.jobs.serving_sync import apply_changes
 from fibrescout.jobs.trial import trial_serving_table, trial_targets
 from fibrescout.plans.footprint import FootprintOptions, build_footprint
 from fibrescout.plans.inventory import ADDRESS
 from fibrescout.plans.schema import FOOTPRINT_SCHEMA
-from fibrescout.sinks.day_folders import DayFolders
+from fibrescout.session import session_with_catalog
+from fibrescout.sinks.day_folders import CatalogTable, DayFolders
 from fibrescout.sinks.delimited import read_delimited, write_delimited
 from fibrescout.sinks.serving import ServingTable
 from fibrescout.sources.landing import land_in_scratch
-from fibrescout.sources.tables import TableSources
+from fibrescout.sources.tables import open_sources
 from fibrescout.vocabulary import MONTHLY_REPORT_DATES, REPORT_DATE
 
 ONE_DAY = timedelta(days=1)
@@ -29,13 +35,13 @@ def footprint_daily_job(
 ) -> DataFrame:
     """The whole daily run, from dated ORC and Parquet folders to all three targets; gives the catalog table."""
     targets = replace(trial_targets(spark), serving=serving or trial_serving_table(spark))
-    run_daily(land_in_scratch(TableSources(spark, data_dir)), targets, process_date)
+    run_daily(land_in_scratch(open_sources(spark, data_dir)), targets, process_date)
     return targets.catalog.read()
 
 
 def footprint_day_history(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Publish three days, then narrow the second to medium companies and withdraw the first."""
-    tables, targets = TableSources(spark, data_dir), trial_targets(spark)
+    tables, targets = open_sources(spark, data_dir), trial_targets(spark)
     first, second = process_date - 2 * ONE_DAY, process_date - ONE_DAY
     for day in (first, second, process_date):
         run_daily(tables, targets, day)
@@ -48,7 +54,7 @@ def footprint_placeholder_columns(
     spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE
 ) -> DataFrame:
     """Publish one day as usual and the next with the reserved product columns; both stay readable."""
-    tables, targets = TableSources(spark, data_dir), trial_targets(spark)
+    tables, targets = open_sources(spark, data_dir), trial_targets(spark)
     run_daily(tables, targets, process_date - ONE_DAY)
     run_daily(tables, targets, process_date, FootprintOptions(reserved_products=True))
     return targets.catalog.read()
@@ -58,19 +64,20 @@ def footprint_serving_refresh(
     spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE, serving: ServingTable | None = None
 ) -> DataFrame:
     """Serve the previous day, refresh with the current one and repeat that; gives the database's content."""
-    tables, serving = TableSources(spark, data_dir), serving or trial_serving_table(spark)
+    tables, serving = open_sources(spark, data_dir), serving or trial_serving_table(spark)
     previous_date = process_date - ONE_DAY
     serving.refresh(build_footprint(tables.inputs(previous_date), previous_date))
     current = storage.materialize(build_footprint(tables.inputs(process_date), process_date), "serving")
     serving.refresh_from_stored(current)
     serving.refresh_from_stored(current)
+    serving.preview(FOOTPRINT_SCHEMA.names)
     return serving.read(split_on=ADDRESS)
 
 
 def footprint_csv_export(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Export the prospect table as one pipe-delimited file; gives the file's records."""
     folder = storage.work_folder(spark, "export")
-    write_delimited(build_footprint(TableSources(spark, data_dir).inputs(process_date), process_date), folder)
+    write_delimited(build_footprint(open_sources(spark, data_dir).inputs(process_date), process_date), folder)
     return read_delimited(spark, folder, FOOTPRINT_SCHEMA)
 
 
@@ -79,7 +86,7 @@ def footprint_backfill(
 ) -> DataFrame:
     """Rebuild past days from the loads that existed then; gives the written history."""
     history = DayFolders(spark, storage.work_folder(spark, "footprint"))
-    run_backfill(TableSources(spark, data_dir), history, process_dates)
+    run_backfill(open_sources(spark, data_dir), history, process_dates)
     return history.read_all(FOOTPRINT_SCHEMA)
 
 
@@ -87,9 +94,62 @@ def prospect_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge three monthly runs into a new register, one of them late and one twice; gives the register."""
     april, may, june = MONTHLY_REPORT_DATES
     history = DayFolders(spark, storage.scratch_folder(spark, "footprint"))
-    written = run_backfill(TableSources(spark, data_dir), history, MONTHLY_REPORT_DATES).written
+    written = run_backfill(open_sources(spark, data_dir), history, MONTHLY_REPORT_DATES).written
     register = ProspectRegister(spark, storage.work_folder(spark, "register"))
     for day in (april, june, may, june):
         if day in written:
             register.merge(history.read_day(day, FOOTPRINT_SCHEMA))
     return register.read(current_run=june)
+
+
+def call_list_job(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
+    """Publish the three lead reports and the day's call list from dated source folders; gives the list."""
+    folders = land_in_scratch(open_sources(spark, data_dir), *CALL_LIST_SOURCES)
+    return run_call_list(folders, storage.work_folder(spark, "calls"), process_date)
+
+
+def footprint_publish_gate(spark: SparkSession, data_dir: str, serving: ServingTable | None = None) -> DataFrame:
+    """Offer five runs to the serving table, holding back those of unusual size; gives the record of decisions."""
+    tables, record = open_sources(spark, data_dir), DayFolders(spark, storage.work_folder(spark, "gate"))
+    gate = PublishGate(record, serving or trial_serving_table(spark))
+    for day in sorted([*MONTHLY_REPORT_DATES, date(2024, 6, 3), date(2024, 7, 15)]):
+        gate.run(tables, day)
+    return gate.read()
+
+
+def footprint_serving_delta(spark: SparkSession, data_dir: str, serving: ServingTable | None = None) -> DataFrame:
+    """Serve the May run, then write only what two June runs and a replay change; gives the database's content."""
+    _, may, june = MONTHLY_REPORT_DATES
+    early_june, serving = date(2024, 6, 11), serving or trial_serving_table(spark)
+    history = _past_days(spark, data_dir, [may, early_june, june])
+    serving.refresh_from_stored(history.read_day(may, FOOTPRINT_SCHEMA))
+    for day in (early_june, june, june):
+        apply_changes(history.read_day(day, FOOTPRINT_SCHEMA), serving)
+    return serving.read(split_on=ADDRESS)
+
+
+def footprint_history_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish four days and archive the first three in two runs; gives the archive's validity periods."""
+    history = _past_days(spark, data_dir, [*MONTHLY_REPORT_DATES, REPORT_DATE - ONE_DAY])
+    catalog, archive = trial_targets(spark).catalog, HistoryArchive(spark, storage.work_folder(spark, "archive"))
+    catalog.redeclare(history, FOOTPRINT_SCHEMA)
+    for before in (REPORT_DATE.replace(day=1), REPORT_DATE):
+        archive.absorb(history, before, catalog)
+    return archive.periods()
+
+
+def footprint_catalog_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish two days to a catalog on storage; gives the market per day as a later session finds it by name."""
+    folder = storage.work_folder(spark, "catalog")
+    table = CatalogTable(session_with_catalog(spark, folder), "footprint")
+    table.warn_unless_lasting()
+    table.redeclare(_past_days(spark, data_dir, MONTHLY_REPORT_DATES[1:]), FOOTPRINT_SCHEMA)
+    return market_by_day(session_with_catalog(spark, folder).table(table.name))
+
+
+def _past_days(spark: SparkSession, data_dir: str, days: Sequence[date]) -> DayFolders:
+    """A new history of the given days, each from the loads that existed then; without rows if one was missing."""
+    history = DayFolders(spark, storage.work_folder(spark, "footprint"))
+    for day in run_backfill(open_sources(spark, data_dir), history, days).skipped:
+        history.replace_day(storage.no_rows(spark, FOOTPRINT_SCHEMA), day)
+    return history

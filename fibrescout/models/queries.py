@@ -8,7 +8,7 @@ from fibrescout.models.buying_profiles import cluster_holdings
 from fibrescout.models.next_load import churn_examples, uptake_examples
 from fibrescout.models.size_class import impute_size_classes
 from fibrescout.sources.definitions import HOLDINGS, INVENTORY, PROJECTS, REGISTRY, RIVALS, SEGMENTS, SUBSCRIPTIONS
-from fibrescout.sources.tables import TableSources
+from fibrescout.sources.tables import open_sources
 from fibrescout.storage import work_folder
 from fibrescout.vocabulary import REPORT_DATE
 
@@ -17,31 +17,31 @@ def segment_imputation(
     spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE, model_folder: str | None = None
 ) -> DataFrame:
     """Each customer's size class as predicted from what it buys."""
-    segments, holdings = TableSources(spark, data_dir).current(process_date, SEGMENTS, HOLDINGS)
+    segments, holdings = open_sources(spark, data_dir).current(process_date, SEGMENTS, HOLDINGS)
     return impute_size_classes(segments, holdings, model_folder or work_folder(spark, "size-class-model"))
 
 
 def site_uptake_score(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """The chance that each site vacant a snapshot ago would take a line, next to whether it did."""
-    tables = TableSources(spark, data_dir).tables(INVENTORY, REGISTRY, RIVALS, PROJECTS)
+    tables = open_sources(spark, data_dir).tables(INVENTORY, REGISTRY, RIVALS, PROJECTS)
     return uptake_examples(*tables.values()).backtest(model_folder or work_folder(spark, "uptake-model"))
 
 
 def site_uptake_forecast(spark: SparkSession, data_dir: str, stored_model: str | None = None) -> DataFrame:
     """The chance that each site vacant today takes a line by the next snapshot."""
-    tables = TableSources(spark, data_dir).tables(INVENTORY, REGISTRY, RIVALS, PROJECTS)
+    tables = open_sources(spark, data_dir).tables(INVENTORY, REGISTRY, RIVALS, PROJECTS)
     return uptake_examples(*tables.values()).forecast(stored_model)
 
 
 def line_churn_score(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """The chance that each line active a load ago would be lost, next to whether it was."""
-    tables = TableSources(spark, data_dir).tables(INVENTORY, SUBSCRIPTIONS, RIVALS)
+    tables = open_sources(spark, data_dir).tables(INVENTORY, SUBSCRIPTIONS, RIVALS)
     return churn_examples(*tables.values()).backtest(model_folder or work_folder(spark, "churn-model"))
 
 
 def line_churn_forecast(spark: SparkSession, data_dir: str, stored_model: str | None = None) -> DataFrame:
     """The chance that each line active today is lost by the next monthly load."""
-    tables = TableSources(spark, data_dir).tables(INVENTORY, SUBSCRIPTIONS, RIVALS)
+    tables = open_sources(spark, data_dir).tables(INVENTORY, SUBSCRIPTIONS, RIVALS)
     return churn_examples(*tables.values()).forecast(stored_model)
 
 
@@ -49,5 +49,5 @@ def holdings_clusters(
     spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE, model_folder: str | None = None
 ) -> DataFrame:
     """Five buying profiles, and how typical of its profile each customer is."""
-    holdings = TableSources(spark, data_dir).current_rows(HOLDINGS, process_date)
+    holdings = open_sources(spark, data_dir).current_rows(HOLDINGS, process_date)
     return cluster_holdings(holdings, model_folder or work_folder(spark, "buying-profiles"))

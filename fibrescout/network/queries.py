@@ -11,13 +11,13 @@ from fibrescout.network.market_size import estimate_companies, store_district_sk
 from fibrescout.network.reach import coverage_by_company, coverage_by_territory, rival_overlaps
 from fibrescout.plans.sites import site_states
 from fibrescout.sources.definitions import INVENTORY, PROJECTS, REGISTRY, RIVALS, SEGMENTS, Source
-from fibrescout.sources.tables import TableSources
+from fibrescout.sources.tables import open_sources
 from fibrescout.vocabulary import REPORT_DATE
 
 
 def _sites_and(spark: SparkSession, data_dir: str, process_date: date, *others: Source) -> list[DataFrame]:
     """The site states, followed by the current rows of the other sources."""
-    inventory, *rest = TableSources(spark, data_dir).current(process_date, INVENTORY, *others)
+    inventory, *rest = open_sources(spark, data_dir).current(process_date, INVENTORY, *others)
     return [site_states(inventory), *rest]
 
 
@@ -49,20 +49,20 @@ def equipment_demand(spark: SparkSession, data_dir: str, process_date: date = RE
 
 def nearest_available_address(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The closest available fibre within 200 metres of each company address outside the network."""
-    return nearest_fibre(*TableSources(spark, data_dir).current(process_date, INVENTORY, REGISTRY))
+    return nearest_fibre(*open_sources(spark, data_dir).current(process_date, INVENTORY, REGISTRY))
 
 
 def expansion_zones(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Contiguous areas of companies that the network does not reach yet."""
-    return unserved_zones(*TableSources(spark, data_dir).current(process_date, INVENTORY, REGISTRY))
+    return unserved_zones(*open_sources(spark, data_dir).current(process_date, INVENTORY, REGISTRY))
 
 
 def approx_district_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated companies per district, per region and overall, merged from stored district sketches."""
-    registry = TableSources(spark, data_dir).table(REGISTRY)
+    registry = open_sources(spark, data_dir).table(REGISTRY)
     return estimate_companies(store_district_sketches(registry, storage.work_folder(spark, "sketches")))
 
 
 def release_cohort_take_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast the projects released in each quarter fill up from snapshot to snapshot."""
-    return take_up_by_cohort(*TableSources(spark, data_dir).tables(INVENTORY, PROJECTS).values())
+    return take_up_by_cohort(*open_sources(spark, data_dir).tables(INVENTORY, PROJECTS).values())

@@ -16,6 +16,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def compare_counts(columns: Sequence[str], **tables: DataFrame) -> DataFrame:
+    """Each distinct row of ``columns``, nulls being equal, with how often each of the named tables holds it."""
+    tagged = stack(rows.select(*columns, F.lit(True).alias(name)) for name, rows in tables.items())
+    return tagged.groupBy(*columns).agg(*(F.count(name).alias(name) for name in tables))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

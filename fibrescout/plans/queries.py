@@ -27,18 +27,18 @@ from fibrescout.sources.definitions import (
     SUBSCRIPTIONS,
 )
 from fibrescout.sources.landing import read_landed
-from fibrescout.sources.tables import TableSources
+from fibrescout.sources.tables import open_sources
 from fibrescout.vocabulary import REPORT_DATE
 
 
 def footprint(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The prospect table: target companies at fibre sites, with line, rollout, rival and account data."""
-    return build_footprint(TableSources(spark, data_dir).inputs(process_date), process_date)
+    return build_footprint(open_sources(spark, data_dir).inputs(process_date), process_date)
 
 
 def footprint_corrected(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The prospect table with vacant sites kept apart and labelled by their real state."""
-    return build_footprint(TableSources(spark, data_dir).inputs(process_date), process_date, CORRECTED)
+    return build_footprint(open_sources(spark, data_dir).inputs(process_date), process_date, CORRECTED)
 
 
 def inventory_typed(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
@@ -48,12 +48,12 @@ def inventory_typed(spark: SparkSession, data_dir: str, process_date: date = REP
 
 def inventory_dedup(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The newest inventory with one port per line and one per vacant site key."""
-    return deduplicate_ports(typed_ports(TableSources(spark, data_dir).current_rows(INVENTORY, process_date)))
+    return deduplicate_ports(typed_ports(open_sources(spark, data_dir).current_rows(INVENTORY, process_date)))
 
 
 def inventory_enriched(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Every surviving port, residential or not, with its subscriptions, rivals and rollout state."""
-    inventory, *lookups = TableSources(spark, data_dir).current(
+    inventory, *lookups = open_sources(spark, data_dir).current(
         process_date, INVENTORY, SUBSCRIPTIONS, RIVALS, PROJECTS
     )
     ports = deduplicate_ports(typed_ports(inventory))
@@ -62,12 +62,12 @@ def inventory_enriched(spark: SparkSession, data_dir: str, process_date: date =
 
 def line_status(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The state of every raw port under the published rule and the corrected one."""
-    return label_ports(typed_ports(TableSources(spark, data_dir).current_rows(INVENTORY, process_date)))
+    return label_ports(typed_ports(open_sources(spark, data_dir).current_rows(INVENTORY, process_date)))
 
 
 def commercial_address_flag(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Whether each surviving port is commercial, by the registry or by who holds its line."""
-    inventory, registry, subscriptions = TableSources(spark, data_dir).current(
+    inventory, registry, subscriptions = open_sources(spark, data_dir).current(
         process_date, INVENTORY, REGISTRY, SUBSCRIPTIONS
     )
     return classify_ports(deduplicate_ports(typed_ports(inventory)), registry, subscriptions)
@@ -75,17 +75,17 @@ def commercial_address_flag(spark: SparkSession, data_dir: str, process_date: da
 
 def address_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The many-to-many bridge between companies and sites."""
-    return company_bridge(TableSources(spark, data_dir).table(REGISTRY))
+    return company_bridge(open_sources(spark, data_dir).table(REGISTRY))
 
 
 def address_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered sites as written, with their numbers of rows and companies."""
-    return site_spellings(TableSources(spark, data_dir).table(REGISTRY))
+    return site_spellings(open_sources(spark, data_dir).table(REGISTRY))
 
 
 def composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry's text keys for matching with other systems."""
-    return exchange_keys(TableSources(spark, data_dir).table(REGISTRY))
+    return exchange_keys(open_sources(spark, data_dir).table(REGISTRY))
 
 
 def subscription_rollup(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
@@ -101,20 +101,20 @@ def competitor_flags(spark: SparkSession, data_dir: str, process_date: date = RE
 
 def project_status(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The state, release date and age of each rollout project."""
-    return project_states(TableSources(spark, data_dir).table(PROJECTS), process_date)
+    return project_states(open_sources(spark, data_dir).table(PROJECTS), process_date)
 
 
 def company_profile(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Each target company with its legal name, holdings and sales staff."""
-    tables = TableSources(spark, data_dir)
+    tables = open_sources(spark, data_dir)
     return company_profiles(*tables.current(process_date, SEGMENTS, LEGAL_NAMES, PORTFOLIO, HOLDINGS))
 
 
 def site_availability(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """One true state for each fibre site."""
-    return site_states(TableSources(spark, data_dir).current_rows(INVENTORY, process_date))
+    return site_states(open_sources(spark, data_dir).current_rows(INVENTORY, process_date))
 
 
 def prospect_sites(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Which target companies sit at which fibre sites, each pair once."""
-    return find_prospects(*TableSources(spark, data_dir).current(process_date, INVENTORY, REGISTRY, SEGMENTS))
+    return find_prospects(*open_sources(spark, data_dir).current(process_date, INVENTORY, REGISTRY, SEGMENTS))

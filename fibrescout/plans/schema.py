@@ -42,6 +42,9 @@ FOOTPRINT_SCHEMA = StructType(
     ]
 )
 
+# The columns that change from one day to the next even if no source does.
+CALENDAR_COLUMNS = ("fecha_proceso", "semanas_liberacion")
+
 
 def with_reserved_products(schema: StructType) -> StructType:
     """The schema with the reserved product columns after the last filled one."""

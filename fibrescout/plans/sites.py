@@ -33,6 +33,7 @@ def site_states(inventory: DataFrame, *also_by: str) -> DataFrame:
     shuffle.
     """
     free_ports = F.max("osp_eqpt_disponibles")
+    equipment = F.col("osp_eq_id") if "osp_eq_id" in inventory.columns else F.lit(None).cast("bigint")
     return (
         placed_ports(inventory)
         .groupBy(*also_by, *SITE)
@@ -42,7 +43,7 @@ def site_states(inventory: DataFrame, *also_by: str) -> DataFrame:
             port_state(F.count("line") > 0, free_ports).alias("estado_fibra"),
             F.min("comuna_xygo").alias("comuna"),
             F.min(read_integer(F.col("osp_idavba"))).alias("idavba"),
-            F.min("osp_eq_id").alias("equipment_id"),
+            F.min(equipment).alias("equipment_id"),
         )
     )
 

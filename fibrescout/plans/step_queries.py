@@ -19,69 +19,69 @@ from fibrescout.sources.definitions import (
     SEGMENTS,
     SUBSCRIPTIONS,
 )
-from fibrescout.sources.tables import TableSources
+from fibrescout.sources.tables import open_sources
 from fibrescout.vocabulary import REPORT_DATE
 
 
 def company_segments(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The size classes of the process month, repeats included."""
-    return segment_rows(TableSources(spark, data_dir).current_rows(SEGMENTS, process_date))
+    return segment_rows(open_sources(spark, data_dir).current_rows(SEGMENTS, process_date))
 
 
 def company_legal_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct legal name of each company."""
-    return name_rows(TableSources(spark, data_dir).table(LEGAL_NAMES)).distinct()
+    return name_rows(open_sources(spark, data_dir).table(LEGAL_NAMES)).distinct()
 
 
 def sales_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales staff of each company under its rut, repeats included."""
-    return staff_rows(TableSources(spark, data_dir).table(PORTFOLIO))
+    return staff_rows(open_sources(spark, data_dir).table(PORTFOLIO))
 
 
 def product_holdings(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The newest month's product counts of each company under its rut, repeats included."""
-    return holding_rows(TableSources(spark, data_dir).current_rows(HOLDINGS, process_date))
+    return holding_rows(open_sources(spark, data_dir).current_rows(HOLDINGS, process_date))
 
 
 def target_segment_filter(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The companies that the run prospects, once for each of their target classes."""
-    return target_rows(TableSources(spark, data_dir).current_rows(SEGMENTS, process_date)).distinct()
+    return target_rows(open_sources(spark, data_dir).current_rows(SEGMENTS, process_date)).distinct()
 
 
 def join_registered_address(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The surviving ports at a registered site."""
-    registry = TableSources(spark, data_dir).table(REGISTRY)
+    registry = open_sources(spark, data_dir).table(REGISTRY)
     ports = with_registration(inventory_dedup(spark, data_dir, process_date), registry)
     return ports.where("registered").drop("registered")
 
 
 def join_address_companies(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The surviving ports, once per company registered at their site."""
-    tenants = company_sites(TableSources(spark, data_dir).table(REGISTRY))
+    tenants = company_sites(open_sources(spark, data_dir).table(REGISTRY))
     return ports_with_companies(inventory_dedup(spark, data_dir, process_date), tenants)
 
 
 def join_subscriptions(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The surviving ports with the holders and products of their line."""
-    subscriptions = TableSources(spark, data_dir).current_rows(SUBSCRIPTIONS, process_date)
+    subscriptions = open_sources(spark, data_dir).current_rows(SUBSCRIPTIONS, process_date)
     return with_subscriptions(inventory_dedup(spark, data_dir, process_date), subscriptions)
 
 
 def join_competitors(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The surviving ports with the rival reports of their address."""
-    rivals = TableSources(spark, data_dir).current_rows(RIVALS, process_date)
+    rivals = open_sources(spark, data_dir).current_rows(RIVALS, process_date)
     return with_rivals(inventory_dedup(spark, data_dir, process_date), rivals)
 
 
 def join_projects(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The surviving ports with the state of their rollout project."""
-    projects = TableSources(spark, data_dir).table(PROJECTS)
+    projects = open_sources(spark, data_dir).table(PROJECTS)
     return with_projects(inventory_dedup(spark, data_dir, process_date), projects, process_date)
 
 
 def join_segments(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Each company at each of its sites, with its size classes, targeted or not."""
-    sites = company_sites(TableSources(spark, data_dir).table(REGISTRY))
+    sites = company_sites(open_sources(spark, data_dir).table(REGISTRY))
     return with_details(sites, company_segments(spark, data_dir, process_date))
 
 

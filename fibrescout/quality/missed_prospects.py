@@ -1,5 +1,7 @@
 """Prospects that the published table misses or mislabels, to show which repairs are worth making."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,31 +10,37 @@ from fibrescout.functions.text import fold_spelling
 from fibrescout.operators.grouping import stack
 from fibrescout.operators.joins import skew_join
 from fibrescout.plans.companies import target_companies
-from fibrescout.plans.inventory import LINE
+from fibrescout.plans.inventory import LINE, deduplicate_ports, typed_ports
 from fibrescout.plans.registry import keyed_entries
 from fibrescout.plans.sites import site_states
-from fibrescout.vocabulary import AVAILABLE, SITE, TARGET_SEGMENTS
+from fibrescout.quality.row_flow import count_published_rows
+from fibrescout.sources.base import Inputs
+from fibrescout.vocabulary import SITE, TARGET_SEGMENTS
 
 _COMBINING_TILDE = "\N{COMBINING TILDE}"
 
 
-def compare_corrections(published: DataFrame, corrected: DataFrame) -> DataFrame:
+def compare_corrections(inputs: Inputs, process_date: date) -> DataFrame:
     """Per district, what the two corrections would change in the prospect table.
 
     ``mislabelled_rows`` are vacant but published as occupied, ``regained_rows`` are lost today to a
-    look-alike site, and ``available_rows`` could be connected at once.
+    look-alike site, and ``available_rows`` could be connected at once. Neither version of the table is built:
+    the ports that survive in each go through one count of the rows that they would become.
     """
-    was_published = F.col("was_published")
-    return (
-        stack([published.withColumn("was_published", F.lit(True)), corrected.withColumn("was_published", F.lit(False))])
-        .groupBy("comuna")
-        .agg(
-            F.count_if(was_published).alias("published_rows"),
-            F.count_if(was_published & (F.col(LINE) == "")).alias("mislabelled_rows"),
-            (F.count_if(~was_published) - F.count_if(was_published)).alias("regained_rows"),
-            F.count_if(F.col("estado_fibra") == AVAILABLE).alias("available_rows"),
-        )
-    )
+    ports = typed_ports(inputs.inventory)
+    survivors = stack(
+        deduplicate_ports(ports, exact_site_key=corrected).withColumn("corrected", F.lit(corrected))
+        for corrected in (False, True)
+    ).withColumns({"vacant": F.col(LINE) == "", "has_room": F.col("vacancia") > 0})
+    counted = count_published_rows(survivors, inputs, process_date, "comuna", "corrected", "vacant", "has_room")
+    signs = {
+        "published_rows": "int(NOT corrected)",
+        "mislabelled_rows": "int(NOT corrected AND vacant)",
+        "regained_rows": "if(corrected, 1, -1)",
+        "available_rows": "if(corrected AND vacant AND has_room, 1, 0)",
+    }
+    totals = (F.expr(f"sum(footprint_rows * {sign}) AS {name}") for name, sign in signs.items())
+    return counted.where("footprint_rows > 0").groupBy("comuna").agg(*totals)
 
 
 def lost_to_formatting(inventory: DataFrame, registry: DataFrame, segments: DataFrame) -> DataFrame:

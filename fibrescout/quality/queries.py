@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fibrescout import storage
-from fibrescout.plans.footprint import CORRECTED, build_footprint
 from fibrescout.plans.inventory import typed_ports
 from fibrescout.quality.address_match import match_written_addresses
 from fibrescout.quality.billing import foreign_holders, reconcile_lines
@@ -30,38 +29,38 @@ from fibrescout.sources.definitions import (
     SUBSCRIPTIONS,
 )
 from fibrescout.sources.landing import land_in_scratch
-from fibrescout.sources.tables import TableSources
+from fibrescout.sources.tables import open_sources
 from fibrescout.vocabulary import REPORT_DATE
 
 
 def source_slice_manifest(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Which folder of each source a run reads, how many rows it holds and how old it is."""
-    return slice_manifest(land_in_scratch(TableSources(spark, data_dir)), process_date)
+    return slice_manifest(land_in_scratch(open_sources(spark, data_dir)), process_date)
 
 
 def source_load_completeness(spark: SparkSession, data_dir: str, suspect_below: float = 0.5) -> DataFrame:
     """Each dated load's size against the one before it, to spot incomplete or repeated deliveries."""
-    return load_completeness(TableSources(spark, data_dir).tables(*DATED_SOURCES), suspect_below)
+    return load_completeness(open_sources(spark, data_dir).tables(*DATED_SOURCES), suspect_below)
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, padding, variety and length of every source column."""
-    return column_profile(TableSources(spark, data_dir).tables(*ALL_SOURCES))
+    return column_profile(open_sources(spark, data_dir).tables(*ALL_SOURCES))
 
 
 def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholder and catch-all values that fill 1% or more of a key column."""
-    return dominant_keys(TableSources(spark, data_dir).tables(*KEY_COLUMNS))
+    return dominant_keys(open_sources(spark, data_dir).tables(*KEY_COLUMNS))
 
 
 def tax_id_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each tax id is valid, and whether only its formatting keeps it from joining."""
-    return validate_tax_ids(TableSources(spark, data_dir).tables(*TAX_ID_COLUMNS))
+    return validate_tax_ids(open_sources(spark, data_dir).tables(*TAX_ID_COLUMNS))
 
 
 def inventory_quarantine(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Split the newest snapshot into a clean and a quarantine folder; gives the faulty values and why."""
-    inventory = TableSources(spark, data_dir).current_rows(INVENTORY, process_date)
+    inventory = open_sources(spark, data_dir).current_rows(INVENTORY, process_date)
     return quarantine_inventory(inventory, storage.work_folder(spark, "inventory")).select(
         "id_direccion_xygo", "id_dependencia_xygo", "osp_areatel", "osp_idavba", "osp_lat", "osp_lon", "reasons"
     )
@@ -69,18 +68,18 @@ def inventory_quarantine(spark: SparkSession, data_dir: str, process_date: date
 
 def inventory_line_conflicts(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Lines listed at several sites, and whether deduplication drops the site that has a company."""
-    inventory, registry = TableSources(spark, data_dir).current(process_date, INVENTORY, REGISTRY)
+    inventory, registry = open_sources(spark, data_dir).current(process_date, INVENTORY, REGISTRY)
     return line_conflicts(typed_ports(inventory), registry)
 
 
 def vacant_key_collisions(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Vacant sites that the daily job confuses with one another."""
-    return vacant_collisions(typed_ports(TableSources(spark, data_dir).current_rows(INVENTORY, process_date)))
+    return vacant_collisions(typed_ports(open_sources(spark, data_dir).current_rows(INVENTORY, process_date)))
 
 
 def lookup_fanout_audit(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """The lookup keys whose conflicting rows multiply rows of the prospect table."""
-    lookups = TableSources(spark, data_dir).current(
+    lookups = open_sources(spark, data_dir).current(
         process_date, SUBSCRIPTIONS, RIVALS, PROJECTS, SEGMENTS, LEGAL_NAMES, PORTFOLIO, HOLDINGS
     )
     return lookup_fanout(*lookups, process_date)
@@ -88,17 +87,17 @@ def lookup_fanout_audit(spark: SparkSession, data_dir: str, process_date: date =
 
 def footprint_funnel(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Per district, how ports are lost and multiplied on the way to the prospect table."""
-    return district_funnel(TableSources(spark, data_dir).inputs(process_date), process_date)
+    return district_funnel(open_sources(spark, data_dir).inputs(process_date), process_date)
 
 
 def line_reconciliation(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Lines on a port without a valid subscription, and subscriptions without a port."""
-    return reconcile_lines(*TableSources(spark, data_dir).current(process_date, INVENTORY, SUBSCRIPTIONS))
+    return reconcile_lines(*open_sources(spark, data_dir).current(process_date, INVENTORY, SUBSCRIPTIONS))
 
 
 def holder_mismatch(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Lines at company sites that someone other than those companies holds."""
-    inventory, registry, subscriptions = TableSources(spark, data_dir).current(
+    inventory, registry, subscriptions = open_sources(spark, data_dir).current(
         process_date, INVENTORY, REGISTRY, SUBSCRIPTIONS
     )
     return foreign_holders(typed_ports(inventory), registry, subscriptions)
@@ -106,16 +105,15 @@ def holder_mismatch(spark: SparkSession, data_dir: str, process_date: date = REP
 
 def address_text_match(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Address ids for registry entries that lack one, found from the written address despite misspellings."""
-    inventory, registry = TableSources(spark, data_dir).current(process_date, INVENTORY, REGISTRY)
+    inventory, registry = open_sources(spark, data_dir).current(process_date, INVENTORY, REGISTRY)
     return match_written_addresses(typed_ports(inventory), registry)
 
 
 def correction_impact(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Per district, how many prospect rows the two corrections would relabel and regain."""
-    inputs = TableSources(spark, data_dir).inputs(process_date)
-    return compare_corrections(build_footprint(inputs, process_date), build_footprint(inputs, process_date, CORRECTED))
+    return compare_corrections(open_sources(spark, data_dir).inputs(process_date), process_date)
 
 
 def recoverable_prospects(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Prospects that are missed only because a valid tax id or a size class is written another way."""
-    return lost_to_formatting(*TableSources(spark, data_dir).current(process_date, INVENTORY, REGISTRY, SEGMENTS))
+    return lost_to_formatting(*open_sources(spark, data_dir).current(process_date, INVENTORY, REGISTRY, SEGMENTS))

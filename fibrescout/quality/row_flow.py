@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fibrescout.operators.grouping import stack
 from fibrescout.operators.joins import skew_join
 from fibrescout.plans.companies import holding_rows, name_rows, segment_rows, staff_rows, target_rows
-from fibrescout.plans.enrichment import look_up
 from fibrescout.plans.inventory import ADDRESS, LINE, UNIT, as_port_site, deduplicate_ports, typed_ports
 from fibrescout.plans.projects import project_states
 from fibrescout.plans.registry import keyed_entries
@@ -49,25 +48,36 @@ def district_funnel(inputs: Inputs, process_date: date) -> DataFrame:
     lookup, so the funnel stays cheap even on a day when conflicting lookups would swell the table.
     """
     ports = typed_ports(inputs.inventory)
-    kept = skew_join(deduplicate_ports(ports), as_port_site(_copies_per_site(inputs)), [ADDRESS, UNIT], "left")
+    published = count_published_rows(deduplicate_ports(ports), inputs, process_date, "comuna")
+    delivered = ports.selectExpr("comuna", "1 AS snapshot_rows", f"int({LINE} IS NULL) AS null_line_rows")
+    return (
+        stack([delivered, published])
+        .groupBy("comuna")
+        .agg(*(F.coalesce(F.sum(step), F.lit(0)).alias(step) for step in _FUNNEL_STEPS))
+    )
+
+
+def count_published_rows(ports: DataFrame, inputs: Inputs, process_date: date, *by: str) -> DataFrame:
+    """What deduplicated ports become in the prospect table, counted per project and value of the ``by`` columns.
+
+    Of the ``kept_rows``, the ``registered_rows`` are at a company site and the ``targeted_rows`` at that of a
+    target company. Together they make ``footprint_rows`` rows.
+    """
+    kept = skew_join(ports, as_port_site(_copies_per_site(inputs)), [ADDRESS, UNIT], "left")
     variants = _port_lookup_variants(inputs.subscriptions, inputs.rivals, inputs.projects, process_date)
-    for name, key in (("subscriptions", LINE), ("competitors", ADDRESS)):
-        kept = _multiplied(look_up(kept, variants[name].withColumnRenamed("join_key", key), key))
+    for name, key, hot in (("subscriptions", LINE, f"{LINE} = ''"), ("competitors", ADDRESS, None)):
+        matches = variants[name].withColumnRenamed("join_key", key)
+        kept = _multiplied(skew_join(kept, matches, [key], "left", hot=hot, spread_by=[ADDRESS, UNIT]))
 
     # A project's ports all multiply alike, so they are summed before that lookup.
-    per_project = kept.groupBy("comuna", F.col("idavba").alias("join_key")).agg(
+    per_project = kept.groupBy(*by, F.col("idavba").alias("join_key")).agg(
         F.count("*").alias("kept_rows"),
         F.count("copies").alias("registered_rows"),
         F.count_if(F.col("copies") > 0).alias("targeted_rows"),
         F.sum("copies").alias("copies"),
     )
     published = _multiplied(per_project.join(variants["projects"], "join_key", "left"))
-    delivered = ports.selectExpr("comuna", "1 AS snapshot_rows", f"int({LINE} IS NULL) AS null_line_rows")
-    return (
-        stack([delivered, published.withColumnRenamed("copies", "footprint_rows")])
-        .groupBy("comuna")
-        .agg(*(F.coalesce(F.sum(step), F.lit(0)).alias(step) for step in _FUNNEL_STEPS))
-    )
+    return published.withColumnRenamed("copies", "footprint_rows").drop("join_key")
 
 
 def _copies_per_site(inputs: Inputs) -> DataFrame:

@@ -8,9 +8,11 @@ from fibrescout.plans.sites import find_prospects, site_states, target_sites
 from fibrescout.sales.accounts import referral_routes, site_clusters
 from fibrescout.sales.campaigns import control_group, copper_leads, free_month_calls, top_leads
 from fibrescout.sales.hierarchy import hierarchy_totals, suggest_executives
+from fibrescout.sales.outcomes import attribute_sales, uptake_against_controls
 from fibrescout.sales.products import association_rules, holding_benchmarks
 from fibrescout.sales.timing import after_disconnection, before_release
 from fibrescout.sources.definitions import (
+    CAMPAIGN_MEMBERS,
     HOLDINGS,
     INVENTORY,
     LEGAL_NAMES,
@@ -18,16 +20,18 @@ from fibrescout.sources.definitions import (
     PROJECTS,
     REGISTRY,
     RIVALS,
+    SALES_CALLS,
     SEGMENTS,
+    SUBSCRIPTIONS,
     Source,
 )
-from fibrescout.sources.tables import TableSources
+from fibrescout.sources.tables import open_sources
 from fibrescout.vocabulary import REPORT_DATE
 
 
 def _prospects_and(spark: SparkSession, data_dir: str, process_date: date, *others: Source) -> list[DataFrame]:
     """The prospects, followed by the current rows of the other sources."""
-    inventory, registry, segments, *rest = TableSources(spark, data_dir).current(
+    inventory, registry, segments, *rest = open_sources(spark, data_dir).current(
         process_date, INVENTORY, REGISTRY, SEGMENTS, *others
     )
     return [find_prospects(inventory, registry, segments), *rest]
@@ -62,22 +66,22 @@ def sales_hierarchy_rollup(spark: SparkSession, data_dir: str, process_date: dat
 
 def company_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of companies linked by shared sites, so that related accounts can be handled together."""
-    return site_clusters(TableSources(spark, data_dir).table(REGISTRY))
+    return site_clusters(open_sources(spark, data_dir).table(REGISTRY))
 
 
 def referral_distance(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Each company's closest fibre customer through shared sites, as a route for a referral."""
-    return referral_routes(*TableSources(spark, data_dir).current(process_date, REGISTRY, HOLDINGS))
+    return referral_routes(*open_sources(spark, data_dir).current(process_date, REGISTRY, HOLDINGS))
 
 
 def approx_holdings_quantiles(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Estimated typical and high product counts in each segment."""
-    return holding_benchmarks(*TableSources(spark, data_dir).current(process_date, SEGMENTS, HOLDINGS))
+    return holding_benchmarks(*open_sources(spark, data_dir).current(process_date, SEGMENTS, HOLDINGS))
 
 
 def cross_sell_rules(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Which combinations of held products go with holding another."""
-    return association_rules(TableSources(spark, data_dir).current_rows(HOLDINGS, process_date))
+    return association_rules(open_sources(spark, data_dir).current_rows(HOLDINGS, process_date))
 
 
 def unassigned_prospect_routing(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
@@ -87,7 +91,7 @@ def unassigned_prospect_routing(spark: SparkSession, data_dir: str, process_date
 
 def presale_leads(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Target companies whose rollout project is released within the next 90 days."""
-    inventory, registry, segments, projects = TableSources(spark, data_dir).current(
+    inventory, registry, segments, projects = open_sources(spark, data_dir).current(
         process_date, INVENTORY, REGISTRY, SEGMENTS, PROJECTS
     )
     return before_release(site_states(inventory), target_sites(registry, segments), projects, process_date)
@@ -95,6 +99,17 @@ def presale_leads(spark: SparkSession, data_dir: str, process_date: date = REPOR
 
 def win_back_leads(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Target companies at sites that once had a line and can be reconnected."""
-    tables = TableSources(spark, data_dir)
+    tables = open_sources(spark, data_dir)
     tenants = target_sites(*tables.current(process_date, REGISTRY, SEGMENTS))
     return after_disconnection(tables.table(INVENTORY), tenants)
+
+
+def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often each campaign's called companies took a line than its control sample."""
+    tables = open_sources(spark, data_dir).tables(CAMPAIGN_MEMBERS, SALES_CALLS, SUBSCRIPTIONS)
+    return uptake_against_controls(*tables.values())
+
+
+def sale_attribution(spark: SparkSession, data_dir: str, max_days: int = 60) -> DataFrame:
+    """Each newly billed line with the last promising sales call that its holder received."""
+    return attribute_sales(*open_sources(spark, data_dir).tables(SUBSCRIPTIONS, SALES_CALLS).values(), max_days)

@@ -8,6 +8,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from fibrescout import storage
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -38,6 +40,33 @@ def build_session(app_name: str = "fibrescout", settings: Mapping[str, str] | No
     return spark
 
 
+def session_with_catalog(spark: SparkSession, folder: str) -> SparkSession:
+    """A further session, with the same SQL settings, whose catalog is kept in a mounted folder and so outlives it.
+
+    It shares no catalog state with any other session but through that folder. This serves installations without
+    a metastore service; the folder holds an embedded database, which one application may open at a time.
+    """
+    scheme, _, path = storage.qualified(spark, folder).partition(":")
+    if scheme != "file":
+        raise ValueError(f"An embedded catalog needs a mounted folder, which {folder} is not")
+    silence_derby(spark)
+    settings = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)} | {
+        "spark.sql.catalogImplementation": "hive",
+        "spark.sql.warehouse.dir": f"file:{path}/warehouse",
+        "javax.jdo.option.ConnectionURL": f"jdbc:derby:{path}/metastore;create=true",
+    }
+    jvm = spark._jvm
+    separate = jvm.org.apache.spark.sql.classic.SparkSession(spark._jsc.sc(), jvm.java.util.HashMap(settings))
+    return SparkSession(spark.sparkContext, separate)
+
+
+def silence_derby(spark: SparkSession) -> None:
+    """Keep the embedded database from leaving its log in the working directory, unless a log file is named."""
+    system = spark._jvm.java.lang.System
+    if system.getProperty("derby.stream.error.file") is None:
+        system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+
+
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

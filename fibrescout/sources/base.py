@@ -30,6 +30,10 @@ class Sources(ABC):
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
+    @abstractmethod
+    def table(self, source: Source) -> DataFrame:
+        """Every load of a source; those of a dated one are told apart by ``load_date``."""
+
     @abstractmethod
     def current_rows(self, source: Source, process_date: date) -> DataFrame:
         """The rows that a run reads now. The newest load counts even if it is dated after the run."""
@@ -38,6 +42,10 @@ class Sources(ABC):
     def rows_known_on(self, source: Source, process_date: date) -> DataFrame | None:
         """The rows of a dated source that a run would have read on that day; ``None`` if there were none."""
 
+    def tables(self, *sources: Source) -> dict[Source, DataFrame]:
+        """Every load of several sources, opened side by side."""
+        return dict(zip(sources, run_concurrently(self.spark, self.table, sources)))
+
     def current(self, process_date: date, *sources: Source) -> list[DataFrame]:
         """The current rows of several sources, opened side by side."""
         return run_concurrently(self.spark, lambda source: self.current_rows(source, process_date), sources)
@@ -46,16 +54,19 @@ class Sources(ABC):
         """The current rows of all nine sources."""
         return Inputs(*self.current(process_date, *ALL_SOURCES))
 
-    def inputs_known_on(self, process_date: date) -> Inputs:
-        """All nine sources as they stood on a past day. Undated ones have no history and are used whole."""
+    def known_on(self, process_date: date) -> dict[Source, DataFrame | None]:
+        """Each of the nine sources as it stood on a past day, if it had a load. Undated ones are used whole."""
 
         def known(source: Source) -> DataFrame | None:
             if source.is_dated:
                 return self.rows_known_on(source, process_date)
             return self.current_rows(source, process_date)
 
-        slices = run_concurrently(self.spark, known, ALL_SOURCES)
-        missing = [source.name for source, rows in zip(ALL_SOURCES, slices) if rows is None]
-        if missing:
+        return dict(zip(ALL_SOURCES, run_concurrently(self.spark, known, ALL_SOURCES)))
+
+    def inputs_known_on(self, process_date: date) -> Inputs:
+        """All nine sources as they stood on a past day. One that had no load is an error."""
+        slices = self.known_on(process_date)
+        if missing := [source.name for source, rows in slices.items() if rows is None]:
             raise MissingLoadError(f"No load of {', '.join(missing)} for {process_date}")
-        return Inputs(*slices)
+        return Inputs(*slices.values())

@@ -142,7 +142,20 @@ HOLDINGS = Source(
         pq_tv int""",
     optional="load_date date",
 )
+CAMPAIGN_MEMBERS = Source(
+    "campaign_members",
+    "parquet",
+    Selection.WHOLE_TABLE,
+    required="campaign string, rut10 string, segmento string, control_ind int, start_date date",
+)
+SALES_CALLS = Source(
+    "sales_calls",
+    "parquet",
+    Selection.WHOLE_TABLE,
+    required="call_id bigint, rut_cliente string, call_date date, campaign string, outcome string",
+)
 
+# The nine sources of the daily job.
 ALL_SOURCES = (
     INVENTORY,
     REGISTRY,
@@ -155,3 +168,6 @@ ALL_SOURCES = (
     HOLDINGS,
 )
 DATED_SOURCES = tuple(source for source in ALL_SOURCES if source.is_dated)
+
+# With the two logs of the sales force, which only sales reports read.
+KNOWN_SOURCES = (*ALL_SOURCES, CAMPAIGN_MEMBERS, SALES_CALLS)

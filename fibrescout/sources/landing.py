@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from fibrescout import storage
 from fibrescout.session import run_concurrently
+from fibrescout.sources.base import Sources
 from fibrescout.sources.definitions import ALL_SOURCES, Selection, Source
 from fibrescout.sources.folders import FolderSources
-from fibrescout.sources.tables import TableSources
+from fibrescout.sources.tables import open_sources
 
 
-def land_tables(tables: TableSources, root: str, *sources: Source, by_day: bool = False) -> FolderSources:
+def land_tables(tables: Sources, root: str, *sources: Source, by_day: bool = False) -> FolderSources:
     """Write the given sources, or all nine, under ``root``. A source that is already there is an error."""
     folders = FolderSources(tables.spark, root)
     run_concurrently(
@@ -23,7 +24,7 @@ def land_tables(tables: TableSources, root: str, *sources: Source, by_day: bool
     return folders
 
 
-def land_in_scratch(tables: TableSources, *sources: Source, by_day: bool = False) -> FolderSources:
+def land_in_scratch(tables: Sources, *sources: Source, by_day: bool = False) -> FolderSources:
     """Land the sources in a folder that lasts as long as the application."""
     return land_tables(tables, storage.scratch_folder(tables.spark, "sources"), *sources, by_day=by_day)
 
@@ -32,7 +33,7 @@ def read_landed(
     spark: SparkSession, data_dir: str, source: Source, process_date: date, *, by_day: bool = False
 ) -> DataFrame:
     """The current rows of one table by way of its source folders."""
-    return land_in_scratch(TableSources(spark, data_dir), source, by_day=by_day).current_rows(source, process_date)
+    return land_in_scratch(open_sources(spark, data_dir), source, by_day=by_day).current_rows(source, process_date)
 
 
 def land(rows: DataFrame, source: Source, location: str, *, by_day: bool = False) -> None:

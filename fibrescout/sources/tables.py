@@ -3,10 +3,9 @@
 import calendar
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fibrescout.session import run_concurrently
 from fibrescout.sources.base import Sources
 from fibrescout.sources.definitions import Selection, Source
 
@@ -21,6 +20,7 @@ class TableSources(Sources):
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
         self._opened: dict[Source, DataFrame] = {}
+        self._load_dates: dict[Source, list[date]] = {}
 
     def table(self, source: Source) -> DataFrame:
         """Every load of a source."""
@@ -28,33 +28,42 @@ class TableSources(Sources):
             self._opened[source] = source.conform(self.spark.read.parquet(f"{self.folder}/{source.name}.parquet"))
         return self._opened[source]
 
-    def tables(self, *sources: Source) -> dict[Source, DataFrame]:
-        """Every load of several sources, opened side by side."""
-        return dict(zip(sources, run_concurrently(self.spark, self.table, sources)))
-
     def current_rows(self, source: Source, process_date: date) -> DataFrame:
-        return _select(self.table(source), source.selection, process_date)
+        table = self.table(source)
+        if source.selection is Selection.WHOLE_TABLE:
+            return table
+        if source.selection is not Selection.PROCESS_MONTH:
+            process_date = max(self._loads(source), default=process_date)
+        return _loaded_between(table, *_span(source, process_date))
 
     def rows_known_on(self, source: Source, process_date: date) -> DataFrame | None:
-        delivered = self.table(source).where(F.col("load_date") <= process_date)
-        rows = _select(delivered, source.selection, process_date)
-        return None if rows.isEmpty() else rows
+        newest = max((day for day in self._loads(source) if day <= process_date), default=None)
+        if newest is None or source.selection is Selection.PROCESS_MONTH and newest < process_date.replace(day=1):
+            return None
+        first, _ = _span(source, newest)
+        return _loaded_between(self.table(source), first, newest)
 
+    def _loads(self, source: Source) -> list[date]:
+        """The days on which a source was loaded, which the calendar bounds. They are looked up once."""
+        if source not in self._load_dates:
+            days = self.table(source).select("load_date").dropna().distinct()
+            self._load_dates[source] = [day for (day,) in days.collect()]
+        return self._load_dates[source]
 
-def _select(table: DataFrame, selection: Selection, process_date: date) -> DataFrame:
-    """Filter by literal dates, so that the scan skips the partitions and row groups of other loads."""
-    if selection is Selection.WHOLE_TABLE:
-        return table
-    if selection is Selection.PROCESS_MONTH:
-        return table.where(_loaded_in_month_of(process_date))
-    (newest,) = table.agg(F.max("load_date")).first()
-    if newest is None:
-        return table
-    if selection is Selection.NEWEST_MONTH:
-        return table.where(_loaded_in_month_of(newest))
-    return table.where(F.col("load_date") == newest)
-
-
-def _loaded_in_month_of(day: date) -> Column:
+
+def open_sources(spark: SparkSession, store: Sources | str) -> Sources:
+    """A store as it is, or the tables in the folder of that name."""
+    return store if isinstance(store, Sources) else TableSources(spark, store)
+
+
+def _span(source: Source, day: date) -> tuple[date, date]:
+    """The first and last day of the load that a day belongs to."""
+    if source.selection is Selection.NEWEST_SNAPSHOT:
+        return day, day
     _, last_day = calendar.monthrange(day.year, day.month)
-    return F.col("load_date").between(day.replace(day=1), day.replace(day=last_day))
+    return day.replace(day=1), day.replace(day=last_day)
+
+
+def _loaded_between(table: DataFrame, first: date, last: date) -> DataFrame:
+    """Filter by literal dates, so that the scan skips the partitions and row groups of other loads."""
+    return table.where(F.col("load_date") == first if first == last else F.col("load_date").between(first, last))

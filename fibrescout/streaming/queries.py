@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fibrescout.sources.definitions import INVENTORY, RIVALS, SEGMENTS
-from fibrescout.sources.tables import TableSources
+from fibrescout.sources.tables import open_sources
 from fibrescout.storage import work_folder
 from fibrescout.streaming.billing import BillingMatcher, ProductLists
 from fibrescout.streaming.inventory import InventoryIngest, LineTracker
@@ -16,26 +16,26 @@ from fibrescout.vocabulary import REPORT_DATE
 
 def stream_inventory_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the inventory into a typed table; gives the occupancy counts per snapshot and district."""
-    return replay(InventoryIngest(spark, work_folder(spark, "ingest")), TableSources(spark, data_dir))
+    return replay(InventoryIngest(spark, work_folder(spark, "ingest")), open_sources(spark, data_dir))
 
 
 def stream_line_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of every line, unharmed by late and repeated inventory rows."""
-    return replay(LineTracker(spark, work_folder(spark, "lines")), TableSources(spark, data_dir))
+    return replay(LineTracker(spark, work_folder(spark, "lines")), open_sources(spark, data_dir))
 
 
 def stream_subscription_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's product and speed lists for every month."""
-    return replay(ProductLists(spark, work_folder(spark, "product-lists")), TableSources(spark, data_dir))
+    return replay(ProductLists(spark, work_folder(spark, "product-lists")), open_sources(spark, data_dir))
 
 
 def stream_line_billing_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting of a line on a port with each billing of it within 14 days."""
-    return replay(BillingMatcher(spark, work_folder(spark, "billing-match")), TableSources(spark, data_dir))
+    return replay(BillingMatcher(spark, work_folder(spark, "billing-match")), open_sources(spark, data_dir))
 
 
 def stream_new_prospects(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
     """Every prospect, announced once when the registry first shows it."""
-    tables = TableSources(spark, data_dir)
+    tables = open_sources(spark, data_dir)
     static = tables.current(process_date, INVENTORY, SEGMENTS, RIVALS)
     return replay(ProspectAnnouncer(spark, work_folder(spark, "announcements"), *static), tables)

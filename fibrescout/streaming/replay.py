@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 
 from fibrescout import storage
 from fibrescout.session import run_concurrently
+from fibrescout.sources.base import Sources
 from fibrescout.sources.definitions import Source
-from fibrescout.sources.tables import TableSources
 from fibrescout.streaming.feeds import FeedJob, read_feed
 
 
-def replay(job: FeedJob, tables: TableSources, deliveries: int = 3) -> DataFrame:
+def replay(job: FeedJob, tables: Sources, deliveries: int = 3) -> DataFrame:
     """Deliver every row of the job's sources in several parts, and return the job's result.
 
     The job stops after each delivery and resumes from its checkpoint for the next. Rows are dealt to the
@@ -19,7 +19,8 @@ def replay(job: FeedJob, tables: TableSources, deliveries: int = 3) -> DataFrame
     root = storage.scratch_folder(spark, "feeds")
 
     def deal(source: Source) -> None:
-        rows = tables.table(source).selectExpr(*source.columns, f"_metadata.row_index % {deliveries} AS delivery")
+        turn = f"monotonically_increasing_id() % {deliveries} AS delivery"
+        rows = tables.table(source).selectExpr(*source.columns, turn)
         rows.write.parquet(f"{root}/waiting/{source.name}", partitionBy="delivery")
         storage.make_folder(spark, f"{root}/arrived/{source.name}")
 

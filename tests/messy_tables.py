@@ -1,4 +1,4 @@
-"""Nine small sources drawn from few values, so that keys collide and every kind of dirt meets every other.
+"""Small sources drawn from few values, so that keys collide and every kind of dirt meets every other.
 
 All names, tax ids and damaged texts here are made up for the tests.
 """
@@ -7,6 +7,7 @@ import random
 from datetime import date
 
 from fibrescout.sources.definitions import (
+    CAMPAIGN_MEMBERS,
     HOLDINGS,
     INVENTORY,
     LEGAL_NAMES,
@@ -14,6 +15,7 @@ from fibrescout.sources.definitions import (
     PROJECTS,
     REGISTRY,
     RIVALS,
+    SALES_CALLS,
     SEGMENTS,
     SUBSCRIPTIONS,
     Source,
@@ -127,4 +129,20 @@ def messy_tables(seed: int) -> dict[Source, list[dict]]:
             load_date=_days((4, 5), (4, 13), (5, 5), (5, 20)),
             **dict.fromkeys(PRODUCT_COLUMNS.values(), [0, 0, 0, 0, -1, 1, 3, 2147483647]),
         ),
+        CAMPAIGN_MEMBERS: table(
+            90,
+            campaign=["Otoño", "OTOÑO", ""],
+            rut10=ruts,
+            segmento=["MICRO", "Micro"],
+            control_ind=[0, 0, 0, 1, 2],
+            start_date=_days((2, 22), (2, 23), (3, 25), (4, 4), (5, 2)),
+        ),
+        SALES_CALLS: table(
+            400,
+            call_id=list(range(20)),
+            rut_cliente=tax_ids,
+            call_date=_days((2, 22), (3, 3), (3, 25), (4, 22), (4, 23), (5, 31), (6, 1), (6, 16)),
+            campaign=["Otoño", "OTOÑO", ""],
+            outcome=["INTERESADO", " volver a llamar ", "ınteresado", "RECHAZA", ""] * 4 + ["No llamar", "NO LLAMAR\t"],
+        ),
     }

@@ -9,9 +9,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from fibrescout.sources.definitions import ALL_SOURCES, Source
+from fibrescout.sources.definitions import KNOWN_SOURCES, Source
 
 JUNE = date(2024, 6, 10)
 
@@ -21,6 +22,8 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
 def data_dir(scale: str) -> str:
     """The folder of the shared tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -43,9 +46,9 @@ def frame(spark: SparkSession, source: Source, columns: str, *rows: tuple) -> Da
 
 
 def write_tables(folder: Path, tables: dict[Source, list[dict]]) -> str:
-    """Write all nine source tables; those not given are empty."""
+    """Write all source tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for source in ALL_SOURCES:
+    for source in KNOWN_SOURCES:
         pq.write_table(arrow_table(source, tables.get(source, [])), folder / f"{source.name}.parquet")
     return str(folder)
 
@@ -72,13 +75,12 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Check names, types and rows against DuckDB's answer over the tables in ``folder``."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
+    """Check names, types and rows against DuckDB's answer over the tables in ``folder``, and count the rows."""
     with duckdb.connect() as database:
-        for source in ALL_SOURCES:
-            path = Path(folder, f"{source.name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {source.name} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         answer = database.sql(sql)
         types = [str(data_type).lower() for data_type in answer.types]
         assert result.dtypes == list(zip(answer.columns, (_SPARK_TYPE_NAMES.get(t, t) for t in types)))
@@ -87,3 +89,4 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+    return len(actual)
