@@ -3,6 +3,8 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -64,6 +66,14 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[object, Future]]:
+    """For a fixture: start each selected ``case`` of the module, since one small query keeps few cores busy."""
+    items = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {item.callspec.params["case"]: pool.submit(run, item.callspec.params["case"]) for item in items}
+        pool.shutdown(cancel_futures=True)
+
+
 def _sort_key(row: tuple) -> list:
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
     return [repr(exact), [value for value in row if isinstance(value, float)]]

@@ -6,9 +6,10 @@ from datetime import date
 
 import pytest
 
-from fibrescout.cli import main
+from fibrescout.cli import FINDINGS, main
 from fibrescout.jobs.register import ProspectRegister
 from fibrescout.jobs.trial import trial_serving_table
+from fibrescout.session import session_with_catalog
 from fibrescout.streaming.inventory import LineTracker
 from tests.support import bag
 
@@ -99,3 +100,35 @@ def test_list_describes_each_query(capsys):
 def test_wrong_arguments_are_refused(command):
     with pytest.raises(SystemExit, match="2"):
         run(command)
+
+
+@pytest.fixture(scope="module")
+def messy_sources(spark, messy_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("messy-sources")
+    assert run(f"land --tables {messy_dir} --sources {root}") == 0
+    return root
+
+
+@pytest.mark.parametrize("name", ["free_month_campaign", "line_reconciliation", "subscription_churn"])
+def test_a_report_gives_the_same_rows_from_folders_as_from_tables(spark, messy_dir, messy_sources, tmp_path, name):
+    assert run(f"query {name} --tables {messy_dir} --output {tmp_path}/tables") == 0
+    assert run(f"query {name} --sources {messy_sources} --output {tmp_path}/folders") == 0
+    from_tables, from_folders = (bag(spark.read.parquet(f"{tmp_path}/{store}")) for store in ("tables", "folders"))
+    assert from_tables and from_tables == from_folders
+
+
+def test_a_catalog_in_memory_is_warned_of_and_one_in_a_folder_lasts(spark, sources, tmp_path, caplog):
+    daily = f"daily --date 2024-06-15 --sources {sources} --history {tmp_path}/history --catalog-table lasting"
+    assert run(f"{daily} --catalog-folder {tmp_path}/catalog") == 0
+    assert "will be gone" not in caplog.text and not spark.catalog.tableExists("lasting")
+    assert session_with_catalog(spark, f"{tmp_path}/catalog").table("lasting").count() == 6
+
+    assert run(f"{daily} --files-per-day 2 --export {tmp_path}/export --export-in-parts") == 0
+    assert "lasting will be gone" in caplog.text
+    assert len(list((tmp_path / "export").glob("*.csv"))) == 2
+
+    serving = trial_serving_table(spark)
+    day = f"--date 2024-06-15 --history {tmp_path}/history --jdbc-url {serving.url} --jdbc-table {serving.table}"
+    assert [run(f"sync {day}"), run(f"audit {day} --output {tmp_path}/clean")] == [0, 0]
+    serving.execute("DELETE FROM footprint")
+    assert run(f"audit {day} --output {tmp_path}/emptied") == FINDINGS

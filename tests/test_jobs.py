@@ -8,6 +8,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from fibrescout import storage
 from fibrescout.jobs.backfill import run_backfill
 from fibrescout.jobs.daily import Targets, publish, run_daily
 from fibrescout.jobs.register import ProspectRegister
@@ -90,6 +91,42 @@ def test_a_stopped_publication_is_mended_by_running_it_again(spark, targets, tmp
     assert {file: file.stat().st_mtime_ns for file in tmp_path.rglob("day=14/*")} == earlier_files
 
 
+def failing_halfway(spark):
+    """Rows whose last task fails, so that the write ends with other tasks' files on disk."""
+    return spark.range(100, 900, numPartitions=16).where("id < 850 OR raise_error('lost executor') IS NULL")
+
+
+def test_a_write_that_fails_halfway_leaves_the_old_day_and_shows_no_row(spark, targets):
+    old = spark.range(1)
+    publish(old, old.schema, YESTERDAY, targets)
+    for day in (YESTERDAY, TODAY):
+        with pytest.raises(Exception, match="lost executor"):
+            publish(failing_halfway(spark), old.schema, day, targets)
+    publish(old, old.schema, date(2024, 6, 16), targets)
+    for rows in (targets.catalog.read(), targets.history.read_all(old.schema)):
+        assert bag(rows, "id day") == {(0, "14"): 1, (0, "16"): 1}
+    assert bag(targets.serving.read()) == {(0,): 1}
+
+
+def test_a_day_left_half_written_by_another_writer_is_not_served(spark, targets):
+    rows = spark.range(1)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(targets.history.path(YESTERDAY))
+    publish(rows, rows.schema, TODAY, targets)
+    assert bag(targets.catalog.read(), "day") == bag(targets.history.read_all(rows.schema), "day") == {("15",): 1}
+
+
+def test_a_stop_between_the_two_renames_is_mended_by_a_rerun(spark, targets, tmp_path):
+    old, new, rename = spark.range(1), spark.range(1, 3), storage.rename
+    publish(old, old.schema, TODAY, targets)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(storage, "rename", lambda *args: stop() if "_incoming" in args[1] else rename(*args))
+        publish(new, new.schema, TODAY, targets)
+    (retired,) = (tmp_path / "history/_retired").iterdir()
+    assert bag(spark.read.parquet(str(retired))) == {(0,): 1}
+    publish(new, new.schema, TODAY, targets)
+    assert bag(targets.catalog.read(), "id") == bag(targets.serving.read()) == {(1,): 1, (2,): 1}
+
+
 def test_backfill_reports_skipped_days_and_resumes(spark, sources, targets):
     history, too_early = targets.history, date(2024, 6, 9)
     run_backfill(sources, history, [YESTERDAY])

@@ -16,7 +16,13 @@ from fibrescout.operators.grouping import rollup_members, top_per_group
 from fibrescout.operators.joins import lookup_join, skew_join
 from fibrescout.operators.sampling import mark_stratified_sample
 from fibrescout.operators.similarity import candidate_pairs, edit_distance_join
-from fibrescout.operators.timeline import newest_month_at, validity_periods, with_next_value
+from fibrescout.operators.timeline import (
+    column_changes,
+    newest_month_at,
+    transitions,
+    validity_periods,
+    with_next_value,
+)
 from fibrescout.session import default_settings
 from tests.support import bag, largest_task_share
 
@@ -177,3 +183,20 @@ def test_a_period_sees_the_newest_month_up_to_its_cutoff(spark):
         (days[1], MONTHS[2]),
         (days[2], MONTHS[2]),
     }
+
+
+def test_transitions_tell_an_absent_key_from_a_null_value(spark):
+    first, second, third = MONTHS[:3]
+    values = [("k", first, "b"), ("k", first, "a"), ("k", second, None), ("late", third, "c")]
+    steps = transitions(spark.createDataFrame(values, "key string, period date, value string"), MONTHS[:3], "key", "value")
+    assert set(bag(steps)) == {
+        ("k", second, True, True, "a", None),
+        ("k", third, True, False, None, None),
+        ("late", third, False, True, None, "c"),
+    }
+
+
+def test_column_changes_reach_across_skipped_periods(spark):
+    values = [("k", MONTHS[0], 1, 5), ("k", MONTHS[2], 2, 5), ("k", MONTHS[3], 2, 5), ("once", MONTHS[1], 9, 9)]
+    states = spark.createDataFrame(values, "key string, period date, a int, b int")
+    assert bag(column_changes(states, "key", ["a", "b"])) == {("k", MONTHS[2], MONTHS[0], "a", 1, 2): 1}

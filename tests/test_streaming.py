@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from fibrescout.plans.inventory import typed_ports
 from fibrescout.sinks.batches import BatchTable
-from fibrescout.sources.definitions import INVENTORY, RIVALS, SEGMENTS, SUBSCRIPTIONS
+from fibrescout.sources.definitions import INVENTORY, REGISTRY, RIVALS, SEGMENTS, SUBSCRIPTIONS
 from fibrescout.sources.tables import TableSources
 from fibrescout.sql_definitions import sql_for
 from fibrescout.streaming.billing import BillingMatcher, ProductLists
@@ -104,3 +104,14 @@ def test_a_running_ingest_keeps_its_counts_in_step_with_its_table(spark, messy_d
     assert bag(written) == bag(typed_ports(TableSources(spark, messy_dir).table(INVENTORY), "load_date"))
     assert bag(job.result()) == bag(occupancy(written))
     assert (tmp_path / "job/ports/load_date=2024-06-10").is_dir()
+
+
+def test_the_announcer_remembers_without_reading_its_earlier_output(spark, messy_dir, tmp_path):
+    static = TableSources(spark, messy_dir).current(REPORT_DATE, INVENTORY, SEGMENTS, RIVALS)
+    job, entries = ProspectAnnouncer(spark, str(tmp_path / "job"), *static), messy_tables(seed=1)[REGISTRY]
+    with pytest.MonkeyPatch.context() as patch:
+        for reading in ("batches", "read_numbered"):
+            patch.delattr(BatchTable, reading)
+        for part in (entries[:100], entries):
+            job.catch_up(deliver(spark, tmp_path, REGISTRY, part))
+    assert assert_matches_sql(job.result(), sql_for("stream_new_prospects"), messy_dir)
