@@ -56,13 +56,20 @@ _LEADING_ZEROS = re.compile(r"&#0++(?=[0-9])")
 
 _BREAK = None
 
+# The one slot of all elements from an article element down.
+IN_ARTICLE = 0
+
 
 @dataclass(slots=True)
 class Element:
-    """An element that spans the pieces from ``start`` to ``end``. Blocks with text have a ``digest``."""
+    """An element that spans the pieces from ``start`` to ``end``. Blocks with text have a ``digest``.
+
+    The ``slot`` is its place in the layout: a hash of the tags and classes of the blocks that lead to it.
+    """
 
     tag: str
     role: str | None
+    slot: int
     start: int
     end: int = 0
     digest: int | None = None
@@ -77,7 +84,7 @@ class Page:
     def __init__(self, markup: str):
         self.pieces: list[str | None] = []
         self.elements: list[Element] = []
-        root = Element("", None, 0)
+        root = Element("", None, digest(""), 0)
         self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
         parts = _MARKUP.split(markup)
         self._add_text(parts[0])
@@ -92,14 +99,14 @@ class Page:
             self._close_innermost()
         self.pieces.append(_BREAK)
 
-    def subtrees(self) -> set[int]:
-        """The digests of the blocks that have text. Each covers the tags of the blocks within and all their text."""
-        return {element.digest for element in self.elements if element.digest is not None}
+    def subtrees(self) -> set[tuple[int, int]]:
+        """The slot and digest of each block that has text. A digest covers the slot, the inner blocks and all text."""
+        return {(element.slot, element.digest) for element in self.elements if element.digest is not None}
 
     def main_text(self, template: Container[int] = ()) -> tuple[str, int]:
         """The article, a line per block, and how many blocks were deleted as subtrees of the ``template``.
 
-        What differs from page to page, such as adverts and comments, cannot be in a template. It goes if its
+        What a site shows only once, such as a comment, cannot be in a template. It goes if its
         markup declares it, or if it lies outside an article or main element that holds much of the rest.
         """
         in_template = self._within(element for element in self.elements if element.digest in template)
@@ -153,7 +160,8 @@ class Page:
             self._add_text(" ")
         if tag in _VOID or tag == "svg" and attributes.endswith("/"):
             return
-        element = Element(tag, _role(tag, attributes), len(self.pieces), has_headline=tag == "h1")
+        role, slot = _describe(self._open_blocks[-1].slot, tag, attributes)
+        element = Element(tag, role, slot, len(self.pieces), has_headline=tag == "h1")
         self._open.append(element)
         self._open_tags[tag] += 1
         if tag in _BLOCKS:
@@ -178,22 +186,30 @@ class Page:
             self._open_blocks.pop()
             self.pieces.append(_BREAK)
             if words := "".join(element.content).split():
-                element.digest = digest(" ".join([element.tag, *words]))
+                element.digest = digest(" ".join([element.tag, *words]), element.slot)
                 self._open_blocks[-1].content.append(f" <{element.digest}> ")
         if element.role or element.digest is not None:
             self.elements.append(element)
         return element.tag
 
 
-def digest(text: str) -> int:
+def digest(text: str, seed: int = 0) -> int:
     """A hash that fits a signed 64-bit column and is never negative."""
-    return xxhash.xxh3_64_intdigest(text) >> 1
+    return xxhash.xxh3_64_intdigest(text, seed) >> 1
 
 
 @lru_cache(maxsize=4096)
-def _role(tag: str, attributes: str) -> str | None:
-    """What an element declares itself to be: main, furniture, header, article or nothing."""
+def _describe(parent_slot: int, tag: str, attributes: str) -> tuple[str | None, int]:
+    """An element's role and slot. Only the first word of a class counts, as later ones often vary by page."""
     values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes.lower())}
+    role = _role(tag, values)
+    if role == "article" or parent_slot == IN_ARTICLE:
+        return role, IN_ARTICLE
+    return role, digest(f"{tag}.{re.match('[a-z]*', values.get('class', ''))[0]}", parent_slot)
+
+
+def _role(tag: str, values: dict[str, str]) -> str | None:
+    """What an element declares itself to be: main, furniture, header, article or nothing."""
     if tag == "main" or values.get("role") == "main":
         return "main"
     if tag in ("html", "body"):

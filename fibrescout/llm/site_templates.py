@@ -1,20 +1,25 @@
 """The main text of web pages, found by removing what the pages of a site have in common.
 
-A first pass hashes the block subtrees of every page, and Spark counts each hash per host. Those on a large share of
-a host's pages are its template, which a second pass deletes. The first pass shuffles only hashes, under keys that
-include the hash, so a host with a third of all pages is spread like any other.
+A first pass hashes the block subtrees of every page, and Spark counts each hash per host. Those that recur are the
+host's template, which a second pass deletes. The first pass shuffles only hashes, under keys that include the
+hash, so a host with a third of all pages is spread like any other.
+
+Fixed parts of a template are on most pages. Rotating parts, such as adverts and section menus, are each no more
+frequent than a much quoted paragraph. They are told from it by their slot in the layout, where most subtrees recur.
 """
 
+from functools import cache
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fibrescout.llm import frames
-from fibrescout.llm.html_pages import Page, digest
+from fibrescout.llm.html_pages import IN_ARTICLE, Page, digest
 from fibrescout.operators.joins import skew_join
 from fibrescout.storage import release
 
-# Listed once for every page, beside its subtrees, so that one aggregation counts both. No digest is negative.
+# A slot that every page lists once, so that one aggregation counts pages and subtrees. No real slot is negative.
 _THE_PAGE = -1
 
 
@@ -24,52 +29,69 @@ def host_of(url: str = "url") -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def extract_main_text(pages: DataFrame, *, min_pages: int = 5, min_share: float = 0.6) -> DataFrame:
+def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Add the article ``text`` of rows with a ``url`` and ``html``, its ``n_chars``, and ``n_template_blocks``.
 
-    Subtrees in the host's template are deleted, and so are scripts, styles and whatever declares itself a menu,
-    advert, form, comment or the like. Character references are decoded, white space within a block becomes one
-    space, and blocks are joined by a line feed.
+    Subtrees in the host's template are deleted; by default these are the ``site_templates`` of the pages themselves.
+    So are scripts, styles and whatever declares itself a menu, advert, form, comment or the like. Character
+    references are decoded, white space within a block becomes one space, and blocks are joined by a line feed.
 
     Null or empty html gives an empty text, and a long page is read whole. A page without a host, or on one with too
     few pages, has no template. Repeated rows get the same text. Other columns, which may be null, pass through
     unless they have a result's name, and no rows give no rows.
     """
     host, template = (frames.unused_name(pages, stem) for stem in ("host", "template"))
-    templates = site_templates(pages, min_pages=min_pages, min_share=min_share).toDF(host, template)
-    rows = skew_join(pages.withColumn(host, host_of()), templates, [host], "left")
+    templates = site_templates(pages) if templates is None else templates
+    listed = templates.select("host", "subtrees").toDF(host, template)
+    rows = skew_join(pages.withColumn(host, host_of()), listed, [host], "left")
     schema = "text string, n_chars long, n_template_blocks long"
-    return frames.add_columns(rows, _extract, schema, template, frames.whole_text("html")).drop(host, template)
+    return frames.add_columns(rows, _extract, schema, host, template, frames.whole_text("html")).drop(host, template)
 
 
-def site_templates(pages: DataFrame, *, min_pages: int, min_share: float) -> DataFrame:
-    """Per ``host``, the ``subtrees`` on at least ``min_pages`` of its pages and at least ``min_share`` of them.
+def site_templates(
+    pages: DataFrame, *, min_pages: int = 5, min_share: float = 0.6, min_rotating_share: float = 0.005
+) -> DataFrame:
+    """Per ``host``, the digests of the ``subtrees`` that are its template.
 
-    Pages with the same article count once, so an article is not mistaken for a template however many addresses it
-    has. A list is at most ``1 / min_share`` times as long as the subtrees of the host's average page.
+    A fixed subtree is on ``min_pages`` pages and on ``min_share`` of the host's. A rotating one is on two pages and
+    on ``min_rotating_share`` of them, outside any article element, in a slot that recurring subtrees fill
+    ``min_pages`` times and to ``min_share``. Pages with the same article count once, so an article is no template
+    however many addresses it has. A list is thus at most ``1 / min_rotating_share`` times the average page's.
     """
-    if min_pages < 2 or not 0 < min_share <= 1:
-        raise ValueError("min_pages must be at least 2, and min_share above 0 and at most 1")
+    if min_pages < 2 or not 0 < min_rotating_share <= min_share <= 1:
+        raise ValueError("min_pages must be at least 2, and 0 < min_rotating_share <= min_share <= 1")
     located = pages.select(host_of().alias("host"), frames.whole_text("html")).where("host IS NOT NULL")
-    hashed = frames.map_slices(located, _hash_subtrees, "host string, article long, subtrees array<long>")
-    distinct = hashed.groupBy("host", "article").agg(F.min("subtrees").alias("subtrees"))
-    counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-    counts = frames.store(counts.where(F.col("count") >= min_pages), "subtree-counts")
-
-    is_page = F.col("subtree") == _THE_PAGE
-    shares = skew_join(counts.where(~is_page), counts.where(is_page).selectExpr("host", "count AS pages"), ["host"])
-    recurring = shares.where(F.col("count") / F.col("pages") >= min_share)
-    templates = frames.store(recurring.groupBy("host").agg(F.collect_list("subtree").alias("subtrees")), "templates")
+    schema = "host string, article long, subtrees array<struct<slot: long, subtree: long>>"
+    distinct = frames.map_slices(located, _hash_subtrees, schema).groupBy("host", "article").agg(F.min("subtrees"))
+    placed = distinct.select("host", F.inline("min(subtrees)"))
+    counts = placed.groupingSets([placed.columns, ["host", "slot"]], *placed.columns).count()
+    counts = frames.store(counts.where("count > 1"), "subtree-counts")
+
+    slots = counts.groupBy("host", "slot").agg(
+        F.expr("sum(count) FILTER (WHERE subtree IS NULL) AS filled"),
+        F.expr("sum(count) FILTER (WHERE subtree IS NOT NULL) AS recurring"),
+    )
+    hosts = slots.where(F.col("slot") == _THE_PAGE).selectExpr("host", "filled AS pages")
+    subtrees = skew_join(skew_join(counts.where("subtree >= 0"), slots, ["host", "slot"]), hosts, ["host"])
+    share = F.col("count") / F.col("pages")
+    is_fixed = (F.col("count") >= min_pages) & (share >= min_share)
+    slot_rotates = F.expr(f"slot <> {IN_ARTICLE} AND recurring >= {min_pages} AND recurring / filled >= {min_share}")
+    template = subtrees.where(is_fixed | slot_rotates & (share >= min_rotating_share))
+    templates = frames.store(template.groupBy("host").agg(F.collect_list("subtree").alias("subtrees")), "templates")
     release(counts)
     return templates
 
 
 def _hash_subtrees(hosts: pa.Array, markups: pa.Array) -> list:
-    pages = map(Page, markups.to_pylist())
-    return [hosts, *zip(*((digest(page.main_text()[0]), [_THE_PAGE, *sorted(page.subtrees())]) for page in pages))]
+    def hashes(page: Page) -> tuple:
+        return digest(page.main_text()[0]), [(_THE_PAGE, _THE_PAGE), *sorted(page.subtrees())]
+
+    return [hosts, *zip(*(hashes(Page(markup)) for markup in markups.to_pylist()))]
 
 
-def _extract(templates: pa.Array, markups: pa.Array) -> list:
-    pairs = zip(markups.to_pylist(), templates.to_pylist())
-    texts, deleted = zip(*(Page(markup).main_text(set(template or ())) for markup, template in pairs))
+def _extract(hosts: pa.Array, templates: pa.Array, markups: pa.Array) -> list:
+    row_of = {host: row for row, host in enumerate(hosts.to_pylist())}
+    template_of = cache(lambda host: set(templates[row_of[host]].as_py() or ()))
+    pages = zip(hosts.to_pylist(), markups.to_pylist())
+    texts, deleted = zip(*(Page(markup).main_text(template_of(host)) for host, markup in pages))
     return [texts, [len(text) for text in texts], deleted]

@@ -65,6 +65,18 @@ def test_what_recurs_on_a_host_is_deleted_there_only(spark):
         assert row.n_template_blocks == (2 if row.html and "Alone" not in row.html else 0)
 
 
+def test_rotating_boxes_go_but_a_more_frequent_quotation_stays(spark):
+    def story(number: int) -> list[str]:
+        return [f"Story {number}", "A quotation" if number % 3 == 0 else f"More on {number}"]
+
+    def page(number: int, wrapper: str) -> str:
+        return f"<div>Offer {number % 20}</div><{wrapper}><p>{'<p>'.join(story(number))}</{wrapper}><div>Imprint</div>"
+
+    rows = [(n, f"http://{tag}.example/{n}", page(n, tag)) for tag in ("div", "article") for n in range(60)]
+    results = extract_main_text(spark.createDataFrame(rows, "number int, url string, html string")).collect()
+    assert all((row.text, row.n_template_blocks) == ("\n".join(story(row.number)), 2) for row in results)
+
+
 def test_hosts(spark):
     urls = {"HTTP://me@A.example:8080/x": "a.example", "a.example?b=//c": "a.example", "/x": None, "": None, None: None}
     assert dict(spark.createDataFrame([(url,) for url in urls], "url string").select("url", host_of()).collect()) == urls
