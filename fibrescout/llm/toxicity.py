@@ -15,16 +15,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fibrescout.llm import arrays, frames
 from fibrescout.llm.block_max import BlockMaxIndex, SparseVectors
+from fibrescout.operators.grouping import first_per_group
 from fibrescout.storage import release
 
 _FOLDS = 5
 _STEM_LETTERS = 5
 
+# A term is used only if at least this many toxic examples have it for each clean one.
+_TOXIC_ODDS = 3
+
 # Examples are counted in groups numbered ``2 * fold + toxic``.
 _GROUPS = [f"{label}_{fold}" for fold in range(_FOLDS) for label in ("clean", "toxic")]
 
@@ -97,8 +102,8 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks by ``doc_id`` as ``toxic`` 1 or 0.
 
     At most ``max_examples`` labelled ids are drawn, by hash, and at most ``max_terms`` terms are used; the two
-    bound the size of the model. Other label values and null ids are ignored. Copies of a text are one example,
-    toxic if any is. Without examples, every text gets the same score below one half.
+    bound the size of the model. Other label values and null ids are ignored. Exact and most near copies of
+    a text are one example per label. Without examples, every text gets the same score below one half.
     """
     if min(neighbours, max_examples, max_terms) < 1:
         raise ValueError("neighbours, max_examples and max_terms must be positive")
@@ -163,7 +168,10 @@ def _occurrences(words: arrays.Words, numbers: np.ndarray) -> tuple[np.ndarray,
 
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """A stored table of distinct texts, each with an ``id``, its label ``toxic`` and a ``fold``."""
+    """A stored table of texts, each with an ``id``, its label ``toxic`` and a ``fold``.
+
+    A family of copies gives one example, since together they would make every rare word of their text look toxic.
+    """
     texts = frames.keyed_texts(docs)
     drawn = (
         labels.select(F.col("doc_id").cast("long").alias("id"), F.col("toxic").try_cast("int").alias("toxic"))
@@ -174,9 +182,20 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         .orderBy(F.xxhash64("id"), "id")
         .limit(max_examples)
     )
-    distinct = texts.join(F.broadcast(drawn), "id").groupBy("text").agg(F.min("id"), F.max("toxic"))
-    examples = distinct.toDF("text", "id", "toxic").withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS)))
-    return frames.store(examples, "toxicity-examples")
+    labelled = frames.add_columns(texts.join(F.broadcast(drawn), "id"), _families, "family long", "text")
+    examples = first_per_group(labelled, ["family", "toxic"], frames.KEY)
+    fold = F.pmod(F.hash("family"), F.lit(_FOLDS)).alias("fold")
+    return frames.store(examples.select("id", "toxic", fold, "text"), "toxicity-examples")
+
+
+def _families(texts: pa.Array) -> list:
+    """The least hash among each text's runs of five words, which near copies mostly share."""
+
+    def least_hash(words: list[bytes]) -> int:
+        runs = map(b" ".join, zip(*(words[skip:] for skip in range(min(5, len(words))))))
+        return min(map(xxhash.xxh3_64_intdigest, runs), default=0) >> 1
+
+    return [[least_hash(text.lower().split()) for text in texts.cast(pa.binary()).to_pylist()]]
 
 
 def _choose_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
@@ -221,7 +240,8 @@ def _leaning(clean: Column, toxic: Column, all_clean: int, all_toxic: int) -> Co
     everything = all_clean + all_toxic
     cells = spread(clean, toxic, all_clean - clean, all_toxic - toxic, F.lit(everything))
     margins = spread(clean + toxic, everything - clean - toxic, F.lit(all_clean), F.lit(all_toxic))
-    return F.when((toxic >= clean) & (toxic * all_clean > clean * all_toxic), 2 * (cells - margins)).otherwise(0.0)
+    leans_toxic = (toxic >= _TOXIC_ODDS * clean) & (toxic * all_clean > clean * all_toxic)
+    return F.when(leans_toxic, 2 * (cells - margins)).otherwise(0.0)
 
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:

@@ -109,6 +109,13 @@ def test_the_sample_is_bounded_and_bad_labels_are_ignored(spark, corpus):
     assert 3 <= min(small.example_ids) and max(small.example_ids) < 1200
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark, corpus):
+    text = f"{prose(random.Random(4), 300)} harmless grob"
+    rows = [*corpus[:400], *((2000 + copy, f"{text} {copy}", 1) for copy in range(60))]
+    model = fit_toxicity(documents(spark, [row[:2] for row in rows]), labelled(spark, (row[::2] for row in rows)))
+    assert {"grob", "harmless"} & set(model.vocabulary.to_pylist()) == {"grob"}
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "grob"), (2, None)])
     assert all(0 < row.toxicity < 0.5 for row in fit_toxicity(docs, labelled(spark, [])).score(docs).collect())
