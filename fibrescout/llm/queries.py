@@ -46,7 +46,7 @@ def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document lie in a 20-word window seen before, and a digest of the others."""
     cleaned = remove_repeated_passages(_texts(spark, tables), window=20)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def packed_token_files(spark: SparkSession, tables: str, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:

@@ -17,6 +17,7 @@ from fibrescout.llm.frames import KEY, add_columns, attach, doc_id_of, keyed, st
 from fibrescout.llm.pigeonhole import BITS, near_pairs
 from fibrescout.operators.graph import EDGES_PER_TASK, connected_components, relabel
 from fibrescout.operators.joins import skew_join
+from fibrescout.storage import release
 
 _SEED = 42
 
@@ -53,6 +54,7 @@ def fingerprint_groups(prints: DataFrame, max_distance: int) -> DataFrame:
     links = store(near_pairs(distinct, max_distance), "simhash")
     # The fuller its tasks, the more of the graph the component search settles in each pass.
     labels = connected_components(links.coalesce(links.count() // EDGES_PER_TASK + 1))
+    release(links)
 
     labelled = relabel(distinct.withColumn("component", F.col("fingerprint")), "component", labels)
     keepers = labelled.groupBy("component").agg(F.min("first").alias("keeper"))

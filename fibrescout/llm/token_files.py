@@ -1,8 +1,8 @@
 """A corpus as one stream of token ids, in packed binary files that allow reading from any position.
 
 A folder holds ``*.pfor`` files and a Parquet ``manifest`` that lists them with their positions in the stream.
-Each task writes files under new names, and Spark commits the manifest rows of one attempt per task. Files left by
-a lost executor are therefore never listed, and never read.
+Each task writes files under new names that sort in stream order, and Spark commits the manifest rows of one
+attempt per task. Files left by a lost executor are therefore never listed, and never read.
 
 A file is little-endian throughout. After its header come, in this order:
 
@@ -22,7 +22,7 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -181,7 +181,7 @@ def _write_task(
             sizes = arrays.lengths(encoded)
             builder.add(doc_ids.to_numpy(), sizes + 1, np.insert(encoded.flatten().to_numpy(), sizes.cumsum(), end_id))
             part = next(parts, None) if builder.n_tokens < tokens_per_file else None
-        name = f"tokens-{uuid.uuid4().hex}.pfor"
+        name = f"tokens-{TaskContext.get().partitionId():07}-{sequence:05}-{uuid.uuid4().hex}.pfor"
         file_system, location = _locate(folder, name)
         with file_system.open_output_stream(location) as target:
             n_bytes = builder.write(target)
