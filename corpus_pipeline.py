@@ -6,6 +6,7 @@ survives, with no tokens. Of rows that repeat, one survives; a row without an id
 Long texts are processed whole, other columns pass through whatever their names, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from fibrescout.llm.frames import store
 from fibrescout.llm.mixing import mix_sources
 from fibrescout.llm.queries import TOKENIZER_FILE, TOXIC_FROM, read_table, toxicity_model
 from fibrescout.llm.simhash import mark_near_duplicates
+from fibrescout.session import build_session
 from fibrescout.storage import release
 
 
@@ -66,7 +68,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _chosen_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows that an operator chooses, with the columns they had. Extra ones are renamed meanwhile to protect them."""
+    """The rows that an operator chooses, with the columns they had. Extra ones hide under other names meanwhile."""
     read = ("doc_id", "text", "source")
     names = [name if name.lower() in read else f"extra_{number}" for number, name in enumerate(docs.columns)]
     return choose(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into the token ids of a training mixture.")
+    parser.add_argument("--tables", required=True, metavar="FOLDER", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the result, as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
