@@ -30,7 +30,8 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 def prose(generator: random.Random, words: int, vocabulary: int = 2000) -> str:
     """Invented words of different lengths, a few of them frequent."""
     numbers = (int(vocabulary ** generator.random()) for _ in range(words))
-    return " ".join("".join("ka ri to men su lé ban o prez du".split()[int(digit)] for digit in str(n)) for n in numbers)
+    syllables = "ka ri to men su lé ban o prez du".split()
+    return " ".join("".join(syllables[int(digit)] for digit in str(number)) for number in numbers)
 
 
 def words_of(text: str | None) -> list[str]:

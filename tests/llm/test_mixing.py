@@ -68,7 +68,8 @@ def test_the_draw_follows_the_seed_and_not_the_partitioning(spark):
 
 
 def test_one_source_is_left_as_it_is_and_one_without_tokens_is_left_out(spark):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (2, None, "x"), (3, "long " * 50_000, "x"), (4, "", "y")]
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (2, None, "x"), (3, "long " * 50_000, "x")]
+    rows.append((4, "", "y"))
     assert bag(mix_sources(corpus(spark, rows)), "doc_id n_tokens epoch") == Counter(
         [(1, 2, 0), (1, 2, 0), (None, 1, 0), (2, 0, 0), (3, 50_000, 0)]
     )

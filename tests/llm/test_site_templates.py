@@ -79,4 +79,5 @@ def test_rotating_boxes_go_but_a_more_frequent_quotation_stays(spark):
 
 def test_hosts(spark):
     urls = {"HTTP://me@A.example:8080/x": "a.example", "a.example?b=//c": "a.example", "/x": None, "": None, None: None}
-    assert dict(spark.createDataFrame([(url,) for url in urls], "url string").select("url", host_of()).collect()) == urls
+    rows = spark.createDataFrame([(url,) for url in urls], "url string")
+    assert dict(rows.select("url", host_of()).collect()) == urls

@@ -60,7 +60,7 @@ def test_most_blocks_stay_closed(monkeypatch):
     vectors = np.linspace(0.01, 1, 6400)[:, None]
     index, opened = BlockMaxIndex(sparse(vectors), 1), []
     scores = index._scores
-    monkeypatch.setattr(index, "_scores", lambda segments, factors: opened.extend(segments) or scores(segments, factors))
+    monkeypatch.setattr(index, "_scores", lambda *args: opened.extend(args[0]) or scores(*args))
     assert index.search(np.array([0]), np.array([1.0]), 3)[0].tolist() == [6399, 6398, 6397]
     assert len(opened) < 10
 
