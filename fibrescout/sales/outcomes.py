@@ -59,7 +59,11 @@ def uptake_against_controls(
     listed = (
         members.dropna(subset=["campaign", "rut10", "start_date"])
         .groupBy("campaign", F.col("rut10").alias("rut"))
-        .agg(*(F.min(name).alias(name) for name in ("start_date", "segmento")), F.expr("any(control_ind <=> 1) control"))
+        .agg(
+            F.min("start_date").alias("start_date"),
+            F.min("segmento").alias("segmento"),
+            F.bool_or(F.col("control_ind").eqNullSafe(1)).alias("control"),
+        )
     )
     call_days = keyed_calls(calls).groupBy("campaign", "rut").agg(F.collect_set("call_date").alias("call_days"))
     sale_days = first_billed(subscriptions).groupBy("rut").agg(F.collect_set("sale_date").alias("sale_days"))

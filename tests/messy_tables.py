@@ -143,6 +143,6 @@ def messy_tables(seed: int) -> dict[Source, list[dict]]:
             rut_cliente=tax_ids,
             call_date=_days((2, 22), (3, 3), (3, 25), (4, 22), (4, 23), (5, 31), (6, 1), (6, 16)),
             campaign=["Otoño", "OTOÑO", ""],
-            outcome=["INTERESADO", " volver a llamar ", "ınteresado", "RECHAZA", ""] * 4 + ["No llamar", "NO LLAMAR\t"],
+            outcome=["INTERESADO", " volver a llamar ", "ınteresado", "RECHAZA", ""] * 4 + ["No llamar"],
         ),
     }

@@ -110,7 +110,8 @@ def test_a_write_that_fails_halfway_leaves_the_old_day_and_shows_no_row(spark, t
 
 def test_a_day_left_half_written_by_another_writer_is_not_served(spark, targets):
     rows = spark.range(1)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(targets.history.path(YESTERDAY))
+    unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(targets.history.path(YESTERDAY))
     publish(rows, rows.schema, TODAY, targets)
     assert bag(targets.catalog.read(), "day") == bag(targets.history.read_all(rows.schema), "day") == {("15",): 1}
 

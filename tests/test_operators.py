@@ -72,13 +72,15 @@ def test_rows_with_a_null_key_are_spread_without_adaptive_execution(shuffling_sp
 
 
 def test_copies_of_a_hot_key_are_not_broadcast_on_the_estimate_for_the_originals(spark):
-    rows, lookup = spark.range(10**9).selectExpr("id", "id % 2 AS key"), spark.range(100_000).selectExpr("id % 2 AS key")
+    rows = spark.range(10**9).selectExpr("id", "id % 2 AS key")
+    lookup = spark.range(100_000).selectExpr("id % 2 AS key")
 
     def plan(joined: DataFrame) -> str:
         return joined._jdf.queryExecution().executedPlan().toString()
 
     assert "BroadcastHashJoin [key" in plan(rows.join(lookup, "key", "left"))
-    assert "BroadcastHashJoin [key" not in plan(skew_join(rows, lookup, ["key"], "left", hot="key = 0", spread_by=["id"]))
+    salted = skew_join(rows, lookup, ["key"], "left", hot="key = 0", spread_by=["id"])
+    assert "BroadcastHashJoin [key" not in plan(salted)
 
 
 def test_top_rows_are_trimmed_before_the_shuffle(spark):
@@ -188,8 +190,8 @@ def test_a_period_sees_the_newest_month_up_to_its_cutoff(spark):
 def test_transitions_tell_an_absent_key_from_a_null_value(spark):
     first, second, third = MONTHS[:3]
     values = [("k", first, "b"), ("k", first, "a"), ("k", second, None), ("late", third, "c")]
-    steps = transitions(spark.createDataFrame(values, "key string, period date, value string"), MONTHS[:3], "key", "value")
-    assert set(bag(steps)) == {
+    rows = spark.createDataFrame(values, "key string, period date, value string")
+    assert set(bag(transitions(rows, MONTHS[:3], "key", "value"))) == {
         ("k", second, True, True, "a", None),
         ("k", third, True, False, None, None),
         ("late", third, False, True, None, "c"),
