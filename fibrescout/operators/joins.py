@@ -1,5 +1,6 @@
 """Equi-joins for keys that may hold a large share of all rows. Null keys match nothing."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,14 +35,13 @@ def skew_join(
     the join, and then leave the hot key to one task; the salt rules that out. A side that proves small is
     still broadcast.
     """
-    salt = "_salt"
+    salt, salts = "_salt", min(_pieces(left), MAX_SALTS)
     while salt in map(str.lower, left.columns):
         salt += "_"
     if hot is None:
         # Always 0, but not a constant that the optimizer would fold away.
         left, right = (side.withColumn(salt, F.expr(f"pmod(hash(`{keys[0]}`), 1)")) for side in (left, right))
     else:
-        salts = min(_pieces(left), MAX_SALTS)
         left = left.withColumn(salt, F.expr(f"if({hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0)"))
         right = _copied_to_salts(right, hot, salts, salt)
     return left.join(right, [*keys, salt], how).drop(salt)
@@ -97,4 +97,8 @@ def _parts_of_heavy_keys(lookup: DataFrame, key: str) -> Column:
 
 def _pieces(rows: DataFrame) -> int:
     """Into how many pieces rows must be cut to be spread evenly by a hash: a few per shuffle partition."""
-    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    if partitions > 2000 and settings.get("spark.shuffle.accurateBlockSkewedFactor", None) is None:
+        warnings.warn("Set spark.shuffle.accurateBlockSkewedFactor, or hot keys go unseen beyond 2000 partitions")
+    return 4 * partitions
