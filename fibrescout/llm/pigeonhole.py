@@ -55,7 +55,8 @@ def near_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     keys = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
     index = fingerprints.select(F.posexplode(keys).alias("part", "key"), F.col("fingerprint").alias("neighbour"))
     verified = F.expr(f"neighbour < fingerprint AND bit_count(neighbour ^ fingerprint) <= {max_distance}")
-    return skew_join(probes, index, ["key", "part"]).where(verified).select("fingerprint", "neighbour")
+    # Size estimates do not see that a fingerprint may make many probes, so nothing is broadcast on their word.
+    return skew_join(probes.hint("merge"), index, ["key", "part"]).where(verified).select("fingerprint", "neighbour")
 
 
 @dataclass(frozen=True)
