@@ -173,19 +173,23 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     A family of copies gives one example, since together they would make every rare word of their text look toxic.
     """
     texts = frames.keyed_texts(docs)
-    drawn = (
+    known = (
         labels.select(F.col("doc_id").cast("long").alias("id"), F.col("toxic").try_cast("int").alias("toxic"))
         .where("toxic IN (0, 1)")
         .groupBy("id")
         .agg(F.max("toxic").alias("toxic"))
         .join(texts.select("id").distinct(), "id", "semi")
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(max_examples)
+        .withColumn("lot", F.xxhash64("id") / 2.0**64 + 0.5)
     )
+    # Lots too high to be drawn are left where they lie, or every partition would send a whole sample to one task.
+    known = frames.store(known, "toxicity-labels")
+    drawn = known.where(F.col("lot") * known.count() < 2 * max_examples + 100).orderBy("lot", "id").limit(max_examples)
     labelled = frames.add_columns(texts.join(F.broadcast(drawn), "id"), _families, "family long", "text")
     examples = first_per_group(labelled, ["family", "toxic"], frames.KEY)
     fold = F.pmod(F.hash("family"), F.lit(_FOLDS)).alias("fold")
-    return frames.store(examples.select("id", "toxic", fold, "text"), "toxicity-examples")
+    stored = frames.store(examples.select("id", "toxic", fold, "text"), "toxicity-examples")
+    release(known)
+    return stored
 
 
 def _families(texts: pa.Array) -> list:
