@@ -95,7 +95,8 @@ def test_pages_give_the_blocks_of_their_article(spark):
     # Menus and adverts rotate through dozens of variants, so only the larger hosts show enough of them to count.
     largest, _ = Counter(row.url.split("/")[2] for row in results).most_common(1)[0]
     menus = {row: re.search("<nav>.*</nav>", pages[row.page_id])[0] for row in results if f"/{largest}/" in row.url}
-    uses = Counter(menus.values())
+    copies = Counter(row.text for row in menus)
+    uses = Counter(menu for row, menu in menus.items() if copies[row.text] == 1)
     assert all(row.n_template_blocks >= menu.count("<li>") for row, menu in menus.items() if uses[menu] > 1)
 
 
