@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fibrescout.llm import arrays, frames
+from fibrescout.llm.vocabulary import most_frequent
 from fibrescout.operators.grouping import stack
 from fibrescout.operators.joins import skew_join
 from fibrescout.storage import release
@@ -34,6 +35,7 @@ MAX_ORDER = 64 // _TOKEN_BITS
 MAX_VOCABULARY = 2**_TOKEN_BITS - _FIRST_WORD
 
 _NGRAMS_PER_SHARD = 2**20
+_BLOCK_BYTES = 2**20
 
 _BLOCKS = "ids array<long>, variants array<long>, in_target array<boolean>, n_tokens long, packed binary"
 _MESSAGES = "shard long, block long, packed binary"
@@ -88,25 +90,35 @@ def shared_vocabulary(docs: DataFrame, size: int) -> pa.Array:
         return [words.distinct, words.counts()]
 
     counts = frames.map_slices(docs.select(frames.whole_text()), count, "word string, n long")
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    return pa.array([row.word for row in totals.orderBy(F.desc("n"), "word").limit(size).collect()], pa.string())
+    return pa.array(sorted(row.word for row in most_frequent(counts, size).collect()), pa.string())
 
 
 def _encoded_blocks(docs: DataFrame, target_ids: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    targets = target_ids.select(F.col("doc_id").cast("long").alias("id"), F.lit(True).alias("in_target")).distinct()
-    flagged = skew_join(frames.keyed_texts(docs), targets, ["id"], "left").fillna({"in_target": False})
+    """Texts are encoded where they lie, so only two bytes per word are shuffled to meet the target ids."""
     encode = partial(_encode, docs.sparkSession.sparkContext.broadcast(vocabulary))
-    blocks = frames.map_slices(flagged.select(*frames.KEY, "in_target", "text"), encode, _BLOCKS)
+    encoded = frames.map_slices(frames.keyed_texts(docs), encode, "id long, variant long, tokens binary")
+    targets = target_ids.select(F.col("doc_id").cast("long").alias("id"), F.lit(True).alias("in_target")).distinct()
+    # The target grows with the corpus, so it is not broadcast.
+    flagged = skew_join(encoded, targets.hint("merge"), ["id"], "left").fillna({"in_target": False})
+    blocks = frames.map_slices(flagged.select(*frames.KEY, "in_target", "tokens"), _as_blocks, _BLOCKS)
     return frames.store(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
 
 
-def _encode(vocabulary: Broadcast, ids: pa.Array, variants: pa.Array, in_target: pa.Array, texts: pa.Array) -> list:
-    """A slice of documents as one row, with a boundary token after each."""
+def _encode(vocabulary: Broadcast, ids: pa.Array, variants: pa.Array, texts: pa.Array) -> list:
+    """Each document's tokens, with a boundary token at the end."""
     words = arrays.split_terms(texts)
     numbers = pc.add(pc.index_in(words.distinct, vocabulary.value), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
     tokens = np.insert(numbers.astype(np.uint16)[words.indices], words.per_text.cumsum(), _BOUNDARY)
-    listed = [arrays.as_lists(column, np.array([len(texts)])) for column in (ids, variants, in_target)]
-    return [*listed, [len(tokens)], [tokens.tobytes()]]
+    bounds = tokens.itemsize * arrays.offsets(words.per_text + 1)
+    return [ids, variants, arrays.cut(tokens.tobytes(), bounds[:-1], bounds[1:])]
+
+
+def _as_blocks(ids: pa.Array, variants: pa.Array, in_target: pa.Array, tokens: pa.Array) -> list:
+    """Consecutive documents as one row each time they fill a block."""
+    sizes = np.array([part.stop - part.start for part in arrays.slices(arrays.lengths(tokens), _BLOCK_BYTES)])
+    *listed, pieces = (arrays.as_lists(column, sizes) for column in (ids, variants, in_target, tokens.cast("binary")))
+    packed = pc.binary_join(pieces, b"")
+    return [*listed, arrays.lengths(packed) // (_TOKEN_BITS // 8), packed]
 
 
 class _Block:
@@ -140,6 +152,8 @@ class _Block:
 
     def own_counts(self, length: int) -> np.ndarray:
         """How often the n-gram of this length at each token occurs in the token's own document."""
+        if not length:
+            return self.sizes[self.owner]
         pairs = self.owner * len(self.ngrams) + self.which[length]
         _, inverse, counts = np.unique(pairs, return_inverse=True, return_counts=True)
         return counts[inverse]
