@@ -144,7 +144,9 @@ def footprint_catalog_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     table = CatalogTable(session_with_catalog(spark, folder), "footprint")
     table.warn_unless_lasting()
     table.redeclare(_past_days(spark, data_dir, MONTHLY_REPORT_DATES[1:]), FOOTPRINT_SCHEMA)
-    return market_by_day(session_with_catalog(spark, folder).table(table.name))
+    report = market_by_day(session_with_catalog(spark, folder).table(table.name))
+    report.write.parquet(f"{folder}/trend")
+    return spark.read.schema(report.schema).parquet(f"{folder}/trend")
 
 
 def _past_days(spark: SparkSession, data_dir: str, days: Sequence[date]) -> DayFolders:

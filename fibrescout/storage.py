@@ -148,8 +148,13 @@ def write_marked(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Declare a folder complete."""
+    write_bytes(spark, f"{path}/_SUCCESS", b"")
+
+
 def is_marked(spark: SparkSession, path: str) -> bool:
-    """Whether a folder written by ``write_marked`` is complete."""
+    """Whether ``write_marked`` or ``mark`` has declared a folder complete."""
     return exists(spark, f"{path}/_SUCCESS")
 
 
