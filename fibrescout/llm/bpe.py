@@ -20,6 +20,7 @@ from fibrescout.llm import arrays, frames
 from fibrescout.llm.bpe_rules import BpeRules, check_supported
 from fibrescout.llm.tokenizing import read_definition
 from fibrescout.llm.transducer import Transducer
+from fibrescout.llm.vocabulary import most_frequent
 
 # Longer words are rare, and are merged each time like any other that is not in the lexicon.
 _LONGEST_LISTED_BYTES = 48
@@ -55,7 +56,7 @@ class BpeCodec:
         rules = _rules(self.definition.value)
         chunks, words = rules.words(texts)
         known, listed = _lexicon(SparkFiles.get(self.lexicon_file)).translate(words.distinct)
-        merged = pa.array(map(rules.merge, words.distinct.filter(~known).to_pylist()), listed.type)
+        merged = rules.merge(words.distinct.filter(~known))
         return chunks.spell(words.spell(arrays.interleave(known, listed, merged)))
 
     def decode_ids(self, id_lists: pa.Array) -> pa.Array:
@@ -72,8 +73,7 @@ def compile_codec(docs: DataFrame, tokenizer_file: str, *, lexicon_words: int =
     check_supported(json.loads(content))
     definition = spark.sparkContext.broadcast(content)
     counts = frames.map_slices(docs.select(frames.whole_text()), partial(_count, definition), "word binary, n long")
-    totals = counts.where(F.length("word") <= _LONGEST_LISTED_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = totals.where("n > 1").orderBy(F.desc("n"), "word").limit(lexicon_words).select("word")
+    frequent = most_frequent(counts.where(F.length("word") <= _LONGEST_LISTED_BYTES), lexicon_words)
     compiled = frames.map_tasks(frequent.coalesce(1), partial(_compile, definition), "content binary").first()
 
     path = frames.share_file(spark, compiled.content if compiled else Transducer.compile({}).to_bytes(), ".lexicon")
@@ -88,8 +88,10 @@ def _count(definition: Broadcast, texts: pa.Array) -> list:
 
 
 def _compile(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    merge = _rules(definition.value).merge
-    yield [[Transducer.compile({word: merge(word) for batch in batches for word in batch[0].to_pylist()}).to_bytes()]]
+    lexicon = {}
+    for words in (batch["word"].cast(pa.binary()) for batch in batches):
+        lexicon.update(zip(words.to_pylist(), _rules(definition.value).merge(words).to_pylist()))
+    yield [[Transducer.compile(lexicon).to_bytes()]]
 
 
 @lru_cache(maxsize=2)

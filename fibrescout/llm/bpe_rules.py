@@ -5,6 +5,7 @@ import re
 from heapq import heapify, heappop, heappush
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -23,6 +24,9 @@ _SPECIAL = b"\xfe"
 _BEYOND_LATIN = r"[^\x00-\x{24F}]"
 _WORD_OR_GAP = regex.compile(f"{tokenizing.WORD_PATTERN}| ")
 
+# Words up to this many bytes are merged side by side, in time quadratic in their length.
+_SHORT_WORD = 48
+
 
 class BpeRules:
     """Read from the JSON definition of a tokenizer. Its words are the stretches of bytes that merges stay within."""
@@ -44,7 +48,8 @@ class BpeRules:
         self._inner_ids, self._last_ids = ([vocabulary[letter + end] for letter in letters] for end in ("", suffix))
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"]]
         self._ranks = {vocabulary[left] << 32 | vocabulary[right]: rank for rank, (left, right) in enumerate(pairs)}
-        self._merged_ids = [vocabulary[left + right] for left, right in pairs]
+        self._merged_ids = np.array([vocabulary[left + right] for left, right in pairs])
+        self._pairs, self._pair_ranks = pd.Index(list(self._ranks)), np.array([*self._ranks.values(), len(pairs)])
 
         self._decodes_bytes = settings["decoder"] is not None
         spell = _bytes_of if self._decodes_bytes else str.encode
@@ -65,8 +70,64 @@ class BpeRules:
         plain, others = chunks.distinct.filter(latin), chunks.distinct.filter(~latin)
         return chunks, arrays.Words.of(arrays.interleave(latin, _split_latin(plain), self._split_any(others)))
 
-    def merge(self, word: bytes) -> list[int]:
-        """A word's ids: the adjacent pair of the lowest rank is merged, the leftmost first, until none has a rank."""
+    def merge(self, words: pa.Array) -> pa.Array:
+        """Each word's ids: the adjacent pair of the lowest rank is merged, leftmost first, until none has a rank."""
+        is_special = pc.starts_with(words, _SPECIAL).to_numpy(zero_copy_only=False)
+        short = (arrays.lengths(words) <= _SHORT_WORD) & ~is_special
+        singly = pa.array(map(self._merge_one, words.filter(~short).to_pylist()), pa.list_(pa.int32()))
+        return arrays.interleave(short, self._merge_many(words.filter(short)), singly)
+
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        """The text of each list of ids, special tokens included. Null and unknown ids are skipped."""
+        ids, unknown = id_lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
+        tokens = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        sizes = arrays.lengths(id_lists)
+        if tokens.null_count:
+            tokens, sizes = tokens.drop_null(), arrays.sums(tokens.is_valid().to_numpy(zero_copy_only=False), sizes)
+        if not self._decodes_bytes:
+            return pc.binary_join(arrays.as_lists(tokens, sizes), b" ").cast(pa.string())
+        joined = pc.binary_join(arrays.as_lists(tokens, sizes), b"").to_pylist()
+        return pa.array([content.decode(errors="replace") for content in joined], pa.string())
+
+    def _merge_many(self, words: pa.Array) -> pa.Array:
+        """Words of one length are the rows of a table. Each merge shortens all rows, and shorter words join in."""
+        data, bounds = arrays.run_together(words)
+        content, sizes = np.frombuffer(data, np.uint8), np.diff(bounds)
+        symbols = np.take(self._inner_ids, content)
+        symbols[bounds[1:] - 1] = np.take(self._last_ids, content[bounds[1:] - 1])
+
+        longest = sizes.max(initial=1)
+        word, ids, ranks = np.empty(0, int), np.empty((0, longest), int), np.empty((0, longest - 1), int)
+        for width, joining in [(width, np.flatnonzero(sizes == width)) for width in range(longest, 0, -1)]:
+            fresh = symbols[bounds[joining, None] + np.arange(width)]
+            word, ids = np.concatenate([word, joining]), np.vstack([ids, fresh])
+            ranks = np.vstack([ranks, self._ranks_of(fresh[:, :-1], fresh[:, 1:])])
+            lowest = ranks.min(axis=1, initial=len(self._merged_ids))
+            done = lowest == len(self._merged_ids)
+            symbols[bounds[word[done], None] + np.arange(width)], sizes[word[done]] = ids[done], width
+            if width > 1:
+                word = word[~done]
+                ids, ranks = self._merge_lowest(ids[~done], ranks[~done])
+        return arrays.as_lists(symbols[arrays.ranges(bounds[:-1], sizes)].astype(np.int32), sizes)
+
+    def _merge_lowest(self, ids: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Apply one merge to each row, and rank the new pairs on either side of it."""
+        (count, pairs), at = ranks.shape, ranks.argmin(axis=1)
+        row = np.arange(count)
+        ids[row, at + 1] = self._merged_ids[ranks[row, at]]
+        stays = np.arange(pairs + 1) != at[:, None]
+        ids, ranks = ids[stays].reshape(count, pairs), ranks[stays[:, :-1]].reshape(count, pairs - 1)
+        for left in (at - 1, at):
+            inside = (left >= 0) & (left < pairs - 1)
+            some, left = row[inside], left[inside]
+            ranks[some, left] = self._ranks_of(ids[some, left], ids[some, left + 1])
+        return ids, ranks
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids, or the number of merges for a pair that has none."""
+        return self._pair_ranks[self._pairs.get_indexer((left << 32 | right).ravel())].reshape(left.shape)
+
+    def _merge_one(self, word: bytes) -> list[int]:
         if word in self._special_ids:
             return [self._special_ids[word]]
         rank_of, size = self._ranks.get, len(word)
@@ -80,25 +141,13 @@ class BpeRules:
             right = after[at]
             if rank_of(ids[at] << 32 | ids[right]) != rank:
                 continue
-            ids[at], ids[right] = self._merged_ids[rank], -1
+            ids[at], ids[right] = self._merged_ids.item(rank), -1
             after[at], before[after[right]] = after[right], at
             for left, right in ((before[at], at), (at, after[at])):
                 if (rank := rank_of(ids[left] << 32 | ids[right])) is not None:
                     heappush(heap, rank << 32 | left)
         return [token for token in ids if token >= 0]
 
-    def decode(self, id_lists: pa.Array) -> pa.Array:
-        """The text of each list of ids, special tokens included. Null and unknown ids are skipped."""
-        ids, unknown = id_lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
-        tokens = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        sizes = arrays.lengths(id_lists)
-        if tokens.null_count:
-            tokens, sizes = tokens.drop_null(), arrays.sums(tokens.is_valid().to_numpy(zero_copy_only=False), sizes)
-        if not self._decodes_bytes:
-            return pc.binary_join(arrays.as_lists(tokens, sizes), b" ").cast(pa.string())
-        joined = pc.binary_join(arrays.as_lists(tokens, sizes), b"").to_pylist()
-        return pa.array([content.decode(errors="replace") for content in joined], pa.string())
-
     def _split_any(self, chunks: pa.Array) -> pa.Array:
         """Split with the definition's own normaliser and pattern, whose Unicode tables may differ from Python's."""
 

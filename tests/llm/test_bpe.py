@@ -23,7 +23,7 @@ AWKWARD = [
     "".join(f"a{chr(code)}b{chr(code)}!{chr(code)}1 " for code in range(0x400)),
     "aaaaaaaaaaaaaaa " + "ab" * 30_000 + " " + "=" * 5001,
 ]
-_FRAGMENTS = st.sampled_from([" ", "\n", "'s", "'", "<|endoftext|>", "The", "ing", "́", "Σ", "1"])
+_FRAGMENTS = st.sampled_from([" ", "\n", "'s", "'", "<|endoftext|>", "The", "ing", "́", "Σ", "1", ".", "?!"])
 TEXTS = st.lists(st.lists(_FRAGMENTS | st.text(max_size=4)).map("".join), min_size=1, max_size=5)
 
 
@@ -84,7 +84,8 @@ def test_a_mapped_file_translates_alike(tmp_path):
 def test_splitting_and_merging_equal_the_library(library, rules, forgetful_encoder, texts):
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     chunks, words = rules.words(pa.array(texts))
-    merged = pa.array(map(rules.merge, words.distinct.to_pylist()), pa.list_(pa.int32()))
+    merged = rules.merge(words.distinct)
+    assert merged.to_pylist() == list(map(rules._merge_one, words.distinct.to_pylist()))
     assert chunks.spell(words.spell(merged)).to_pylist() == expected
     assert forgetful_encoder.encode(pa.array(texts)).to_pylist() == expected
 
