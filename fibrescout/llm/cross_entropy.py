@@ -34,7 +34,7 @@ _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 MAX_ORDER = 64 // _TOKEN_BITS
 MAX_VOCABULARY = 2**_TOKEN_BITS - _FIRST_WORD
 
-_NGRAMS_PER_SHARD = 2**20
+_NGRAMS_PER_SHARD = 2**19
 _BLOCK_BYTES = 2**20
 
 _BLOCKS = "ids array<long>, variants array<long>, in_target array<boolean>, n_tokens long, packed binary"
@@ -67,8 +67,8 @@ def cross_entropy_difference(
     blocks = _encoded_blocks(docs, target_ids, vocabulary)
     symbols = len(vocabulary) + _FIRST_WORD - 1
     most_ngrams = min((blocks.agg(F.sum("n_tokens")).first()[0] or 0) * (order - 1), symbols**order)
-    shards = max(most_ngrams // _NGRAMS_PER_SHARD, 4 * frames.shuffle_partitions(docs.sparkSession))
-    models = _Models(order, symbols, smoothing, shards)
+    # Each block sends a message to each shard, so there are no more shards than the counts need.
+    models = _Models(order, symbols, smoothing, shards=most_ngrams // _NGRAMS_PER_SHARD + 1)
 
     parcels = frames.map_tasks(blocks, partial(models.send, with_counts=True), _MESSAGES)
     counts = frames.store(frames.map_groups(parcels, "shard", _add_up, _MESSAGES), "ngram-counts")
