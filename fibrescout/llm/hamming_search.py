@@ -1,11 +1,11 @@
 """Exact nearest neighbours of binary codes, by incremental multi-index hashing.
 
 Codes are cut into m segments and filed under each (Norouzi, Punjani and Fleet, "Fast search in Hamming space with
-multi-index hashing", 2012). Round r looks up the keys exactly r bits from each segment of a query. A code not met
+multi-index hashing", 2012). Pass r looks up the keys exactly r bits from each segment of a query. A code not met
 by then differs by more than r bits in every segment, so all codes within m (r + 1) - 1 bits have been verified.
 A query retires as soon as its k-th distance is that small.
 
-Each round is an equi-join and a top-k, and is written to shared storage. Equal codes are searched for once, and
+Each pass is an equi-join and a top-k, and is written to shared storage. Equal codes are searched for once, and
 filed under only as many ids as a result can hold.
 """
 
@@ -117,7 +117,9 @@ def _by_segment(rows: DataFrame, code: str, segments: list[_Segment]) -> DataFra
 def _verified(asking: DataFrame, items: DataFrame, segments: list[_Segment], radius: int) -> DataFrame:
     """The items that a ``query`` meets for the first time at this radius, if they are within its ``bound``."""
     width = F.lit([segment.width for segment in segments])[F.col("segment")]
-    probes = _by_segment(asking, "query", segments).withColumn("bit", width)
+    # Size estimates do not see that a query makes many probes. So queries are spread first, and nothing is broadcast.
+    spread = asking.repartition(frames.shuffle_partitions(asking.sparkSession), "query")
+    probes = _by_segment(spread, "query", segments).withColumn("bit", width)
     for still_to_flip in range(radius, 0, -1):
         # Each flip is of a lower bit than the one before, and leaves room for the rest.
         lower_bits = F.explode(F.sequence(F.lit(still_to_flip - 1), F.col("bit") - 1))
@@ -128,5 +130,5 @@ def _verified(asking: DataFrame, items: DataFrame, segments: list[_Segment], rad
     distance = sum(map(F.bit_count, differing))
     meetings = (F.bit_count(segment.of(differing)) * len(segments) + number for number, segment in enumerate(segments))
     is_first_meeting = F.least(*meetings) == radius * len(segments) + F.col("segment")
-    met = skew_join(probes.drop("bit"), _by_segment(items, "code", segments), ["key", "segment"])
+    met = skew_join(probes.drop("bit").hint("merge"), _by_segment(items, "code", segments), ["key", "segment"])
     return met.where((distance <= F.col("bound")) & is_first_meeting).select("query", distance.alias("distance"), "id")
