@@ -59,17 +59,24 @@ def _copied_to_salts(rows: DataFrame, hot: str, salts: int, salt: str) -> DataFr
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, *, hot: str | None = None, spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    *,
+    hot: str | None = None,
+    spread_by: Sequence[str] = (),
+    few_per_key: bool = False,
 ) -> DataFrame:
     """Left-join a lookup that may list a key many times; every listing gives a row.
 
     Adaptive execution never splits the right side of a left join. So a key with much of one task's share of
     the lookup is cut into parts here, and the rows that ask for it visit every part. Rows with a null key visit
     one part each, chosen by ``spread_by``. The plan is the same at every size, and a grouped or distinct lookup
-    is computed once: its keys are weighed on the shuffle that it has made already.
+    is computed once: its keys are weighed on the shuffle that it has made already. ``few_per_key`` spares that
+    for a lookup whose columns allow a key only so many distinct listings, however large the source.
     """
     lookup = lookup.where(F.isnotnull(key))
-    parts = F.coalesce(F.try_element_at(_parts_of_heavy_keys(lookup, key), key), F.lit(1))
+    parts = F.lit(1) if few_per_key else F.coalesce(F.try_element_at(_parts_of_heavy_keys(lookup, key), key), F.lit(1))
     # Were the part nullable, Spark would push a filter on it below the lookup's shuffle, and then not reuse that.
     own_part = F.coalesce(F.pmod(F.hash(*lookup.columns), parts), F.lit(0))
     listings = lookup.withColumns({"_part": own_part, "_found": F.lit(True)})

@@ -20,9 +20,12 @@ def look_up(ports: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left-join a lookup to ports by their line, address or project.
 
     Two values are hot by their nature and are spread: the empty line of all vacant ports, and the null of all
-    unreadable ids.
+    unreadable ids. A line can have any number of holders, but an address only so many combinations of rival
+    flags, and a project only so many states and dates.
     """
-    return lookup_join(ports, lookup, key, hot=f"{LINE} = ''" if key == LINE else None, spread_by=[LINE, ADDRESS, UNIT])
+    if key == LINE:
+        return lookup_join(ports, lookup, key, hot=f"{LINE} = ''", spread_by=[LINE, ADDRESS, UNIT])
+    return lookup_join(ports, lookup, key, spread_by=[LINE, ADDRESS, UNIT], few_per_key=True)
 
 
 def with_subscriptions(ports: DataFrame, subscriptions: DataFrame) -> DataFrame:
