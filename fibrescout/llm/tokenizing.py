@@ -4,6 +4,7 @@ import json
 import os
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
+_SENTENCE_MARKS = ".,;:!?"
+
 # What a process may hold in words that it has encoded before.
 _MEMO_BYTES = 48 * 2**20
 
@@ -48,6 +51,7 @@ def is_word_level(settings: dict) -> bool:
         settings["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
         and settings["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
         and has_plain_added_tokens(settings)
+        and all(token["content"].strip(ascii_letters + _SENTENCE_MARKS) for token in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )
 
@@ -67,14 +71,16 @@ class LibraryEncoder:
     def __init__(self, definition: str, memo_bytes: int = _MEMO_BYTES):
         self._tokenizer, self._by_word = load_tokenizer(definition), is_word_level(json.loads(definition))
         self._memo_bytes = memo_bytes
-        self._words, self._ids, self._hits = pa.array([], pa.string()), self._ask(pa.array([], pa.string())), np.empty(0)
+        self._words = pa.array([], pa.string())
+        self._ids, self._hits = self._ask(self._words), np.empty(0)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, without added special tokens."""
         if not self._by_word:
             return self._ask(texts)
-        words = arrays.Words.of(arrays.split_words(texts.cast(pa.string())))
-        return words.spell(self._recall(words.distinct))
+        written = arrays.Words.of(arrays.split_words(texts.cast(pa.string())))
+        words = arrays.Words.of(arrays.split_words(_respelled(written.distinct)))
+        return written.spell(words.spell(self._recall(words.distinct)))
 
     def _ask(self, texts: pa.Array) -> pa.Array:
         # The library's result objects are large, so few are alive at a time.
@@ -103,6 +109,13 @@ class LibraryEncoder:
         return ids.take(rows)
 
 
+def _respelled(words: pa.Array) -> pa.Array:
+    """``Word,`` as ``word ,``, which a word-level tokenizer reads alike. Only words of ASCII letters change."""
+    letters, marks = pc.ascii_rtrim(words, _SENTENCE_MARKS), pc.ascii_ltrim(words, ascii_letters)
+    apart = pc.binary_join_element_wise(pc.ascii_lower(letters), marks, " ")
+    return pc.if_else(pc.ascii_is_alpha(letters), apart, words)
+
+
 @lru_cache(maxsize=1)
 def library_encoder(definition: str) -> LibraryEncoder:
     """The encoder that the tasks of this process share."""
