@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fibrescout.llm import arrays
-from fibrescout.llm.frames import KEY, attach, doc_id_of, keyed, map_slices, store, whole_text
+from fibrescout.llm.frames import KEY, attach_decisions, doc_id_of, keyed, map_slices, store, whole_text
 from fibrescout.operators.grouping import stack
 from fibrescout.operators.joins import skew_join
 
@@ -46,14 +46,15 @@ def mark_exact_duplicates(docs: DataFrame, *, block_bytes: int = 1024) -> DataFr
     """
     named = document_identities(docs, block_bytes=block_bytes)
     groups = named.groupBy("identity").agg(F.min(F.struct(*KEY)).alias("first"), F.sum("copies").alias("group_size"))
-    results = skew_join(named, groups, ["identity"]).select(
+    decisions = skew_join(named, groups, ["identity"]).select(
         *KEY,
+        "copies",
         "identity",
         doc_id_of("first.id").alias("keep_id"),
         "group_size",
         (F.struct(*KEY) == F.col("first")).alias("kept"),
     )
-    return attach(docs, results, once="kept")
+    return attach_decisions(docs, store(decisions, "exact-duplicates"))
 
 
 def document_identities(docs: DataFrame, *, block_bytes: int = 1024) -> DataFrame:
@@ -98,6 +99,7 @@ def _name_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
 
 def _cut_blocks(block_bytes: int, ids: pa.Array, variants: pa.Array, copies: pa.Array, data: pa.Array) -> list:
     """One row per block. The last block of a document may be short, and an empty document has an empty one."""
+    ids, variants, copies, data = _without_repeats(ids, variants, copies, data)
     content, bounds = arrays.run_together(data)
     per_document = np.maximum(1, -(-np.diff(bounds) // block_bytes))
     owner, position = arrays.owners(per_document), arrays.ranges(0, per_document)
@@ -109,3 +111,11 @@ def _cut_blocks(block_bytes: int, ids: pa.Array, variants: pa.Array, copies: pa.
     place = [ids.take(owner), variants.take(owner), pa.array(position)]
     carried = [block if leaders[row] == row else None for row, block in enumerate(blocks)]
     return [*place, copies.take(owner), *(column.take(leaders) for column in place), carried]
+
+
+def _without_repeats(ids: pa.Array, variants: pa.Array, copies: pa.Array, data: pa.Array) -> list[pa.Array]:
+    """Each document of a slice once, with the copies of all its rows."""
+    rows = pa.table([ids, variants, copies, np.arange(len(ids))], [*KEY, "copies", "row"])
+    found = rows.group_by(KEY, use_threads=False).aggregate([("copies", "sum"), ("row", "min")])
+    ids, variants, copies, firsts = (found[name].combine_chunks() for name in (*KEY, "copies_sum", "row_min"))
+    return [ids, variants, copies, data.take(firsts)]

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from fibrescout import storage
 from fibrescout.llm.arrays import lengths, slices
+from fibrescout.operators.joins import skew_join
 from fibrescout.session import default_settings
 
 # The columns that identify and order documents inside the operators.
@@ -63,22 +64,37 @@ def unfold(rows: DataFrame, struct: str, fields: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: F.col(struct)[name] for name in fields}).drop(struct)
 
 
-def attach(docs: DataFrame, results: DataFrame, *, once: str | None = None) -> DataFrame:
-    """Add to each row the columns that ``results`` lists under its ``KEY``, or nulls.
+def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """Add to each row the columns that ``results`` lists under its ``KEY``, or nulls."""
+    joined, key, found = _with_results(docs, results, "left")
+    return unfold(joined.drop(*key), found, results.drop(*KEY).columns)
 
-    The boolean result named by ``once`` stays true on only one of the rows that repeat an id and a text.
-    A hash of their other columns decides which.
+
+def attach_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Like ``attach``, for a stored table that tells of every ``KEY`` its ``copies`` and whether it is ``kept``.
+
+    Copies are rows that repeat an id and a text. Only one of them stays kept, and a hash of their other columns
+    decides which. They alone are shuffled again to settle that.
     """
-    found, tie, *key = (unused_name(docs, stem) for stem in ("found", "tie", *KEY))
-    others = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
-    rows = docs.withColumns({**dict(zip(key, _key_columns())), tie: others})
-    names = [name for name in results.columns if name not in KEY]
-    listed = results.select(*KEY, F.struct(*names)).toDF(*key, found)
-    joined = rows.join(listed, key, "left")
-    if once:
-        is_first = F.row_number().over(Window.partitionBy(*key).orderBy(tie)) == 1
-        joined = joined.withColumn(found, F.col(found).withField(once, F.col(found)[once] & is_first))
-    return unfold(joined.drop(tie, *key), found, names)
+    joined, key, found = _with_results(docs, decisions, "inner")
+    is_contested = F.col(found)["kept"] & (F.col(found)["copies"] > 1)
+    task, tie = (unused_name(docs, stem) for stem in ("task", "tie"))
+    others = F.xxhash64(F.struct("*").dropFields("text", found, *key).cast("string"))
+    copies = joined.where(is_contested).withColumns({tie: others, task: F.spark_partition_id()})
+
+    # A row may repeat any number of times, so only the first of each task's copies meet, under the null task.
+    is_first = F.row_number().over(Window.partitionBy(*key, task).orderBy(tie)) == 1
+    finalists = copies.withColumn(task, F.when(~is_first, F.col(task)))
+    settled = finalists.withColumn(found, F.col(found).withField("kept", F.isnull(task) & is_first))
+    rows = joined.where(~is_contested).union(settled.drop(task, tie))
+    return unfold(rows.drop(*key), found, decisions.drop(*KEY, "copies").columns)
+
+
+def _with_results(docs: DataFrame, results: DataFrame, how: str) -> tuple[DataFrame, list[str], str]:
+    """The rows joined to their results, with the working names of the key's columns and of the results' struct."""
+    found, *key = (unused_name(docs, stem) for stem in ("found", *KEY))
+    listed = results.select(*KEY, F.struct(*results.drop(*KEY).columns)).toDF(*key, found)
+    return skew_join(docs.withColumns(dict(zip(key, _key_columns()))), listed, key, how), key, found
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fibrescout.llm.frames import KEY, add_columns, attach, doc_id_of, keyed, store, whole_text
+from fibrescout.llm.frames import KEY, add_columns, attach_decisions, doc_id_of, keyed, store, whole_text
 from fibrescout.llm.pigeonhole import BITS, near_pairs
 from fibrescout.operators.graph import EDGES_PER_TASK, connected_components, relabel
 from fibrescout.operators.joins import skew_join
@@ -44,8 +44,11 @@ def mark_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distanc
     other; long texts count whole. A row without an id is kept only if no row of its group has one. Other columns
     pass through unless they have a result's name, and no rows give no rows.
     """
-    prints = store(keyed(with_fingerprints(docs, shingle_words=shingle_words), "fingerprint").distinct(), "simhash")
-    return attach(docs, fingerprint_groups(prints, max_distance), once="kept")
+    rows = keyed(with_fingerprints(docs, shingle_words=shingle_words), "fingerprint")
+    prints = store(rows.groupBy(*KEY, "fingerprint").agg(F.count("*").alias("copies")), "simhash")
+    decisions = store(fingerprint_groups(prints, max_distance), "near-duplicates")
+    release(prints)
+    return attach_decisions(docs, decisions)
 
 
 def fingerprint_groups(prints: DataFrame, max_distance: int) -> DataFrame:
@@ -60,8 +63,7 @@ def fingerprint_groups(prints: DataFrame, max_distance: int) -> DataFrame:
     keepers = labelled.groupBy("component").agg(F.min("first").alias("keeper"))
     by_fingerprint = skew_join(labelled, keepers, ["component"]).select("fingerprint", "keeper")
     return skew_join(prints, by_fingerprint, ["fingerprint"]).select(
-        *KEY,
-        "fingerprint",
+        *prints.columns,
         doc_id_of("keeper.id").alias("component_id"),
         (F.struct(*KEY) == F.col("keeper")).alias("kept"),
     )

@@ -36,7 +36,7 @@ _HEADER = np.dtype([("magic", "S8"), ("documents", "<u8"), ("blocks", "<u4"), ("
 _DOCUMENT = np.dtype([("id", "<i8"), ("end", "<i8")])
 _BLOCK_START = np.dtype([("minimum", "<u4"), ("plane", "<u4"), ("exception", "<u4")])
 
-_WRITTEN = "id long, variant long, sequence long, file string, n_documents long, n_tokens long, n_bytes long"
+_WRITTEN = "file string, n_documents long, n_tokens long, n_bytes long"
 _TOKENS_AT_ONCE = 2**20
 
 
@@ -64,11 +64,13 @@ def write_token_files(
     storage.make_folder(spark, path)
     definition = spark.sparkContext.broadcast(read_definition(tokenizer_file))
     write = partial(_write_task, storage.qualified(spark, path), definition, end_id, percentile, tokens_per_file)
-    ordered = frames.keyed_texts(docs).repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+    # The rows of one key are alike, so a range may end among them, by the task that they come from.
+    texts = frames.keyed_texts(docs).withColumn("task", F.spark_partition_id())
+    ordered = texts.repartitionByRange(*KEY, "task").drop("task").sortWithinPartitions(*KEY)
     written = frames.store(frames.map_tasks(ordered, write, _WRITTEN), "token-files")
 
     # This window has a row per file, not per document.
-    start = F.sum("n_tokens").over(Window.orderBy(*KEY, "sequence")) - F.col("n_tokens")
+    start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     written.select("file", start.alias("start"), "n_documents", "n_tokens", "n_bytes").write.parquet(f"{path}/manifest")
     storage.release(written)
 
@@ -170,22 +172,22 @@ def _write_task(
     tokens_per_file: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[list]:
-    """Write a task's sorted documents, and give a row for each file that starts with the key of its first."""
+    """Write a task's sorted documents, and give a row for each file."""
     encoder = library_encoder(definition.value)
     parts = (part for batch in batches for part in frames.sliced(batch.columns))
     for sequence, part in enumerate(parts):
-        first_key, builder = [column[:1] for column in part[:2]], TokenFileBuilder(percentile)
+        builder = TokenFileBuilder(percentile)
         while part:
             doc_ids, _, texts = part
             encoded = encoder.encode(texts)
             sizes = arrays.lengths(encoded)
             builder.add(doc_ids.to_numpy(), sizes + 1, np.insert(encoded.flatten().to_numpy(), sizes.cumsum(), end_id))
             part = next(parts, None) if builder.n_tokens < tokens_per_file else None
-        name = f"tokens-{TaskContext.get().partitionId():07}-{sequence:05}-{uuid.uuid4().hex}.pfor"
+        name = f"tokens-{TaskContext.get().partitionId():08}-{sequence:08}-{uuid.uuid4().hex}.pfor"
         file_system, location = _locate(folder, name)
         with file_system.open_output_stream(location) as target:
             n_bytes = builder.write(target)
-        yield [*first_key, [sequence], [name], [builder.n_documents], [builder.n_tokens], [n_bytes]]
+        yield [[name], [builder.n_documents], [builder.n_tokens], [n_bytes]]
 
 
 def _read_task(folder: str, with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
