@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from fibrescout.functions.site_keys import pack_site
 from fibrescout.functions.text import fold_spelling
-from fibrescout.operators.grouping import first_per_group, stack
+from fibrescout.operators.grouping import compare_counts, first_per_group, stack
 from fibrescout.operators.joins import lookup_join, skew_join
 from fibrescout.plans.companies import executives, staff_rows
 from fibrescout.storage import materialize
 from fibrescout.vocabulary import AVAILABLE, SALES_LEVELS, SHARED_DESKS
 
+# A chain has more sites and more branches than this. For any other company their product is linear in its rows.
+_CHAIN_FROM = 16
+
 
 def hierarchy_totals(prospects: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Distinct companies and sites under every manager, down to the executives.
@@ -21,35 +24,41 @@ def hierarchy_totals(prospects: DataFrame, portfolio: DataFrame) -> DataFrame:
     null names.
 
     A chain may have very many sites and be filed under very many branches, so the two are never paired.
-    Each site is credited to its most widely filed company, which carries the count to all its branches.
-    The site's other companies add it only to the branches where that one is missing.
+    Sites that house the same mix of chains are counted together, and the count is carried to the branches of
+    those chains. A site's other companies add it only to the branches that its chains do not reach.
     """
     site = pack_site(F.col("address_id"), F.col("unit_id")).alias("site")
     available = F.col("estado_fibra").eqNullSafe(AVAILABLE).cast("int").alias("available_sites")
     tenancies = materialize(prospects.select("rut", site, available), "tenancies")
     branches = materialize(_branches(tenancies.select("rut").distinct(), portfolio), "branches")
 
-    carriers = (
-        skew_join(tenancies, branches.groupBy("rut").count(), ["rut"])
-        .groupBy("site", "available_sites")
-        .agg(F.max_by("rut", F.struct("count", "rut")).alias("carrier"))
-    )
-    carried = carriers.groupBy(F.col("carrier").alias("rut")).agg(
+    sizes = compare_counts(["rut"], sites=tenancies, branches=branches)
+    chains = sizes.where(F.least("sites", "branches") > _CHAIN_FROM).select("rut")
+    chain_sites = materialize(_chain_mixes(skew_join(tenancies, chains, ["rut"], "left_semi")), "chain-sites")
+    mixes = chain_sites.groupBy("mix", "chains").agg(
         F.count("*").alias("sites"), F.sum("available_sites").alias("available_sites")
     )
-    by_company = skew_join(branches, carried, ["rut"], "left").withColumn("companies", F.lit(1))
+    members = mixes.withColumn("rut", F.explode("chains")).drop("chains")
+    by_mix = skew_join(members.hint("merge"), branches, ["rut"]).drop("rut").distinct()
 
-    cotenants = skew_join(tenancies.select("rut", "site"), carriers, ["site"]).where("rut <> carrier")
-    reached = skew_join(cotenants, branches, ["rut"])
-    uncounted = skew_join(reached, branches.toDF("carrier", "branch"), ["carrier", "branch"], "left_anti")
+    others = skew_join(tenancies, chains, ["rut"], "left_anti")
+    reached = skew_join(skew_join(others, chain_sites.select("site", "mix"), ["site"], "left"), branches, ["rut"])
+    uncounted = skew_join(reached, by_mix.select("mix", "branch"), ["branch", "mix"], "left_anti")
     by_site = uncounted.selectExpr("branch", "site", "1 AS sites", "available_sites").distinct()
 
     counts = ("companies", "sites", "available_sites")
     names = (F.get("branch", position).alias(level) for position, level in enumerate(SALES_LEVELS))
-    totals = stack([by_company, by_site]).groupBy("branch").agg(*(F.sum(name).alias(name) for name in counts))
+    credits = stack([branches.withColumn("companies", F.lit(1)), by_mix, by_site])
+    totals = credits.groupBy("branch").agg(*(F.sum(name).alias(name) for name in counts))
     return totals.select(F.size("branch").alias("depth"), *names, *counts)
 
 
+def _chain_mixes(tenancies: DataFrame) -> DataFrame:
+    """Each site with the sorted list of its ``chains``, and a digest of that list as its ``mix``."""
+    listed = tenancies.groupBy("site", "available_sites").agg(F.sort_array(F.collect_set("rut")).alias("chains"))
+    return listed.withColumn("mix", F.unhex(F.sha2(F.to_json("chains"), 256)))
+
+
 def _branches(companies: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Each company with each ``branch`` it comes under: the names from the top down to some depth."""
     staffed = lookup_join(companies, staff_rows(portfolio).distinct(), "rut")
