@@ -75,6 +75,18 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def hidden_sibling(spark: SparkSession, path: str, purpose: str) -> str:
+    """An unused path in the folder ``_<purpose>`` beside ``path``, which readers of their parent skip."""
+    parent, _, name = qualified(spark, path).rpartition("/")
+    return f"{parent}/_{purpose}/{name}-{uuid.uuid4().hex}"
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Free a path that may be taken. What was there is kept under ``_retired`` beside it."""
+    if exists(spark, path):
+        rename(spark, path, hidden_sibling(spark, path, "retired"))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file that does not exist yet."""
     file_system, location = _locate(spark, path)
@@ -143,9 +155,10 @@ def release(*tables: DataFrame) -> None:
 
 
 def write_marked(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace a Parquet folder. Its success marker appears only once all its files are in place."""
+    """Write a Parquet folder and retire any earlier one. The success marker appears once all files are in place."""
+    retire(rows.sparkSession, path)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    writer.parquet(path, partitionBy=list(partition_by))
 
 
 def mark(spark: SparkSession, path: str) -> None:

@@ -58,3 +58,12 @@ def test_only_scratch_tables_are_released(spark, tmp_path):
     storage.release(given, stored, stored)
     assert given.count() == 3
     assert not any(storage.exists(spark, path) for path in stored.inputFiles())
+
+
+def test_rewriting_a_folder_keeps_what_it_held_out_of_sight(spark, tmp_path):
+    folder = tmp_path / "batch=1"
+    storage.write_marked(spark.range(3), str(folder))
+    (folder / "notes.txt").write_text("someone else's")
+    storage.write_marked(spark.range(1), f"{folder}/")
+    assert spark.read.parquet(str(tmp_path)).collect() == [(0, 1)]
+    assert [file.read_text() for file in tmp_path.glob("_retired/*/notes.txt")] == ["someone else's"]
