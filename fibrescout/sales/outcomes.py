@@ -8,7 +8,7 @@ from fibrescout.functions.text import ascii_capitals
 from fibrescout.operators.grouping import first_per_group, stack
 from fibrescout.operators.joins import skew_join
 from fibrescout.plans.subscriptions import in_force
-from fibrescout.vocabulary import PROMISING_OUTCOMES
+from fibrescout.vocabulary import ANSWERED_OUTCOMES, PROMISING_OUTCOMES
 
 # The normal quantile of a two-sided 95% interval.
 _Z = 1.96
@@ -48,6 +48,33 @@ def attribute_sales(subscriptions: DataFrame, calls: DataFrame, max_days: int =
     return skew_join(sales, credited, ["rut", "sale_date"], "left").select("rut", "line", "sale_date", "call.*")
 
 
+def yield_by_attempt(calls: DataFrame, sales: DataFrame, companies: DataFrame, rest_days: int = 30) -> DataFrame:
+    """Per segment, how often the first, second and each later attempt reaches someone and earns one of the ``sales``.
+
+    All calls to a company on one day are one attempt, and the count starts anew after a pause of more than
+    ``rest_days``. ``mean_pause`` is the days since the attempt before. Companies that ``companies`` does not list
+    have a null segment, and calls without a company or a date are left out.
+    """
+    events = [
+        keyed_calls(calls).select("rut", "call_date", F.col("outcome").isin(*ANSWERED_OUTCOMES).alias("reached")),
+        sales.selectExpr("rut", "call_date", "true AS sold"),
+    ]
+    days = stack(events).dropna(subset=["rut", "call_date"]).groupBy("rut", "call_date")
+    in_order = Window.partitionBy("rut").orderBy("call_date")
+    gap, number = F.datediff("call_date", F.lag("call_date").over(in_order)), F.col("number")
+    attempts = (
+        days.agg(*(F.bool_or(name).alias(name) for name in ("reached", "sold")))
+        .withColumns({"pause": F.when(gap <= rest_days, gap), "number": F.row_number().over(in_order)})
+        .withColumn("attempt", number - F.max(F.when(F.isnull("pause"), number)).over(in_order) + 1)
+    )
+    totals = attempts.join(companies, "rut", "left").groupBy("segmento", "attempt").agg(
+        F.count("*").alias("attempts"),
+        *(F.count_if(name).alias(name) for name in ("reached", "sold")),
+        F.avg("pause").alias("mean_pause"),
+    )
+    return totals.selectExpr("*", "reached / attempts AS reach_rate", "sold / attempts AS sale_rate")
+
+
 def uptake_against_controls(
     members: DataFrame, calls: DataFrame, subscriptions: DataFrame, window_days: int = 60
 ) -> DataFrame:

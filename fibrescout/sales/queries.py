@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fibrescout.plans.companies import target_companies
 from fibrescout.plans.sites import find_prospects, site_states, target_sites
 from fibrescout.sales.accounts import referral_routes, site_clusters
 from fibrescout.sales.campaigns import control_group, copper_leads, free_month_calls, top_leads
 from fibrescout.sales.hierarchy import hierarchy_totals, suggest_executives
-from fibrescout.sales.outcomes import attribute_sales, uptake_against_controls
+from fibrescout.sales.outcomes import attribute_sales, uptake_against_controls, yield_by_attempt
 from fibrescout.sales.products import association_rules, holding_benchmarks
 from fibrescout.sales.timing import after_disconnection, before_release
 from fibrescout.sources.definitions import (
@@ -113,3 +114,11 @@ def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_attribution(spark: SparkSession, data_dir: str, max_days: int = 60) -> DataFrame:
     """Each newly billed line with the last promising sales call that its holder received."""
     return attribute_sales(*open_sources(spark, data_dir).tables(SUBSCRIPTIONS, SALES_CALLS).values(), max_days)
+
+
+def call_attempt_yield(spark: SparkSession, data_dir: str, process_date: date = REPORT_DATE) -> DataFrame:
+    """How often the first, second and each later call to a company reaches someone and leads to a sale."""
+    tables = open_sources(spark, data_dir)
+    subscriptions, calls = tables.tables(SUBSCRIPTIONS, SALES_CALLS).values()
+    companies = target_companies(tables.current_rows(SEGMENTS, process_date))
+    return yield_by_attempt(calls, attribute_sales(subscriptions, calls), companies)

@@ -57,6 +57,9 @@ SHARED_DESKS = ("MESA COMPARTIDA",)
 PROMISING_OUTCOMES = ("INTERESADO", "VOLVER A LLAMAR")
 OPT_OUT = "NO LLAMAR"
 
+# The outcomes which show that someone at the company answered.
+ANSWERED_OUTCOMES = (*PROMISING_OUTCOMES, "RECHAZA", OPT_OUT)
+
 # Levels of the sales hierarchy, from the top down, and their portfolio columns.
 SALES_LEVELS = {
     "gerente": "nombre_gerente_comercial",
