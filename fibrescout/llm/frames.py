@@ -76,18 +76,24 @@ def attach_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     Copies are rows that repeat an id and a text. Only one of them stays kept, and a hash of their other columns
     decides which. They alone are shuffled again to settle that.
     """
-    joined, key, found = _with_results(docs, decisions, "inner")
+    rows, key, found = _with_results(docs, decisions, "inner")
+    if not decisions.where("kept AND copies > 1").isEmpty():
+        rows = _keep_one_copy(rows, key, found)
+    return unfold(rows.drop(*key), found, decisions.drop(*KEY, "copies").columns)
+
+
+def _keep_one_copy(rows: DataFrame, key: list[str], found: str) -> DataFrame:
     is_contested = F.col(found)["kept"] & (F.col(found)["copies"] > 1)
-    task, tie = (unused_name(docs, stem) for stem in ("task", "tie"))
+    task, tie = (unused_name(rows, stem) for stem in ("task", "tie"))
     others = F.xxhash64(F.struct("*").dropFields("text", found, *key).cast("string"))
-    copies = joined.where(is_contested).withColumns({tie: others, task: F.spark_partition_id()})
+    copies = rows.where(is_contested).withColumns({tie: others, task: F.spark_partition_id()})
 
     # A row may repeat any number of times, so only the first of each task's copies meet, under the null task.
     is_first = F.row_number().over(Window.partitionBy(*key, task).orderBy(tie)) == 1
     finalists = copies.withColumn(task, F.when(~is_first, F.col(task)))
     settled = finalists.withColumn(found, F.col(found).withField("kept", F.isnull(task) & is_first))
-    rows = joined.where(~is_contested).union(settled.drop(task, tie))
-    return unfold(rows.drop(*key), found, decisions.drop(*KEY, "copies").columns)
+    # A union pins the aliases of its first side. New ones leave both sides alike below, so they share a shuffle.
+    return rows.where(~is_contested).toDF(*rows.columns).union(settled.drop(task, tie))
 
 
 def _with_results(docs: DataFrame, results: DataFrame, how: str) -> tuple[DataFrame, list[str], str]:

@@ -6,11 +6,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from corpus_pipeline import drop_near_duplicates
 from fibrescout.llm import frames
 from fibrescout.llm.exact_dedup import _cut_blocks, mark_exact_duplicates
 from fibrescout.llm.simhash import mark_near_duplicates
 from fibrescout.llm.token_files import read_token_files, write_token_files
-from fibrescout.storage import scratch_folder
+from fibrescout.session import default_settings
+from fibrescout.storage import materialize, scratch_folder
 from tests.llm.corpus import tokenizer_file
 from tests.support import bag, largest_task_share
 
@@ -40,6 +42,13 @@ def test_the_kept_copy_does_not_depend_on_the_partitioning(docs):
     assert bag(first, "fetch") == bag(second, "fetch")
 
 
+@pytest.mark.parametrize("condition", ["true", f"doc_id <> {REPEATED_ID}"])
+def test_dropping_rows_shuffles_their_texts_once(spark, docs, condition):
+    kept = drop_near_duplicates(spark, materialize(docs.where(condition), "test"), "")
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert kept._jdf.queryExecution().executedPlan().toString().count("FileScan parquet [doc_id") == 1
+
+
 def test_results_reach_the_copies_in_many_tasks(docs):
     counted = frames.attach(docs, frames.keyed(docs).groupBy(*frames.KEY).count())
     assert bag(counted, "count") == {(1,): ROWS // 2, (ROWS // 2,): ROWS // 2}
