@@ -4,38 +4,44 @@ The two n-gram models are matched (Moore and Lewis, "Intelligent selection of la
 They have one vocabulary, one order and one smoothing, and the background counts are scaled down to the size of
 the target. A document's own n-grams are taken out of both before it is scored, so every score is a held-out one.
 
-Every n-gram of every document is counted exactly. The counts grow with the corpus, so they are neither collected
-nor broadcast, but stored in shards. Documents are encoded once, into blocks. A block asks each shard for the
-counts of its distinct n-grams, so that even the most frequent n-gram travels only once per block.
+Every word and n-gram of every document is counted exactly. The vocabulary and the counts grow with the corpus, so
+they are neither collected nor broadcast, but kept in shards. Documents are split into words once, in blocks. A block
+asks the shards for the numbers of its distinct words, and then for the counts of its distinct n-grams, so that even
+the most frequent one travels only once per block.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fibrescout.llm import arrays, frames
-from fibrescout.llm.vocabulary import most_frequent
 from fibrescout.operators.grouping import stack
 from fibrescout.operators.joins import skew_join
+from fibrescout.session import default_settings
 from fibrescout.storage import release
 
-# An n-gram is a number with 16 bits per token, the last token lowest. No token is 0, so 0 is the empty n-gram.
-_TOKEN_BITS = 16
+# An n-gram is a number that spells out its tokens, the last one lowest, in as many 64-bit limbs as they need.
+# No token is 0, so 0 is the empty n-gram.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-MAX_ORDER = 64 // _TOKEN_BITS
-MAX_VOCABULARY = 2**_TOKEN_BITS - _FIRST_WORD
+MAX_ORDER = 4
 
+_WORDS_PER_SHARD = 2**19
 _NGRAMS_PER_SHARD = 2**19
-_BLOCK_BYTES = 2**20
+
+# A block or a shard is one row of a megabyte or more, so Spark's usual batches of thousands would hold whole files.
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "8",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(arrays.SLICE_BYTES),
+}
 
 _BLOCKS = "ids array<long>, variants array<long>, in_target array<boolean>, n_tokens long, packed binary"
 _MESSAGES = "shard long, block long, packed binary"
@@ -47,99 +53,177 @@ def cross_entropy_difference(
     target_ids: DataFrame,
     *,
     order: int = 2,
-    vocabulary_size: int = MAX_VOCABULARY,
+    vocabulary_size: int | None = None,
     smoothing: float = 1000.0,
 ) -> DataFrame:
     """Score every document against those whose ``doc_id`` is in ``target_ids``.
 
     Adds ``n_tokens``, the bits per token ``target_loss`` and ``background_loss``, and their ``loss_difference``:
     the lower, the more like the target. Tokens are lower-cased runs of letters and digits, and the end of the text.
-    The vocabulary has the most frequent words that occur twice or more, ties by spelling; the others are one
-    unknown word. ``smoothing`` is the weight, in occurrences, that a context gives to the next shorter one.
+    The vocabulary has every word that occurs twice or more; the others are one unknown word. A caller who wants
+    a smaller one gives ``vocabulary_size``, and gets the most frequent words, ties by spelling. ``smoothing`` is the
+    weight, in occurrences, that a context gives to the next shorter one.
 
     A null or empty text is scored on its end alone, and a long one whole. Repeated rows each count, and get one
     score. A row without an id is never a target, and without a target every difference is 0. Other columns pass
     through unless they have a result's name, and no rows give no rows.
     """
-    if not (1 <= order <= MAX_ORDER and 0 <= vocabulary_size <= MAX_VOCABULARY and smoothing > 0):
-        raise ValueError(f"order must be 1 to {MAX_ORDER}, vocabulary_size up to {MAX_VOCABULARY}, smoothing positive")
-    vocabulary = shared_vocabulary(docs, vocabulary_size)
-    blocks = _encoded_blocks(docs, target_ids, vocabulary)
-    symbols = len(vocabulary) + _FIRST_WORD - 1
-    most_ngrams = min((blocks.agg(F.sum("n_tokens")).first()[0] or 0) * (order - 1), symbols**order)
-    # Each block sends a message to each shard, so there are no more shards than the counts need.
-    models = _Models(order, symbols, smoothing, shards=most_ngrams // _NGRAMS_PER_SHARD + 1)
+    if not (1 <= order <= MAX_ORDER and (vocabulary_size or 0) >= 0 and smoothing > 0):
+        raise ValueError(f"order must be 1 to {MAX_ORDER}, vocabulary_size not negative, smoothing positive")
+    spelled = _spelled_blocks(docs, target_ids)
+    with default_settings(docs.sparkSession, _SMALL_BATCHES):
+        blocks, n_words, token_bits = _numbered_blocks(spelled, vocabulary_size)
+        release(spelled)
+        symbols = n_words + _FIRST_WORD - 1
+        most_ngrams = symbols + min(_total(blocks, "n_tokens") * (order - 1), symbols**order)
+        # Each block sends a message to each shard, so there are no more shards than the counts need.
+        models = _Models(order, symbols, token_bits, smoothing, shards=most_ngrams // _NGRAMS_PER_SHARD + 1)
+        scores = _scores(blocks, models)
+    release(blocks)
+    return frames.attach(docs, scores)
+
 
+def _scores(blocks: DataFrame, models: "_Models") -> DataFrame:
+    """A stored table of the scores of all documents in the blocks."""
     parcels = frames.map_tasks(blocks, partial(models.send, with_counts=True), _MESSAGES)
-    counts = frames.store(frames.map_groups(parcels, "shard", _add_up, _MESSAGES), "ngram-counts")
+    added = frames.map_groups(parcels, "shard", partial(_add_up, models.limbs), _MESSAGES)
+    counts = frames.store(added, "ngram-counts")
     requests = frames.map_tasks(blocks, partial(models.send, with_counts=False), _MESSAGES)
     # A shard's counts have no block, so they arrive just ahead of its requests.
     queue = counts.union(requests).repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("block"))
-    replies = frames.map_tasks(queue, _answer, _MESSAGES)
+    replies = frames.map_tasks(queue, partial(_answer, models.limbs), _MESSAGES)
     scored = frames.map_groups(stack([blocks, replies]), "block", models.score, _SCORES)
     scores = frames.store(scored.dropDuplicates(list(frames.KEY)), "cross-entropy")
-    release(blocks, counts)
-    return frames.attach(docs, scores)
-
+    release(counts)
+    return scores
 
-def shared_vocabulary(docs: DataFrame, size: int) -> pa.Array:
-    """The ``size`` most frequent words among those that occur more than once in all documents."""
 
-    def count(texts: pa.Array) -> list:
-        words = arrays.split_terms(texts)
-        return [words.distinct, words.counts()]
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
 
-    counts = frames.map_slices(docs.select(frames.whole_text()), count, "word string, n long")
-    return pa.array(sorted(row.word for row in most_frequent(counts, size).collect()), pa.string())
 
-
-def _encoded_blocks(docs: DataFrame, target_ids: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """Texts are encoded where they lie, so only two bytes per word are shuffled to meet the target ids."""
-    encode = partial(_encode, docs.sparkSession.sparkContext.broadcast(vocabulary))
-    encoded = frames.map_slices(frames.keyed_texts(docs), encode, "id long, variant long, tokens binary")
+def _spelled_blocks(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """Stored blocks of documents, each of which lists its distinct ``words`` and numbers them for itself."""
     targets = target_ids.select(F.col("doc_id").cast("long").alias("id"), F.lit(True).alias("in_target")).distinct()
     # The target grows with the corpus, so it is not broadcast.
-    flagged = skew_join(encoded, targets.hint("merge"), ["id"], "left").fillna({"in_target": False})
-    blocks = frames.map_slices(flagged.select(*frames.KEY, "in_target", "tokens"), _as_blocks, _BLOCKS)
-    return frames.store(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+    flagged = skew_join(frames.keyed_texts(docs), targets.hint("merge"), ["id"], "left").fillna({"in_target": False})
+    schema = f"{_BLOCKS}, n_words long, words binary"
+    blocks = frames.map_slices(flagged.select(*frames.KEY, "in_target", "text"), _as_block, schema)
+    return frames.store(blocks.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
 
 
-def _encode(vocabulary: Broadcast, ids: pa.Array, variants: pa.Array, texts: pa.Array) -> list:
-    """Each document's tokens, with a boundary token at the end."""
+def _as_block(ids: pa.Array, variants: pa.Array, in_target: pa.Array, texts: pa.Array) -> list:
+    """A slice of documents as one row, with a boundary token at the end of each."""
     words = arrays.split_terms(texts)
-    numbers = pc.add(pc.index_in(words.distinct, vocabulary.value), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
-    tokens = np.insert(numbers.astype(np.uint16)[words.indices], words.per_text.cumsum(), _BOUNDARY)
-    bounds = tokens.itemsize * arrays.offsets(words.per_text + 1)
-    return [ids, variants, arrays.cut(tokens.tobytes(), bounds[:-1], bounds[1:])]
-
-
-def _as_blocks(ids: pa.Array, variants: pa.Array, in_target: pa.Array, tokens: pa.Array) -> list:
-    """Consecutive documents as one row each time they fill a block."""
-    sizes = np.array([part.stop - part.start for part in arrays.slices(arrays.lengths(tokens), _BLOCK_BYTES)])
-    *listed, pieces = (arrays.as_lists(column, sizes) for column in (ids, variants, in_target, tokens.cast("binary")))
-    packed = pc.binary_join(pieces, b"")
-    return [*listed, arrays.lengths(packed) // (_TOKEN_BITS // 8), packed]
+    tokens = np.insert(words.indices + _FIRST_WORD, words.per_text.cumsum(), _BOUNDARY)
+    listed = (arrays.as_lists(column, np.array([len(texts)])) for column in (ids, variants, in_target))
+    spellings = _pack_words(words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    return [*listed, [len(tokens)], [_pack(tokens[None])], [len(words.distinct)], [spellings]]
+
+
+def _numbered_blocks(spelled: DataFrame, vocabulary_size: int | None) -> tuple[DataFrame, int, int]:
+    """Stored blocks whose tokens are from one vocabulary, the number of its words, and the bits that a token needs."""
+    shards = _total(spelled, "n_words") // _WORDS_PER_SHARD + 1
+    messages = frames.map_tasks(spelled, partial(_send_words, shards), f"{_MESSAGES}, words binary")
+    first_unwanted = None
+    if vocabulary_size is not None:
+        repeated = frames.map_groups(messages, "shard", _list_words, "word binary, n long")
+        first_unwanted = repeated.orderBy(F.desc("n"), "word").offset(vocabulary_size).first()
+    number = partial(_number_words, shards, first_unwanted)
+    replies = frames.store(frames.map_groups(messages, "shard", number, f"{_MESSAGES}, n_words long"), "word-numbers")
+    n_words, fullest = (value or 0 for value in replies.agg(F.sum("n_words"), F.max("n_words")).first())
+
+    answered = stack([spelled, replies.where("block IS NOT NULL")])
+    renumbered = frames.map_groups(answered, "block", partial(_renumber, shards), f"{_BLOCKS}, block long")
+    blocks = frames.store(renumbered, "token-blocks")
+    release(replies)
+    return blocks, n_words, (_FIRST_WORD + fullest * shards).bit_length()
+
+
+def _words_by_shard(row: dict, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct words in order of shard, with their shards and the block's own numbers for them."""
+    words = _unpack_words(row["words"])
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    shard_of = (hashes % shards).astype(np.min_scalar_type(shards))
+    by_shard = np.argsort(shard_of, kind="stable")
+    return np.array(words, object)[by_shard], shard_of[by_shard], by_shard + _FIRST_WORD
+
+
+def _send_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """For each block and shard, a message with the block's words that belong to the shard, and their counts."""
+    for row in _rows(batches):
+        words, shard_of, own_numbers = _words_by_shard(row, shards)
+        counts = np.bincount(_unpack(row["packed"], 1)[0])[own_numbers]
+        firsts = np.flatnonzero(arrays.changes(shard_of))
+        parts = [slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(words)])]
+        packed = [_pack(counts[None, part]) for part in parts]
+        yield [shard_of[firsts], [row["block"]] * len(parts), packed, [_pack_words(words[part]) for part in parts]]
+
+
+def _count_words(messages: list[dict]) -> tuple[arrays.Words, pa.Table]:
+    """The words of one shard's messages, and those that occur twice or more, by falling count and then by spelling."""
+    words = arrays.Words.of(pa.array((_unpack_words(row["words"]) for row in messages), pa.list_(pa.large_binary())))
+    totals = np.bincount(words.indices, np.hstack([_unpack(row["packed"], 1)[0] for row in messages]))
+    counted = pa.table({"word": words.distinct, "n": totals.astype(np.int64), "index": np.arange(len(totals))})
+    return words, counted.filter(totals > 1).sort_by([("n", "descending"), ("word", "ascending")])
+
+
+def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    _, repeated = _count_words(list(_rows(batches)))
+    yield [repeated["word"].to_pylist(), repeated["n"].to_numpy()]
+
+
+def _number_words(shards: int, first_unwanted: Row | None, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Reply to each message of one shard with the tokens of its words. A row without a block tells how many it knows.
+
+    The shards take turns with the numbers, so none has to know of another. Frequent words get low ones, to pack well.
+    """
+    messages = list(_rows(batches))
+    shard = messages[0]["shard"]
+    words, known = _count_words(messages)
+    if first_unwanted is not None:
+        word, n = first_unwanted
+        known = known.filter((pc.field("n") > n) | (pc.field("n") == n) & (pc.field("word") < word))
+    tokens = np.full(len(words.distinct), _UNKNOWN)
+    tokens[known["index"].to_numpy()] = _FIRST_WORD + shard + shards * np.arange(len(known))
+    packed = [_pack(part[None]) for part in np.split(tokens[words.indices], words.per_text.cumsum()[:-1])]
+    yield [[shard] * len(packed), [row["block"] for row in messages], packed, [None] * len(packed)]
+    yield [[shard], [None], [None], [len(known)]]
+
+
+def _renumber(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """One block, with the tokens from the replies of its shards in place of its own numbers."""
+    row, *replies = _block_and_replies(batches)
+    *_, own_numbers = _words_by_shard(row, shards)
+    tokens = np.arange(_FIRST_WORD + len(own_numbers))
+    if replies:
+        tokens[own_numbers] = np.hstack([_unpack(reply["packed"], 1)[0] for reply in replies])
+    row["packed"] = _pack(tokens[_unpack(row["packed"], 1)])
+    yield [[row[name]] for name in ("ids", "variants", "in_target", "n_tokens", "packed", "block")]
 
 
 class _Block:
     """The n-grams of a stored block: the distinct ones in order of shard, and which of them end at each token."""
 
-    def __init__(self, row: dict, order: int, shards: int):
-        tokens = np.frombuffer(row["packed"], np.uint16).astype(np.uint64)
+    def __init__(self, row: dict, models: "_Models"):
+        tokens = _unpack(row["packed"], 1)[0].view(np.uint64)
         self.sizes = np.diff(np.flatnonzero(tokens == _BOUNDARY), prepend=-1)
         self.owner, self.position = arrays.owners(self.sizes), arrays.ranges(0, self.sizes)
         self.in_target = np.array(row["in_target"])[self.owner]
 
-        ending = np.zeros(len(tokens), np.uint64)
-        distinct, which = [np.zeros(1, np.uint64)], [np.zeros(len(tokens), np.int64)]
-        for back in range(order):
-            ending = ending | np.where(self.position >= back, np.roll(tokens, back), _BOUNDARY) << _TOKEN_BITS * back
-            found, inverse = np.unique(ending, return_inverse=True)
+        ending = np.zeros((models.limbs, len(tokens)), np.uint64)
+        distinct, which = [_from_limbs(np.zeros((models.limbs, 1), np.uint64))], [np.zeros(len(tokens), np.int64)]
+        for back in range(models.order):
+            limb, digit = divmod(back, 64 // models.token_bits)
+            earlier = np.where(self.position >= back, np.roll(tokens, back), _BOUNDARY)
+            ending[-1 - limb] |= earlier << models.token_bits * digit
+            found, inverse = np.unique(_from_limbs(ending), return_inverse=True)
             which.append(inverse + sum(map(len, distinct)))
             distinct.append(found)
 
         ngrams = np.concatenate(distinct)
-        shard_of = (arrays.scramble(ngrams) % shards).astype(np.min_scalar_type(shards))
+        hashes = reduce(lambda mixed, limb: arrays.scramble(mixed ^ limb), _to_limbs(ngrams), 0)
+        shard_of = (hashes % models.shards).astype(np.min_scalar_type(models.shards))
         by_shard = np.argsort(shard_of, kind="stable")
         place = np.empty(len(ngrams), np.int64)
         place[by_shard] = np.arange(len(ngrams))
@@ -163,13 +247,19 @@ class _Block:
 class _Models:
     order: int
     symbols: int
+    token_bits: int
     smoothing: float
     shards: int
 
+    @property
+    def limbs(self) -> int:
+        """How many 64-bit numbers an n-gram takes."""
+        return (self.order - 1) // (64 // self.token_bits) + 1
+
     def send(self, batches: Iterator[pa.RecordBatch], with_counts: bool) -> Iterator[list]:
         """For each block and shard, a message with the block's n-grams that belong to the shard."""
         for row in _rows(batches):
-            block = _Block(row, self.order, self.shards)
+            block = _Block(row, self)
             columns = [block.ngrams, *(block.counts() if with_counts else [])]
             firsts = np.flatnonzero(arrays.changes(block.shard_of))
             bounds = pairwise([*firsts.tolist(), len(block.ngrams)])
@@ -178,8 +268,8 @@ class _Models:
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         """The scores of one block's documents, from the block and the replies of its shards."""
-        row, *replies = sorted(_rows(batches), key=lambda row: -1 if row["shard"] is None else row["shard"])
-        block = _Block(row, self.order, self.shards)
+        row, *replies = _block_and_replies(batches)
+        block = _Block(row, self)
         totals = np.hstack([_unpack(reply["packed"], 2) for reply in replies])
         membership = np.array([block.in_target, np.ones_like(block.in_target)])
 
@@ -202,27 +292,27 @@ class _Models:
         yield [row["ids"], row["variants"], block.sizes, target, background, target - background]
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _add_up(limbs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """One shard's n-grams with their two total counts. Its messages are added up a few at a time."""
-    ngrams, counts, shard = np.empty(0, np.uint64), np.empty((2, 0), np.int64), None
+    ngrams, counts, shard = _from_limbs(np.empty((limbs, 0), np.uint64)), np.empty((2, 0), np.int64), None
     for batch in batches:
         shard = batch["shard"][:1]
         for part in arrays.slices(arrays.lengths(batch["packed"])):
-            tables = [_unpack_sorted(packed, 2) for packed in batch["packed"][part].to_pylist()]
+            tables = [_unpack_sorted(packed, limbs, 2) for packed in batch["packed"][part].to_pylist()]
             ngrams, which = np.unique(np.concatenate([ngrams, *(keys for keys, _ in tables)]), return_inverse=True)
             counts = np.array([np.bincount(which, row) for row in np.hstack([counts, *(more for _, more in tables)])])
     yield [shard, [None], [_pack_sorted(ngrams, *counts)]]
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _answer(limbs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Reply to each request with the counts of its n-grams, holding one shard at a time."""
     for batch in batches:
         replies = []
         for row in _rows([batch]):
             if row["block"] is None:
-                ngrams, counts = _unpack_sorted(row["packed"], 2)
+                ngrams, counts = _unpack_sorted(row["packed"], limbs, 2)
             else:
-                replies.append(_pack(counts[:, np.searchsorted(ngrams, _unpack_sorted(row["packed"], 0)[0])]))
+                replies.append(_pack(counts[:, np.searchsorted(ngrams, _unpack_sorted(row["packed"], limbs, 0)[0])]))
         asked = batch.select(["shard", "block"]).drop_null()
         yield [*asked.columns, replies]
 
@@ -233,6 +323,28 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch[part].to_pylist()
 
 
+def _block_and_replies(batches: Iterator[pa.RecordBatch]) -> list[dict]:
+    return sorted(_rows(batches), key=lambda row: -1 if row["shard"] is None else row["shard"])
+
+
+def _from_limbs(limbs: np.ndarray) -> np.ndarray:
+    """Sortable n-grams from a row per limb, the highest first: integers if one limb holds them, or else bytes."""
+    return limbs[0] if len(limbs) == 1 else np.ascontiguousarray(limbs.T, ">u8").ravel().view(f"S{8 * len(limbs)}")
+
+
+def _to_limbs(ngrams: np.ndarray) -> np.ndarray:
+    limbs = ngrams.itemsize // 8
+    return ngrams[None] if limbs == 1 else ngrams.view(">u8").reshape(-1, limbs).T.astype(np.uint64)
+
+
+def _pack_words(words: np.ndarray) -> bytes:
+    return zstandard.compress(b" ".join(words.tolist()), 1)
+
+
+def _unpack_words(packed: bytes) -> list[bytes]:
+    return zstandard.decompress(packed).split()
+
+
 def _pack(columns: np.ndarray) -> bytes:
     """Compress rows of small integers, with their bytes grouped by significance so that the zeros lie together."""
     by_byte = np.ascontiguousarray(columns, "<i8").view(np.uint8).reshape(len(columns), -1, 8)
@@ -245,10 +357,11 @@ def _unpack(packed: bytes, n_columns: int) -> np.ndarray:
 
 
 def _pack_sorted(ngrams: np.ndarray, *counts: np.ndarray) -> bytes:
-    """Ascending n-grams, as their differences, with any columns of counts."""
-    return _pack(np.array([np.diff(ngrams.view(np.int64), prepend=0), *(column.astype(np.int64) for column in counts)]))
+    """Ascending n-grams, as the differences of their limbs, with any columns of counts."""
+    steps = np.diff(_to_limbs(ngrams).view(np.int64), prepend=0)
+    return _pack(np.array([*steps, *(column.astype(np.int64) for column in counts)]))
 
 
-def _unpack_sorted(packed: bytes, n_counts: int) -> tuple[np.ndarray, np.ndarray]:
-    columns = _unpack(packed, 1 + n_counts)
-    return columns[0].cumsum().view(np.uint64), columns[1:]
+def _unpack_sorted(packed: bytes, limbs: int, n_counts: int) -> tuple[np.ndarray, np.ndarray]:
+    columns = _unpack(packed, limbs + n_counts)
+    return _from_limbs(columns[:limbs].cumsum(axis=1).view(np.uint64)), columns[limbs:]

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from fibrescout.llm import cross_entropy
 from fibrescout.llm.cross_entropy import cross_entropy_difference
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -59,6 +60,27 @@ def test_against_plain_counting(shuffling_spark, order, vocabulary_size):
     assert all(row[2:] == pytest.approx(expected[row[:2]]) for row in scored)
 
 
+@pytest.mark.parametrize("order", [2, 4])
+def test_every_repeated_word_counts_however_many_there_are(shuffling_spark, order):
+    spark, filler = shuffling_spark, " ".join(f"a{number} a{number}" for number in range(66_000))
+    rows = [(0, filler), (1, "zest"), (2, "zest"), (3, "zinc"), (4, "zinc"), (5, "a7 a8 once")]
+    scored = cross_entropy_difference(documents(spark, rows), ids(spark, [0, 1]), order=order).collect()
+    differences = {row.doc_id: row.loss_difference for row in scored}
+    assert differences[2] < differences[4]
+    expected = by_counting(rows, {0, 1}, order, None, 1000.0)
+    assert len(scored) == len(rows) and all(row[2:] == pytest.approx(expected[row[:2]]) for row in scored)
+
+
+def test_many_shards_score_as_one(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "_WORDS_PER_SHARD", 50)
+    monkeypatch.setattr(cross_entropy, "_NGRAMS_PER_SHARD", 200)
+    spark, generator = shuffling_spark, random.Random(5)
+    rows, targets = [*((doc_id, prose(generator, 3 * doc_id)) for doc_id in range(40)), *ODD_ROWS], {*range(0, 40, 3)}
+    scored = cross_entropy_difference(documents(spark, rows), ids(spark, targets), order=3, smoothing=2.0).collect()
+    expected = by_counting(rows, targets, 3, None, 2.0)
+    assert len(scored) == len(rows) and all(row[2:] == pytest.approx(expected[row[:2]]) for row in scored)
+
+
 def test_unlabelled_documents_of_the_target_s_kind_score_lowest(spark):
     # Both kinds have the same words, and differ only in their order.
     generator = random.Random(2)
