@@ -2,14 +2,13 @@
 
 A first pass hashes the block subtrees of every page, and Spark counts each hash per host. Those that recur are the
 host's template, which a second pass deletes. The first pass shuffles only hashes, under keys that include the
-hash, so a host with a third of all pages is spread like any other.
+hash, so a host with a third of all pages is spread like any other. Each page is handed only those subtrees of the
+template that it has itself, so a template may be of any size.
 
 Fixed parts of a template are on most pages. Rotating parts, such as adverts and section menus, are each no more
 frequent than a much quoted paragraph. They are told from it by their slot in the layout, where most subtrees recur.
 """
 
-from functools import cache
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,8 @@ from fibrescout.storage import release
 # A slot that every page lists once, so that one aggregation counts pages and subtrees. No real slot is negative.
 _THE_PAGE = -1
 
+_MIN_PAGES, _MIN_SHARE, _MIN_ROTATING_SHARE = 5, 0.6, 0.005
+
 
 def host_of(url: str = "url") -> Column:
     """The lower-cased host of a URL, without user and port, or null if it has none."""
@@ -40,29 +41,55 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     few pages, has no template. Repeated rows get the same text. Other columns, which may be null, pass through
     unless they have a result's name, and no rows give no rows.
     """
-    host, template = (frames.unused_name(pages, stem) for stem in ("host", "template"))
-    templates = site_templates(pages) if templates is None else templates
-    listed = templates.select("host", "subtrees").toDF(host, template)
-    rows = skew_join(pages.withColumn(host, host_of()), listed, [host], "left")
+    hashed = frames.store(_hashed_pages(pages), "page-subtrees")
+    known = _templates(hashed, _MIN_PAGES, _MIN_SHARE, _MIN_ROTATING_SHARE) if templates is None else templates
+    placed = hashed.select("host", "page", F.explode("subtrees.subtree").alias("subtree"))
+    matched = skew_join(placed, known.select("host", "subtree"), ["host", "subtree"], "semi")
+    # Pages whose hashes collide share a list. That is harmless, as all of it is from their host's template.
+    listed = frames.store(matched.groupBy("host", "page").agg(F.collect_set("subtree").alias("subtrees")), "matches")
+    release(hashed)
+    if templates is None:
+        release(known)
+
+    host, page, template = (frames.unused_name(pages, stem) for stem in ("host", "page", "template"))
+    keyed = pages.withColumns({host: host_of(), page: _page_hash()})
+    # The lists grow with the pages, and take far more room in memory than stored, so they are not broadcast.
+    rows = skew_join(keyed, listed.toDF(host, page, template).hint("merge"), [host, page], "left")
     schema = "text string, n_chars long, n_template_blocks long"
-    return frames.add_columns(rows, _extract, schema, host, template, frames.whole_text("html")).drop(host, template)
+    return frames.add_columns(rows, _extract, schema, template, frames.whole_text("html")).drop(host, page, template)
 
 
 def site_templates(
-    pages: DataFrame, *, min_pages: int = 5, min_share: float = 0.6, min_rotating_share: float = 0.005
+    pages: DataFrame,
+    *,
+    min_pages: int = _MIN_PAGES,
+    min_share: float = _MIN_SHARE,
+    min_rotating_share: float = _MIN_ROTATING_SHARE,
 ) -> DataFrame:
-    """Per ``host``, the digests of the ``subtrees`` that are its template.
+    """A row for each ``host`` and digest of a ``subtree`` in its template.
 
-    A fixed subtree is on ``min_pages`` pages and on ``min_share`` of the host's. A rotating one is on two pages and
-    on ``min_rotating_share`` of them, outside any article element, in a slot that recurring subtrees fill
-    ``min_pages`` times and to ``min_share``. Pages with the same article count once, so an article is no template
-    however many addresses it has. A list is thus at most ``1 / min_rotating_share`` times the average page's.
+    A fixed subtree is on ``min_pages`` pages and on ``min_share`` of the host's. A rotating one lies outside any
+    article element, in a slot that recurring subtrees fill ``min_pages`` times and to ``min_share``. It is on
+    ``min_pages`` pages, however large the host; two suffice if they are ``min_rotating_share`` of the host's.
+    Pages with the same article count once, so an article is no template however many addresses it has.
     """
     if min_pages < 2 or not 0 < min_rotating_share <= min_share <= 1:
         raise ValueError("min_pages must be at least 2, and 0 < min_rotating_share <= min_share <= 1")
-    located = pages.select(host_of().alias("host"), frames.whole_text("html")).where("host IS NOT NULL")
-    schema = "host string, article long, subtrees array<struct<slot: long, subtree: long>>"
-    distinct = frames.map_slices(located, _hash_subtrees, schema).groupBy("host", "article").agg(F.min("subtrees"))
+    return _templates(_hashed_pages(pages), min_pages, min_share, min_rotating_share)
+
+
+def _page_hash() -> Column:
+    return F.xxhash64(frames.whole_text("html"))
+
+
+def _hashed_pages(pages: DataFrame) -> DataFrame:
+    located = pages.select(host_of().alias("host"), _page_hash(), frames.whole_text("html")).where("host IS NOT NULL")
+    schema = "host string, page long, article long, subtrees array<struct<slot: long, subtree: long>>"
+    return frames.map_slices(located, _hash_subtrees, schema)
+
+
+def _templates(hashed: DataFrame, min_pages: int, min_share: float, min_rotating_share: float) -> DataFrame:
+    distinct = hashed.groupBy("host", "article").agg(F.min("subtrees"))
     placed = distinct.select("host", F.inline("min(subtrees)"))
     counts = placed.groupingSets([placed.columns, ["host", "slot"]], *placed.columns).count()
     counts = frames.store(counts.where("count > 1"), "subtree-counts")
@@ -76,22 +103,20 @@ def site_templates(
     share = F.col("count") / F.col("pages")
     is_fixed = (F.col("count") >= min_pages) & (share >= min_share)
     slot_rotates = F.expr(f"slot <> {IN_ARTICLE} AND recurring >= {min_pages} AND recurring / filled >= {min_share}")
-    template = subtrees.where(is_fixed | slot_rotates & (share >= min_rotating_share))
-    templates = frames.store(template.groupBy("host").agg(F.collect_list("subtree").alias("subtrees")), "templates")
+    recurs = (F.col("count") >= min_pages) | (share >= min_rotating_share)
+    templates = frames.store(subtrees.where(is_fixed | slot_rotates & recurs).select("host", "subtree"), "templates")
     release(counts)
     return templates
 
 
-def _hash_subtrees(hosts: pa.Array, markups: pa.Array) -> list:
+def _hash_subtrees(hosts: pa.Array, pages: pa.Array, markups: pa.Array) -> list:
     def hashes(page: Page) -> tuple:
         return digest(page.main_text()[0]), [(_THE_PAGE, _THE_PAGE), *sorted(page.subtrees())]
 
-    return [hosts, *zip(*(hashes(Page(markup)) for markup in markups.to_pylist()))]
+    return [hosts, pages, *zip(*(hashes(Page(markup)) for markup in markups.to_pylist()))]
 
 
-def _extract(hosts: pa.Array, templates: pa.Array, markups: pa.Array) -> list:
-    row_of = {host: row for row, host in enumerate(hosts.to_pylist())}
-    template_of = cache(lambda host: set(templates[row_of[host]].as_py() or ()))
-    pages = zip(hosts.to_pylist(), markups.to_pylist())
-    texts, deleted = zip(*(Page(markup).main_text(template_of(host)) for host, markup in pages))
+def _extract(templates: pa.Array, markups: pa.Array) -> list:
+    pages = zip(templates.to_pylist(), markups.to_pylist())
+    texts, deleted = zip(*(Page(markup).main_text(set(template or ())) for template, markup in pages))
     return [texts, [len(text) for text in texts], deleted]

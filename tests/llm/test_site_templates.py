@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fibrescout.llm.html_pages import Page
-from fibrescout.llm.site_templates import extract_main_text, host_of
+from fibrescout.llm.site_templates import extract_main_text, host_of, site_templates
 
 
 @pytest.mark.parametrize(
@@ -77,6 +77,15 @@ def test_rotating_boxes_go_but_a_more_frequent_quotation_stays(spark):
     assert all((row.text, row.n_template_blocks) == ("\n".join(story(row.number)), 2) for row in results)
 
 
+def test_rotating_boxes_go_however_small_their_share_of_a_large_host(shuffling_spark):
+    # Each offer is on 5 of the 2,000 pages. Each story is on two of them, and has to stay.
+    rows = [(n, f"http://big.example/{n}", f"<div>Offer {n % 400}</div><p>Story {n // 2}") for n in range(2000)]
+    pages = shuffling_spark.createDataFrame(rows, "number int, url string, html string")
+    results = extract_main_text(pages).select("number", "text", "n_template_blocks").collect()
+    assert sorted(results) == [(n, f"Story {n // 2}", 1) for n in range(2000)]
+    assert extract_main_text(pages.where("number = 8"), site_templates(pages)).first().text == "Story 4"
+
+
 def test_hosts(spark):
     urls = {"HTTP://me@A.example:8080/x": "a.example", "a.example?b=//c": "a.example", "/x": None, "": None, None: None}
     rows = spark.createDataFrame([(url,) for url in urls], "url string")
