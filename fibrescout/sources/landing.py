@@ -12,6 +12,10 @@ from fibrescout.sources.definitions import ALL_SOURCES, Selection, Source
 from fibrescout.sources.folders import FolderSources
 from fibrescout.sources.tables import open_sources
 
+# ORC decides on a dictionary from a column's first rows, and then keeps every distinct text of a stripe on the heap.
+# Without dictionaries a task holds one compressed stripe, however many different ids and streets it writes.
+_ORC_OPTIONS = {"orc.dictionary.key.threshold": "0"}
+
 
 def land_tables(tables: Sources, root: str, *sources: Source, by_day: bool = False) -> FolderSources:
     """Write the given sources, or all nine, under ``root``. A source that is already there is an error."""
@@ -42,7 +46,7 @@ def land(rows: DataFrame, source: Source, location: str, *, by_day: bool = False
     ``by_day`` divides a month into day folders, for a source that is delivered over several days.
     """
     levels = {level: F.date_format("load_date", pattern) for level, pattern in _levels(source, by_day).items()}
-    writer = rows.withColumns(levels).write.option("orc.dictionary.implementation", "hash")
+    writer = rows.withColumns(levels).write.options(**_ORC_OPTIONS)
     writer.save(location, source.file_format, partitionBy=list(levels))
     if source.selection is Selection.NEWEST_SNAPSHOT:
         for name in storage.subfolders(rows.sparkSession, location):

@@ -1,6 +1,9 @@
 """Which slice of a source a run reads."""
 
+import subprocess
+import sys
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -122,3 +125,22 @@ def test_landing_never_replaces_a_source(stores):
     tables, folders = stores
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         land_tables(tables, folders.root, PROJECTS)
+
+
+LAND_ON_A_SMALL_HEAP = """
+import sys
+from fibrescout.session import build_session
+from fibrescout.sources.definitions import INVENTORY
+from fibrescout.sources.landing import land
+
+spark = build_session(settings={"spark.master": "local[1]", "spark.driver.memory": "512m"})
+texts = [f"string(id DIV 2) AS text_{number}" for number in range(12)]
+land(spark.range(300_000).selectExpr(*texts, "DATE '2024-06-10' AS load_date"), INVENTORY, sys.argv[1])
+"""
+
+
+def test_many_different_texts_land_on_a_small_heap(spark, tmp_path):
+    command = [sys.executable, "-c", LAND_ON_A_SMALL_HEAP, str(tmp_path / "inventory")]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+    landed = spark.read.orc(str(tmp_path / "inventory/20240610"))
+    assert landed.selectExpr("count(*)", "count(DISTINCT text_11)").first() == (300_000, 150_000)
