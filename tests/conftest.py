@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fibrescout.session import build_session, default_settings
+from fibrescout.sources.definitions import INVENTORY, SUBSCRIPTIONS
 from tests.example_tables import EXAMPLE_TABLES
 from tests.messy_tables import messy_tables
-from tests.support import write_tables
+from tests.support import HOMES, records, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,18 @@ def example_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("example"), EXAMPLE_TABLES)
 
 
+@pytest.fixture(scope="session")
+def residential_dir(tmp_path_factory) -> str:
+    """The example among many connected homes, where no company is registered."""
+    homes = [str(100_000 + number) for number in range(HOMES)]
+    added = {
+        INVENTORY: records("osp_areatel id_direccion_xygo id_dependencia_xygo", *((home, home, "1") for home in homes)),
+        SUBSCRIPTIONS: records("service_id valid_ind", *((home, 1) for home in homes)),
+    }
+    tables = {source: [*rows, *added.get(source, [])] for source, rows in EXAMPLE_TABLES.items()}
+    return write_tables(tmp_path_factory.mktemp("residential"), tables)
+
+
 @pytest.fixture
 def shuffling_spark(spark):
     """The session as it behaves on large tables: nothing is broadcast, and a few kilobytes count as skew."""

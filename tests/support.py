@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fibrescout.sources.definitions import KNOWN_SOURCES, Source
 
 JUNE = date(2024, 6, 10)
+HOMES = 20_000
 
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "date": pa.date32()}
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
@@ -66,6 +68,21 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+def shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The rows and the bytes that an action writes to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = list(map(core.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[object, Future]]:
     """For a fixture: start each selected ``case`` of the module, since one small query keeps few cores busy."""
     items = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
