@@ -20,7 +20,7 @@ from fibrescout.sinks.serving import ServingTable
 from fibrescout.sources.definitions import MissingLoadError
 from fibrescout.sources.landing import land_tables
 from fibrescout.sources.tables import TableSources
-from tests.support import bag
+from tests.support import HOMES, bag, shuffled
 
 YESTERDAY, TODAY = date(2024, 6, 14), date(2024, 6, 15)
 
@@ -53,6 +53,13 @@ def test_all_targets_hold_the_same_rows_after_a_run(sources, targets):
     assert bag(targets.serving.read()) == expected
 
 
+def test_a_run_does_not_shuffle_the_homes(spark, residential_dir, tmp_path):
+    history = DayFolders(spark, str(tmp_path))
+    rows, _ = shuffled(spark, lambda: run_daily(TableSources(spark, residential_dir), Targets(history), TODAY))
+    assert rows < HOMES / 2
+    assert history.read_day(TODAY, FOOTPRINT_SCHEMA).count() == 6
+
+
 def test_the_default_date_is_today_and_a_missing_load_touches_no_target(sources, targets, tmp_path):
     with pytest.raises(MissingLoadError, match=str(date.today())):
         run_daily(sources, targets)
