@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fibrescout import storage
 from fibrescout.jobs.backfill import run_backfill
 from fibrescout.jobs.daily import Targets, publish, run_daily
+from fibrescout.jobs.queries import prospect_register_upsert
 from fibrescout.jobs.register import ProspectRegister
 from fibrescout.jobs.trial import trial_serving_table
 from fibrescout.plans.footprint import build_footprint
@@ -179,3 +180,10 @@ def test_a_failed_merge_leaves_the_previous_register(spark, tmp_path):
     assert bag(register.read(YESTERDAY), "rut") == {("old",): 1}
     register.merge(run)
     assert bag(register.read(TODAY), "rut") == {("old",): 1, ("new",): 1}
+
+
+def test_filling_a_register_does_not_shuffle_the_homes(spark, residential_dir):
+    entries = []
+    rows, _ = shuffled(spark, lambda: entries.extend(prospect_register_upsert(spark, residential_dir).collect()))
+    assert rows < HOMES / 2
+    assert len(entries) == 6
