@@ -79,7 +79,10 @@ def shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[int, in
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = list(map(core.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    planned = map(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    # Skipped stages write nothing, and a long session forgets them first.
+    ran = [stage.stageId for stage in planned if stage and stage.numCompletedTasks]
+    stages = list(map(core.statusStore().lastStageAttempt, ran))
     return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
 
 
