@@ -1,12 +1,13 @@
 """The Spark session that the command line uses, and concurrent job submission."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fibrescout import storage
 
@@ -50,7 +51,7 @@ def session_with_catalog(spark: SparkSession, folder: str) -> SparkSession:
     if scheme != "file":
         raise ValueError(f"An embedded catalog needs a mounted folder, which {folder} is not")
     silence_derby(spark)
-    settings = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)} | {
+    settings = _sql_settings(spark) | {
         "spark.sql.catalogImplementation": "hive",
         "spark.sql.warehouse.dir": f"file:{path}/warehouse",
         "javax.jdo.option.ConnectionURL": f"jdbc:derby:{path}/metastore;create=true",
@@ -60,6 +61,23 @@ def session_with_catalog(spark: SparkSession, folder: str) -> SparkSession:
     return SparkSession(spark.sparkContext, separate)
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session of their own, so that the added SQL settings reach no other thread's jobs."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    separate = spark.newSession()
+    for key, value in {**_sql_settings(spark), **settings}.items():
+        separate.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return separate.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _sql_settings(spark: SparkSession) -> dict[str, str]:
+    return {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+
+
 def silence_derby(spark: SparkSession) -> None:
     """Keep the embedded database from leaving its log in the working directory, unless a log file is named."""
     system = spark._jvm.java.lang.System

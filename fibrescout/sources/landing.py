@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibrescout import storage
-from fibrescout.session import run_concurrently
+from fibrescout.session import run_concurrently, with_settings
 from fibrescout.sources.base import Sources
 from fibrescout.sources.definitions import ALL_SOURCES, Selection, Source
 from fibrescout.sources.folders import FolderSources
@@ -16,6 +16,13 @@ from fibrescout.sources.tables import open_sources
 # Without dictionaries a task holds one compressed stripe, however many different ids and streets it writes.
 _ORC_OPTIONS = {"orc.dictionary.key.threshold": "0"}
 
+# An open file buffers a stripe on the heap, which Spark neither counts nor spills.
+_BUFFER_OPTIONS = {"orc.stripe.size": 16 * 2**20}
+
+# With a file open per load, rows stream through a task. Spark would otherwise hold them all to sort them by load,
+# which it still does with the rest of a task that meets this many loads.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def land_tables(tables: Sources, root: str, *sources: Source, by_day: bool = False) -> FolderSources:
     """Write the given sources, or all nine, under ``root``. A source that is already there is an error."""
@@ -46,7 +53,9 @@ def land(rows: DataFrame, source: Source, location: str, *, by_day: bool = False
     ``by_day`` divides a month into day folders, for a source that is delivered over several days.
     """
     levels = {level: F.date_format("load_date", pattern) for level, pattern in _levels(source, by_day).items()}
-    writer = rows.withColumns(levels).write.options(**_ORC_OPTIONS)
+    if levels:
+        rows = with_settings(rows.withColumns(levels), _OPEN_FILES)
+    writer = rows.write.options(**_ORC_OPTIONS, **_BUFFER_OPTIONS)
     writer.save(location, source.file_format, partitionBy=list(levels))
     if source.selection is Selection.NEWEST_SNAPSHOT:
         for name in storage.subfolders(rows.sparkSession, location):

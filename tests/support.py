@@ -68,8 +68,8 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
-def shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
-    """The rows and the bytes that an action writes to shuffles."""
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The metrics of each stage that an action runs."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -82,7 +82,12 @@ def shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[int, in
     planned = map(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
     # Skipped stages write nothing, and a long session forgets them first.
     ran = [stage.stageId for stage in planned if stage and stage.numCompletedTasks]
-    stages = list(map(core.statusStore().lastStageAttempt, ran))
+    return list(map(core.statusStore().lastStageAttempt, ran))
+
+
+def shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The rows and the bytes that an action writes to shuffles."""
+    stages = stages_of(spark, action)
     return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
 
 
