@@ -16,8 +16,8 @@ from fibrescout.sources.tables import open_sources
 # Without dictionaries a task holds one compressed stripe, however many different ids and streets it writes.
 _ORC_OPTIONS = {"orc.dictionary.key.threshold": "0"}
 
-# An open file buffers a stripe on the heap, which Spark neither counts nor spills.
-_BUFFER_OPTIONS = {"orc.stripe.size": 16 * 2**20}
+# An open file buffers a stripe or a row group on the heap, which Spark neither counts nor spills.
+_BUFFER_OPTIONS = dict.fromkeys(("orc.stripe.size", "parquet.block.size"), 16 * 2**20)
 
 # With a file open per load, rows stream through a task. Spark would otherwise hold them all to sort them by load,
 # which it still does with the rest of a task that meets this many loads.

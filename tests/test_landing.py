@@ -5,7 +5,7 @@ from collections.abc import Callable
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
-from fibrescout.sources.definitions import INVENTORY
+from fibrescout.sources.definitions import INVENTORY, SALES_CALLS, SUBSCRIPTIONS
 from fibrescout.sources.landing import land
 from tests.support import bag, stages_of
 
@@ -33,3 +33,17 @@ def test_more_snapshots_than_open_files_land_whole(spark, tmp_path):
     land(rows, INVENTORY, f"{tmp_path}/inventory")
     landed = spark.read.orc(f"{tmp_path}/inventory/*")
     assert bag(landed.where("contains(_metadata.file_path, date_format(load_date, '/yyyyMMdd/'))")) == bag(rows)
+
+
+def test_months_land_without_holding_their_rows(spark, tmp_path):
+    rows = mixed_loads(spark, 7)
+    assert held_in_memory(spark, lambda: land(rows, SUBSCRIPTIONS, f"{tmp_path}/lines")) == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/lines/year=2023/month=03")) == bag(rows.where("id % 7 = 2"))
+
+
+def test_a_long_call_log_is_buffered_in_small_row_groups(spark, tmp_path):
+    calls = spark.range(400_000, numPartitions=1).selectExpr("id AS call_id", "sha2(string(id), 512) AS outcome")
+    land(calls, SALES_CALLS, f"{tmp_path}/calls")
+    (layout,) = map(pq.read_metadata, tmp_path.glob("calls/*.parquet"))
+    assert layout.num_rows == 400_000
+    assert max(layout.row_group(group).total_byte_size for group in range(layout.num_row_groups)) < 32 * 2**20
