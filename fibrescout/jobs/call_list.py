@@ -11,7 +11,7 @@ from fibrescout.plans.companies import target_companies
 from fibrescout.plans.sites import find_prospects
 from fibrescout.sales.campaigns import copper_leads, free_month_calls, top_leads
 from fibrescout.sales.outcomes import keyed_calls
-from fibrescout.session import run_concurrently
+from fibrescout.session import run_concurrently, with_measured_broadcasts
 from fibrescout.sinks.day_folders import DayFolders
 from fibrescout.sources.base import Sources
 from fibrescout.sources.definitions import (
@@ -38,7 +38,8 @@ def run_call_list(sources: Sources, root: str, process_date: date, *, rest_days:
     inventory, registry, segments, rivals, names, portfolio, holdings, calls = sources.current(
         process_date, *CALL_LIST_SOURCES
     )
-    prospects = storage.materialize(find_prospects(inventory, registry, segments), "prospects")
+    found = find_prospects(inventory, registry, segments)
+    prospects = storage.materialize(with_measured_broadcasts(found), "prospects")
     reports = {
         "free_month_campaign": free_month_calls(prospects, rivals, names, portfolio),
         "copper_migration_leads": copper_leads(prospects, holdings),
@@ -47,7 +48,7 @@ def run_call_list(sources: Sources, root: str, process_date: date, *, rest_days:
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
         folders = DayFolders(spark, f"{root}/{name}")
-        folders.replace_day(rows, process_date)
+        folders.replace_day(with_measured_broadcasts(rows), process_date)
         return folders.read_day(process_date, rows.schema)
 
     free_month, copper, best = run_concurrently(spark, lambda report: publish(*report), reports.items())

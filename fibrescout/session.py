@@ -31,6 +31,10 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The size up to which a join side is broadcast: as estimated from its files, and as measured in its shuffle.
+_ESTIMATED_BROADCASTS = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCASTS = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 
 def build_session(app_name: str = "fibrescout", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the library, or return the one that is running. Any session gives the same rows."""
@@ -74,6 +78,17 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
+def with_measured_broadcasts(rows: DataFrame) -> DataFrame:
+    """The same rows, from joins that broadcast a side only once it has been measured to be within the session's limit.
+
+    Spark otherwise goes by the size of compressed files, where a million companies pass for a few megabytes. Their
+    hash table takes many times that on the heap of every executor and, unlike a shuffled join, cannot spill.
+    """
+    settings = rows.sparkSession.conf
+    limit = settings.get(_MEASURED_BROADCASTS, None) or settings.get(_ESTIMATED_BROADCASTS)
+    return with_settings(rows, {_ESTIMATED_BROADCASTS: "-1", _MEASURED_BROADCASTS: limit})
+
+
 def _sql_settings(spark: SparkSession) -> dict[str, str]:
     return {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
 

@@ -91,6 +91,24 @@ def shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[int, in
     return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
 
 
+def broadcast_rows(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The number of rows in each table that an action broadcasts."""
+    began = spark._jvm.java.lang.System.currentTimeMillis()
+    action()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store, counts = spark._jsparkSession.sharedState().statusStore(), []
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for query in as_java(store.executionsList()):
+        if query.submissionTime() < began:
+            continue
+        values = {pair._1(): pair._2() for pair in as_java(store.executionMetrics(query.executionId()).toList())}
+        for node in as_java(store.planGraph(query.executionId()).allNodes()):
+            if node.name() == "BroadcastExchange":
+                ids = {metric.name(): metric.accumulatorId() for metric in as_java(node.metrics())}
+                counts.append(int(values.get(ids["number of output rows"], "0").replace(",", "")))
+    return counts
+
+
 def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[object, Future]]:
     """For a fixture: start each selected ``case`` of the module, since one small query keeps few cores busy."""
     items = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
